@@ -24,11 +24,13 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     solar_time = F.col("dt") + F.col("lon") * (DAY_S // 360)
     slot = F.pmod(F.floor(solar_time / (DAY_S // SLOTS)), F.lit(SLOTS))
     slot_means = (F.avg(F.when(F.col("slot") == i, F.col("temp"))) for i in range(SLOTS))
-    regions = points.withColumn("slot", slot).groupBy("region").agg(F.array(*slot_means).alias("means"))
+    slotted = points.withColumn("slot", slot)
+    regions = slotted.groupBy("region").agg(F.array(*slot_means).alias("means"))
     level = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / SLOTS
     # Rounding hides the order in which the means were summed, so equal series give equal profiles.
     profile = F.transform("means", lambda mean: F.round(mean - level, 10))
-    return regions.where(level.isNotNull()).select("region", F.array_compact(profile).alias("profile"))
+    complete = regions.where(level.isNotNull())
+    return complete.select("region", F.array_compact(profile).alias("profile"))
 
 
 def cluster_regions(history: DataFrame, k: int = 3) -> DataFrame:
@@ -53,9 +55,10 @@ def _with_cluster(profiles: DataFrame, k: int) -> DataFrame:
     if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
-    # The seeding samples each partition, so reruns agree only if the layout depends on the data alone.
+    # Seeding samples each partition, so reruns agree only if the data alone decides the layout.
     n_tasks = n_distinct // _PROFILES_PER_TASK + 2
-    laid_out = checkpointed(weighted.repartition(n_tasks, "profile").sortWithinPartitions("profile"))
+    laid_out = weighted.repartition(n_tasks, "profile").sortWithinPartitions("profile")
+    training = checkpointed(laid_out)
     k_means = KMeans(
         k=k,
         featuresCol="profile",
@@ -65,7 +68,7 @@ def _with_cluster(profiles: DataFrame, k: int) -> DataFrame:
         tol=1e-9,
     )
     for seed in range(_MAX_ATTEMPTS):
-        model = k_means.setSeed(seed).fit(laid_out)
+        model = k_means.setSeed(seed).fit(training)
         if min(model.summary.clusterSizes) > 0:
             return model.transform(profiles)
     raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_ATTEMPTS} attempts.")

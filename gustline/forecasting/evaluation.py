@@ -41,7 +41,8 @@ def with_observed(
         return F.when(distance <= tolerance_s, F.struct(distance, F.col(name).alias("point")))
 
     nearest = F.least(candidate("earlier"), candidate("later"))["point"]["temp"]
-    matches = flanked.where(F.col("temp").isNull()).select("region", "dt", nearest.alias("observed"))
+    asked = flanked.where(F.col("temp").isNull())
+    matches = asked.select("region", "dt", nearest.alias("observed"))
     return lookup(forecasts, matches, ["region", "dt"])
 
 
@@ -95,7 +96,7 @@ def calibrated_forecasts(replies: DataFrame, history: DataFrame, min_errors: int
         F.timestamp_seconds("dt").alias("forecast_at"),
         "temperature",
         F.col("n_values").alias("n_errors"),
-        *((F.col("temperature") + F.col(name)).alias(name) for name in ("low", "corrected", "high")),
+        *(F.expr(f"temperature + {name}").alias(name) for name in ("low", "corrected", "high")),
     )
 
 

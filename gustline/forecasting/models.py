@@ -1,11 +1,11 @@
 """Interchangeable forecast models.
 
 A model takes points (`dt`, `temp`, `lat`, `lon`) and the key columns that tell their series apart.
-It returns one outcome per series: the keys, `n_points`, and either `predictions` or an `error`.
+It returns one outcome per series: the keys, `n_points`, its `predictions` and any `error`.
 One series' failure never affects another.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +20,16 @@ from gustline import schemas
 from gustline.functions.times import format_epoch, parse_timestamp
 from gustline.functions.wire import reply_items
 from gustline.operators.series import MAX_REQUEST_POINTS, collect_series
+from gustline.operators.skew import split_oversized
+from gustline.session import checkpointed
 from gustline.sources.http_client import HttpClient
 
 ForecastModel = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 OUTCOME = f"n_points bigint, predictions array<{schemas.FORECAST_ITEM}>, error string"
 
+_POINT = ["dt", "temp", "lat", "lon"]
+
 
 @dataclass(frozen=True)
 class LinearTrend:
@@ -72,42 +76,37 @@ class SeriesModel:
 
     `function(latitude, longitude, series)` gets the first known position, or None twice, and a
     pandas frame of `ds` (naive UTC) and `y` in time order. It returns a frame of `timestamp` and
-    `temperature`. Such a function needs its series in memory, so one of more than `max_points`
-    is reported as failed rather than shortened or allowed to take an executor down.
+    `temperature`. Such a function needs its series in one task's memory, so a series of more than
+    `max_points` goes, whole, to the model `oversized`, whose name its predictions then bear.
     """
 
     function: Callable[[float | None, float | None, pd.DataFrame], pd.DataFrame]
     name: str = "custom"
-    max_points: int = 10_000_000
+    max_points: int = 2_000_000
+    oversized: ForecastModel = LinearTrend()
 
     def __call__(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        outcome_schema = StructType.fromDDL(OUTCOME)
-        arrow_schema = to_arrow_schema(outcome_schema)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = [next(batches)]
-            n_points = held[0].num_rows
-            for batch in batches:
-                n_points += batch.num_rows
-                if n_points <= self.max_points:
-                    held.append(batch)
-            outcome = pa.RecordBatch.from_pylist([self._outcome(held, n_points)], arrow_schema)
-            key = held[0].select(list(keys)).slice(0, 1)
-            yield pa.record_batch(key.columns + outcome.columns, [*keys, *arrow_schema.names])
-
-        schema = StructType([*points.select(*keys).schema.toNullable(), *outcome_schema])
-        series = points.select(*keys, "dt", "temp", "lat", "lon").groupBy(*keys)
-        return series.applyInArrow(run, schema)
-
-    def _outcome(self, batches: list[pa.RecordBatch], n_points: int) -> dict:
-        if n_points > self.max_points:
-            return {"n_points": n_points, "error": f"more than {self.max_points} points"}
-        columns = ["dt", "temp", "lat", "lon"]
-        points = pa.Table.from_batches(batches).select(columns).to_pandas().sort_values(columns)
+        key_fields = points.select(*keys).schema.toNullable()
+        schema = StructType([*key_fields, *StructType.fromDDL(OUTCOME)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(series: pa.Table) -> pa.Table:
+            (key,) = series.select(list(keys)).slice(0, 1).to_pylist()
+            return pa.Table.from_pylist([key | self._outcome(series)], arrow_schema)
+
+        points = checkpointed(points.select(*keys, *_POINT))
+        ordinary, oversized = split_oversized(points, keys, self.max_points)
+        outcomes = ordinary.groupBy(*keys).applyInArrow(run, schema)
+        if oversized is None:
+            return outcomes
+        return outcomes.unionByName(self.oversized(oversized, keys))
+
+    def _outcome(self, series: pa.Table) -> dict:
+        points = series.select(_POINT).to_pandas().sort_values(_POINT)
         try:
-            return {"n_points": n_points, "predictions": self._predictions(points)}
+            return {"n_points": len(points), "predictions": self._predictions(points)}
         except Exception as error:
-            return {"n_points": n_points, "error": f"{type(error).__name__}: {error}"}
+            return {"n_points": len(points), "error": f"{type(error).__name__}: {error}"}
 
     def _predictions(self, points: pd.DataFrame) -> list[tuple]:
         lat, lon = next(points[["lat", "lon"]].dropna().itertuples(index=False), (None, None))
@@ -115,39 +114,38 @@ class SeriesModel:
         forecast = self.function(lat, lon, pd.DataFrame({"ds": times, "y": points["temp"].array}))
         instants = pd.to_datetime(forecast["timestamp"], utc=True).dt.strftime("%Y-%m-%d %H:%M:%S")
         return [
-            (None if pd.isna(instant) else instant, value if np.isfinite(value) else None, self.name)
-            for instant, value in zip(instants, forecast["temperature"].astype(float))
+            (None if pd.isna(text) else text, value if np.isfinite(value) else None, self.name)
+            for text, value in zip(instants, forecast["temperature"].astype(float))
         ]
 
 
 @dataclass(frozen=True)
 class RemoteModel:
-    """Asks a forecast service: one GET per series, with its position and points as a JSON body."""
+    """Asks a forecast service: one GET per series, with its position and points as a JSON body.
+
+    A series of more than `max_points` takes several requests, as if it had come in several
+    batches. Its outcome lists their predictions oldest first, so the newest win in an upsert.
+    """
 
     endpoint: str
     client: HttpClient = HttpClient()
     max_points: int = MAX_REQUEST_POINTS
 
     def __call__(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        order = ["dt", "temp", "lat", "lon"]
-        requests = collect_series(points.select(*keys, *order), keys, order, self.max_points)
-        too_long = F.col("n_points") > self.max_points
-        refusal = F.when(F.col("request").isNull(), "no position").when(
-            too_long, f"more than {self.max_points} points"
-        )
-        replies = self.client.call(
-            requests.where(F.col("first_pos") == 0),
-            url=F.when(refusal.isNull(), self.endpoint),
-            payload=F.col("request"),
-        )
-        failure = (
-            F.when(F.col("status").isNull(), F.concat(F.lit("no answer: "), "failure"))
+        requests = collect_series(points.select(*keys, *_POINT), keys, _POINT, self.max_points)
+        request = F.col("request")
+        replies = self.client.call(requests, F.when(request.isNotNull(), self.endpoint), request)
+        error = (
+            F.when(request.isNull(), "no position")
+            .when(F.col("status").isNull(), F.concat(F.lit("no answer: "), "failure"))
             .when(F.col("status") != 200, F.format_string("status %d: %s", "status", "body"))
-            .when(F.col("predictions").isNull(), F.format_string("bad reply: %s", "body"))
+            .when(F.col("items").isNull(), F.format_string("bad reply: %s", "body"))
+        )
+        parsed = replies.withColumn("items", reply_items("status", "body"))
+        in_order = F.sort_array(F.collect_list(F.struct("first_pos", "items")))["items"]
+        return parsed.groupBy(*keys, "n_points").agg(
+            F.flatten(F.array_compact(in_order)).alias("predictions"), F.min(error).alias("error")
         )
-        parsed = replies.withColumn("predictions", reply_items("status", "body"))
-        error = F.coalesce(refusal, failure)
-        return parsed.select(*keys, "n_points", "predictions", error.alias("error"))
 
 
 def forecast_steps(outcomes: DataFrame) -> DataFrame:
@@ -163,5 +161,5 @@ def forecast_steps(outcomes: DataFrame) -> DataFrame:
 
 
 def failed_forecasts(outcomes: DataFrame) -> DataFrame:
-    """The series that got no forecast, each with its `error`."""
+    """The series on which the model failed, each with its `error`."""
     return outcomes.where(F.col("error").isNotNull()).drop("predictions")

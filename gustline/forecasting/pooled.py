@@ -71,10 +71,9 @@ def train(examples: DataFrame) -> PipelineModel:
     """Fit a ridge regression in one pass. Without examples, the model predicts no change."""
     change = _clipped(F.col("actual") - F.col("baseline")).alias("label")
     labelled = examples.where(F.col("actual").isNotNull()).select("inputs.*", change)
-    # An example whose inputs are all zero moves no coefficient, but lets the fit run on no data.
-    neutral = examples.sparkSession.range(1).select(
-        *(F.lit(float(name == "label")).alias(name) for name in labelled.columns)
-    )
+    # Examples whose inputs are all zero pull on no coefficient, but the fit needs labels that vary.
+    zeros = (F.lit(0.0).alias(name) for name in labelled.columns[:-1])
+    neutral = examples.sparkSession.range(2).select(*zeros, F.col("id").cast("double"))
     regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE_PENALTY)
     assembler = VectorAssembler(inputCols=labelled.columns[:-1], outputCol="features")
     return Pipeline(stages=[assembler, regression]).fit(labelled.union(neutral))

@@ -18,21 +18,25 @@ LAST_EPOCH = 253_402_300_799
 _TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """The instant that stored UTC text names; null if it is malformed or no real time."""
+def parse_epoch(text: Column | str) -> Column:
+    """The epoch seconds that stored UTC text names; null if it is malformed or no real time."""
     text = as_column(text)
-    return F.when(text.rlike(_TIMESTAMP_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    elapsed = text.try_cast("timestamp_ntz") - _origin()
+    return F.when(text.rlike(_TIMESTAMP_TEXT), elapsed.cast("bigint"))
 
 
-def parse_epoch(text: Column | str) -> Column:
-    """Like `parse_timestamp`, in epoch seconds."""
-    return F.unix_seconds(parse_timestamp(text))
+def parse_timestamp(text: Column | str) -> Column:
+    """Like `parse_epoch`, as a timestamp."""
+    return F.timestamp_seconds(parse_epoch(text))
 
 
 def format_epoch(seconds: Column | str) -> Column:
     """Epoch seconds as the UTC text that the stores hold."""
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", seconds, origin).cast("string")
+    return F.timestamp_add("SECOND", seconds, _origin()).cast("string")
+
+
+def _origin() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
 def epoch_date(seconds: Column | str) -> Column:

@@ -37,7 +37,7 @@ class DailyTotals:
         added = checkpointed(offered.join(known, ["region", "dt"], "left_anti"))
         dates = self._points.dates_of(added)
         if dates:
-            # The points are recorded last: until then, a rerun finds them new and redoes the totals.
+            # The points are recorded last, so a rerun after a stop still finds them new.
             self.table.replace(_totals(self._points.read(dates).unionByName(added)), dates)
             self._points.append(added)
 

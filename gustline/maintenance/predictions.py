@@ -15,10 +15,12 @@ from gustline.sources.tables import AppendLog, Batch
 RETENTION_S = 3 * HOUR_S
 
 
-def with_fate(predictions: DataFrame, history: DataFrame, retention_s: int = RETENTION_S) -> DataFrame:
+def with_fate(
+    predictions: DataFrame, history: DataFrame, retention_s: int = RETENTION_S
+) -> DataFrame:
     """Add each row's `fate`: the first of `invalid`, `duplicate` and `expired`, else `kept`.
 
-    Age is measured from the region's own latest observation, so a silent region keeps its forecasts.
+    Age counts from the region's own latest observation, so a silent region keeps its forecasts.
     """
     copies = predictions.groupBy(*KEY).agg(
         F.max("prediction_id").alias("newest_id"), F.count("*").alias("n")

@@ -24,7 +24,8 @@ def replay_messages(messages: DataFrame, store: WeatherStore) -> None:
 
     Only the dates that the messages speak of are read from the store.
     """
-    firsts = first_per_key(keyed_readings(messages, *STORED_FIELDS), ["region", "dt"], READING_ORDER)
+    readings = keyed_readings(messages, *STORED_FIELDS)
+    firsts = first_per_key(readings, ["region", "dt"], READING_ORDER)
     offered = checkpointed(to_stored_form(firsts.withColumn("obs_date", epoch_date("dt"))))
     dates = [row.obs_date for row in offered.select("obs_date").distinct().collect()]
     key = ["region", "timestamp"]
@@ -83,7 +84,7 @@ def history_messages(history: DataFrame, size: int = READINGS_PER_MESSAGE) -> Da
         *(value.alias(name) for name, value in zip(_VALUES, values)),
     )
     numbered = Ordered.balanced(rows, ["region", "obs_date"], ["dt", "doc_id"]).numbered("seq")
-    reading = F.struct(*(F.col(column).alias(field.name) for column, field in STORED_FIELDS.items()))
+    reading = F.struct(*(F.col(name).alias(field.name) for name, field in STORED_FIELDS.items()))
     readings = F.sort_array(F.collect_list(F.struct("seq", reading.alias("reading"))))["reading"]
     chunks = numbered.withColumn("chunk", floor_div(F.col("seq") - 1, size)).groupBy(*_CHUNK)
     return chunks.agg(F.to_json(readings).cast("binary").alias("msg_value"))

@@ -24,7 +24,7 @@ def explode_readings(messages: DataFrame, fields: Sequence[WireField]) -> DataFr
 
 
 def project_observations(readings: DataFrame, fields: Sequence[WireField]) -> DataFrame:
-    """Unpack each reading under the stored column names, with epoch seconds as bigint."""
+    """Unpack each `reading` under the stored column names, with epoch seconds as bigint."""
     reading = F.col("reading")
     values = (
         reading[field.name]
@@ -32,7 +32,7 @@ def project_observations(readings: DataFrame, fields: Sequence[WireField]) -> Da
         .alias(field.column)
         for field in fields
     )
-    return readings.select(*READING_ORDER, *values)
+    return readings.select("*", *values).drop("reading")
 
 
 def decode_readings(messages: DataFrame, *columns: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.geo import is_valid_position
 from gustline.functions.numeric import floor_div
 from gustline.functions.times import HOUR_S, parse_epoch
+from gustline.operators.columns import with_parsed
 from gustline.operators.skew import last_per_key
+from gustline.session import checkpointed
 
 # The values that a measurement can take on Earth, ends included, in the store's metric units.
 PLAUSIBLE_RANGES = {
@@ -27,8 +30,7 @@ def is_plausible(measurement: str) -> Column:
 
 def keyed_rows(history: DataFrame) -> DataFrame:
     """The rows with a region and a valid timestamp, which is added in epoch seconds as `dt`."""
-    timed = history.withColumn("dt", parse_epoch("timestamp"))
-    return timed.where(F.col("region").isNotNull() & F.col("dt").isNotNull())
+    return with_parsed(history.where(F.col("region").isNotNull()), "dt", parse_epoch("timestamp"))
 
 
 def distinct_observations(history: DataFrame, *columns: str) -> DataFrame:
@@ -50,3 +52,21 @@ def hourly_means(points: DataFrame, *extras: Column) -> DataFrame:
     """`mean_temp` and the aggregates `extras` per region and `hour`, counted from the epoch."""
     hours = points.groupBy("region", floor_div("dt", HOUR_S).alias("hour"))
     return hours.agg(F.avg("temp").alias("mean_temp"), *extras)
+
+
+def placed_hourly_means(history: DataFrame) -> DataFrame:
+    """Hourly means with the `lat` and `lon` stored first for their region, if it has valid ones."""
+    placed_by = F.when(is_valid_position("lat", "lon"), F.col("doc_id"))
+    hourly = checkpointed(
+        hourly_means(
+            temperature_points(history, "doc_id", "lat", "lon"),
+            F.min(placed_by).alias("placed_by"),
+            *(F.min_by(name, placed_by).alias(name) for name in ("lat", "lon")),
+        )
+    )
+    places = (
+        hourly.where(F.col("placed_by").isNotNull())
+        .groupBy("region")
+        .agg(*(F.min_by(name, "placed_by").alias(name) for name in ("lat", "lon")))
+    )
+    return hourly.select("region", "hour", "mean_temp").join(places, "region")

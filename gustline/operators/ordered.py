@@ -127,19 +127,19 @@ class Ordered:
         block_ends = edges.where(ends_block).withColumn("next", F.col("_beyond")).drop("_beyond")
         return linked.where(~ends_block).unionByName(block_ends).drop("_at_edge", BLOCK)
 
-    def runs(self, label: str, max_step: int | None = None, peak: str | None = None) -> "Ordered":
+    def runs(self, label: str, max_step: int | None = None) -> "Ordered":
         """Collapse consecutive rows with an equal `label`, null included, into one row each.
 
         With `max_step`, a longer step in the first order column also ends a run. A run has its
-        `n_rows`, the greatest value of the column `peak`, and three structs: its `first` row, its
-        `last` row, and the `next` row after it.
+        `n_rows` and three structs: its `first` row, its `last` row, and the `next` row after it.
         """
 
         def merge(pieces: DataFrame, scope: list[str]) -> DataFrame:
             window = Window.partitionBy(*scope).orderBy("first")
             first, previous = F.col("first"), F.lag("last").over(window)
             # A piece that knows its next row already is a run that has ended.
-            continues = F.lag("next").over(window).isNull() & first[label].eqNullSafe(previous[label])
+            is_open = F.lag("next").over(window).isNull()
+            continues = is_open & first[label].eqNullSafe(previous[label])
             if max_step is not None:
                 continues &= first[self.order[0]] - previous[self.order[0]] <= max_step
             marked = pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
@@ -149,7 +149,6 @@ class Ordered:
                 F.max("last").alias("last"),
                 F.max("next").alias("next"),
                 F.sum("n_rows").alias("n_rows"),
-                F.max("peak").alias("peak"),
                 *([F.min(BLOCK).alias(BLOCK)] if self._is_cut and BLOCK not in scope else []),
             )
             return _link(merged.drop("_run"), F.col("first"), window)
@@ -162,7 +161,6 @@ class Ordered:
             row.alias("last"),
             F.when(F.lit(False), row).alias("next"),
             F.lit(1).alias("n_rows"),
-            (F.col(peak) if peak else F.lit(0)).alias("peak"),
         )
         runs = merge(single_rows, scope)
         if self._is_cut:

@@ -115,7 +115,8 @@ def _nearest_within(probes: DataFrame, sites: DataFrame, k: int, radius_m: int)
     )
     by_distance = Window.partitionBy("site_id").orderBy("distance_m", "neighbour_id")
     ranked = others.withColumn("place", F.row_number().over(by_distance))
-    return ranked.where(F.col("place") <= k).select("site_id", "place", "neighbour_id", "distance_m")
+    nearest = ranked.where(F.col("place") <= k)
+    return nearest.select("site_id", "place", "neighbour_id", "distance_m")
 
 
 def _linked_cubes(points: DataFrame, side: float, link: float) -> DataFrame:
@@ -158,7 +159,7 @@ def _linked_cubes(points: DataFrame, side: float, link: float) -> DataFrame:
 
 
 def _parts(points: DataFrame, side: float) -> DataFrame:
-    """Summarise the points in each cell as a `part`, beside the `parent` cell that it is cut from."""
+    """Summarise each cell's points as a `part`, beside the `parent` cell that it is cut from."""
     point = F.col("point")
     cells = points.groupBy(
         "node", _cell(point, side * _ZOOM).alias("parent"), _cell(point, side).alias("cell")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import parse_epoch
 from gustline.functions.wire import reply_items
+from gustline.operators.columns import with_parsed
 
 # The order in which predictions count as received.
 ITEM_ORDER = ["requested_at", "reply_id", "pos"]
@@ -33,8 +34,8 @@ def unpack_predictions(replies: DataFrame) -> DataFrame:
 
 def timed_predictions(replies: DataFrame) -> DataFrame:
     """The items with a valid timestamp, which they carry in epoch seconds as `dt`."""
-    timed = unpack_predictions(replies).withColumn("dt", parse_epoch("timestamp"))
-    return timed.where(F.col("dt").isNotNull()).select("region", "dt", *ITEM_ORDER, "temperature")
+    timed = with_parsed(unpack_predictions(replies), "dt", parse_epoch("timestamp"))
+    return timed.select("region", "dt", *ITEM_ORDER, "temperature")
 
 
 def usable_forecasts(replies: DataFrame) -> DataFrame:

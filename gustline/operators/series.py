@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline import schemas
-from gustline.functions.numeric import finite_or_null, floor_to
+from gustline.functions.numeric import finite_or_null, floor_div
 from gustline.functions.strict_json import parse_json
 from gustline.functions.times import format_epoch
 from gustline.functions.wire import forecast_payload
@@ -38,8 +38,8 @@ def collect_series(
     """Build the JSON `request` of each series of `dt`, `temp`, `lat` and `lon`.
 
     The position is that of the first point that has one; without any, `request` is null. A series
-    of more than `max_points` continues in further requests, each with its `first_pos`, so no point
-    is lost and no task gathers more than that. `n_points` counts the whole series.
+    of more than `max_points` is cut, from its end, into several requests, each with its
+    `first_pos`, so no point is lost and no task gathers more. `n_points` counts the whole series.
     """
     has_position = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     numbered = Ordered.balanced(points, keys, order).running(
@@ -47,11 +47,9 @@ def collect_series(
         n_points=overall(F.sum, F.lit(1)),
         origin=overall(F.min, F.when(has_position, F.struct(F.struct(*order), "lat", "lon"))),
     )
-    pages = numbered.groupBy(
-        *keys,
-        floor_to(F.col("seq") - 1, max_points).alias("first_pos"),
-        "n_points",
-    ).agg(
+    page = floor_div(F.col("n_points") - F.col("seq"), max_points)
+    pages = numbered.groupBy(*keys, "n_points", page).agg(
+        (F.min("seq") - 1).alias("first_pos"),
         F.first("origin").alias("origin"),
         F.sort_array(F.collect_list(F.struct("seq", "dt", "temp"))).alias("points"),
     )

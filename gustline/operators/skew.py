@@ -50,20 +50,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
 
 
-def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Count the groups, and return the rows of ordinary ones and of those above `group_limit`.
+def split_oversized(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Count the groups, and return the rows of those within `limit` and of those above it.
 
-    The second part is None if no group is that large. If too many are to be listed in a filter,
-    all rows count as oversized.
+    The limit is `group_limit` by default. The second part is None if no group is that large. A few
+    oversized groups are picked out by a filter, and any greater number by a join.
     """
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    large = sizes.where(F.col("count") > group_limit(rows.sparkSession))
-    listed = [group.fingerprint for group in large.take(_MAX_LISTED_GROUPS + 1)]
+    fingerprint = F.xxhash64(*keys, *(F.isnull(key) for key in keys))
+    sizes = rows.groupBy(fingerprint.alias("_group")).count()
+    large = sizes.where(F.col("count") > (limit or group_limit(rows.sparkSession))).drop("count")
+    listed = [group for (group,) in large.take(_MAX_LISTED_GROUPS + 1)]
     if not listed:
         return rows, None
-    oversized = fingerprint.isin(listed) if len(listed) <= _MAX_LISTED_GROUPS else F.lit(True)
-    return rows.where(~oversized), rows.where(oversized)
+    if len(listed) <= _MAX_LISTED_GROUPS:
+        return rows.where(~fingerprint.isin(listed)), rows.where(fingerprint.isin(listed))
+    marked = rows.withColumn("_group", fingerprint)
+    return (
+        lookup(marked, large, ["_group"], "left_anti").drop("_group"),
+        lookup(marked, large, ["_group"], "left_semi").drop("_group"),
+    )
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column, step: int) -> DataFrame:

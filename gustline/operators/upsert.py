@@ -11,7 +11,7 @@ order, in any batches and any number of times.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.replies import unpack_predictions
+from gustline.operators.replies import ITEM_ORDER, unpack_predictions
 from gustline.operators.skew import lookup
 
 KEY = ["region", "timestamp"]
@@ -24,7 +24,7 @@ def rank_by(instant: str, *tie_breakers: str) -> Column:
 
 def ranked_reply_items(replies: DataFrame) -> DataFrame:
     """The predictions in logged replies, ranked by request time, reply and place in it."""
-    return unpack_predictions(replies).withColumn("rank", rank_by("requested_at", "reply_id", "pos"))
+    return unpack_predictions(replies).withColumn("rank", rank_by(*ITEM_ORDER))
 
 
 def collapse_predictions(predictions: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def update_matched(stored: DataFrame, changes: DataFrame) -> DataFrame:
         "model": is_earlier,
         "first_rank": is_earlier,
     }
-    updates = {name: F.when(when, new[name]).otherwise(F.col(name)) for name, when in applies.items()}
+    updates = {name: F.when(due, new[name]).otherwise(F.col(name)) for name, due in applies.items()}
     return matched.withColumns(updates).drop("new")
 
 

@@ -36,7 +36,8 @@ def consume_forecast_and_store(
     """Store the readings, forecast each region from them, and upsert the stored predictions."""
     out = output_folder(spark, out_dir)
     weather, predictions = WeatherStore(spark, f"{out}/weather"), _predictions(spark, data_dir, out)
-    consumer = ForecastConsumer(spark, weather, predictions, f"{out}/forecast_log", model, per_batch)
+    log_path = f"{out}/forecast_log"
+    consumer = ForecastConsumer(spark, weather, predictions, log_path, model, per_batch)
     consumer.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/consumer")
     return predictions.predictions()
 
@@ -51,7 +52,9 @@ def upsert_forecast_replies(
     return consumer.predictions.predictions()
 
 
-def archive_raw_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_raw_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Archive every message unparsed, independently of the weather consumer."""
     out = output_folder(spark, out_dir)
     archiver = Archiver(spark, f"{out}/archive")
@@ -82,7 +85,8 @@ def unpack_forecast_replies(
 ) -> DataFrame:
     """Turn successful forecast replies into prediction rows, and set the failed ones aside."""
     logged = read_table(spark, data_dir, "forecast_replies")
-    publish_table(replies.failed_replies(logged), f"{output_folder(spark, out_dir)}/unusable_replies")
+    side_table = f"{output_folder(spark, out_dir)}/unusable_replies"
+    publish_table(replies.failed_replies(logged), side_table)
     return replies.unpack_predictions(logged)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.forecasting import clustering, evaluation, models, pooled, regional, robust
+from gustline.forecasting.gap_filling import estimate_missing_hours
 from gustline.operators import series
 from gustline.session import checkpointed, output_folder
 from gustline.sources.inputs import read_table
@@ -60,6 +61,11 @@ def cluster_regions_by_daily_cycle(spark: SparkSession, data_dir: str) -> DataFr
     return clustering.cluster_regions(read_table(spark, data_dir, "weather_history"))
 
 
+def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate a region's empty hours from the nearest sites and its difference from them."""
+    return estimate_missing_hours(read_table(spark, data_dir, "weather_history"))
+
+
 def backtest_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the two-reading trend forecast over all history against assuming no change."""
     return evaluation.backtest_trend(read_table(spark, data_dir, "weather_history"))

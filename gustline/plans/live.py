@@ -23,7 +23,9 @@ def stream_arrival_counts(
     return job.table.read().drop("log_date")
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each feed's unbroken periods of on-time delivery current."""
     out = output_folder(spark, out_dir)
     job = arrivals.FeedSessions(spark, f"{out}/feed_sessions")
@@ -31,7 +33,9 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.table.read().drop("resumed_at", "resumed_date")
 
 
-def alert_on_late_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def alert_on_late_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep an alert for every time a feed was late, and for listed feeds that never delivered."""
     out = output_folder(spark, out_dir)
     job = arrivals.LateFeedAlerts(read_table(spark, data_dir, "stations"), f"{out}/delay_alerts")
@@ -39,7 +43,9 @@ def alert_on_late_feeds(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.table.read().drop("resumed_date")
 
 
-def live_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_silence_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Raise an alert for each feed that is silent by the wall clock, even if all of them are."""
     out = output_folder(spark, out_dir)
     # A listed feed without a message has been silent for at least as long as the topics reach back.

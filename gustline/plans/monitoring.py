@@ -48,6 +48,11 @@ def throttle_delay_alerts(
     return publish_table(alerts, f"{output_folder(spark, out_dir)}/alerts_to_send")
 
 
+def poll_timer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose poll timer runs slow, skips cycles or fires twice."""
+    return feeds.timer_drift(read_table(spark, data_dir, "poll_cycles"))
+
+
 def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each listed station's readings still arrive, have stopped or never came."""
     return messages.station_freshness(

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from gustline.functions import wire
 from gustline.functions.strict_json import parse_json
+from gustline.maintenance.recovery import unpublished_readings
 from gustline.operators import polling
 from gustline.reports import services
 from gustline.schemas import STORED_FIELDS
-from gustline.session import output_folder
+from gustline.session import checkpointed, output_folder
 from gustline.sources.inputs import read_table, stream_table
 from gustline.sources.station_lists import read_stations, write_stations
 from gustline.sources.tables import publish_table
@@ -26,7 +27,7 @@ EXAMPLE_ENDPOINT = "https://weather.example/history"
 
 
 def load_station_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the station lists as JSON files, load them, and flag entries that would spoil a poll."""
+    """Export the station lists as JSON, load them, and flag entries that would spoil a poll."""
     path = f"{output_folder(spark, out_dir)}/station_lists_{uuid.uuid4().hex}"
     write_stations(read_table(spark, data_dir, "stations"), path)
     return polling.flag_station_problems(read_stations(spark, path)).drop("station_id")
@@ -38,7 +39,7 @@ def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make all planned calls, store the raw answers, and mark stations whose calls both succeeded."""
+    """Make all planned calls, store the raw answers, and mark the stations with two good ones."""
     answers = polling.mark_successful_pairs(_answers(spark, data_dir))
     landed = answers.select(*polling.CALL, "status", "body", "outcome", "pair_ok")
     return publish_table(landed, f"{output_folder(spark, out_dir)}/raw_answers")
@@ -95,6 +96,16 @@ def poll_to_store_end_to_end(
     return pipeline.region_account()
 
 
+def recover_dropped_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save the good readings that were dropped along with a failed call or an incomplete cycle."""
+    readings = unpublished_readings(checkpointed(_answers(spark, data_dir).drop("url")))
+    saved = publish_table(readings, f"{output_folder(spark, out_dir)}/recovered_readings")
+    call = ["cycle_id", "station_id", "slot"]
+    return saved.select(*call, "reason", "region", "timestamp", "temp", "main")
+
+
 def _service(spark: SparkSession, data_dir: str) -> RecordedWeatherService:
     return RecordedWeatherService(read_table(spark, data_dir, "api_responses"))
 

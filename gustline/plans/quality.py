@@ -21,6 +21,16 @@ def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measurement_quality(read_table(spark, data_dir, "weather_history"))
 
 
+def contradictory_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rows whose measurements pass the range checks but contradict each other."""
+    return quality.contradictions(read_table(spark, data_dir, "weather_history"))
+
+
+def feed_bias_at_shared_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much warmer each feed reads than the other feeds that poll the same regions."""
+    return messages.feed_bias(read_table(spark, data_dir, "topic_messages"))
+
+
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the instants stored with more than one temperature for a region."""
     return quality.conflicts(read_table(spark, data_dir, "weather_history"))

@@ -14,13 +14,14 @@ def equivalent_sql() -> dict[str, str]:
     """A complete statement for every plan that has one, by the plan's name."""
     statements = sorted(files(__name__).iterdir(), key=lambda file: file.name)
     return {
-        file.name.removesuffix(".sql"): _with_shared(file.read_text(encoding="utf-8"))
+        file.name.removesuffix(".sql"): with_shared(file.read_text(encoding="utf-8"))
         for file in statements
         if file.name.endswith(".sql")
     }
 
 
-def _with_shared(statement: str) -> str:
+def with_shared(statement: str) -> str:
+    """Put the shared tables that a statement uses in front of it."""
     shared = _shared_tables(statement)
     if not shared:
         return statement

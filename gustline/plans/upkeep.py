@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions import wire
-from gustline.maintenance import predictions, weather
+from gustline.maintenance import predictions, recovery, weather
 from gustline.maintenance.daily_totals import DailyTotals
 from gustline.schemas import STORED_FIELDS
 from gustline.session import output_folder
 from gustline.sources.inputs import read_table
 from gustline.sources.stores import PredictionStore, WeatherStore
+from gustline.sources.tables import publish_table
 
 
 def replay_topic_into_store(
@@ -20,7 +21,14 @@ def replay_topic_into_store(
     store.import_history(read_table(spark, data_dir, "weather_history"))
     weather.replay_messages(read_table(spark, data_dir, "topic_messages"), store)
     inserted = store.read().where(F.col("feed_id").isNotNull())
-    return inserted.select("region", "timestamp", "temp", "humidity", "main", "feed_id", "msg_offset")
+    origin = ["feed_id", "msg_offset"]
+    return inserted.select("region", "timestamp", "temp", "humidity", "main", *origin)
+
+
+def repair_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save corrected readings from cut messages, and those in kelvin or timed in milliseconds."""
+    repaired = recovery.repaired_readings(read_table(spark, data_dir, "topic_messages"))
+    return publish_table(repaired, f"{output_folder(spark, out_dir)}/repaired_readings")
 
 
 def compact_weather_store(
@@ -32,7 +40,9 @@ def compact_weather_store(
     return weather.compact_store(history, f"{out}/compact_weather", f"{out}/weather_quarantine")
 
 
-def refresh_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_daily_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the daily temperature table if there is none yet, and merge in the topics' readings."""
     totals = DailyTotals(spark, f"{output_folder(spark, out_dir)}/daily_totals")
     if totals.table.version() == 0:
@@ -46,7 +56,8 @@ def republish_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = f"{output_folder(spark, out_dir)}/history_messages"
     messages = weather.republish(read_table(spark, data_dir, "weather_history"), path)
     fields = [STORED_FIELDS["dt"], STORED_FIELDS["temp"]]
-    parsed = messages.withColumn("read", wire.parse_message(wire.decode_message("msg_value"), fields))
+    text = wire.decode_message("msg_value")
+    parsed = messages.withColumn("read", wire.parse_message(text, fields))
     times, temps = F.col("read.data_dt").cast("array<bigint>"), F.col("read.data_temp")
     return parsed.select(
         "region",
@@ -61,7 +72,7 @@ def republish_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def expire_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move malformed, duplicate and outdated predictions out of the store; give every row's fate."""
+    """Move malformed, duplicate and outdated predictions out of the store; give each one's fate."""
     out = output_folder(spark, out_dir)
     store = PredictionStore(spark, f"{out}/predictions")
     store.import_predictions(read_table(spark, data_dir, "stored_predictions"))

@@ -1,4 +1,4 @@
-"""How the feeds deliver, judged by the archive's log of arrivals."""
+"""How the feeds deliver, judged by their timers and by the archive's log of arrivals."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from gustline.functions.times import DAY_S, HOUR_S, MICROS, MINUTE_S, QUARTER_HO
 from gustline.operators.ordered import Ordered, so_far
 from gustline.operators.sessions import LATE_AFTER_S, delay_alerts, feed_sessions, latest
 from gustline.operators.skew import explode_range, lookup
+from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
 _OFFSETS_PER_BLOCK = 65_536
@@ -22,13 +23,18 @@ def arrival_volume(arrivals: DataFrame, window_s: int = QUARTER_HOUR_S) -> DataF
 
     def tally(of: DataFrame, n_arrivals: Column, n_redelivered: Column) -> DataFrame:
         return of.select(
-            "feed_id", "window", n_arrivals.alias("n_arrivals"), n_redelivered.alias("n_redelivered")
+            "feed_id",
+            "window",
+            n_arrivals.alias("n_arrivals"),
+            n_redelivered.alias("n_redelivered"),
         )
 
     # Every arrival with an offset counts as redelivered, and each message's first is taken back.
     messages = rows.where(has_offset).groupBy("feed_id", "msg_offset")
     first_deliveries = messages.agg(F.min("window").alias("window"))
-    extents = rows.groupBy("feed_id").agg(F.min("window").alias("low"), F.max("window").alias("high"))
+    extents = rows.groupBy("feed_id").agg(
+        F.min("window").alias("low"), F.max("window").alias("high")
+    )
     all_windows = explode_range(extents, "window", F.col("low"), F.col("high"), window_s)
     return (
         tally(rows, F.lit(1), has_offset.cast("int"))
@@ -40,7 +46,7 @@ def arrival_volume(arrivals: DataFrame, window_s: int = QUARTER_HOUR_S) -> DataF
 
 
 def uptime_daily(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
-    """The share of each day on which a feed was on time, from its first arrival to the log's end."""
+    """The share of each day on which a feed was on time, from its first arrival on."""
     # A session's span lasts until the next session, and its tail, from the deadline on, is late.
     spans = feed_sessions(arrivals, late_after_s).select(
         "feed_id",
@@ -60,7 +66,9 @@ def uptime_daily(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataF
         seconds_of_day_from("deadline").alias("late_s"),
     )
     day = floor_div(F.unix_seconds("arrived_at"), DAY_S).alias("day")
-    counts = arrivals.groupBy("feed_id", day).agg(F.count_distinct("arrived_at").alias("n_arrivals"))
+    counts = arrivals.groupBy("feed_id", day).agg(
+        F.count_distinct("arrived_at").alias("n_arrivals")
+    )
     return (
         watched.where(F.col("watched_s") > 0)
         .join(counts, ["feed_id", "day"], "left")
@@ -79,7 +87,7 @@ def shared_outages(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> Dat
     """The periods in which at least two feeds, and more than half of the active ones, were late.
 
     A feed is active from its first arrival to its last. The feeds' changes of state are summed
-    along one time line, which is processed minute by minute across the cluster.
+    along one time line, minute by minute across the cluster; only one total per minute meets again.
     """
 
     def change(at: Column, active: int, late: int) -> Column:
@@ -106,18 +114,22 @@ def shared_outages(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> Dat
     states = time_line(instants).running(
         n_active=so_far(F.sum, "active"), n_late=so_far(F.sum, "late")
     )
-    is_outage = (F.col("n_late") >= 2) & (2 * F.col("n_late") > F.col("n_active"))
-    judged = states.select("at", "n_late", is_outage.alias("is_outage"))
-    periods = time_line(judged).runs("is_outage", peak="n_late").rows
-    return periods.where("first.is_outage").select(
-        F.timestamp_micros("first.at").alias("started_at"),
-        F.timestamp_micros("next.at").alias("ended_at"),
-        F.col("peak").alias("peak_late_feeds"),
+
+    def is_outage(n_late: Column, n_active: Column) -> Column:
+        return (n_late >= 2) & (2 * n_late > n_active)
+
+    after = is_outage(F.col("n_late"), F.col("n_active"))
+    before = is_outage(F.col("n_late") - F.col("late"), F.col("n_active") - F.col("active"))
+    opened = so_far(F.max, F.when(~before, F.col("at")))
+    outages = time_line(states.where(before | after)).running(opened=opened)
+    return outages.groupBy(F.timestamp_micros("opened").alias("started_at")).agg(
+        F.timestamp_micros(F.max("at")).alias("ended_at"),
+        F.max(F.when(after, F.col("n_late"))).alias("peak_late_feeds"),
     )
 
 
 def offset_gaps(arrivals: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between a feed's archived ones, and the arrivals around them."""
+    """The ranges of offsets missing between a feed's archived ones, and the arrivals around."""
     archived = (
         arrivals.where(F.col("msg_offset").isNotNull())
         .groupBy("feed_id", "msg_offset")
@@ -214,3 +226,23 @@ def archive_lag(arrivals: DataFrame, accuracy: int = 5_000) -> DataFrame:
             *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
         )
     )
+
+
+def timer_drift(cycles: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
+    """How each feed's timer keeps time: the firings it skips or adds, and how slow it runs.
+
+    A step between firings stands for the nearest whole number of intervals. Drift is measured on
+    the steps of one interval, so that pauses don't count as slowness.
+    """
+    firings = cycles.select("feed_id", F.unix_micros("started_at").alias("at")).distinct()
+    steps = Ordered.balanced(firings, ["feed_id"], ["at"]).with_next()
+    step_s = (F.col("next.at") - F.col("at")) / MICROS
+    n_intervals = F.floor(step_s / interval_s + 0.5)
+    delay_s = F.avg(F.when(n_intervals == 1, step_s - interval_s))
+    return steps.groupBy("feed_id").agg(
+        F.count("*").alias("n_firings"),
+        F.sum(F.greatest(n_intervals - 1, F.lit(0))).alias("n_skipped"),
+        F.count_if(n_intervals == 0).alias("n_extra"),
+        F.max(step_s).alias("longest_step_s"),
+        (delay_s * (DAY_S / interval_s)).alias("drift_s_per_day"),
+    )

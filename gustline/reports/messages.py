@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import wire
+from gustline.functions.numeric import floor_div
 from gustline.functions.strict_json import parse_records
-from gustline.functions.times import seconds
-from gustline.operators.decoding import decode_readings
+from gustline.functions.times import QUARTER_HOUR_S, seconds
+from gustline.operators.decoding import decode_readings, keyed_readings
+from gustline.operators.observations import is_plausible
 from gustline.operators.ordered import Ordered, before
 from gustline.operators.sessions import LATE_AFTER_S, latest
 from gustline.operators.skew import lookup
@@ -66,7 +68,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     # As plain text, "7" and 7 look the same, so every string first gets a mark in front.
     marked = F.regexp_replace(wire.decode_message("msg_value"), _JSON_STRING, f'"{_STRING_MARK}$1"')
     readings = messages.select(
-        "feed_id", "sent_at", F.explode(parse_records(marked, "map<string, string>")).alias("reading")
+        "feed_id",
+        "sent_at",
+        F.explode(parse_records(marked, "map<string, string>")).alias("reading"),
     )
     members = readings.select("feed_id", "sent_at", F.inline(_last_of_each_name(F.col("reading"))))
     per_feed = members.groupBy("key", _kind_of(F.col("value")).alias("kind"), "feed_id").agg(
@@ -84,7 +88,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         | (declared_as("int") & (kind == "integer"))
         | (declared_as("double") & kind.isin("integer", "wide integer", "decimal"))
     )
-    fields = per_feed.withColumn("n_lost", F.when(survives, 0).otherwise(F.col("n_values"))).groupBy(
+    n_lost = F.when(survives, 0).otherwise(F.col("n_values"))
+    fields = per_feed.withColumn("n_lost", n_lost).groupBy(
         name.alias("field_name"),
         F.when(kind == "wide integer", "integer").otherwise(kind).alias("kind"),
         declared_as("int", "double", "string").alias("declared"),
@@ -162,3 +167,28 @@ def station_freshness(
     )
     listed = stations.select("station_id", "feed_id", "name")
     return lookup(listed, heard, ["feed_id", "name"]).withColumn("state", state)
+
+
+def feed_bias(messages: DataFrame, slot_s: int = QUARTER_HOUR_S) -> DataFrame:
+    """How far each feed's temperatures lie from those of other feeds for the same region and slot.
+
+    The others' mean is the slot's total less the feed's own share, so feeds are never paired.
+    """
+    readings = keyed_readings(messages, "temp").where(is_plausible("temp"))
+    means = checkpointed(
+        readings.select("feed_id", "region", "dt", "temp")
+        .distinct()
+        .groupBy("feed_id", "region", floor_div("dt", slot_s).alias("slot"))
+        .agg(F.avg("temp").alias("own"))
+    )
+    slots = means.groupBy("region", "slot").agg(
+        (F.count("*") - 1).alias("n_others"), F.sum("own").alias("total")
+    )
+    compared = lookup(means, slots.where(F.col("n_others") > 0), ["region", "slot"], "inner")
+    difference = F.col("own") - (F.col("total") - F.col("own")) / F.col("n_others")
+    return compared.groupBy("feed_id").agg(
+        F.count_distinct("region").alias("n_regions"),
+        F.count("*").alias("n_comparisons"),
+        F.avg(difference).alias("bias"),
+        F.sqrt(F.avg(difference * difference)).alias("rmse"),
+    )

@@ -19,6 +19,9 @@ from gustline.operators.skew import explode_range, lookup
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
+# The constants of the Magnus formula for the saturation pressure of vapour over water.
+_MAGNUS_SLOPE, _MAGNUS_OFFSET_C = 17.62, 243.12
+
 
 def region_catalog(history: DataFrame) -> DataFrame:
     """Each region's row count, period, first stored position and number of distinct positions."""
@@ -69,6 +72,33 @@ def measurement_quality(history: DataFrame) -> DataFrame:
     )
 
 
+def contradictions(
+    history: DataFrame, temp_slack: float = 0.5, humidity_slack: float = 10.0
+) -> DataFrame:
+    """The rows whose measurements are each possible, but not together: one row per contradiction.
+
+    Temperature and dew point fix the humidity, so a wrong temperature shows within a single row.
+    """
+    temp, humidity, wind, gust = (
+        F.when(is_plausible(name), F.col(name))
+        for name in ("temp", "humidity", "wind_speed", "wind_gust")
+    )
+    dew_point = F.when(F.col("dew_point").between(*PLAUSIBLE_RANGES["temp"]), F.col("dew_point"))
+
+    def log_saturation(celsius: Column) -> Column:
+        return _MAGNUS_SLOPE * celsius / (_MAGNUS_OFFSET_C + celsius)
+
+    implied_humidity = 100 * F.exp(log_saturation(dew_point) - log_saturation(temp))
+    rules = {
+        "dew_point_above_temp": dew_point > temp + temp_slack,
+        "humidity_off_dew_point": F.abs(humidity - implied_humidity) > humidity_slack,
+        "gust_below_wind": gust < wind,
+    }
+    broken = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules.items())))
+    observed_at = parse_timestamp("timestamp").alias("observed_at")
+    return history.select("doc_id", "region", observed_at, F.explode(broken).alias("contradiction"))
+
+
 def conflicts(history: DataFrame) -> DataFrame:
     """The instants for which a region is stored with different finite temperatures."""
     values = (

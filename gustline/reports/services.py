@@ -8,6 +8,7 @@ from gustline.functions import wire
 from gustline.functions.flatten import flat_members
 from gustline.functions.numeric import ceil_div, floor_to
 from gustline.functions.times import HOUR_S, MICROS, MINUTE_S, period_start
+from gustline.operators.columns import with_parsed
 from gustline.operators.nested import flatten
 from gustline.operators.ordered import Ordered, so_far
 from gustline.session import checkpointed
@@ -35,17 +36,15 @@ def typed_answers(responses: DataFrame) -> DataFrame:
     The service sends `data` as a list, but now and then as a lone object; both are read.
     """
     bodies = responses.where(F.col("status") == 200).select("response_id", "body").distinct()
-    # Exploding an array of one keeps Spark from parsing the body again for the filter.
-    parsed = bodies.withColumn("answer", F.explode(F.array(wire.parse_response("body"))))
+    parsed = with_parsed(bodies, "answer", wire.parse_response("body"))
     answer = F.col("answer")
     lone = wire.parse_response("body", f"struct<data: {schemas.WEATHER_SAMPLE}>")["data"]
     completed = answer.withField("data", F.coalesce(answer["data"], F.array(lone)))
-    answers = parsed.where(answer.isNotNull()).withColumn("answer", completed)
-    return flatten(answers.select("response_id", "answer.*"))
+    return flatten(parsed.withColumn("answer", completed).select("response_id", "answer.*"))
 
 
 def api_health(responses: DataFrame, stations: DataFrame) -> DataFrame:
-    """Calls by result, and the exact median and 95th percentile of their times, per feed and hour."""
+    """Calls by result, and their exact median and 95th percentile time, per feed and hour."""
     keys = ["feed_id", "hour_start"]
     status = F.col("status")
     tallies = {
@@ -90,7 +89,8 @@ def peak_call_rate(responses: DataFrame, span_s: int = MINUTE_S) -> DataFrame:
     start = F.unix_micros("called_at")
     end = start + span_s * MICROS
     hours = F.sequence(floor_to(start, hour_us), end, F.lit(hour_us))
-    calls = responses.select("response_id", "called_at").distinct().withColumn("hour", F.explode(hours))
+    made = responses.select("response_id", "called_at").distinct()
+    calls = made.withColumn("hour", F.explode(hours))
 
     def change(at: Column, load: int, n_calls: Column) -> Column:
         return F.struct(at.alias("at"), F.lit(load).alias("load"), n_calls.alias("n_calls"))
@@ -114,7 +114,7 @@ def peak_call_rate(responses: DataFrame, span_s: int = MINUTE_S) -> DataFrame:
 def forecast_failures(replies: DataFrame) -> DataFrame:
     """Each region's runs of replies without a prediction, and when the next usable one came."""
     usable = F.coalesce(F.array_size(wire.reply_items("status", "body")) > 0, F.lit(False))
-    outcomes = replies.select("region", "requested_at", "reply_id", "status", usable.alias("usable"))
+    outcomes = replies.withColumn("usable", usable).drop("body")
     in_region = Ordered.balanced(
         checkpointed(outcomes.distinct()), ["region"], ["requested_at", "reply_id"]
     )

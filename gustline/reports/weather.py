@@ -18,13 +18,16 @@ from gustline.operators.sessions import LATE_AFTER_S, latest
 from gustline.operators.skew import explode_range, last_per_key, lookup
 from gustline.session import checkpointed
 
+COMPASS_POINTS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
+
 
 def conditions_board(
     history: DataFrame, predictions: DataFrame, stale_after_s: int = LATE_AFTER_S
 ) -> DataFrame:
     """Each region's latest conditions with its next stored forecast, and whether they are stale."""
     shown = ["temp", "humidity", "main", "description", "icon"]
-    points = keyed_rows(history.where(is_plausible("temp"))).select("region", "dt", "doc_id", *shown)
+    plausible = keyed_rows(history.where(is_plausible("temp")))
+    points = plausible.select("region", "dt", "doc_id", *shown)
     newest = checkpointed(last_per_key(points, ["region"], ["dt", "doc_id"]))
 
     forecasts = keyed_rows(predictions.where(is_finite("temperature")))
@@ -46,7 +49,8 @@ def conditions_board(
 
 def local_daily_summary(history: DataFrame) -> DataFrame:
     """Summarise each region by the calendar day of its time zone, or of UTC if that is unknown."""
-    zone = F.when(_is_zone_name(history.sparkSession, "timezone"), F.col("timezone")).otherwise("UTC")
+    is_known = _is_zone_name(history.sparkSession, "timezone")
+    zone = F.when(is_known, F.col("timezone")).otherwise("UTC")
     local_date = utc_date(F.from_utc_timestamp(F.timestamp_seconds("dt"), zone))
     points = temperature_points(history, "timezone", "wind_gust", "main")
     by_sky = points.groupBy("region", local_date.alias("local_date"), "main").agg(
@@ -76,7 +80,7 @@ def _is_zone_name(spark: SparkSession, column: str) -> Column:
 
 
 def _warmest() -> Column:
-    """The highest `temp` of a group's points, with the negated time at which it was first reached."""
+    """A group's highest `temp`, with the negated time at which it was first reached."""
     return F.max(F.struct("temp", (-F.col("dt")).alias("earliness")))
 
 
@@ -115,7 +119,7 @@ def rollup(history: DataFrame) -> DataFrame:
 
 
 def hottest_regions(history: DataFrame, places: int = 10) -> DataFrame:
-    """Each UTC day's hottest regions. Every task keeps only its own best before the last shuffle."""
+    """Each UTC day's hottest regions. A task keeps only its own best before the last shuffle."""
     days = temperature_points(history).groupBy(epoch_date("dt").alias("obs_date"), "region")
     highs = days.agg(
         _warmest()["temp"].alias("max_temp"),
@@ -174,8 +178,10 @@ def rolling_temperature(history: DataFrame, span_s: int = DAY_S) -> DataFrame:
     return measured.where(is_own).drop("shift")
 
 
-def resample(history: DataFrame, step_s: int = QUARTER_HOUR_S, max_gap_s: int = HOUR_S) -> DataFrame:
-    """Interpolate each region's temperature at the multiples of `step_s`, but not across long gaps."""
+def resample(
+    history: DataFrame, step_s: int = QUARTER_HOUR_S, max_gap_s: int = HOUR_S
+) -> DataFrame:
+    """Interpolate each region's temperature at the multiples of `step_s`, except in long gaps."""
 
     def following(block: WindowSpec) -> dict[str, Column]:
         in_time = block.orderBy("dt")
@@ -198,10 +204,27 @@ def resample(history: DataFrame, step_s: int = QUARTER_HOUR_S, max_gap_s: int =
 
 
 def temperature_quantiles(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Each region's usual temperature range, and the store's under null, to `1 / accuracy` in rank."""
+    """The usual temperatures per region, and overall under null, to `1 / accuracy` in rank."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx("temp", list(quantiles.values()), accuracy)
     measures = [F.count("*").alias("n_values")]
     measures += [estimates[place].alias(name) for place, name in enumerate(quantiles)]
     rows = history.where(F.col("region").isNotNull() & is_plausible("temp"))
     return rows.rollup("region").agg(*measures)
+
+
+def wind_rose(history: DataFrame, calm_below: float = 0.5) -> DataFrame:
+    """How often and how hard each region's wind blows from each compass point, or is `calm`."""
+    measured = history.where(is_plausible("wind_deg") & is_plausible("wind_speed"))
+    n_points = len(COMPASS_POINTS)
+    nearest_point = F.floor(F.col("wind_deg") * n_points / 360 + 0.5) % n_points
+    direction = F.get(F.lit(list(COMPASS_POINTS)), nearest_point.cast("int"))
+    sector = F.when(F.col("wind_speed") < calm_below, "calm").otherwise(direction)
+    winds = distinct_observations(measured, "wind_deg", "wind_speed")
+    n_readings = F.count("*")
+    return winds.groupBy("region", sector.alias("sector")).agg(
+        n_readings.alias("n_readings"),
+        (n_readings / F.sum(n_readings).over(Window.partitionBy("region"))).alias("share"),
+        F.avg("wind_speed").alias("mean_speed"),
+        F.max("wind_speed").alias("max_speed"),
+    )

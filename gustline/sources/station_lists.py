@@ -3,12 +3,14 @@
 The list of feed 7 is the JSON file in the subfolder `feed_id=7`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gustline import schemas
 from gustline.functions.numeric import finite_or_null
 from gustline.functions.strict_json import parse_json
+from gustline.operators.columns import with_parsed
 
 # A station's id is its feed's id times this number, plus its place in the list.
 _IDS_PER_FEED = 2**24
@@ -30,7 +32,9 @@ def write_stations(stations: DataFrame, path: str) -> None:
         F.to_json(entry, {"ignoreNullFields": "false"}),
         F.when(F.lead("station_id").over(in_list).isNull(), "\n]").otherwise(","),
     )
-    lines = stations.withColumn("line", line).sortWithinPartitions("feed_id", "station_id")
+    # The cost lies in the number of files, which adaptive execution can't see from the few bytes.
+    by_feed = stations.repartition(stations.sparkSession.sparkContext.defaultParallelism, "feed_id")
+    lines = by_feed.withColumn("line", line).sortWithinPartitions("feed_id", "station_id")
     lines.select("feed_id", "line").write.partitionBy("feed_id").text(path)
 
 
@@ -39,13 +43,24 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
 
     A file that is not an array of objects fails the read, as its feed would silently stop.
     """
-    files = spark.read.schema("value string, feed_id bigint").text(path, wholetext=True)
-    broken = F.raise_error(F.concat(F.lit("Not a station list: "), "_metadata.file_path"))
+    files = _files(spark.read, path)
+    broken = F.raise_error(F.concat(F.lit("Not a station list: "), "file"))
     entries = F.coalesce(parse_json("value", f"array<{schemas.STATION_ENTRY}>"), broken)
-    lists = files.select("feed_id", F.explode(F.array(entries)).alias("entries"))
-    sized = lists.withColumn("list_size", F.size("entries"))
-    listed = sized.select("feed_id", "list_size", F.posexplode("entries").alias("list_pos", "entry"))
+    lists = with_parsed(files, "entries", entries).withColumn("list_size", F.size("entries"))
+    listed = lists.select("*", F.posexplode("entries").alias("list_pos", "entry"))
     station_id = F.col("feed_id") * _IDS_PER_FEED + F.col("list_pos")
     return listed.select(
         station_id.alias("station_id"), "feed_id", "list_pos", "entry.*", "list_size"
     )
+
+
+def stream_listed_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the `feed_id` of every list, those added later included."""
+    return _files(spark.readStream, path).select("feed_id")
+
+
+def _files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    file = F.col("_metadata.file_path")
+    feed_id = F.regexp_extract(file, "/feed_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
+    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.select(feed_id.alias("feed_id"), file.alias("file"), "value")

@@ -48,9 +48,12 @@ class AppendLog:
         """Whether no batch has been appended yet."""
         return self._folder.last_match("batch=*") is None
 
+    def has(self, batch: Batch) -> bool:
+        return self._folder.exists(self._name_of(batch))
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add `rows`. If `batch` is stored already, they are not even computed."""
-        if self._folder.exists(self._name_of(batch)):
+        if self.has(batch):
             return
         draft = f"_drafts/{uuid.uuid4().hex}"
         writer = rows.to(self._schema).write.partitionBy(*self._partitioning)
@@ -133,7 +136,7 @@ class VersionedTable:
         """Read the present version, whole or some dates. Later changes don't affect the result."""
         paths = [self._folder.path_of(name) for name in self._folders(self._latest(), dates)]
         if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema)
+            nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in self._schema)
             return self._spark.range(0).select(*nulls).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*self._schema.names)
@@ -226,3 +229,10 @@ def publish_table(rows: DataFrame, path: str, date_column: str | None = None) ->
     table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable(), date_column)
     table.replace(rows)
     return table.read()
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """Read the present contents of any table that a job has written, knowing only its path."""
+    if Folder(spark, path).exists("_versions"):
+        return VersionedTable(spark, path).read()
+    return spark.read.parquet(path).drop("batch")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gustline import schemas
 from gustline.sources.tables import AppendLog, Batch
 
+_MESSAGES_PER_TASK = 10_000
+
 
 class Topics(Protocol):
     def read_messages(self) -> DataFrame:
@@ -22,7 +24,7 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics as a Parquet folder, for running without a broker. A batch is published only once.
 
-    With no broker to assign them, `msg_offset` and `sent_at` are stored as the publisher gives them.
+    With no broker to assign them, `msg_offset` and `sent_at` stay as the publisher gives them.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
@@ -57,7 +59,12 @@ class KafkaTopics:
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read_messages(self) -> DataFrame:
-        subscription = {"subscribePattern": self._pattern, "startingOffsets": "earliest"}
+        subscription = {
+            "subscribePattern": self._pattern,
+            "startingOffsets": "earliest",
+            # Otherwise one task would read the whole backlog of a busy feed.
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+        }
         reader = self._spark.readStream.format("kafka").options(**(subscription | self._options))
         return self.to_messages(reader.load())
 

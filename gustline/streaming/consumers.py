@@ -57,9 +57,11 @@ class ForecastConsumer(WeatherConsumer):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         super().process(rows, batch)
-        series = [*MESSAGE_ORDER, "region"]
-        self.outcomes.append(self._model(self._points(batch), series), batch)
-        items = self.outcomes.read(batch).select("*", F.posexplode("predictions").alias("pos", "item"))
+        if not self.outcomes.has(batch):
+            series = [*MESSAGE_ORDER, "region"]
+            self.outcomes.append(self._model(self._points(batch), series), batch)
+        outcomes = self.outcomes.read(batch)
+        items = outcomes.select("*", F.posexplode("predictions").alias("pos", "item"))
         ranked = items.select("region", "item.*", rank_by(*MESSAGE_ORDER, "pos").alias("rank"))
         self.predictions.upsert_predictions(ranked, batch)
 

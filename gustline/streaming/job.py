@@ -15,7 +15,9 @@ class StreamingJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Describe what happens to the stream."""
 
-    def start(self, stream: DataFrame, restart_path: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, restart_path: str, every: str | None = None
+    ) -> StreamingQuery:
         """Run a batch at each interval, such as "15 minutes"; without one, only until caught up.
 
         The job keeps its position in `restart_path`, which no other job may share.

@@ -1,6 +1,7 @@
 """The whole flow from station lists to the three stores, started from one configuration."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from gustline.forecasting.models import ForecastModel, LinearTrend
 from gustline.functions.times import parse_timestamp
 from gustline.functions.wire import parse_message
 from gustline.operators.polling import Transport
-from gustline.schemas import READINGS_PER_MESSAGE, STORED_FIELDS
+from gustline.schemas import POLL_INTERVAL_S, READINGS_PER_MESSAGE, STORED_FIELDS
+from gustline.sources.clock import cycles_between
 from gustline.sources.stores import PredictionStore, WeatherStore
+from gustline.sources.tables import Batch
 from gustline.sources.topics import FolderTopics, Topics
 from gustline.streaming.consumers import Archiver, ForecastConsumer
 from gustline.streaming.poller import Poller
@@ -30,16 +33,22 @@ class PipelineConfig:
 
 
 class Pipeline:
-    """Poller, consumer and archiver. They share only the topics, so each can restart on its own."""
+    """Poller, consumer and archiver. They share only the topics, so each restarts on its own."""
 
     def __init__(self, stations: DataFrame, config: PipelineConfig) -> None:
         spark, root = stations.sparkSession, config.root
         self._restart = f"{root}/restart"
+        self.stations = stations
         self.topics = config.topics or FolderTopics(spark, f"{root}/topics")
         self.weather = WeatherStore(spark, f"{root}/weather")
         self.predictions = PredictionStore(spark, f"{root}/predictions")
         self.poller = Poller(
-            stations, config.endpoint, config.transport, self.topics, root, config.readings_per_message
+            stations,
+            config.endpoint,
+            config.transport,
+            self.topics,
+            log_path=root,
+            expected=config.readings_per_message,
         )
         self.consumer = ForecastConsumer(
             spark, self.weather, self.predictions, f"{root}/forecast_log", config.model
@@ -58,6 +67,11 @@ class Pipeline:
         self.poller.catch_up(cycles, f"{self._restart}/poller")
         self.drain_topics()
 
+    def backfill(self, start: datetime, end: datetime, interval_s: int = POLL_INTERVAL_S) -> None:
+        """Poll and publish the cycles of a past period. Doing so again publishes nothing more."""
+        period = Batch(f"backfill-{start.timestamp():.0f}-{end.timestamp():.0f}", 0)
+        self.poller.process(cycles_between(self.stations, start, end, interval_s), period)
+
     def drain_topics(self) -> None:
         """Let the consumer and the archiver, side by side, read all that is published."""
         for query in self._start_readers(None):

@@ -39,8 +39,9 @@ class Poller(MicroBatchJob):
         self._transport = transport
         self._topics = topics
         self._expected = expected
-        self.answers = AppendLog(stations.sparkSession, f"{log_path}/answers", _ANSWERS)
-        self.dropped_cycles = AppendLog(stations.sparkSession, f"{log_path}/dropped_cycles", _DROPPED)
+        spark = stations.sparkSession
+        self.answers = AppendLog(spark, f"{log_path}/answers", _ANSWERS)
+        self.dropped_cycles = AppendLog(spark, f"{log_path}/dropped_cycles", _DROPPED)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         requests = polling.plan_requests(self._stations, rows, self._endpoint)

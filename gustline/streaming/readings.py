@@ -55,7 +55,8 @@ class LatestConditions(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         candidates = keyed_readings(rows, *self.COLUMNS).unionByName(self.table.read())
-        self.table.replace(last_per_key(candidates, ["region"], ["dt", *READING_ORDER]), batch=batch)
+        newest = last_per_key(candidates, ["region"], ["dt", *READING_ORDER])
+        self.table.replace(newest, batch=batch)
 
 
 class SlidingTemperature(MicroBatchJob):
@@ -77,7 +78,8 @@ class SlidingTemperature(MicroBatchJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         key = ["region", "dt", "temp"]
         plausible = keyed_readings(rows, "temp").where(is_plausible("temp"))
-        with cached(plausible.select(*key, epoch_date("dt").alias("obs_date")).distinct()) as offered:
+        dated = plausible.select(*key, epoch_date("dt").alias("obs_date"))
+        with cached(dated.distinct()) as offered:
             counted = self._counted.read(self._counted.dates_of(offered))
             new = offered.join(counted, key, "left_anti")
             # The readings are recorded last, so a repeated batch finds the same ones new.

@@ -16,7 +16,8 @@ from gustline.operators.sessions import LATE_AFTER_S
 from gustline.sources.files import Folder
 from gustline.streaming.job import StreamingJob
 
-_EVENTS = "feed_id bigint, event string, last_seen timestamp, deadline timestamp, raised_at timestamp"
+_EVENTS = """
+    feed_id bigint, event string, last_seen timestamp, deadline timestamp, raised_at timestamp"""
 _STATE = "last_seen bigint, deadline bigint, next_alert bigint"
 _TIMES = ("last_seen", "deadline", "raised_at")
 _NEVER = -(2**63)
@@ -87,7 +88,8 @@ class SilenceWatch(StreamingJob):
         # After a restart, Spark runs no batch, and so no timer, until some source has new data.
         heartbeat = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
         no_rows = heartbeat.load().where(F.lit(False)).select("value", "value")
-        signals = stream.select("feed_id", F.unix_micros("sent_at").alias("sent")).union(self._listed)
+        sendings = stream.select("feed_id", F.unix_micros("sent_at").alias("sent"))
+        signals = sendings.union(self._listed)
         newest = signals.mapInArrow(_newest_per_feed, "feed_id bigint, sent bigint").union(no_rows)
         events = newest.groupBy("feed_id").applyInPandasWithState(
             self._rule.track,
@@ -97,9 +99,12 @@ class SilenceWatch(StreamingJob):
             GroupStateTimeout.ProcessingTimeTimeout,
         )
         times = {name: F.timestamp_micros(F.nullif(name, F.lit(_NEVER))) for name in _TIMES}
-        return events.withColumns(times).writeStream.format("parquet").option("path", self._folder.path)
+        writer = events.withColumns(times).writeStream
+        return writer.format("parquet").option("path", self._folder.path)
 
-    def start(self, stream: DataFrame, restart_path: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, restart_path: str, every: str | None = None
+    ) -> StreamingQuery:
         """Check at each interval, by default every minute. The watch never ends by itself."""
         return super().start(stream, restart_path, every or "1 minute")
 
@@ -116,7 +121,7 @@ class SilenceWatch(StreamingJob):
 
 
 def _newest_per_feed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine before the shuffle, which a streaming aggregation may not do ahead of custom state."""
+    """Combine before the shuffle; Spark allows no streaming aggregation ahead of custom state."""
     for batch in batches:
         newest = pa.table(batch).group_by("feed_id", use_threads=False).aggregate([("sent", "max")])
         yield from newest.rename_columns({"sent_max": "sent"}).to_batches()

@@ -57,7 +57,10 @@ class ForecastVerification(MicroBatchJob):
             self.table.replace(self._verified(known, self._observed.read(dates)), dates, batch)
 
     def _verified(self, forecasts: DataFrame, observations: DataFrame) -> DataFrame:
-        slots = observations.distinct().groupBy("region", floor_div("dt", self._slot_s).alias("slot"))
-        means = slots.agg(F.count("*").alias("n_observations"), F.avg("temp").alias("observed_temp"))
-        slotted = forecasts.withColumn("slot", floor_div(F.unix_seconds("forecast_at"), self._slot_s))
+        slot = floor_div("dt", self._slot_s).alias("slot")
+        slots = observations.distinct().groupBy("region", slot)
+        means = slots.agg(
+            F.count("*").alias("n_observations"), F.avg("temp").alias("observed_temp")
+        )
+        slotted = forecasts.withColumn("dt", F.unix_seconds("forecast_at")).select("*", slot)
         return lookup(slotted, means, ["region", "slot"]).fillna({"n_observations": 0})

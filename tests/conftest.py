@@ -1,31 +1,56 @@
 import os
 from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from gustline.operators.skew import GROUP_LIMIT_SETTING
+from gustline.schemas import INPUT_TABLES
 from gustline.session import build_session
 from tests.support.messy import messy_tables, write_tables
+from tests.support.tables import add_file
+
+# Every example costs a Spark job, so there are few of them and each holds many rows.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone far from UTC, on which no result may depend."""
-    settings = {
-        "spark.ui.enabled": "false",
+    overrides = {
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
-    yield session
-    session.stop()
+    with build_session("local[*]", overrides) as session:
+        yield session
+
+
+@pytest.fixture(scope="session")
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the paths of large ones: split groups and shuffles."""
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "7")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -45,17 +70,20 @@ def messy_dir(spark: SparkSession, messy: dict, tmp_path_factory: pytest.TempPat
     return str(folder)
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: split groups, shuffled joins, many tasks."""
-    settings = {
-        GROUP_LIMIT_SETTING: "7",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        add_file(folder, table, [])
+    return str(folder)
+
+
+class Dataset(NamedTuple):
+    spark: SparkSession
+    data_dir: str
+
+
+@pytest.fixture(params=[("spark", "sample_dir"), ("as_if_large", "messy_dir")], ids=itemgetter(1))
+def dataset(request: pytest.FixtureRequest) -> Dataset:
+    """A plan's arguments: the sample tables, and then the messy ones with their groups split."""
+    return Dataset(*map(request.getfixturevalue, request.param))

@@ -6,17 +6,19 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gustline.plans.sql import with_shared
 from gustline.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-8
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with timestamps in UTC."""
-    return _in_order(_tuples(result.toArrow()))
+    return _in_order(_tuples(_computed(result)))
 
 
 def records_of(result: DataFrame) -> list[dict]:
@@ -36,7 +38,12 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def shared_table(name: str, data_dir: Path | str) -> pd.DataFrame:
+    """One of the tables that the plans' SQL shares, such as `points`, for a check in Python."""
+    return run_sql(with_shared(f"-- uses: {name}\nSELECT * FROM {name}"), data_dir).to_pandas()
+
+
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """Require the same rows, as often each. Only floats may differ, by `TOLERANCE`."""
     actual, wanted = rows_of(result), _in_order(map(tuple, expected))
     for place, (found, row) in enumerate(zip(actual, wanted)):
@@ -47,11 +54,15 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert actual[shared:] == wanted[shared:], f"{len(actual)} rows, but {len(wanted)} expected"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: Path | str) -> None:
     """Require the columns and rows that `statement` gives."""
-    expected = run_sql(statement, data_dir)
-    assert result.columns == expected.column_names
-    assert_rows(result, _tuples(expected))
+    actual, expected = _computed(result), run_sql(statement, data_dir)
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, _tuples(expected))
+
+
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:

@@ -34,7 +34,7 @@ _REGIONS = {
 _STEPS_S = (0, 1, 240, 240, 450, 451, 659, 660, 660, 899, 900, 900, 901, 1800, 1801, 3600, 3601)
 _ARRIVAL_STEPS_S = (0, 0.000001, 900, 900, 1200, 1200.000001, 2400, 3600, 20_400, 21_600, 90_000)
 _ODD_TEMPS = (None, _NAN, _INF, -_INF, 293.15, -90.0, -90.01, 60.0, 60.01, 0.0, -0.0)
-_BAD_TIMES = (
+BAD_TIMES = (
     None,
     "",
     "2024-02-30 10:00:00",
@@ -49,7 +49,8 @@ _BAD_TIMES = (
 )
 _SKIES = ("Rain", "rain ", " Drizzle", "Thunderstorm", "Clear", "Clouds", "Rain\t", "", None)
 _ZONES = ("Europe/Paris", "Asia/Kathmandu", "Pacific/Kiritimati", "Mars/Base", "+02:00", "", None)
-_ODD_JSON = (None, "7", "NaN", "", 1.5, 2**31, -(2**31), 10**13, True, [1], {"a": 1})
+_MILLISECONDS = T0 * 1_000 + 999
+_ODD_JSON = (None, "7", "NaN", "", 1.5, 2**31, -(2**31), _MILLISECONDS, 10**13, True, [1], {"a": 1})
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -71,7 +72,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     return tables
 
 
-def write_tables(data_dir: Path, tables: dict[str, list[dict]], files: range = range(N_FILES)) -> None:
+def write_tables(
+    data_dir: Path, tables: dict[str, list[dict]], files: range = range(N_FILES)
+) -> None:
     """Write the given shares of each table, one file for each."""
     for name, rows in tables.items():
         for share in files:
@@ -226,10 +229,13 @@ def _history(random: Random) -> list[dict]:
             rows.append(
                 {
                     "region": region,
-                    "timestamp": _rarely(random, text_at(dt), _BAD_TIMES, 0.03),
-                    "sunrise": _rarely(random, text_at(T0), _BAD_TIMES),
+                    "timestamp": _rarely(random, text_at(dt), BAD_TIMES, 0.03),
+                    "sunrise": _rarely(random, text_at(T0), BAD_TIMES),
                     "temp": _rarely(random, temp, _ODD_TEMPS + jumps, 0.08),
                     "humidity": _rarely(random, random.randrange(101), (None, -1, 101)),
+                    "dew_point": _rarely(random, 4.0, (10.6, 10.61, *_ODD_TEMPS), 0.2),
+                    "wind_deg": random.choice((None, -1, 0, 22, 23, 180, 337, 338, 360, 361)),
+                    "wind_speed": _rarely(random, random.randrange(9) / 4, _ODD_TEMPS),
                     "wind_gust": _rarely(random, random.randrange(9) / 2, _ODD_TEMPS, 0.5),
                     "main": sky,
                     "timezone": _rarely(random, "Europe/Paris", _ZONES, 0.2),
@@ -241,7 +247,7 @@ def _history(random: Random) -> list[dict]:
 
 
 def _forecast_time(random: Random) -> str | None:
-    return _rarely(random, text_at(T0 + 450 * random.randrange(-4, 14)), _BAD_TIMES, 0.1)
+    return _rarely(random, text_at(T0 + 450 * random.randrange(-4, 14)), BAD_TIMES, 0.1)
 
 
 def _replies(random: Random) -> list[dict]:

@@ -1,13 +1,16 @@
 """Small input tables from dictionaries. A column that a row leaves out is null."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +37,19 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(_arrow_table(schema, rows), INPUT_TABLES.get(schema, schema))
 
 
+def apply_to(spark: SparkSession, function: Callable, data_type: str, values: Iterable) -> list:
+    """What a column function gives for each of `values`, in their order."""
+    rows = frame(spark, f"place int, value {data_type}", enumerate(values))
+    results = rows.select("place", function(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("place")["result"].to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping | tuple]) -> None:
     """Add one Parquet file to an input table, as a source would between two batches."""
     folder = data_dir / f"{table}.parquet"
@@ -44,12 +60,13 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Mapping | tuple]) -> Non
 
 def reading(region: str | None, dt: int, temp: float | None, **others: object) -> dict:
     """A flat reading with just what a forecast needs."""
-    return {"region_name": region, "data_dt": dt, "data_temp": temp, "lat": 1.5, "lon": 2.5} | others
+    essentials = {"region_name": region, "data_dt": dt, "data_temp": temp, "lat": 1.5, "lon": 2.5}
+    return essentials | others
 
 
 def message(feed_id: int, offset: int, sent_s: float, content: object) -> dict:
     """A topic message. Anything but bytes and None is encoded as JSON."""
-    value = content if content is None or isinstance(content, bytes) else json.dumps(content).encode()
+    value = content if isinstance(content, bytes | None) else json.dumps(content).encode()
     return {"feed_id": feed_id, "msg_offset": offset, "sent_at": at(sent_s), "msg_value": value}
 
 
