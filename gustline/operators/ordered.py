@@ -121,11 +121,14 @@ class Ordered:
         row = F.struct(*self._values)
         if not self._is_cut:
             return self.rows.withColumn("next", F.lead(row).over(self._window()))
-        linked = _link(self.rows, row, self._window(BLOCK))
-        ends_block = F.col("next").isNull()
-        edges = linked.where("_at_edge").withColumn("_beyond", F.lead(row).over(self._window()))
-        block_ends = edges.where(ends_block).withColumn("next", F.col("_beyond")).drop("_beyond")
-        return linked.where(~ends_block).unionByName(block_ends).drop("_at_edge", BLOCK)
+        in_block, ends_block = self._window(BLOCK), F.col("next").isNull()
+        linked = self.rows.withColumns(
+            {"next": F.lead(row).over(in_block), "_place": F.row_number().over(in_block)}
+        )
+        edges = linked.where(ends_block | (F.col("_place") == 1))
+        bridged = edges.withColumn("_beyond", F.lead(row).over(self._window())).where(ends_block)
+        block_ends = bridged.withColumn("next", F.col("_beyond")).drop("_beyond")
+        return linked.where(~ends_block).unionByName(block_ends).drop("_place", BLOCK)
 
     def runs(self, label: str, max_step: int | None = None) -> "Ordered":
         """Collapse consecutive rows with an equal `label`, null included, into one row each.
@@ -134,39 +137,45 @@ class Ordered:
         `n_rows` and three structs: its `first` row, its `last` row, and the `next` row after it.
         """
 
-        def merge(pieces: DataFrame, scope: list[str]) -> DataFrame:
-            window = Window.partitionBy(*scope).orderBy("first")
-            first, previous = F.col("first"), F.lag("last").over(window)
-            # A piece that knows its next row already is a run that has ended.
-            is_open = F.lag("next").over(window).isNull()
-            continues = is_open & first[label].eqNullSafe(previous[label])
-            if max_step is not None:
-                continues &= first[self.order[0]] - previous[self.order[0]] <= max_step
-            marked = pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
-            numbered = marked.withColumn("_run", F.sum("_starts").over(window))
-            merged = numbered.groupBy(*scope, "_run").agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max("next").alias("next"),
-                F.sum("n_rows").alias("n_rows"),
-                *([F.min(BLOCK).alias(BLOCK)] if self._is_cut and BLOCK not in scope else []),
+        def continues(earlier: Column, later: Column) -> Column:
+            same = earlier.isNotNull() & later.isNotNull() & earlier[label].eqNullSafe(later[label])
+            if max_step is None:
+                return same
+            return same & (later[self.order[0]] - earlier[self.order[0]] <= max_step)
+
+        def merge(pieces: DataFrame, window: WindowSpec) -> DataFrame:
+            """Keep the piece that ends each run within the window, extended back to its start."""
+            first, last, following = F.col("first"), F.col("last"), F.col("next")
+            after_previous = F.coalesce(F.lag(following).over(window), first)
+            linked = pieces.withColumns(
+                {
+                    "next": F.coalesce(following, F.lead(first).over(window)),
+                    "_starts": ~continues(F.lag(last).over(window), after_previous),
+                    "_before": F.sum("n_rows").over(_up_to(window)) - F.col("n_rows"),
+                }
+            )
+            start = F.last(F.when(F.col("_starts"), F.struct(first, "_before")), ignorenulls=True)
+            started = linked.withColumn("_start", start.over(_up_to(window)))
+            return started.where(~continues(last, following)).withColumns(
+                {
+                    "first": F.col("_start.first"),
+                    "n_rows": F.col("_before") + F.col("n_rows") - F.col("_start._before"),
+                    "_is_inner": (F.col("_start._before") > 0) & following.isNotNull(),
+                }
             )
-            return _link(merged.drop("_run"), F.col("first"), window)
 
-        scope = [*self.keys, BLOCK] if self._is_cut else [*self.keys]
+        blocks = [BLOCK] if self._is_cut else []
         row = F.struct(*self._values)
-        single_rows = self.rows.select(
-            *scope,
-            row.alias("first"),
-            row.alias("last"),
-            F.when(F.lit(False), row).alias("next"),
-            F.lit(1).alias("n_rows"),
+        single_rows = self.rows.withColumns(
+            {"first": row, "last": row, "next": F.when(F.lit(False), row), "n_rows": F.lit(1)}
         )
-        runs = merge(single_rows, scope)
+        runs = merge(single_rows, self._window(*blocks))
         if self._is_cut:
-            stitched = merge(runs.where("_at_edge"), [*self.keys])
-            runs = runs.where(~F.col("_at_edge")).unionByName(stitched)
-        return Ordered(runs.drop("_at_edge"), self.keys, ["first"])
+            # Each block's first and last run meet to be stitched; the others stay in their block.
+            sorted_out = runs.withColumn("_home", F.when(F.col("_is_inner"), F.col(BLOCK)))
+            runs = merge(sorted_out, self._window("_home"))
+        described = runs.select(*self.keys, *blocks, "first", "last", "next", "n_rows")
+        return Ordered(described, self.keys, ["first"])
 
     @property
     def _is_cut(self) -> bool:
@@ -182,19 +191,12 @@ class Ordered:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
+def _up_to(window: WindowSpec, reach: int = Window.currentRow) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, reach)
+
+
 def _over(window: WindowSpec, measures: dict[str, Measure]) -> dict[str, Column]:
-    return {
-        name: m.combine(name).over(window.rowsBetween(Window.unboundedPreceding, m.reach))
-        for name, m in measures.items()
-    }
-
-
-def _link(rows: DataFrame, row: Column, window: WindowSpec) -> DataFrame:
-    """Fill in `next` where the window shows it, and mark the window's first and last row."""
-    following = F.lead(row).over(window)
-    known = F.coalesce("next", following) if "next" in rows.columns else following
-    at_edge = (F.row_number().over(window) == 1) | following.isNull()
-    return rows.withColumns({"next": known, "_at_edge": at_edge})
+    return {name: m.combine(name).over(_up_to(window, m.reach)) for name, m in measures.items()}
 
 
 def look_around(

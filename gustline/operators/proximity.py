@@ -64,7 +64,7 @@ def with_cluster(sites: DataFrame, link_m: float) -> DataFrame:
     side = link / math.sqrt(3) / _ROUNDING_MARGIN
     if EARTH_RADIUS_M >= side * (2 ** (_BITS_PER_AXIS - 1) - 1):
         raise ValueError(f"A link distance of {link_m} m is finer than the grid can number.")
-    cube = _cell(cartesian("lat", "lon"), side)
+    cube = grid_cell(side)
     node = reduce(lambda packed, axis: packed * 2**_BITS_PER_AXIS + cube[axis], _AXES, F.lit(0))
     placed = sites.withColumn("node", node)
     points = checkpointed(placed.select("node", cartesian("lat", "lon").alias("point")))
@@ -72,6 +72,11 @@ def with_cluster(sites: DataFrame, link_m: float) -> DataFrame:
     return clustered.withColumnRenamed("component", "cluster").drop("node")
 
 
+def grid_cell(side_m: float) -> Column:
+    """The cube of that side in which a site lies."""
+    return _cell(cartesian("lat", "lon"), side_m)
+
+
 def _cell(point: Column, side: float) -> Column:
     return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in _AXES))
 
@@ -93,7 +98,7 @@ def _search_radii(sites: DataFrame, max_distance_m: int) -> list[int]:
     """Rising radii up to the maximum, from the widest at which no grid cell is crowded."""
     radii = [max_distance_m]
     while radii[0] > 0:
-        cells = sites.groupBy(_cell(cartesian("lat", "lon"), 2.0 * radii[0])).count()
+        cells = sites.groupBy(grid_cell(2.0 * radii[0])).count()
         most = cells.agg(F.max("count")).first()[0] or 0
         if most <= _CROWDED_CELL:
             break

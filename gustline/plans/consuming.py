@@ -59,7 +59,7 @@ def archive_raw_messages(
     out = output_folder(spark, out_dir)
     archiver = Archiver(spark, f"{out}/archive")
     archiver.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/archiver")
-    return archiver.read().drop("arrived_at")
+    return archiver.read().drop("arrived_at", "log_date")
 
 
 def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.schemas import INPUT_TABLES
+from gustline.session import file_stream
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,12 +11,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream, from its oldest file on."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,6 +1,7 @@
 """The two stores that several jobs share: observations and predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.functions.times import parse_timestamp, utc_date
@@ -8,6 +9,7 @@ from gustline.operators.upsert import apply_predictions, collapse_predictions
 from gustline.sources.tables import AppendLog, Batch, VersionedTable
 
 _IMPORT = Batch("import", 0)
+_PLACES_PER_MILLISECOND = 2**20
 
 
 def _with_date(rows: DataFrame, name: str) -> DataFrame:
@@ -31,6 +33,16 @@ class WeatherStore(AppendLog):
     def append_observations(self, observations: DataFrame, batch: Batch) -> None:
         self.append(_with_date(observations, "obs_date"), batch)
 
+    def history(self) -> DataFrame:
+        """The rows in the shape of `weather_history`, for the reports and models.
+
+        These let the highest `doc_id` win among copies, so a consumed row gets one that rises with
+        its message's send time and its place in the message.
+        """
+        as_sent = F.unix_millis("sent_at") * _PLACES_PER_MILLISECOND + F.col("pos")
+        doc_id = F.coalesce("doc_id", as_sent).alias("doc_id")
+        return self.read().select(doc_id, *schemas.OBSERVATION_COLUMNS)
+
 
 class PredictionStore(VersionedTable):
     """The newest forecast for each region and time, divided by the date forecast."""

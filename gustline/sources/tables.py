@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustline.session import cached
+from gustline.session import cached, file_stream
 from gustline.sources.files import Folder
 
 # The name that Spark gives to the partition of rows without a date. It sorts after every date.
@@ -66,12 +66,10 @@ class AppendLog:
         path = self._folder.path_of(self._name_of(batch)) if batch else self._folder.path
         return self._spark.read.schema(self._schema).parquet(path).drop("batch")
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """Follow the table from its first batch on, without the date column."""
         self._folder.create()
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self._spark, self._schema).option("recursiveFileLookup", True)
         return reader.parquet(self._folder.path).drop(*self._partitioning)
 
     @staticmethod

@@ -27,12 +27,11 @@ class FolderTopics:
     With no broker to assign them, `msg_offset` and `sent_at` stay as the publisher gives them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.log = AppendLog(spark, path, schemas.MESSAGE)
-        self._files_per_batch = files_per_batch
 
     def read_messages(self) -> DataFrame:
-        return self.log.read_stream(self._files_per_batch)
+        return self.log.read_stream()
 
     def publish_messages(self, messages: DataFrame, batch: Batch) -> None:
         self.log.append(messages, batch)

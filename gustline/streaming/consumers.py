@@ -13,6 +13,7 @@ from gustline.operators.replies import failed_replies
 from gustline.operators.skew import last_per_key, lookup
 from gustline.operators.upsert import rank_by, ranked_reply_items
 from gustline.schemas import INPUT_TABLES
+from gustline.session import file_stream
 from gustline.sources.files import Folder
 from gustline.sources.stores import PredictionStore, WeatherStore
 from gustline.sources.tables import AppendLog, Batch, VersionedTable
@@ -93,9 +94,9 @@ class ReplyConsumer(MicroBatchJob):
 
 
 class Archiver(StreamingJob):
-    """Stores every message as unparsed text with its arrival time, through Spark's file sink."""
+    """Stores every message as unparsed text, by date of arrival, through Spark's file sink."""
 
-    _SCHEMA = f"{_MESSAGE_ID}, n_bytes bigint, message string, arrived_at timestamp"
+    _SCHEMA = f"{_MESSAGE_ID}, n_bytes bigint, message string, arrived_at timestamp, log_date date"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -110,7 +111,9 @@ class Archiver(StreamingJob):
             decode_message("msg_value").alias("message"),
             F.current_timestamp().alias("arrived_at"),
         )
-        return entries.writeStream.format("parquet").option("path", self._folder.path)
+        dated = entries.withColumn("log_date", utc_date("arrived_at"))
+        writer = dated.writeStream.partitionBy("log_date")
+        return writer.format("parquet").option("path", self._folder.path)
 
     def read(self) -> DataFrame:
         self._folder.create()
@@ -119,5 +122,5 @@ class Archiver(StreamingJob):
     def stream_arrivals(self) -> DataFrame:
         """The archive without the message text, for the jobs of `gustline.streaming.arrivals`."""
         self._folder.create()
-        archive = self._spark.readStream.schema(self._SCHEMA).parquet(self._folder.path)
-        return archive.drop("n_bytes", "message")
+        archive = file_stream(self._spark, self._SCHEMA).parquet(self._folder.path)
+        return archive.drop("n_bytes", "message", "log_date")

@@ -8,6 +8,7 @@ import pytest
 
 from gustline.functions.geo import EARTH_RADIUS_M
 from gustline.operators.components import with_component
+from gustline.operators.neighbourhoods import with_neighbour_median
 from gustline.operators.proximity import nearest_sites, pairs_within, with_cluster
 from tests.support.comparison import assert_rows
 from tests.support.tables import frame
@@ -82,3 +83,24 @@ def test_clusters_follow_chains_of_links(spark, spread):
     links = np.argwhere(all_distances(positions) <= 2_000).tolist()
     clustered = with_cluster(as_sites(spark, positions), 2_000)
     assert grouped(clustered.select("site_id", "cluster")) == connected(range(900), links)
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_neighbour_medians_with_crowds_on_each_others_rim(request, session):
+    random = np.random.default_rng(5)
+    towns = np.repeat([(10.0, 10.0), (10.1, 10.1), (10.45, 10.0)], (150, 60, 20), axis=0)
+    crowds = towns + random.uniform(0, 0.004, towns.shape)
+    positions = np.vstack([crowds, crowds[:30], random.uniform(9.5, 11, (40, 2)), [(0.0, 0.0)]])
+    is_near = (all_distances(positions) <= 50_000) & ~np.eye(len(positions), dtype=bool)
+
+    rows, expected = [], []
+    for hour, n_levels in enumerate((3, 1_000, 1_000)):
+        values = random.integers(n_levels, size=len(positions)) + 500.0 * (positions[:, 0] > 10.4)
+        present = random.random(len(positions)) < 0.8
+        for site in np.flatnonzero(present):
+            others = values[is_near[site] & present]
+            rows.append((*positions[site], hour, values[site]))
+            expected.append((*rows[-1], len(others), np.median(others) if len(others) else None))
+    schema = "lat double, lon double, hour int, value double"
+    table = frame(request.getfixturevalue(session), schema, rows)
+    assert_rows(with_neighbour_median(table, 50_000), expected)

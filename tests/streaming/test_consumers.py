@@ -1,13 +1,16 @@
 import pytest
 
 from gustline.forecasting.models import LinearTrend, SeriesModel
+from gustline.operators.observations import temperature_points
+from gustline.session import BATCH_SIZE_SETTING
+from gustline.sources.inputs import stream_table
 from gustline.sources.stores import PredictionStore, WeatherStore
 from gustline.sources.tables import Batch
 from gustline.streaming.arrivals import LateFeedAlerts
-from gustline.streaming.consumers import ForecastConsumer
+from gustline.streaming.consumers import ForecastConsumer, WeatherConsumer
 from tests.support.comparison import assert_rows
 from tests.support.crashes import stopping_before
-from tests.support.tables import T0, at, frame, message, reading, text_at
+from tests.support.tables import T0, add_file, at, frame, message, reading, text_at
 
 MESSAGES = [
     message(1, 0, T0, [reading("a", T0, 1.0), reading("b", T0, -1.0), reading(None, T0, 5.0)]),
@@ -52,6 +55,19 @@ def test_a_restart_applies_the_logged_forecasts_without_asking_again(spark, tmp_
     assert consume(spark, tmp_path, model=must_not_run).predictions.read().count() == 3
 
 
+def test_a_backlog_comes_in_bounded_batches_and_the_last_copy_sent_counts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_SIZE_SETTING, "1")
+    later = message(1, 0, T0 + 1, [reading("a", T0, 2.0), reading("a", T0, 3.0)])
+    for sent in (later, message(2, 0, T0, [reading("a", T0, 9.0)])):
+        add_file(tmp_path, "topic_messages", [sent])
+    weather = WeatherStore(session, f"{tmp_path}/weather")
+    messages = stream_table(session, tmp_path, "topic_messages")
+    WeatherConsumer(weather).catch_up(messages, f"{tmp_path}/restart")
+    assert len(list(tmp_path.glob("weather/batch=*"))) == 2
+    assert_rows(temperature_points(weather.history()), [("a", T0, 3.0)])
+
+
 def test_an_alert_is_raised_during_the_silence_and_withdrawn_if_disproved(spark, tmp_path):
     job = LateFeedAlerts(frame(spark, "feed_id bigint", [(1,), (2,)]), str(tmp_path))
 
