@@ -9,6 +9,7 @@ GROUP_LIMIT_SETTING = "spark.gustline.maxRowsPerGroup"
 
 _DEFAULT_GROUP_LIMIT = 200_000
 _MAX_LISTED_GROUPS = 1_000
+_MAX_SALTS = 64
 _RANGE_CHUNK = 4_096
 
 
@@ -50,6 +51,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join of many to many, in which each key's `rows` are dealt out over several tasks.
+
+    Adaptive execution goes by the size of a join's input, so it would leave a key whose few rows
+    multiply into very many to one task. `partners` is copied to each task that shares a key.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    n_salts = min(tasks, _MAX_SALTS)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
+    copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    left, right = (side.repartition(tasks, key, "_salt") for side in (dealt, copies))
+    return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def split_oversized(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -61,7 +76,8 @@ def split_oversized(
     fingerprint = F.xxhash64(*keys, *(F.isnull(key) for key in keys))
     sizes = rows.groupBy(fingerprint.alias("_group")).count()
     large = sizes.where(F.col("count") > (limit or group_limit(rows.sparkSession))).drop("count")
-    listed = [group for (group,) in large.take(_MAX_LISTED_GROUPS + 1)]
+    # Without an order, `take` would try ever more partitions, one job after another.
+    listed = [group for (group,) in large.orderBy("_group").take(_MAX_LISTED_GROUPS + 1)]
     if not listed:
         return rows, None
     if len(listed) <= _MAX_LISTED_GROUPS:

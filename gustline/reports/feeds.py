@@ -11,7 +11,7 @@ from gustline.operators.skew import explode_range, lookup
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
-_OFFSETS_PER_BLOCK = 65_536
+_OFFSETS_PER_BLOCK = 4_096
 _DAY_US = DAY_S * MICROS
 
 

@@ -59,24 +59,23 @@ class ForecastConsumer(WeatherConsumer):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         super().process(rows, batch)
         if not self.outcomes.has(batch):
-            series = [*MESSAGE_ORDER, "region"]
-            self.outcomes.append(self._model(self._points(batch), series), batch)
+            self.outcomes.append(self._forecast(self.weather.read(batch)), batch)
         outcomes = self.outcomes.read(batch)
         items = outcomes.select("*", F.posexplode("predictions").alias("pos", "item"))
         ranked = items.select("region", "item.*", rank_by(*MESSAGE_ORDER, "pos").alias("rank"))
         self.predictions.upsert_predictions(ranked, batch)
 
     def failures(self) -> DataFrame:
-        """The series that got no forecast, each with its `error`."""
+        """The series on which the model failed, each with its `error`."""
         return failed_forecasts(self.outcomes.read())
 
-    def _points(self, batch: Batch) -> DataFrame:
-        points = keyed_rows(self.weather.read(batch)).where(F.col("temp").isNotNull())
+    def _forecast(self, observations: DataFrame) -> DataFrame:
+        """The model's outcomes, each with the message that ranks it among the others."""
+        points = keyed_rows(observations.where(F.col("temp").isNotNull()))
         if not self._per_batch:
-            return points
-        envelope = ["sent_at", "msg_offset"]
-        last_messages = last_per_key(points.select(*MESSAGE_ORDER), ["feed_id"], envelope)
-        return lookup(points.drop(*envelope), last_messages, ["feed_id"])
+            return self._model(points, [*MESSAGE_ORDER, "region"])
+        last_messages = last_per_key(points.select(*MESSAGE_ORDER), ["feed_id"], MESSAGE_ORDER)
+        return lookup(self._model(points, ["feed_id", "region"]), last_messages, ["feed_id"])
 
 
 class ReplyConsumer(MicroBatchJob):

@@ -35,6 +35,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_salted_join_spreads_one_key_and_makes_each_pair_once(spark):
+    rows = frame(spark, "key int, a int", [(None, 0), *((1, a) for a in range(30))])
+    partners = frame(spark, "key int, b int", [(None, 0), (2, 0), (1, 1), (1, 2)])
+    joined = skew.salted_join(rows, partners, "key", "a")
+    assert_rows(joined, [(1, a, b) for a in range(30) for b in (1, 2)])
+    assert joined.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("n_large", [2, 1_500])
 def test_oversized_groups_are_told_apart_however_many(spark, n_large):
     keys = spark.range(2_000).union(spark.range(n_large))
