@@ -27,33 +27,20 @@ def hourly_examples(history: DataFrame, horizon_h: int = 3) -> DataFrame:
     region's daily swing. The windows run over hourly means: 24 rows per region and day.
     """
     lon = F.min(F.when(F.col("lon").between(-180, 180), F.col("lon"))).alias("lon")
-    hours = hourly_means(temperature_points(history, "lon"), lon)
-    mean = F.col("mean_temp")
-    in_region = Window.partitionBy("region").orderBy("hour")
-    last_day = in_region.rangeBetween(-23, 0)
-    same_hour = Window.partitionBy("region", F.pmod("hour", F.lit(24))).orderBy("hour")
-
-    def mean_at(offset_h: int) -> Column:
-        return F.first(mean).over(in_region.rangeBetween(offset_h, offset_h))
-
-    paired = hours.withColumn("actual", mean_at(horizon_h))
-    settled_days = same_hour.rangeBetween(-7 * 24, -max(24, horizon_h))
-    usual_change = F.avg(_clipped(F.col("actual") - mean)).over(settled_days)
-    swing = _clipped(F.stddev_pop(mean).over(last_day))
-    solar_days = F.col("hour") / 24 + F.last("lon", ignorenulls=True).over(last_day) / 360
+    hours = _with_context(hourly_means(temperature_points(history, "lon"), lon), horizon_h)
+    mean, usual_change = F.col("mean_temp"), F.col("usual_change")
+    solar_days = F.col("hour") / 24 + F.col("lon") / 360
     waves = [wave(k * math.tau * solar_days) for k in (1, 2) for wave in (F.sin, F.cos)]
+    past_means = ("hour_ago", "three_hours_ago", "day_ago", "day_mean")
     inputs = [
-        _clipped(mean - mean_at(-1)),
-        _clipped(mean - mean_at(-3)),
-        _clipped(mean - mean_at(-24)),
-        _clipped(mean - F.avg(mean).over(last_day)),
+        *(_clipped(mean - F.col(name)) for name in past_means),
         usual_change,
         *waves,
-        *(wave * swing for wave in waves),
+        *(wave * _clipped(F.col("day_swing")) for wave in waves),
         *(F.when(usual_change.isNull(), wave) for wave in waves),
     ]
     known = (F.coalesce(value, F.lit(0.0)).alias(f"x{i}") for i, value in enumerate(inputs))
-    return paired.select(
+    return hours.select(
         "region",
         "hour",
         (F.col("hour") + horizon_h).alias("target"),
@@ -63,6 +50,29 @@ def hourly_examples(history: DataFrame, horizon_h: int = 3) -> DataFrame:
     )
 
 
+def _with_context(hours: DataFrame, horizon_h: int) -> DataFrame:
+    """Add what an hour needs from the region's other hours, as columns that are computed once."""
+    in_region = Window.partitionBy("region").orderBy("hour")
+    last_day = in_region.rangeBetween(-23, 0)
+    same_hour = Window.partitionBy("region", F.pmod("hour", F.lit(24))).orderBy("hour")
+    settled_days = same_hour.rangeBetween(-7 * 24, -max(24, horizon_h))
+
+    def mean_at(offset_h: int) -> Column:
+        return F.first("mean_temp").over(in_region.rangeBetween(offset_h, offset_h))
+
+    context = {
+        "actual": mean_at(horizon_h),
+        "hour_ago": mean_at(-1),
+        "three_hours_ago": mean_at(-3),
+        "day_ago": mean_at(-24),
+        "day_mean": F.avg("mean_temp").over(last_day),
+        "day_swing": F.stddev_pop("mean_temp").over(last_day),
+        "lon": F.last("lon", ignorenulls=True).over(last_day),
+    }
+    change = _clipped(F.col("actual") - F.col("mean_temp"))
+    return hours.withColumns(context).withColumn("usual_change", F.avg(change).over(settled_days))
+
+
 def _clipped(change: Column) -> Column:
     return F.when(F.abs(change) > _MAX_CHANGE, F.signum(change) * _MAX_CHANGE).otherwise(change)
 

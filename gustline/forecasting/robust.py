@@ -6,9 +6,10 @@ whose lines give a close start, and is then refined by aggregations over all its
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gustline.functions.numeric import ceil_div, is_finite
 from gustline.operators.observations import distinct_observations
@@ -21,9 +22,11 @@ _ROUNDING_NOISE = 1e-9
 _MAX_STEPS_IN_TASK = 2_000
 _MAX_STEPS_ON_CLUSTER = 100
 
-_LINE = """
-    region string, n_points bigint, first_dt bigint, last_dt bigint, start_temp double,
-    end_temp double, loss double"""
+_LINE = pa.schema(
+    {"region": pa.string()}
+    | dict.fromkeys(("n_points", "first_dt", "last_dt"), pa.int64())
+    | dict.fromkeys(("start_temp", "end_temp", "loss"), pa.float64())
+)
 
 
 def robust_trend(history: DataFrame, delta: float = 1.0, min_points: int = 10) -> DataFrame:
@@ -45,13 +48,14 @@ def robust_trend(history: DataFrame, delta: float = 1.0, min_points: int = 10) -
 
 
 def _fit_in_tasks(points: DataFrame, keys: list[str], delta: float) -> DataFrame:
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
+    def fit(group: pa.Table) -> pa.Table:
         dt, temp = group["dt"].to_numpy(), group["temp"].to_numpy()
         in_time, first, last = np.argsort(dt), dt.min(), dt.max()
         line = _huber_line((dt[in_time] - first) / max(last - first, 1), temp[in_time], delta)
-        return pd.DataFrame([(group["region"].iat[0], len(group), first, last, *line)])
+        row = (group["region"][0].as_py(), len(dt), first, last, *line)
+        return pa.table([[value] for value in row], schema=_LINE)
 
-    return points.groupBy(*keys).applyInPandas(fit, _LINE)
+    return points.groupBy(*keys).applyInArrow(fit, from_arrow_schema(_LINE))
 
 
 def _huber_line(x: np.ndarray, y: np.ndarray, delta: float) -> tuple[float, float, float]:

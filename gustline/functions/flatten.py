@@ -10,6 +10,9 @@ document is walked in Python, on Arrow batches. Data with a known schema can sta
 """
 
 import json
+from collections.abc import Iterator
+from itertools import repeat
+from json.encoder import encode_basestring
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -30,7 +33,7 @@ def flat_members(document: Column | str) -> Column:
 
     @F.arrow_udf(from_arrow_type(_MEMBERS))
     def list_members(documents: pa.Array) -> pa.Array:
-        return pa.array([_describe(text) for text in documents.to_pylist()], _MEMBERS)
+        return pa.array(map(_describe, _parse_objects(documents)), _MEMBERS)
 
     return list_members(document)
 
@@ -40,8 +43,8 @@ def flat_json(document: Column | str, tag_key: str, tag: Column | str) -> Column
 
     @F.arrow_udf("string")
     def rewrite_flat(documents: pa.Array, tags: pa.Array) -> pa.Array:
-        pairs = zip(documents.to_pylist(), tags.to_pylist())
-        return pa.array([_rewrite(text, tag_key, value) for text, value in pairs], pa.string())
+        pairs = zip(_parse_objects(documents), tags.to_pylist())
+        return pa.array([_rewrite(found, tag_key, value) for found, value in pairs], pa.string())
 
     return rewrite_flat(document, tag)
 
@@ -51,18 +54,20 @@ def flat_json(document: Column | str, tag_key: str, tag: Column | str) -> Column
 _KINDS = {str: "string", bytes: "number", bool: "boolean", type(None): "null", list: "list"}
 
 
-def _parse_object(text: str | None) -> tuple | None:
-    try:
-        value = json.loads(
-            text or "",
-            object_pairs_hook=tuple,
-            parse_int=str.encode,
-            parse_float=str.encode,
-            parse_constant=_reject_constant,
-        )
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, tuple) else None
+def _parse_objects(documents: pa.Array) -> Iterator[tuple | None]:
+    """The members of each document; None for one that is not a complete JSON object."""
+    decoder = json.JSONDecoder(
+        object_pairs_hook=tuple,
+        parse_int=str.encode,
+        parse_float=str.encode,
+        parse_constant=_reject_constant,
+    )
+    for text in documents.to_pylist():
+        try:
+            value = decoder.decode(text or "")
+        except (ValueError, RecursionError):
+            value = None
+        yield value if type(value) is tuple else None
 
 
 def _reject_constant(token: str) -> None:
@@ -70,19 +75,25 @@ def _reject_constant(token: str) -> None:
 
 
 def _leaves(members: tuple) -> dict:
+    """The last value of each flat key. A stack of open containers allows any depth."""
     leaves = {}
-    stack = [(name, value, False) for name, value in reversed(members)]
-    while stack:
-        key, value, in_list = stack.pop()
-        if type(value) is tuple:
-            prefix = key and key + SEPARATOR
-            stack += [(prefix + name, inner, False) for name, inner in reversed(value)]
-        elif in_list:
-            leaves[key + SEPARATOR] = value
-        elif type(value) is list:
-            stack += [(key, element, True) for element in reversed(value)]
+    opened = [("", iter(members), False)]
+    while opened:
+        prefix, rest, in_list = opened[-1]
+        for name, value in rest:
+            key = prefix + name
+            if type(value) is tuple:
+                opened.append((key and key + SEPARATOR, iter(value), False))
+                break
+            if in_list:
+                leaves[key + SEPARATOR] = value
+            elif type(value) is list:
+                opened.append((key, zip(repeat(""), value), True))
+                break
+            else:
+                leaves[key] = value
         else:
-            leaves[key] = value
+            opened.pop()
     return leaves
 
 
@@ -90,14 +101,27 @@ def _compact(value: object) -> str:
     if type(value) is bytes:
         return value.decode()
     if type(value) is str:
-        return json.encoder.encode_basestring(_well_formed(value))
-    if type(value) is list:
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if type(value) is tuple:
-        return "{" + ",".join(f"{_compact(name)}:{_compact(item)}" for name, item in value) + "}"
+        return encode_basestring(value)
+    if type(value) in (list, tuple):
+        return "".join(map(_compact, _tokens(value)))
     return json.dumps(value)
 
 
+def _tokens(container: list | tuple) -> Iterator[object]:
+    """The scalars and, as bytes, the punctuation of a list or an object of any depth."""
+    pending = [container]
+    while pending:
+        value = pending.pop()
+        if type(value) is list:
+            inner = [token for element in value for token in (b",", element)]
+            pending += reversed([b"[", *inner[1:], b"]"])
+        elif type(value) is tuple:
+            inner = [token for name, item in value for token in (b",", name, b":", item)]
+            pending += reversed([b"{", *inner[1:], b"}"])
+        else:
+            yield value
+
+
 def _well_formed(text: str) -> str:
     """Replace the lone surrogates that a JSON escape can name but UTF-8 cannot hold."""
     if text.isascii():
@@ -105,23 +129,22 @@ def _well_formed(text: str) -> str:
     return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
-def _as_text(value: object) -> str | None:
-    if value is None:
-        return None
-    return _well_formed(value) if type(value) is str else _compact(value)
+def _as_text(value: object) -> str | bytes | None:
+    if value is None or type(value) is bytes:
+        return value
+    return _well_formed(value if type(value) is str else _compact(value))
 
 
-def _describe(text: str | None) -> list[tuple] | None:
-    members = _parse_object(text)
+def _describe(members: tuple | None) -> list[tuple] | None:
     if members is None:
         return None
     leaves = _leaves(members).items()
     return [(_well_formed(key), _KINDS[type(value)], _as_text(value)) for key, value in leaves]
 
 
-def _rewrite(text: str | None, tag_key: str, tag: str | None) -> str | None:
-    members = _parse_object(text)
+def _rewrite(members: tuple | None, tag_key: str, tag: str | None) -> str | None:
     if members is None:
         return None
     tagged = (*(member for member in members if member[0] != tag_key), (tag_key, tag))
-    return _compact(tuple(_leaves(tagged).items()))
+    flat = [f"{encode_basestring(key)}:{_compact(value)}" for key, value in _leaves(tagged).items()]
+    return _well_formed("{" + ",".join(flat) + "}")

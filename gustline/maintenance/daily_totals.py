@@ -21,7 +21,7 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, _TOTALS, "obs_date")
-        self._points = VersionedTable(spark, f"{path}/_points", _POINTS, "obs_date")
+        self._points = VersionedTable(spark, f"{path}/_points", _POINTS, "obs_date", ["region"])
 
     def rebuild(self, history: DataFrame) -> None:
         """Start afresh from the weather store."""

@@ -70,7 +70,7 @@ def keyless_rows(history: DataFrame) -> DataFrame:
 def compact_store(history: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Replace the typed table and its quarantine, and return the former."""
     publish_table(keyless_rows(history), quarantine_path)
-    return publish_table(compacted(history), table_path, "obs_date")
+    return publish_table(compacted(history), table_path, "obs_date", ["region", "observed_at"])
 
 
 def history_messages(history: DataFrame, size: int = READINGS_PER_MESSAGE) -> DataFrame:

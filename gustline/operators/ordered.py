@@ -18,6 +18,9 @@ from gustline.session import checkpointed
 
 BLOCK = "_block"
 
+_HOME = "_home"
+_RUN = ("first", "last", "next", "n_rows")
+
 
 class Measure(NamedTuple):
     """`F.sum`, `F.min` or `F.max` of a value, from a series' first row to the row at `reach`."""
@@ -116,25 +119,32 @@ class Ordered:
             )
         )
 
-    def with_next(self) -> DataFrame:
-        """Add the following row of the series as the struct `next`; null for the last."""
+    def with_next(self, where: Column | None = None) -> DataFrame:
+        """Add the following row of the series as the struct `next`; null for the last.
+
+        `where` filters the result, but early enough to spare the other rows a second shuffle.
+        """
+        wanted = F.lit(True) if where is None else where
         row = F.struct(*self._values)
         if not self._is_cut:
-            return self.rows.withColumn("next", F.lead(row).over(self._window()))
-        in_block, ends_block = self._window(BLOCK), F.col("next").isNull()
+            return self.rows.withColumn("next", F.lead(row).over(self._window())).where(wanted)
+        in_block = self._window(BLOCK)
         linked = self.rows.withColumns(
             {"next": F.lead(row).over(in_block), "_place": F.row_number().over(in_block)}
         )
-        edges = linked.where(ends_block | (F.col("_place") == 1))
-        bridged = edges.withColumn("_beyond", F.lead(row).over(self._window())).where(ends_block)
-        block_ends = bridged.withColumn("next", F.col("_beyond")).drop("_beyond")
-        return linked.where(~ends_block).unionByName(block_ends).drop("_place", BLOCK)
-
-    def runs(self, label: str, max_step: int | None = None) -> "Ordered":
+        is_inner = (F.col("_place") > 1) & F.col("next").isNotNull()
+        across_cut = F.coalesce("next", F.lead(row).over(self._window(_HOME)))
+        bridged = _gather_edges(linked, is_inner, wanted).withColumn("next", across_cut)
+        return bridged.where(wanted).drop("_place", _HOME, BLOCK)
+
+    def runs(
+        self, label: str, max_step: int | None = None, where: Column | None = None
+    ) -> "Ordered":
         """Collapse consecutive rows with an equal `label`, null included, into one row each.
 
         With `max_step`, a longer step in the first order column also ends a run. A run has its
         `n_rows` and three structs: its `first` row, its `last` row, and the `next` row after it.
+        `where` picks the runs to keep, early enough to spare the others a second shuffle.
         """
 
         def continues(earlier: Column, later: Column) -> Column:
@@ -164,6 +174,7 @@ class Ordered:
                 }
             )
 
+        wanted = F.lit(True) if where is None else where
         blocks = [BLOCK] if self._is_cut else []
         row = F.struct(*self._values)
         single_rows = self.rows.withColumns(
@@ -171,10 +182,8 @@ class Ordered:
         )
         runs = merge(single_rows, self._window(*blocks))
         if self._is_cut:
-            # Each block's first and last run meet to be stitched; the others stay in their block.
-            sorted_out = runs.withColumn("_home", F.when(F.col("_is_inner"), F.col(BLOCK)))
-            runs = merge(sorted_out, self._window("_home"))
-        described = runs.select(*self.keys, *blocks, "first", "last", "next", "n_rows")
+            runs = merge(_gather_edges(runs, F.col("_is_inner"), wanted), self._window(_HOME))
+        described = runs.where(wanted).select(*self.keys, *blocks, *_RUN)
         return Ordered(described, self.keys, ["first"])
 
     @property
@@ -191,6 +200,14 @@ class Ordered:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
+def _gather_edges(rows: DataFrame, is_inner: Column, wanted: Column) -> DataFrame:
+    """Give each block's first and last row a common home, in which they meet to be stitched.
+
+    The inner rows are final already, so they stay in their block, and only if they are wanted.
+    """
+    return rows.where(~is_inner | wanted).withColumn(_HOME, F.when(is_inner, F.col(BLOCK)))
+
+
 def _up_to(window: WindowSpec, reach: int = Window.currentRow) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, reach)
 

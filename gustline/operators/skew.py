@@ -43,12 +43,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join `rows` to a `table` that has one row per key. Null keys match each other.
 
     Adaptive execution splits a hot key only when both sides are shuffled for the join itself,
-    and a table that was just grouped by `keys` is not. Joining on the keys packed into a struct
-    gives both sides their own shuffle. Spark still broadcasts a table that it finds small.
+    and a table that was just grouped by `keys` is not. A null-safe comparison gives both sides
+    their own shuffle. Spark still broadcasts a table that it finds small.
     """
-    others = [name for name in table.columns if name not in keys]
-    packed = table.select(F.struct(*keys).alias("_key"), *others)
-    return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
+    renamed = {key: f"_table_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:

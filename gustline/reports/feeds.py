@@ -135,9 +135,9 @@ def offset_gaps(arrivals: DataFrame) -> DataFrame:
         .groupBy("feed_id", "msg_offset")
         .agg(F.min("arrived_at").alias("arrived_at"))
     )
-    steps = Ordered.in_blocks(archived, ["feed_id"], "msg_offset", _OFFSETS_PER_BLOCK).with_next()
+    in_topic = Ordered.in_blocks(archived, ["feed_id"], "msg_offset", _OFFSETS_PER_BLOCK)
     offset, next_offset = F.col("msg_offset"), F.col("next.msg_offset")
-    return steps.where(next_offset - 1 > offset).select(
+    return in_topic.with_next(where=next_offset - 1 > offset).select(
         "feed_id",
         (offset + 1).alias("first_missing"),
         (next_offset - 1).alias("last_missing"),

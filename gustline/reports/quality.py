@@ -126,8 +126,8 @@ def stuck_runs(
 ) -> DataFrame:
     """The stretches in which a region kept delivering, but always the very same temperature."""
     series = Ordered.in_blocks(temperature_points(history), ["region"], "dt", DAY_S)
-    runs = series.runs("temp", max_step_s).rows
-    return runs.where(F.col("last.dt") - F.col("first.dt") >= min_length_s).select(
+    is_long = F.col("last.dt") - F.col("first.dt") >= min_length_s
+    return series.runs("temp", max_step_s, where=is_long).rows.select(
         "region",
         F.timestamp_seconds("first.dt").alias("started_at"),
         F.timestamp_seconds("last.dt").alias("ended_at"),
@@ -187,9 +187,9 @@ def name_variants(history: DataFrame) -> DataFrame:
 def backfill_requests(history: DataFrame, step_s: int = POLL_INTERVAL_S) -> DataFrame:
     """The calls, one every `step_s`, that would fill the longer holes in each region's series."""
     located = distinct_observations(history.where(is_valid_position("lat", "lon")), "lat", "lon")
-    steps = Ordered.in_blocks(located, ["region"], "dt", DAY_S).with_next()
     start, end = F.col("dt"), F.col("next.dt")
-    return explode_range(steps, "wanted", start + step_s, end - 1, step_s).select(
+    gaps = Ordered.in_blocks(located, ["region"], "dt", DAY_S).with_next(where=end - start > step_s)
+    return explode_range(gaps, "wanted", start + step_s, end - 1, step_s).select(
         "region",
         F.col("wanted").alias("dt"),
         "lat",

@@ -118,8 +118,7 @@ def forecast_failures(replies: DataFrame) -> DataFrame:
     in_region = Ordered.balanced(
         checkpointed(outcomes.distinct()), ["region"], ["requested_at", "reply_id"]
     )
-    failures = in_region.runs("usable").rows.where(~F.col("first.usable"))
-    return failures.select(
+    return in_region.runs("usable", where=~F.col("first.usable")).rows.select(
         "region",
         F.col("first.reply_id").alias("first_reply_id"),
         F.col("first.status").alias("first_status"),

@@ -159,23 +159,29 @@ def rolling_temperature(history: DataFrame, span_s: int = DAY_S) -> DataFrame:
         {"period": floor_div("dt", span_s) + F.col("shift"), "phase": F.pmod("dt", F.lit(span_s))}
     )
     is_own = F.col("shift") == 0
-    in_period = Window.partitionBy("region", "period").rowsBetween(Window.unboundedPreceding, 0)
-    head, tail = in_period.orderBy("phase"), in_period.orderBy(F.desc("phase"), "shift")
-    own, earlier = F.when(is_own, F.col("temp")), F.when(~is_own, F.col("temp"))
-    halves = placed.withColumns({"own": own, "earlier": earlier})
-    n_points = F.count("own").over(head) + F.count("earlier").over(tail)
-    total = F.sum("own").over(head) + F.coalesce(F.sum("earlier").over(tail), F.lit(0.0))
-    measured = halves.select(
+    halves = placed.withColumns(
+        {"head": F.when(is_own, F.col("temp")), "tail": F.when(~is_own, F.col("temp"))}
+    )
+
+    def running_totals(half: str, *order: Column | str) -> Column:
+        in_period = Window.partitionBy("region", "period").orderBy(*order)
+        so_far = in_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {"n": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+        return F.struct(*(total(half).over(so_far).alias(name) for name, total in totals.items()))
+
+    # The copies from the period before are dropped as soon as the tails are known.
+    with_tails = halves.withColumn("tail", running_totals("tail", F.desc("phase"), "shift"))
+    measured = with_tails.where(is_own).withColumn("head", running_totals("head", "phase"))
+    n_points = F.col("head.n") + F.col("tail.n")
+    return measured.select(
         "region",
         F.timestamp_seconds("dt").alias("observed_at"),
         "temp",
         n_points.alias("n_points"),
-        F.try_divide(total, n_points).alias("mean_temp"),
-        F.least(F.min("own").over(head), F.min("earlier").over(tail)).alias("min_temp"),
-        F.greatest(F.max("own").over(head), F.max("earlier").over(tail)).alias("max_temp"),
-        "shift",
+        ((F.col("head.sum") + F.coalesce("tail.sum", F.lit(0.0))) / n_points).alias("mean_temp"),
+        F.least("head.min", "tail.min").alias("min_temp"),
+        F.greatest("head.max", "tail.max").alias("max_temp"),
     )
-    return measured.where(is_own).drop("shift")
 
 
 def resample(

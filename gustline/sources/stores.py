@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.functions.times import parse_timestamp, utc_date
-from gustline.operators.upsert import apply_predictions, collapse_predictions
+from gustline.operators.upsert import KEY, apply_predictions, collapse_predictions
 from gustline.sources.tables import AppendLog, Batch, VersionedTable
 
 _IMPORT = Batch("import", 0)
@@ -52,7 +52,7 @@ class PredictionStore(VersionedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         bookkeeping = "first_rank array<bigint>, last_rank array<bigint>, forecast_date date"
         schema = f"{schemas.INPUT_TABLES['stored_predictions']}, {bookkeeping}"
-        super().__init__(spark, path, schema, "forecast_date")
+        super().__init__(spark, path, schema, "forecast_date", sort_by=KEY)
 
     def import_predictions(self, stored: DataFrame) -> None:
         """Start from the rows of an existing store. A second import does nothing."""

@@ -7,7 +7,7 @@ overwritten or deleted. Each table expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -21,6 +21,8 @@ from gustline.sources.files import Folder
 # The name that Spark gives to the partition of rows without a date. It sorts after every date.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+_BUCKETS_PER_DATE = 16
+
 
 class Batch(NamedTuple):
     """Identifies a write, so that a table can tell when it comes a second time."""
@@ -95,6 +97,7 @@ class VersionedTable:
     """A table whose rows change. A change rewrites only the dates that it touches.
 
     Dates are given as ISO text or `UNDATED`. An existing table can be opened by its path alone.
+    Files are sorted by `sort_by`, so a reader that filters on its first column skips most pages.
     """
 
     def __init__(
@@ -103,9 +106,12 @@ class VersionedTable:
         path: str,
         schema: str | StructType | None = None,
         date_column: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._sort_by = sort_by
+        self._seen: _Manifest | None = None
         if schema is None:
             manifest = self._latest()
             if manifest.schema is None:
@@ -160,7 +166,8 @@ class VersionedTable:
         after = _Manifest(before.version + 1, schema, self._date_column, writes, batches)
         draft = f"_versions/{uuid.uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(after)))
-        self._folder.promote(draft, f"_versions/{after.version:012d}.json")
+        self._folder.promote(draft, self._manifest_name(after.version))
+        self._seen = after
 
     def merge(
         self,
@@ -191,11 +198,16 @@ class VersionedTable:
         return [self._folder.path_of(name) for name in written if name not in in_use]
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
-        writer = rows.write
-        if self._date_column:
+        partitioning = [self._date_column] if self._date_column else []
+        if partitioning:
             # Rebalancing gathers a small date into one file and splits a large one over many.
-            writer = rows.hint("rebalance", self._date_column).write.partitionBy(self._date_column)
-        writer.parquet(self._folder.path_of(name))
+            # The buckets let several tasks share a date of middling size.
+            spread = F.hash(self._sort_by[0]) if self._sort_by else F.lit(0)
+            bucketed = rows.withColumn("_bucket", F.pmod(spread, F.lit(_BUCKETS_PER_DATE)))
+            rows = bucketed.hint("rebalance", *partitioning, "_bucket").drop("_bucket")
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *self._sort_by)
+        rows.write.partitionBy(*partitioning).parquet(self._folder.path_of(name))
         return self._dates_in(name)
 
     def _dates_in(self, name: str) -> list[str]:
@@ -216,15 +228,23 @@ class VersionedTable:
         ]
 
     def _latest(self) -> _Manifest:
-        name = self._folder.last_match("_versions/*.json")
-        if name is None:
-            return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"_versions/{name}")))
+        """The present version. The growing list of versions is read only if there is a new one."""
+        if self._seen is None or self._folder.exists(self._manifest_name(self._seen.version + 1)):
+            name = self._folder.last_match("_versions/*.json")
+            fields = json.loads(self._folder.read_text(f"_versions/{name}")) if name else {}
+            self._seen = _Manifest(**fields)
+        return self._seen
+
+    @staticmethod
+    def _manifest_name(version: int) -> str:
+        return f"_versions/{version:012d}.json"
 
 
-def publish_table(rows: DataFrame, path: str, date_column: str | None = None) -> DataFrame:
+def publish_table(
+    rows: DataFrame, path: str, date_column: str | None = None, sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Make `rows` the whole contents of the table at `path`, and return them read back."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable(), date_column)
+    table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable(), date_column, sort_by)
     table.replace(rows)
     return table.read()
 

@@ -34,8 +34,10 @@ class ForecastVerification(MicroBatchJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, slot_s: int = QUARTER_HOUR_S) -> None:
-        self.table = VersionedTable(spark, path, _FORECASTS, "forecast_date")
-        self._observed = VersionedTable(spark, f"{path}/_observed", _OBSERVATIONS, "obs_date")
+        self.table = VersionedTable(spark, path, _FORECASTS, "forecast_date", sort_by=["region"])
+        self._observed = VersionedTable(
+            spark, f"{path}/_observed", _OBSERVATIONS, "obs_date", sort_by=["region"]
+        )
         self._slot_s = slot_s
 
     def process(self, rows: DataFrame, batch: Batch) -> None:

@@ -61,6 +61,12 @@ def test_numbers_keep_the_way_they_were_written(spark):
     ]
 
 
+def test_deep_nesting_does_not_stop_the_job(spark):
+    inner = "[" * 2_000 + "]" * 2_000
+    (members,) = apply_to(spark, flat_members, "string", [f'{{"a": [{inner}]}}'])
+    assert members == [{"flat_key": "a_", "kind": "list", "text": inner}]
+
+
 @given(st.lists(st.dictionaries(NAMES, VALUES, max_size=4), min_size=20, max_size=40))
 def test_wrapping_a_document_only_prefixes_its_keys(spark, documents):
     plain = flat_forms(spark, map(json.dumps, documents))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators.ordered import BLOCK, Ordered, before, look_around, overall, so_far
 from gustline.operators.skew import group_limit
-from tests.support.comparison import assert_rows
+from tests.support.comparison import assert_rows, rows_of
 from tests.support.tables import frame
 
 CUTS = {
@@ -64,6 +64,13 @@ def test_next_rows(ordered):
     assert_rows(ordered.with_next().select("key", "at", F.col("next.at").alias("to")), expected)
 
 
+def test_an_early_filter_gives_what_a_late_one_would(ordered):
+    is_gap, is_long = F.col("next.at") - F.col("at") > 2, F.col("n_rows") > 2
+    assert_rows(ordered.with_next(where=is_gap), rows_of(ordered.with_next().where(is_gap)))
+    all_runs = ordered.runs("value").rows
+    assert_rows(ordered.runs("value", where=is_long).rows, rows_of(all_runs.where(is_long)))
+
+
 def test_runs_continue_across_cuts(ordered):
     result = ordered.runs("value").rows.selectExpr(
         "key", "first.at", "n_rows", "last.at AS last_at", "next.at AS next_at"

@@ -1,5 +1,7 @@
 from datetime import date
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from gustline.sources.files import Folder
@@ -62,6 +64,26 @@ def test_publishing_replaces_all_dates(spark, tmp_path, table):
     assert_rows(publish_table(rows, f"{tmp_path}/table", "day"), [(7, MONDAY)])
 
 
+def test_a_reader_sees_the_changes_of_another_writer(spark, tmp_path, table):
+    reader = VersionedTable(spark, f"{tmp_path}/table")
+    for value in (4, 5):
+        table.append(frame(spark, SCHEMA, [(value, MONDAY)]))
+    assert_rows(reader.read(), [*ROWS, (4, MONDAY), (5, MONDAY)])
+
+
+def test_a_running_writer_never_lists_its_old_versions(spark, table):
+    with patch.object(Folder, "last_match", side_effect=AssertionError):
+        table.merge(frame(spark, SCHEMA, [(9, MONDAY)]), lambda stored, new: new)
+        assert table.version() == 2
+
+
+def test_files_are_sorted_on_request(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [(value * 7 % 50, MONDAY) for value in range(50)])
+    for file in publish_table(rows, str(tmp_path), "day", sort_by=["value"]).inputFiles():
+        values = pq.read_table(file, columns=["value"])["value"].to_pylist()
+        assert len(values) > 1 and values == sorted(values)
+
+
 def test_opening_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path))
