@@ -1,13 +1,15 @@
-"""The command line: list and run the plans, or run the live pipeline."""
+"""The command line: list, describe and run the plans, or run the live pipeline."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from gustline.deployment import Deployment
-from gustline.plans.catalog import PLANS, writes_tables
+from gustline.maintenance.snapshot import write_snapshot
+from gustline.plans.catalog import PLANS, options_of, writes_tables
 from gustline.session import build_session
 
 
@@ -16,27 +18,48 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         for name, plan in PLANS.items():
             print(f"{name:32}{plan.__doc__.splitlines()[0]}")
-        return
-    with build_session(arguments.master, dict(arguments.conf)) as spark:
-        arguments.action(spark, arguments)
+    elif arguments.command == "describe":
+        plan = PLANS[arguments.plan]
+        defaults = (f"  --set {name}={value}" for name, value in options_of(plan).items())
+        print(inspect.getdoc(plan), "", *defaults, sep="\n")
+    else:
+        with build_session(arguments.master, dict(arguments.conf)) as spark:
+            arguments.action(spark, arguments)
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """Parse and check the command, so that a mistake shows before Spark starts."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "run":
+        try:
+            arguments.options = _plan_options(arguments)
+        except ValueError as error:
+            parser.error(str(error))
+    return arguments
+
+
+def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
-    session.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    session.add_argument("--conf", help="a Spark setting", **pairs)
     deployed = argparse.ArgumentParser(add_help=False, parents=[session])
     deployed.add_argument("config", help="TOML file that describes the pipeline")
+    planned = argparse.ArgumentParser(add_help=False)
+    planned.add_argument("plan", choices=PLANS, metavar="PLAN")
 
     parser = argparse.ArgumentParser(prog="gustline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the plans and what they do")
+    commands.add_parser("describe", parents=[planned], help="explain a plan and show its options")
 
-    run = commands.add_parser("run", parents=[session], help="run a plan over input tables")
-    run.add_argument("plan", choices=PLANS, metavar="PLAN")
+    run = commands.add_parser("run", parents=[planned, session], help="run a plan over tables")
     run.add_argument("data_dir", help="folder with the input tables")
+    run.add_argument("--set", help="an option of the plan; `describe` lists them", **pairs)
     run.add_argument("--out", help="folder for the plan's tables; name it again to resume")
-    run.add_argument("--result", help="new folder for the result as Parquet; else show a preview")
+    run.add_argument("--result", help="new folder for the result; without one, show a preview")
+    run.add_argument("--format", default="parquet", help="the result's format, such as json or csv")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[deployed], help="run the live pipeline")
@@ -50,17 +73,34 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     backfill.set_defaults(action=_backfill)
 
-    arguments = parser.parse_args(argv)
-    if arguments.command == "run" and arguments.out and not writes_tables(PLANS[arguments.plan]):
-        parser.error(f"{arguments.plan} keeps no tables; use --result to save what it returns")
-    return arguments
+    snapshot = commands.add_parser(
+        "snapshot", parents=[deployed], help="write the pipeline's stores as tables for `run`"
+    )
+    snapshot.add_argument("data_dir", help="new folder for the tables")
+    snapshot.set_defaults(action=_snapshot)
+    return parser
+
+
+def _plan_options(arguments: argparse.Namespace) -> dict[str, object]:
+    """The plan's keyword arguments, each converted to the type of its default."""
+    plan, options = PLANS[arguments.plan], {}
+    defaults = options_of(plan)
+    for name, text in arguments.set:
+        if name not in defaults:
+            raise ValueError(f"{arguments.plan} has no option {name}")
+        convert = _flag if isinstance(defaults[name], bool) else type(defaults[name])
+        options[name] = convert(text)
+    if arguments.out:
+        if not writes_tables(plan):
+            raise ValueError(f"{arguments.plan} keeps no tables; use --result to save its result")
+        options["out_dir"] = arguments.out
+    return options
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = {"out_dir": arguments.out} if arguments.out else {}
-    result = PLANS[arguments.plan](spark, arguments.data_dir, **options)
+    result = PLANS[arguments.plan](spark, arguments.data_dir, **arguments.options)
     if arguments.result:
-        result.write.parquet(arguments.result)
+        result.write.save(arguments.result, arguments.format, header=True)
     else:
         result.show()
 
@@ -79,11 +119,21 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
         pipeline.drain_topics()
 
 
+def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    write_snapshot(Deployment.from_file(arguments.config).pipeline(spark), arguments.data_dir)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
 
 
+def _flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"{text} is neither true nor false")
+    return text.lower() == "true"
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -6,8 +6,8 @@ the services' secrets, never the secrets themselves.
 
 import os
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,7 @@ from gustline.operators.sessions import LATE_AFTER_S
 from gustline.schemas import POLL_INTERVAL_S, READINGS_PER_MESSAGE
 from gustline.sources.clock import live_cycles
 from gustline.sources.http_client import HttpClient, Send, send_with_urllib
+from gustline.sources.mirrors import Mirror, Mirrors
 from gustline.sources.station_lists import read_stations, stream_listed_feeds
 from gustline.sources.topics import KafkaTopics
 from gustline.sources.weather_service import LiveWeatherService
@@ -34,6 +35,8 @@ class Deployment:
     weather_service: Mapping[str, Any]
     forecast_service: Mapping[str, Any] | None = None
     kafka: Mapping[str, Any] | None = None
+    mirrors: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    live_tables: Sequence[str] = ()
     batch_every: str = "1 minute"
     poll_interval_s: int = POLL_INTERVAL_S
     readings_per_message: int = READINGS_PER_MESSAGE
@@ -55,6 +58,8 @@ class Deployment:
             model=RemoteModel(*self._service(**remote)) if remote else LinearTrend(),
             topics=KafkaTopics(spark, **self.kafka) if self.kafka else None,
             readings_per_message=self.readings_per_message,
+            mirrors=Mirrors(**{store: _mirror(**to) for store, to in self.mirrors.items()}),
+            live_tables=self.live_tables,
         )
         return Pipeline(read_stations(spark, self.station_lists), config)
 
@@ -74,3 +79,12 @@ class Deployment:
     ) -> tuple[str, HttpClient]:
         secret = os.environ[secret_variable] if secret_variable else None
         return endpoint, HttpClient(secret, send=self.send, **options)
+
+
+def _mirror(
+    options: Mapping[str, str] | None = None,
+    secret_variables: Mapping[str, str] | None = None,
+    **settings: Any,
+) -> Mirror:
+    secrets = {option: os.environ[name] for option, name in (secret_variables or {}).items()}
+    return Mirror(options={**(options or {}), **secrets}, **settings)

@@ -9,6 +9,7 @@ from gustline.operators.observations import temperature_points
 from gustline.session import checkpointed
 
 SLOTS = 8
+N_CLUSTERS = 3
 
 _PROFILES_PER_TASK = 500_000
 _MAX_ITERATIONS = 300
@@ -33,7 +34,7 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     return complete.select("region", F.array_compact(profile).alias("profile"))
 
 
-def cluster_regions(history: DataFrame, k: int = 3) -> DataFrame:
+def cluster_regions(history: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
     """Split the regions into `k` clusters by k-means, or fewer if fewer profiles differ."""
     profiles = checkpointed(daily_profiles(history))
     assigned = _with_cluster(profiles, k)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import ceil_div
-from gustline.functions.times import DAY_S, LAST_EPOCH, MICROS, format_epoch
+from gustline.functions.times import DAY_S, HOUR_S, LAST_EPOCH, MICROS, format_epoch
 from gustline.operators.observations import temperature_points
 from gustline.operators.ordered import Ordered, look_around
 from gustline.operators.replies import ITEM_ORDER, timed_predictions, usable_forecasts
@@ -18,32 +18,38 @@ MATCH_TOLERANCE_S = POLL_INTERVAL_S // 2
 def with_observed(
     forecasts: DataFrame, history: DataFrame, tolerance_s: int = MATCH_TOLERANCE_S
 ) -> DataFrame:
-    """Add `observed`: the temperature of the region's point nearest to `dt`, the earlier on a tie.
+    """Add `observed`: the temperature of the region's point nearest to `dt`, if one is near."""
+    observed = nearest_temperatures(forecasts, history, tolerance_s, tolerance_s)
+    return lookup(forecasts, observed, ["region", "dt"])
 
-    The distinct instants forecast are sorted in among the points, so neither a dense series nor a
-    much repeated forecast multiplies rows. Only the forecasts' period of `history` is read.
+
+def nearest_temperatures(
+    instants: DataFrame, history: DataFrame, back_s: int, ahead_s: int
+) -> DataFrame:
+    """For each distinct `region` and `dt`, the nearest `observed` temperature within those limits.
+
+    The earlier point wins a tie. The instants are sorted in among the points, so neither a dense
+    series nor a much repeated instant multiplies rows. Only their period of `history` is read.
     """
-    first, last = forecasts.select(
-        format_epoch(F.min("dt") - tolerance_s),
-        format_epoch(F.least(F.max("dt") + tolerance_s, F.lit(LAST_EPOCH))),
+    first, last = instants.select(
+        format_epoch(F.min("dt") - back_s),
+        format_epoch(F.least(F.max("dt") + ahead_s, F.lit(LAST_EPOCH))),
     ).first()
     points = temperature_points(history.where(F.col("timestamp").between(first, last)))
-    wanted = forecasts.select("region", "dt").distinct()
+    wanted = instants.select("region", "dt").distinct()
     time_line = points.unionByName(wanted, allowMissingColumns=True)
 
     def adjacent(block: WindowSpec) -> dict[str, Column]:
         return {"earlier": _closest_point(block, -1, 0), "later": _closest_point(block, 1, 0)}
 
-    flanked = look_around(time_line, ["region"], "dt", tolerance_s, DAY_S, adjacent)
+    flanked = look_around(time_line, ["region"], "dt", max(back_s, ahead_s), DAY_S, adjacent)
 
-    def candidate(name: str) -> Column:
+    def candidate(name: str, limit_s: int) -> Column:
         distance = F.abs(F.col(name)["dt"] - F.col("dt")).alias("distance")
-        return F.when(distance <= tolerance_s, F.struct(distance, F.col(name).alias("point")))
+        return F.when(distance <= limit_s, F.struct(distance, F.col(name).alias("point")))
 
-    nearest = F.least(candidate("earlier"), candidate("later"))["point"]["temp"]
-    asked = flanked.where(F.col("temp").isNull())
-    matches = asked.select("region", "dt", nearest.alias("observed"))
-    return lookup(forecasts, matches, ["region", "dt"])
+    nearest = F.least(candidate("earlier", back_s), candidate("later", ahead_s))["point"]["temp"]
+    return flanked.where(F.col("temp").isNull()).select("region", "dt", nearest.alias("observed"))
 
 
 def _closest_point(block: WindowSpec, direction: int, min_distance_s: int) -> Column:
@@ -75,6 +81,35 @@ def accuracy_by_lead(
     )
 
 
+def skill_by_model(replies: DataFrame, history: DataFrame, max_age_s: int = HOUR_S) -> DataFrame:
+    """Compare each model, per hour of lead, with repeating the last temperature known when asked.
+
+    Only forecasts with both an observation and such a temperature, at most `max_age_s` old, count.
+    `skill` is the share of that baseline's error which the model avoids; below zero it does harm.
+    """
+    forecasts = checkpointed(usable_forecasts(replies, "model"))
+    asked_at = F.unix_seconds("requested_at")
+    as_asked = {"dt": asked_at, "lead_s": F.col("dt") - asked_at}
+    known = nearest_temperatures(forecasts.withColumns(as_asked), history, max_age_s, 0)
+    cases = lookup(
+        with_observed(forecasts, history).withColumns(as_asked),
+        known.withColumnRenamed("observed", "known"),
+        ["region", "dt"],
+    )
+    mae = F.avg(F.abs(F.col("observed") - F.col("temperature")))
+    persistence_mae = F.avg(F.abs(F.col("observed") - F.col("known")))
+    return (
+        cases.dropna(subset=["observed", "known"])
+        .groupBy("model", ceil_div("lead_s", HOUR_S).alias("lead_hours"))
+        .agg(
+            F.count("*").alias("n_cases"),
+            mae.alias("mae"),
+            persistence_mae.alias("persistence_mae"),
+            (1 - F.try_divide(mae, persistence_mae)).alias("skill"),
+        )
+    )
+
+
 def calibrated_forecasts(replies: DataFrame, history: DataFrame, min_errors: int = 10) -> DataFrame:
     """Shift each region's newest forecasts by its median past error, and add an 80 percent band."""
     forecasts = checkpointed(usable_forecasts(replies))

@@ -32,12 +32,12 @@ def unpack_predictions(replies: DataFrame) -> DataFrame:
     return unpacked.select("reply_id", "pos", "requested_at", "region", "item.*")
 
 
-def timed_predictions(replies: DataFrame) -> DataFrame:
-    """The items with a valid timestamp, which they carry in epoch seconds as `dt`."""
+def timed_predictions(replies: DataFrame, *columns: str) -> DataFrame:
+    """The `temperature` and `columns` of the items with a valid timestamp, in seconds as `dt`."""
     timed = with_parsed(unpack_predictions(replies), "dt", parse_epoch("timestamp"))
-    return timed.select("region", "dt", *ITEM_ORDER, "temperature")
+    return timed.select("region", "dt", *ITEM_ORDER, "temperature", *columns)
 
 
-def usable_forecasts(replies: DataFrame) -> DataFrame:
+def usable_forecasts(replies: DataFrame, *columns: str) -> DataFrame:
     """The items that can be compared with observations: those with a time and a temperature."""
-    return timed_predictions(replies).where(F.col("temperature").isNotNull())
+    return timed_predictions(replies, *columns).where(F.col("temperature").isNotNull())

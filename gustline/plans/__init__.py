@@ -2,5 +2,8 @@
 
 A plan takes a session and `data_dir` and returns a DataFrame. One that writes tables also takes
 `out_dir`, by default a new folder under `spark.checkpoint.dir`, and returns what it reads back.
-Running it again with the same `out_dir` resumes or refreshes those tables.
+Running it again with the same `out_dir` and options resumes or refreshes those tables.
+
+Many plans work on points: the rows of `weather_history` with a region, a valid timestamp and a
+temperature from -90 to 60 degrees, of which the last one stored counts for each region and time.
 """

@@ -22,3 +22,9 @@ PLANS: dict[str, Plan] = {
 def writes_tables(plan: Plan) -> bool:
     """Whether the plan takes an `out_dir`."""
     return "out_dir" in inspect.signature(plan).parameters
+
+
+def options_of(plan: Plan) -> dict[str, bool | int | float | str]:
+    """The plan's parameters that can be given as text, with their defaults."""
+    defaults = {name: item.default for name, item in inspect.signature(plan).parameters.items()}
+    return {name: value for name, value in defaults.items() if isinstance(value, int | float | str)}

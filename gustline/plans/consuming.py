@@ -7,7 +7,7 @@ from gustline.forecasting.models import ForecastModel, LinearTrend
 from gustline.operators import replies, series, upsert
 from gustline.operators.decoding import keyed_readings
 from gustline.reports.messages import check_messages
-from gustline.schemas import OBSERVATION_COLUMNS
+from gustline.schemas import OBSERVATION_COLUMNS, READINGS_PER_MESSAGE
 from gustline.session import checkpointed, output_folder
 from gustline.sources.inputs import read_table, stream_table
 from gustline.sources.stores import PredictionStore, WeatherStore
@@ -18,7 +18,12 @@ from gustline.streaming.consumers import Archiver, ForecastConsumer, ReplyConsum
 def consume_and_append_weather(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Decode the message stream and append every reading to the weather store."""
+    """Decode the message stream and append every reading to the weather store.
+
+    Streams `topic_messages` into `weather`. One row per reading, late and repeated ones included,
+    with its three times as UTC text. An absent or mistyped field is null, and an unreadable message
+    gives no row.
+    """
     out = output_folder(spark, out_dir)
     weather = WeatherStore(spark, f"{out}/weather")
     messages = stream_table(spark, data_dir, "topic_messages")
@@ -33,7 +38,13 @@ def consume_forecast_and_store(
     model: ForecastModel = LinearTrend(),
     per_batch: bool = False,
 ) -> DataFrame:
-    """Store the readings, forecast each region from them, and upsert the stored predictions."""
+    """Store the readings, forecast each region from them, and upsert the stored predictions.
+
+    Streams `topic_messages` into `weather`, `forecast_log` and `predictions`, which starts as a
+    copy of `stored_predictions` and is returned. `model` sees a region's readings in one message
+    or, with `per_batch`, in a feed's whole batch. For each region and time, the message sent last
+    wins. Pass a `RemoteModel` to ask a forecast service.
+    """
     out = output_folder(spark, out_dir)
     weather, predictions = WeatherStore(spark, f"{out}/weather"), _predictions(spark, data_dir, out)
     log_path = f"{out}/forecast_log"
@@ -45,7 +56,12 @@ def consume_forecast_and_store(
 def upsert_forecast_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the stream of forecast replies to the stored predictions, and list the failed ones."""
+    """Apply the stream of forecast replies to the stored predictions, and list the failed ones.
+
+    Streams `forecast_replies` into `failed_replies` and `predictions`, which starts as a copy of
+    `stored_predictions` and is returned. A stored region and time gets the newest temperature and
+    keeps all else; a new one is inserted whole.
+    """
     out = output_folder(spark, out_dir)
     consumer = ReplyConsumer(spark, _predictions(spark, data_dir, out), f"{out}/failed_replies")
     consumer.catch_up(stream_table(spark, data_dir, "forecast_replies"), f"{out}/restart/replies")
@@ -55,23 +71,41 @@ def upsert_forecast_replies(
 def archive_raw_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Archive every message unparsed, independently of the weather consumer."""
+    """Archive every message unparsed, independently of the weather consumer.
+
+    Streams `topic_messages` into `archive`, from which lost stores can be rebuilt. One row per
+    message, whatever it holds, as text in which U+FFFD stands for bytes that are not UTF-8.
+    """
     out = output_folder(spark, out_dir)
     archiver = Archiver(spark, f"{out}/archive")
     archiver.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/archiver")
     return archiver.read().drop("arrived_at", "log_date")
 
 
-def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every message, and quarantine those that a consumer would lose or misread."""
-    checked = check_messages(read_table(spark, data_dir, "topic_messages"))
+def validate_messages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    readings_per_message: int = READINGS_PER_MESSAGE,
+) -> DataFrame:
+    """Judge every message, and quarantine those that a consumer would lose or misread.
+
+    One row per message, with the `verdict` `no_value`, `unreadable`, `wrong_count`, `incomplete` or
+    `ok`. `repeat_of` is the offset at which its feed first sent the same bytes.
+    `message_quarantine` keeps the bytes of all that are not `ok`.
+    """
+    checked = check_messages(read_table(spark, data_dir, "topic_messages"), readings_per_message)
     quarantine = f"{output_folder(spark, out_dir)}/message_quarantine"
     publish_table(checked.where(F.col("verdict") != "ok"), quarantine)
     return checked.drop("sent_at", "msg_key", "msg_value")
 
 
 def forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the forecast request of each feed and region, and list the points that they carry."""
+    """Write the forecast request of each feed and region, and list the points that they carry.
+
+    Takes all of a feed's `topic_messages` as one batch, and keeps the JSON in `forecast_requests`.
+    A request has the first known position and every reading, in time order, as `ds` and `y`.
+    """
     keys = ["feed_id", "region"]
     readings = keyed_readings(read_table(spark, data_dir, "topic_messages"), "temp", "lat", "lon")
     points = checkpointed(readings.drop("sent_at"))
@@ -83,7 +117,11 @@ def forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 def unpack_forecast_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn successful forecast replies into prediction rows, and set the failed ones aside."""
+    """Turn successful forecast replies into prediction rows, and set the failed ones aside.
+
+    One row per item of a well-formed reply with status 200, under the region that was asked about.
+    The other `forecast_replies` go to `unusable_replies` with a `reason`.
+    """
     logged = read_table(spark, data_dir, "forecast_replies")
     side_table = f"{output_folder(spark, out_dir)}/unusable_replies"
     publish_table(replies.failed_replies(logged), side_table)
@@ -91,7 +129,11 @@ def unpack_forecast_replies(
 
 
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview which keys the forecast replies would insert, update or leave as they are."""
+    """Preview which keys the forecast replies would insert, update or leave as they are.
+
+    One row per region and timestamp text in `forecast_replies`, with its newest temperature beside
+    the one in `stored_predictions`. Nothing is written.
+    """
     incoming = upsert.ranked_reply_items(read_table(spark, data_dir, "forecast_replies"))
     return upsert.preview_upsert(read_table(spark, data_dir, "stored_predictions"), incoming)
 

@@ -14,7 +14,11 @@ COMMON_SITE = "Port Ovanesse"
 
 
 def region_series(spark: SparkSession, data_dir: str, region: str = COMMON_SITE) -> DataFrame:
-    """Extract one region's whole temperature history as numbered model input."""
+    """Extract one region's whole temperature history as numbered model input.
+
+    One row per stored row of `region` with a valid time, repeats included, as `ds` and `y`. `seq`
+    numbers them from 1 by time and then by `doc_id`.
+    """
     history = read_table(spark, data_dir, "weather_history")
     return series.to_series(series.for_region(history, region)).drop("region")
 
@@ -25,7 +29,12 @@ def forecast_by_region(
     out_dir: str | None = None,
     model: models.ForecastModel = models.LinearTrend(),
 ) -> DataFrame:
-    """Run a model on every region's history; write the forecasts, and the regions it failed on."""
+    """Run a model on every region's history; write the forecasts, and the regions it failed on.
+
+    For use when the model is replaced. One row per region and `step`, kept in `region_forecasts`
+    beside `failed_regions`. By default the least-squares line of the points is extended by four
+    quarter hours.
+    """
     out = output_folder(spark, out_dir)
     history = read_table(spark, data_dir, "weather_history")
     outcomes = checkpointed(regional.forecast_regions(history, model))
@@ -34,53 +43,104 @@ def forecast_by_region(
 
 
 def daily_cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each region's next 24 hours from its trend and daily cycle."""
+    """Forecast each region's next 24 hours from its trend and daily cycle.
+
+    One row per region and hour ahead, with the fit's own error as `fit_rmse`. A region needs points
+    in 20 of the day's 24 hours, or the cycle could not be told from the trend.
+    """
     return regional.daily_cycle_forecast(read_table(spark, data_dir, "weather_history"))
 
 
 def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each region's next six hours with a level and trend that favour recent hours."""
+    """Forecast each region's next six hours with a level and trend that favour recent hours.
+
+    One row per region and hour ahead, by Holt's linear smoothing of its `n_hours` hourly means.
+    """
     return regional.smoothed_forecast(read_table(spark, data_dir, "weather_history"))
 
 
 def robust_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each region a trend that spikes and wrong units can't drag away."""
+    """Fit each region a trend that spikes and wrong units can't drag away.
+
+    Uses implausible temperatures too, under the Huber loss. One row per region with at least ten
+    times, with the line's values at the first and the last of them, and its `loss`.
+    """
     return robust.robust_trend(read_table(spark, data_dir, "weather_history"))
 
 
 def global_temperature_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save one three-hour model for all regions, and test it on the last hours."""
+    """Train and save one three-hour model for all regions, and test it on the last hours.
+
+    The model goes to `temperature_model`, and never sees the last eight hours. One row per region
+    and held-out hour: its `actual` mean, the `predicted` one, and that of three hours earlier as
+    `baseline`.
+    """
     path = f"{output_folder(spark, out_dir)}/temperature_model"
     return pooled.train_and_test(read_table(spark, data_dir, "weather_history"), path)
 
 
-def cluster_regions_by_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the regions by the shape of their daily temperature cycle."""
-    return clustering.cluster_regions(read_table(spark, data_dir, "weather_history"))
+def cluster_regions_by_daily_cycle(
+    spark: SparkSession, data_dir: str, k: int = clustering.N_CLUSTERS
+) -> DataFrame:
+    """Group the regions by the shape of their daily temperature cycle.
+
+    Similar regions can share a forecast model. One row per region with points in every three hours
+    of the solar day: its `cluster`, one of `k`, and its `distance` from that cluster's mean shape.
+    """
+    return clustering.cluster_regions(read_table(spark, data_dir, "weather_history"), k)
 
 
 def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a region's empty hours from the nearest sites and its difference from them."""
+    """Estimate a region's empty hours from the nearest sites and its difference from them.
+
+    For outages that can no longer be backfilled. One row per region and estimated hour, with the
+    number of sites that the estimate rests on.
+    """
     return estimate_missing_hours(read_table(spark, data_dir, "weather_history"))
 
 
 def backtest_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the two-reading trend forecast over all history against assuming no change."""
+    """Score the two-reading trend forecast over all history against assuming no change.
+
+    Every point is tried as the newer reading of a message. One row per region, with the mean
+    absolute errors of both forecasts for about a quarter hour ahead.
+    """
     return evaluation.backtest_trend(read_table(spark, data_dir, "weather_history"))
 
 
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the service's forecasts against observations, per region and lead time."""
+    """Score the service's forecasts against observations, per region and lead time.
+
+    A forecast in `forecast_replies` is scored against its region's nearest point within 450
+    seconds. `lead_steps` counts the quarter hours from the request to the time forecast, rounded
+    up.
+    """
     return evaluation.accuracy_by_lead(
         read_table(spark, data_dir, "forecast_replies"),
         read_table(spark, data_dir, "weather_history"),
     )
 
 
+def forecast_skill_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which of the service's models beat assuming no change, and how far ahead.
+
+    One row per `model` named in `forecast_replies` and hour of lead. `skill` is 1 for a perfect
+    model, 0 for one as good as the last known temperature, and negative for a worse one.
+    """
+    return evaluation.skill_by_model(
+        read_table(spark, data_dir, "forecast_replies"),
+        read_table(spark, data_dir, "weather_history"),
+    )
+
+
 def calibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct each region's newest forecast by its past errors, and give it a band."""
+    """Correct each region's newest forecast by its past errors, and give it a band.
+
+    One row per forecast in the last reply of a region with at least ten scored forecasts. `low`,
+    `corrected` and `high` add the 10th, 50th and 90th percentile of its errors.
+    """
     return evaluation.calibrated_forecasts(
         read_table(spark, data_dir, "forecast_replies"),
         read_table(spark, data_dir, "weather_history"),
@@ -88,6 +148,10 @@ def calibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the history that upserts overwrite: each value of a forecast and when it held."""
+    """Write the history that upserts overwrite: each value of a forecast and when it held.
+
+    One row per region, time forecast and `version`, kept in `forecast_revisions`. A reply starts a
+    version if it changes the temperature. The standing version has no `valid_to`.
+    """
     versions = evaluation.forecast_revisions(read_table(spark, data_dir, "forecast_replies"))
     return publish_table(versions, f"{output_folder(spark, out_dir)}/forecast_revisions")

@@ -5,64 +5,92 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.forecasting.models import forecast_steps
+from gustline.forecasting.models import ForecastModel, LinearTrend, forecast_steps
+from gustline.functions.times import HOUR_S, QUARTER_HOUR_S
+from gustline.operators.sessions import LATE_AFTER_S
 from gustline.session import output_folder
 from gustline.sources.inputs import read_table, stream_table
 from gustline.streaming import arrivals, readings
+from gustline.streaming.hourly import CLOSE_AFTER_S, HourlyExtremes
 from gustline.streaming.silence import SilenceRule, SilenceWatch
 from gustline.streaming.verification import ForecastVerification, replies_and_observations
 
 
 def stream_arrival_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, window_s: int = QUARTER_HOUR_S
 ) -> DataFrame:
-    """Keep the message volume per quarter hour current."""
+    """Keep the message volume per quarter hour current.
+
+    Streams `archive_log` into `arrival_counts`, for a dashboard. One row per window with arrivals,
+    the open one included, with the exact number of feeds. No arrival is too late to count.
+    """
     out = output_folder(spark, out_dir)
-    job = arrivals.ArrivalCounts(spark, f"{out}/arrival_counts")
+    job = arrivals.ArrivalCounts(spark, f"{out}/arrival_counts", window_s)
     job.catch_up(stream_table(spark, data_dir, "archive_log"), f"{out}/restart/arrival_counts")
     return job.table.read().drop("log_date")
 
 
 def stream_feed_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, late_after_s: int = LATE_AFTER_S
 ) -> DataFrame:
-    """Keep each feed's unbroken periods of on-time delivery current."""
+    """Keep each feed's unbroken periods of on-time delivery current.
+
+    Streams `archive_log` into `feed_sessions`. One row per run of a feed's arrivals that are at
+    most `late_after_s` apart, open runs included. An arrival that is read late can join two of
+    them.
+    """
     out = output_folder(spark, out_dir)
-    job = arrivals.FeedSessions(spark, f"{out}/feed_sessions")
+    job = arrivals.FeedSessions(spark, f"{out}/feed_sessions", late_after_s)
     job.catch_up(stream_table(spark, data_dir, "archive_log"), f"{out}/restart/feed_sessions")
     return job.table.read().drop("resumed_at", "resumed_date")
 
 
 def alert_on_late_feeds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, late_after_s: int = LATE_AFTER_S
 ) -> DataFrame:
-    """Keep an alert for every time a feed was late, and for listed feeds that never delivered."""
+    """Keep an alert for every time a feed was late, and for listed feeds that never delivered.
+
+    Streams `archive_log` into `delay_alerts`, for a notifier. One row per arrival that no other of
+    its feed followed within `late_after_s`, by the clock of the newest arrival of all. `resumed_at`
+    is null while the feed is silent, and a feed that never delivered has no times.
+    """
     out = output_folder(spark, out_dir)
-    job = arrivals.LateFeedAlerts(read_table(spark, data_dir, "stations"), f"{out}/delay_alerts")
+    stations = read_table(spark, data_dir, "stations")
+    job = arrivals.LateFeedAlerts(stations, f"{out}/delay_alerts", late_after_s)
     job.catch_up(stream_table(spark, data_dir, "archive_log"), f"{out}/restart/delay_alerts")
     return job.table.read().drop("resumed_date")
 
 
 def live_silence_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, late_after_s: int = LATE_AFTER_S
 ) -> DataFrame:
-    """Raise an alert for each feed that is silent by the wall clock, even if all of them are."""
+    """Raise an alert for each feed that is silent by the wall clock, even if all of them are.
+
+    Streams `topic_messages` and `stations` into `silence_events`. One row per `event`: `silent`,
+    the reminder `still_silent`, or `resumed`. The result depends on when the plan runs.
+    """
     out = output_folder(spark, out_dir)
     # A listed feed without a message has been silent for at least as long as the topics reach back.
     messages = read_table(spark, data_dir, "topic_messages")
     (oldest,) = messages.select(F.unix_seconds(F.min("sent_at"))).first()
-    rule = SilenceRule(expected_since=datetime.fromtimestamp(oldest, UTC) if oldest else None)
+    since = None if oldest is None else datetime.fromtimestamp(oldest, UTC)
+    rule = SilenceRule(late_after_s, expected_since=since)
     watch = SilenceWatch(stream_table(spark, data_dir, "stations"), f"{out}/silence_events", rule)
     watch.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/silence_events")
     return watch.read()
 
 
 def stream_distinct_observations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_age_s: int = HOUR_S
 ) -> DataFrame:
-    """Keep one observation per region and instant, and set aside readings sent too late."""
+    """Keep one observation per region and instant, and set aside readings sent too late.
+
+    Streams `topic_messages` into `observations`, where the reading sent first wins across all
+    feeds. Those sent more than `max_age_s` after their time go to `late_readings`.
+    """
     out = output_folder(spark, out_dir)
-    job = readings.DistinctObservations(spark, f"{out}/observations", f"{out}/late_readings")
+    kept, too_late = f"{out}/observations", f"{out}/late_readings"
+    job = readings.DistinctObservations(spark, kept, too_late, max_age_s)
     job.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/observations")
     return _observed(job.table.read(), *job.COLUMNS, "feed_id", "msg_offset")
 
@@ -70,7 +98,11 @@ def stream_distinct_observations(
 def stream_latest_conditions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each region's newest reading, which late messages can't set back."""
+    """Keep each region's newest reading, which late messages can't set back.
+
+    Streams `topic_messages` into `latest_conditions`. One row per region, with all its values from
+    that one reading; of equally new ones, the last sent.
+    """
     out = output_folder(spark, out_dir)
     job = readings.LatestConditions(spark, f"{out}/latest_conditions")
     job.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/conditions")
@@ -80,19 +112,47 @@ def stream_latest_conditions(
 def stream_sliding_temperature(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each region's temperature statistics for the hour from every quarter hour on."""
+    """Keep each region's temperature statistics for the hour from every quarter hour on.
+
+    Streams `topic_messages` into `sliding_temperature`. One row per region and window with
+    plausible temperatures. Equal readings count once, and late ones count in their own windows.
+    """
     out = output_folder(spark, out_dir)
     job = readings.SlidingTemperature(spark, f"{out}/sliding_temperature")
     job.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/sliding")
     return job.table.read().drop("window_date")
 
 
+def stream_hourly_extremes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    close_after_s: int = CLOSE_AFTER_S,
+) -> DataFrame:
+    """Append each region's hourly low, high and top gust once, when the hour is closed.
+
+    Streams `topic_messages` into `hourly_extremes`, for readers that can't take corrections. An
+    hour closes when some reading is `close_after_s` past its end, and takes no reading after that.
+    """
+    out = output_folder(spark, out_dir)
+    job = HourlyExtremes(spark, f"{out}/hourly_extremes", close_after_s)
+    job.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/hourly_extremes")
+    return job.read().drop("obs_date")
+
+
 def stream_forecast_with_memory(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: ForecastModel = LinearTrend(),
 ) -> DataFrame:
-    """Keep a forecast for each region from its last three hours, remembered across batches."""
+    """Keep a forecast for each region from its last three hours, remembered across batches.
+
+    A message's two readings make a poor series. Streams `topic_messages` into `live_forecasts`, and
+    renews a region's forecast whenever its memory changes. One row per region and `step`.
+    """
     out = output_folder(spark, out_dir)
-    job = readings.ForecastWithMemory(spark, f"{out}/live_forecasts")
+    job = readings.ForecastWithMemory(spark, f"{out}/live_forecasts", model)
     job.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/live_forecasts")
     return forecast_steps(job.table.read())
 
@@ -100,7 +160,12 @@ def stream_forecast_with_memory(
 def stream_forecast_verification(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every forecast matched with the observations that have come for it."""
+    """Keep every forecast matched with the observations that have come for it.
+
+    Streams `forecast_replies` and `weather_history` into `verified_forecasts`; either may come
+    first. One row per forecast, with the mean of its region's distinct observations in its quarter
+    hour.
+    """
     out = output_folder(spark, out_dir)
     both = replies_and_observations(
         stream_table(spark, data_dir, "forecast_replies"),

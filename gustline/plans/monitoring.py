@@ -2,81 +2,159 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.functions.times import QUARTER_HOUR_S
+from gustline.operators.sessions import LATE_AFTER_S
 from gustline.reports import feeds, messages, services
+from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import output_folder
 from gustline.sources.inputs import read_table
 from gustline.sources.tables import publish_table
 
 
-def arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed's arrivals and redeliveries per quarter hour, empty ones included."""
-    return feeds.arrival_volume(read_table(spark, data_dir, "archive_log"))
+def arrival_volume(spark: SparkSession, data_dir: str, window_s: int = QUARTER_HOUR_S) -> DataFrame:
+    """Count each feed's arrivals and redeliveries per quarter hour, empty ones included.
 
+    One row per feed of `archive_log` and window, from its first arrival to its last. A redelivery
+    is an arrival whose offset has arrived before.
+    """
+    return feeds.arrival_volume(read_table(spark, data_dir, "archive_log"), window_s)
 
-def feed_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the share of each day on which a feed's data was on time."""
-    return feeds.uptime_daily(read_table(spark, data_dir, "archive_log"))
 
+def feed_uptime_daily(
+    spark: SparkSession, data_dir: str, late_after_s: int = LATE_AFTER_S
+) -> DataFrame:
+    """Report the share of each day on which a feed's data was on time.
+
+    One row per feed and UTC day, from its first arrival to the end of `archive_log`. A feed is late
+    while its newest arrival is more than `late_after_s` old.
+    """
+    return feeds.uptime_daily(read_table(spark, data_dir, "archive_log"), late_after_s)
+
+
+def shared_outages(
+    spark: SparkSession, data_dir: str, late_after_s: int = LATE_AFTER_S
+) -> DataFrame:
+    """Find the periods in which most feeds were late at once.
 
-def shared_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which most feeds were late at once."""
-    return feeds.shared_outages(read_table(spark, data_dir, "archive_log"))
+    These point to the weather service or the broker, not to a poller. One row per period of
+    `archive_log` in which at least two feeds, and over half of the active ones, were late.
+    """
+    return feeds.shared_outages(read_table(spark, data_dir, "archive_log"), late_after_s)
+
+
+def delay_causes(spark: SparkSession, data_dir: str, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Tell for each delay whether the producer, the archiver or lost messages caused it.
+
+    One row per missed deadline in `archive_log`, under the key of its alert, so that the alert can
+    go to the right team. `n_skipped` counts the offsets that were passed over.
+    """
+    return feeds.delay_causes(read_table(spark, data_dir, "archive_log"), late_after_s)
 
 
 def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of messages that never reached the archive."""
+    """Find the ranges of messages that never reached the archive.
+
+    One row per range of offsets missing between two that `archive_log` has for a feed, with the
+    times at which those two first arrived.
+    """
     return feeds.offset_gaps(read_table(spark, data_dir, "archive_log"))
 
 
 def approx_archive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate hourly percentiles of the delay between sending and archiving."""
+    """Estimate hourly percentiles of the delay between sending and archiving.
+
+    For tuning the alert threshold. One row per UTC hour of `archive_log`, in microseconds. The
+    count and the maximum are exact.
+    """
     return feeds.archive_lag(read_table(spark, data_dir, "archive_log"))
 
 
 def reconcile_topic_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per feed that each message in its topic was archived exactly once."""
+    """Check per feed that each message in its topic was archived exactly once.
+
+    One row per feed in `topic_messages` or `archive_log`: its messages with no, one and several
+    copies, and as `n_behind` those beyond the last archived offset.
+    """
     return feeds.reconcile(
         read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "archive_log")
     )
 
 
 def throttle_delay_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quiet_s: int = feeds.QUIET_S,
+    late_after_s: int = LATE_AFTER_S,
 ) -> DataFrame:
-    """Write the delay alerts that a notifier should send, with a quiet period after each."""
-    alerts = feeds.throttled_alerts(read_table(spark, data_dir, "archive_log"))
+    """Write the delay alerts that a notifier should send, with a quiet period after each.
+
+    One row per alert to send, kept in `alerts_to_send`. It mutes its feed for `quiet_s`, and counts
+    the alerts that are suppressed meanwhile. Those don't prolong the quiet.
+    """
+    arrivals = read_table(spark, data_dir, "archive_log")
+    alerts = feeds.throttled_alerts(arrivals, quiet_s, late_after_s)
     return publish_table(alerts, f"{output_folder(spark, out_dir)}/alerts_to_send")
 
 
-def poll_timer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whose poll timer runs slow, skips cycles or fires twice."""
-    return feeds.timer_drift(read_table(spark, data_dir, "poll_cycles"))
+def poll_timer_drift(
+    spark: SparkSession, data_dir: str, interval_s: int = POLL_INTERVAL_S
+) -> DataFrame:
+    """Show whose poll timer runs slow, skips cycles or fires twice.
+
+    One row per feed of `poll_cycles`, measured against one firing every `interval_s`.
+    """
+    return feeds.timer_drift(read_table(spark, data_dir, "poll_cycles"), interval_s)
+
 
+def station_freshness(
+    spark: SparkSession, data_dir: str, late_after_s: int = LATE_AFTER_S
+) -> DataFrame:
+    """Tell whether each listed station's readings still arrive, have stopped or never came.
 
-def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each listed station's readings still arrive, have stopped or never came."""
+    One row per station, whose `state` is `fresh`, `silent` or `never`. It is judged by the readings
+    with its name in its own feed's `topic_messages`, as of the last message of all.
+    """
     return messages.station_freshness(
-        read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "topic_messages")
+        read_table(spark, data_dir, "stations"),
+        read_table(spark, data_dir, "topic_messages"),
+        late_after_s,
     )
 
 
 def reading_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late and how far out of order each feed's readings are sent."""
+    """Measure how late and how far out of order each feed's readings are sent.
+
+    For choosing a lateness limit. One row per feed of `topic_messages`. A reading's age is taken
+    when it is sent, and its lag is its distance behind the newest reading of earlier messages.
+    """
     return messages.reading_lateness(read_table(spark, data_dir, "topic_messages"))
 
 
 def api_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the weather service's failures and response times per feed and hour."""
+    """Track the weather service's failures and response times per feed and hour.
+
+    Counts each call in `api_responses` once, as good, throttled, timed out or failed. The median
+    and the 95th percentile are exact. Calls for unlisted stations have no feed.
+    """
     return services.api_health(
         read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "stations")
     )
 
 
 def api_peak_call_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each hour's busiest minute of calls, to size a shared allowance."""
+    """Find each hour's busiest minute of calls, to size a shared allowance.
+
+    One row per UTC hour of `api_responses`, over all feeds: the most calls in any 60 seconds that
+    end with one of its calls, and when that first happened.
+    """
     return services.peak_call_rate(read_table(spark, data_dir, "api_responses"))
 
 
 def forecast_service_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which a region got no usable forecast."""
+    """List the periods in which a region got no usable forecast.
+
+    One row per run of a region's `forecast_replies` without status 200 or without an item.
+    `recovered_at` is the time of the next request, null if the run has not ended.
+    """
     return services.forecast_failures(read_table(spark, data_dir, "forecast_replies"))

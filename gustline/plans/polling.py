@@ -1,6 +1,6 @@
 """Plans for the producing side: station lists, requests, answers and published messages.
 
-The logged `api_responses` answer in place of the weather service.
+Unless a plan is given a `transport`, the logged `api_responses` answer in place of the service.
 """
 
 import uuid
@@ -8,12 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.forecasting.models import ForecastModel, LinearTrend
 from gustline.functions import wire
 from gustline.functions.strict_json import parse_json
 from gustline.maintenance.recovery import unpublished_readings
 from gustline.operators import polling
 from gustline.reports import services
-from gustline.schemas import STORED_FIELDS
+from gustline.schemas import READINGS_PER_MESSAGE, STORED_FIELDS
 from gustline.session import checkpointed, output_folder
 from gustline.sources.inputs import read_table, stream_table
 from gustline.sources.station_lists import read_stations, write_stations
@@ -27,94 +28,184 @@ EXAMPLE_ENDPOINT = "https://weather.example/history"
 
 
 def load_station_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the station lists as JSON, load them, and flag entries that would spoil a poll."""
+    """Export the station lists as JSON, load them, and flag entries that would spoil a poll.
+
+    Writes `stations` as one multi-line file per feed and reads the files back. One row per entry,
+    with its place in the list and its `problem`: `no_name`, `bad_position`, `repeated_name` or
+    null.
+    """
     path = f"{output_folder(spark, out_dir)}/station_lists_{uuid.uuid4().hex}"
     write_stations(read_table(spark, data_dir, "stations"), path)
     return polling.flag_station_problems(read_stations(spark, path)).drop("station_id")
 
 
-def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every cycle's weather requests with their URLs."""
-    return _requests(spark, data_dir).select(*polling.CALL, "url")
+def plan_requests(
+    spark: SparkSession, data_dir: str, endpoint: str = EXAMPLE_ENDPOINT
+) -> DataFrame:
+    """List every cycle's weather requests with their URLs.
+
+    One row per cycle of `poll_cycles`, station of its feed and `slot`: 0 asks for the cycle's
+    second and 1 for 660 seconds earlier. The `url` holds no secret, and is null without a finite
+    position.
+    """
+    return _requests(spark, data_dir, endpoint).select(*polling.CALL, "url")
+
 
+def fetch_readings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint: str = EXAMPLE_ENDPOINT,
+    transport: polling.Transport | None = None,
+) -> DataFrame:
+    """Make all planned calls, store the raw answers, and mark the stations with two good ones.
 
-def fetch_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make all planned calls, store the raw answers, and mark the stations with two good ones."""
-    answers = polling.mark_successful_pairs(_answers(spark, data_dir))
+    One row per call, kept in `raw_answers`. Its `outcome` is `no_answer`, `http_error`, `bad_body`
+    or `ok`. A failed call is not retried and does not stop the others.
+    """
+    answers = polling.mark_successful_pairs(_answers(spark, data_dir, endpoint, transport))
     landed = answers.select(*polling.CALL, "status", "body", "outcome", "pair_ok")
     return publish_table(landed, f"{output_folder(spark, out_dir)}/raw_answers")
 
 
-def cycle_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every cycle whether it is complete enough to publish, and what held it back."""
+def cycle_gate_report(
+    spark: SparkSession, data_dir: str, readings_per_message: int = READINGS_PER_MESSAGE
+) -> DataFrame:
+    """Tell for every cycle whether it is complete enough to publish, and what held it back.
+
+    One row per cycle. A station gives two readings, or none if either call failed. The `verdict` is
+    `published` for exactly `readings_per_message` readings, else `too_few` or `too_many`.
+    """
     cycles = read_table(spark, data_dir, "poll_cycles")
-    return polling.gate_cycles(cycles, _answers(spark, data_dir))
+    return polling.gate_cycles(cycles, _answers(spark, data_dir), readings_per_message)
+
+
+def cycles_lost_by_station(
+    spark: SparkSession, data_dir: str, readings_per_message: int = READINGS_PER_MESSAGE
+) -> DataFrame:
+    """Show which stations' failed calls cost their feeds whole cycles.
+
+    One row per polled station. Those with the highest `n_sole_cause` are the list entries to mend
+    first, as each of those cycles lacked nothing else.
+    """
+    return services.cycles_lost_by_station(_answers(spark, data_dir), readings_per_message)
 
 
 def flatten_json_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten answers of any shape into one row per path-named field."""
+    """Flatten answers of any shape into one row per path-named field.
+
+    Covers every body in `api_responses` that is a JSON object, whatever its status. Each `flat_key`
+    comes with the `kind` of its value. The naming rules are in `gustline.functions.flatten`.
+    """
     return services.flat_answer_fields(read_table(spark, data_dir, "api_responses"))
 
 
 def flatten_typed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the good answers into typed columns by the service's declared schema."""
+    """Flatten the good answers into typed columns by the service's declared schema.
+
+    One row per response with status 200 and an object as body. Undeclared fields are left out, and
+    in return no Python runs.
+    """
     return services.typed_answers(read_table(spark, data_dir, "api_responses"))
 
 
-def poll_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Poll all cycles, publish the complete ones, and list the readings in the published bytes."""
+def poll_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint: str = EXAMPLE_ENDPOINT,
+    transport: polling.Transport | None = None,
+    readings_per_message: int = READINGS_PER_MESSAGE,
+) -> DataFrame:
+    """Poll all cycles, publish the complete ones, and list the readings in the published bytes.
+
+    Streams `poll_cycles`, and keeps the `topics`, all `answers` and the `dropped_cycles`. A message
+    is a JSON array of flat readings by station, each tagged with its station's name. One row per
+    published reading, where `n_keys` counts its fields.
+    """
     out = output_folder(spark, out_dir)
     topics = FolderTopics(spark, f"{out}/topics")
     stations = read_table(spark, data_dir, "stations")
-    poller = Poller(stations, EXAMPLE_ENDPOINT, _service(spark, data_dir), topics, out)
+    transport = transport or _recorded(spark, data_dir)
+    poller = Poller(stations, endpoint, transport, topics, out, readings_per_message)
     poller.catch_up(stream_table(spark, data_dir, "poll_cycles"), f"{out}/restart/poller")
-
-    text = wire.decode_message("msg_value")
-    shown = [STORED_FIELDS[column] for column in ("region", "dt", "temp", "icon")]
-    readings = F.arrays_zip(
-        wire.parse_message(text, shown).alias("declared"),
-        parse_json(text, "array<map<string, string>>").alias("members"),
-    )
-    listed = topics.log.read().select("*", F.posexplode(readings).alias("pos", "reading"))
-    return listed.select(
-        F.col("msg_offset").alias("cycle_id"),
-        "feed_id",
-        "pos",
-        F.size("reading.members").alias("n_keys"),
-        "reading.declared.*",
-    ).withColumn("data_dt", F.col("data_dt").cast("bigint"))
+    return _published_readings(topics.log.read())
 
 
 def poll_to_store_end_to_end(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint: str = EXAMPLE_ENDPOINT,
+    transport: polling.Transport | None = None,
+    model: ForecastModel = LinearTrend(),
+    readings_per_message: int = READINGS_PER_MESSAGE,
 ) -> DataFrame:
-    """Run poller, consumer and archiver together, and account for every region in their stores."""
+    """Run poller, consumer and archiver together, and account for every region in their stores.
+
+    Streams `poll_cycles` through the `topics` into `weather`, `predictions` and `archive`. One row
+    per stored region, with its archived messages, its observations and its predictions.
+    """
     root = output_folder(spark, out_dir)
-    config = PipelineConfig(root, EXAMPLE_ENDPOINT, _service(spark, data_dir))
+    transport = transport or _recorded(spark, data_dir)
+    config = PipelineConfig(
+        root, endpoint, transport, model, readings_per_message=readings_per_message
+    )
     pipeline = Pipeline(read_table(spark, data_dir, "stations"), config)
     pipeline.catch_up(stream_table(spark, data_dir, "poll_cycles"))
     return pipeline.region_account()
 
 
 def recover_dropped_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    readings_per_message: int = READINGS_PER_MESSAGE,
 ) -> DataFrame:
-    """Save the good readings that were dropped along with a failed call or an incomplete cycle."""
-    readings = unpublished_readings(checkpointed(_answers(spark, data_dir).drop("url")))
+    """Save the good readings that were dropped along with a failed call or an incomplete cycle.
+
+    One row per good answer that no message carries, with the `reason`. The table
+    `recovered_readings` has all the columns of the weather store.
+    """
+    answers = checkpointed(_answers(spark, data_dir).drop("url"))
+    readings = unpublished_readings(answers, readings_per_message)
     saved = publish_table(readings, f"{output_folder(spark, out_dir)}/recovered_readings")
     call = ["cycle_id", "station_id", "slot"]
     return saved.select(*call, "reason", "region", "timestamp", "temp", "main")
 
 
-def _service(spark: SparkSession, data_dir: str) -> RecordedWeatherService:
+def _recorded(spark: SparkSession, data_dir: str) -> RecordedWeatherService:
     return RecordedWeatherService(read_table(spark, data_dir, "api_responses"))
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     stations = read_table(spark, data_dir, "stations")
     cycles = read_table(spark, data_dir, "poll_cycles")
-    return polling.plan_requests(stations, cycles, EXAMPLE_ENDPOINT)
+    return polling.plan_requests(stations, cycles, endpoint)
+
+
+def _answers(
+    spark: SparkSession,
+    data_dir: str,
+    endpoint: str = EXAMPLE_ENDPOINT,
+    transport: polling.Transport | None = None,
+) -> DataFrame:
+    requests = _requests(spark, data_dir, endpoint)
+    return polling.fetch_readings(requests, transport or _recorded(spark, data_dir))
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return polling.fetch_readings(_requests(spark, data_dir), _service(spark, data_dir))
+def _published_readings(messages: DataFrame) -> DataFrame:
+    text = wire.decode_message("msg_value")
+    shown = [STORED_FIELDS[column] for column in ("region", "dt", "temp", "icon")]
+    readings = F.arrays_zip(
+        wire.parse_message(text, shown).alias("declared"),
+        parse_json(text, "array<map<string, string>>").alias("members"),
+    )
+    listed = messages.select("*", F.posexplode(readings).alias("pos", "reading"))
+    return listed.select(
+        F.col("msg_offset").alias("cycle_id"),
+        "feed_id",
+        "pos",
+        F.size("reading.members").alias("n_keys"),
+        "reading.declared.*",
+    ).withColumn("data_dt", F.col("data_dt").cast("bigint"))

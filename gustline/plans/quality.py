@@ -3,64 +3,119 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.reports import messages, places, quality
+from gustline.schemas import POLL_INTERVAL_S
 from gustline.sources.inputs import read_table
 
 
 def region_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored regions with their row counts, positions and periods."""
+    """List the stored regions with their row counts, positions and periods.
+
+    One row per exact name in `weather_history`, null included, with the position stored first.
+    `n_positions` above 1 shows a name that is used for two places.
+    """
     return quality.region_catalog(read_table(spark, data_dir, "weather_history"))
 
 
 def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the spellings of a region's name, each of which splits its series, to a common one."""
+    """Map the spellings of a region's name, each of which splits its series, to a common one.
+
+    One row per name in `weather_history`. Names are variants if they are equal once `folded`, that
+    is without accents, case and punctuation. The one with most rows is `canonical`.
+    """
     return quality.name_variants(read_table(spark, data_dir, "weather_history"))
 
 
 def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing and impossible measurements per region and field."""
+    """Count missing and impossible measurements per region and field.
+
+    Checks every row of `weather_history`, repeats included, against the ranges in
+    `gustline.operators.observations`. NaN counts as missing.
+    """
     return quality.measurement_quality(read_table(spark, data_dir, "weather_history"))
 
 
 def contradictory_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rows whose measurements pass the range checks but contradict each other."""
+    """Find the rows whose measurements pass the range checks but contradict each other.
+
+    One row per row of `weather_history` and `contradiction`: `dew_point_above_temp`,
+    `humidity_off_dew_point` or `gust_below_wind`.
+    """
     return quality.contradictions(read_table(spark, data_dir, "weather_history"))
 
 
 def feed_bias_at_shared_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much warmer each feed reads than the other feeds that poll the same regions."""
+    """Measure how much warmer each feed reads than the other feeds that poll the same regions.
+
+    One row per feed of `topic_messages` that shares a region and quarter hour with another, with
+    the mean and the root mean square of its differences.
+    """
     return messages.feed_bias(read_table(spark, data_dir, "topic_messages"))
 
 
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the instants stored with more than one temperature for a region."""
+    """Find the instants stored with more than one temperature for a region.
+
+    Run it before compaction, which keeps only the last. One row per region and time, with the range
+    of its finite temperatures and the first and the last one stored.
+    """
     return quality.conflicts(read_table(spark, data_dir, "weather_history"))
 
 
-def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a source repeated a frozen temperature."""
-    return quality.stuck_runs(read_table(spark, data_dir, "weather_history"))
+def stuck_temperature_runs(
+    spark: SparkSession, data_dir: str, min_length_s: int = quality.STUCK_AFTER_S
+) -> DataFrame:
+    """Find the periods in which a source repeated a frozen temperature.
 
+    Such a source delivers on time, so no delay alert fires. One row per run of equal points, at
+    most half an hour apart, that lasts at least `min_length_s`.
+    """
+    return quality.stuck_runs(read_table(spark, data_dir, "weather_history"), min_length_s)
 
-def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find single readings that jump away from both their neighbours in time."""
-    return quality.spikes(read_table(spark, data_dir, "weather_history"))
 
+def temperature_spikes(
+    spark: SparkSession, data_dir: str, jump: float = quality.SPIKE_JUMP
+) -> DataFrame:
+    """Find single readings that jump away from both their neighbours in time.
 
-def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each region's hours with the regions around it, to expose faulty sources."""
-    return places.neighbour_check(read_table(spark, data_dir, "weather_history"))
+    These would derail a forecast from a short series. One row per point that is more than `jump`
+    degrees above, or below, both the point before and the one after, each within half an hour.
+    """
+    return quality.spikes(read_table(spark, data_dir, "weather_history"), jump)
 
 
-def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requests that would fill the holes in the store."""
-    return quality.backfill_requests(read_table(spark, data_dir, "weather_history"))
+def neighbour_temperature_check(
+    spark: SparkSession, data_dir: str, radius_m: float = places.NEARBY_M
+) -> DataFrame:
+    """Compare each region's hours with the regions around it, to expose faulty sources.
+
+    One row per region and UTC hour with at least three other regions within `radius_m`. It is
+    `suspect` if its mean is more than 4 degrees from the median of theirs.
+    """
+    return places.neighbour_check(read_table(spark, data_dir, "weather_history"), radius_m)
+
+
+def plan_backfill(spark: SparkSession, data_dir: str, step_s: int = POLL_INTERVAL_S) -> DataFrame:
+    """List the requests that would fill the holes in the store.
+
+    One row per call to make: every `step_s` after the start of a longer gap in a region's
+    `weather_history`, at the position stored there.
+    """
+    return quality.backfill_requests(read_table(spark, data_dir, "weather_history"), step_s)
 
 
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per day, and overall, how many regions report and how many rows are distinct."""
+    """Estimate per day, and overall, how many regions report and how many rows are distinct.
+
+    Tells when compaction is due. One row per UTC date of `weather_history`, and one without a date
+    for all. `n_rows` is exact, and the estimates are within a few percent.
+    """
     return quality.distinct_estimates(read_table(spark, data_dir, "weather_history"))
 
 
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that producers send but the declared schema drops or misreads."""
+    """Find the fields that producers send but the declared schema drops or misreads.
+
+    One row per field name and `kind` of value in `topic_messages`: how many values were sent and
+    lost, by how many feeds, and since when.
+    """
     return messages.schema_drift(read_table(spark, data_dir, "topic_messages"))

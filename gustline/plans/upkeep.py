@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gustline.functions import wire
 from gustline.maintenance import predictions, recovery, weather
 from gustline.maintenance.daily_totals import DailyTotals
-from gustline.schemas import STORED_FIELDS
+from gustline.schemas import READINGS_PER_MESSAGE, STORED_FIELDS
 from gustline.session import output_folder
 from gustline.sources.inputs import read_table
 from gustline.sources.stores import PredictionStore, WeatherStore
@@ -16,7 +16,12 @@ from gustline.sources.tables import publish_table
 def replay_topic_into_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Re-read the topics after a lost position, and add only what the weather store lacks."""
+    """Re-read the topics after a lost position, and add only what the weather store lacks.
+
+    `weather` starts as a copy of `weather_history`. It gets the first reading in `topic_messages`
+    of each region and time that it does not hold, so a rerun adds nothing. One row per added
+    reading.
+    """
     store = WeatherStore(spark, f"{output_folder(spark, out_dir)}/weather")
     store.import_history(read_table(spark, data_dir, "weather_history"))
     weather.replay_messages(read_table(spark, data_dir, "topic_messages"), store)
@@ -26,7 +31,11 @@ def replay_topic_into_store(
 
 
 def repair_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save corrected readings from cut messages, and those in kelvin or timed in milliseconds."""
+    """Save corrected readings from cut messages, and those in kelvin or timed in milliseconds.
+
+    One row per reading of `topic_messages` that could be mended, with a flag for each kind of
+    damage, kept in `repaired_readings`.
+    """
     repaired = recovery.repaired_readings(read_table(spark, data_dir, "topic_messages"))
     return publish_table(repaired, f"{output_folder(spark, out_dir)}/repaired_readings")
 
@@ -34,7 +43,12 @@ def repair_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def compact_weather_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the weather store as a typed table by date, without its repeated rows."""
+    """Rewrite the weather store as a typed table by date, without its repeated rows.
+
+    `compact_weather` gets the last row stored for each region and time, with its `n_copies`, real
+    timestamps, and null for values that are not finite. Rows without a region or a valid time go to
+    `weather_quarantine`.
+    """
     out = output_folder(spark, out_dir)
     history = read_table(spark, data_dir, "weather_history")
     return weather.compact_store(history, f"{out}/compact_weather", f"{out}/weather_quarantine")
@@ -43,7 +57,12 @@ def compact_weather_store(
 def refresh_daily_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the daily temperature table if there is none yet, and merge in the topics' readings."""
+    """Build the daily temperature table if there is none yet, and merge in the topics' readings.
+
+    One row per region and UTC date, kept in `daily_totals`. A reading of `topic_messages` counts,
+    as one of `n_new`, only if its region has no point at that time yet, so merging again changes
+    nothing.
+    """
     totals = DailyTotals(spark, f"{output_folder(spark, out_dir)}/daily_totals")
     if totals.table.version() == 0:
         totals.rebuild(read_table(spark, data_dir, "weather_history"))
@@ -51,10 +70,20 @@ def refresh_daily_totals(
     return totals.table.read()
 
 
-def republish_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the stored observations as messages again, and describe each from its bytes."""
+def republish_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    readings_per_message: int = READINGS_PER_MESSAGE,
+) -> DataFrame:
+    """Publish the stored observations as messages again, and describe each from its bytes.
+
+    For seeding a new topic or consumer. Each region's UTC day is cut, in time order, into numbered
+    chunks of `readings_per_message`. One row per message in `history_messages`.
+    """
     path = f"{output_folder(spark, out_dir)}/history_messages"
-    messages = weather.republish(read_table(spark, data_dir, "weather_history"), path)
+    history = read_table(spark, data_dir, "weather_history")
+    messages = weather.republish(history, path, readings_per_message)
     fields = [STORED_FIELDS["dt"], STORED_FIELDS["temp"]]
     text = wire.decode_message("msg_value")
     parsed = messages.withColumn("read", wire.parse_message(text, fields))
@@ -71,11 +100,21 @@ def republish_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def expire_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move malformed, duplicate and outdated predictions out of the store; give each one's fate."""
+def expire_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    retention_s: int = predictions.RETENTION_S,
+) -> DataFrame:
+    """Move malformed, duplicate and outdated predictions out of the store; give each one's fate.
+
+    `predictions` starts as a copy of `stored_predictions`. A row that is `invalid`, a `duplicate`
+    or `expired` moves to `removed_predictions`, and the others are `kept`. It expires once its
+    region has an observation more than `retention_s` after it.
+    """
     out = output_folder(spark, out_dir)
     store = PredictionStore(spark, f"{out}/predictions")
     store.import_predictions(read_table(spark, data_dir, "stored_predictions"))
     history = read_table(spark, data_dir, "weather_history")
-    removed = predictions.expire(store, history, f"{out}/removed_predictions")
+    removed = predictions.expire(store, history, f"{out}/removed_predictions", retention_s)
     return store.predictions().withColumn("fate", F.lit("kept")).unionByName(removed)

@@ -4,13 +4,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import floor_div, floor_to
-from gustline.functions.times import DAY_S, HOUR_S, MICROS, MINUTE_S, QUARTER_HOUR_S, period_start
+from gustline.functions.times import (
+    DAY_S,
+    HOUR_S,
+    MICROS,
+    MINUTE_S,
+    QUARTER_HOUR_S,
+    period_start,
+    seconds,
+)
 from gustline.operators.ordered import Ordered, so_far
 from gustline.operators.sessions import LATE_AFTER_S, delay_alerts, feed_sessions, latest
 from gustline.operators.skew import explode_range, lookup
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
+QUIET_S = 6 * HOUR_S
+
 _OFFSETS_PER_BLOCK = 4_096
 _DAY_US = DAY_S * MICROS
 
@@ -128,6 +138,44 @@ def shared_outages(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> Dat
     )
 
 
+def delay_causes(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Give every missed deadline a `cause`, judged by the first message to arrive after it.
+
+    The cause is `archiver` if that message was sent in time, `lost_messages` if offsets were
+    skipped before it, and else `producer`. Without such a message or its send time it is `unknown`.
+    No delay fits inside a period of `late_after_s`, so one summary of each period is enough.
+    """
+    periods = arrivals.groupBy("feed_id", period_start("arrived_at", late_after_s)).agg(
+        F.min(F.struct("arrived_at", "log_id", "sent_at", "msg_offset")).alias("first"),
+        F.max("arrived_at").alias("last_seen"),
+        F.max("msg_offset").alias("max_offset"),
+    )
+    in_feed = Window.partitionBy("feed_id").orderBy("last_seen")
+    steps = periods.withColumns(
+        {
+            "deadline": F.col("last_seen") + seconds(late_after_s),
+            "next": F.lead("first").over(in_feed),
+            "reached": F.max("max_offset").over(in_feed),
+        }
+    )
+    n_skipped = F.greatest(F.col("next.msg_offset") - 1 - F.col("reached"), F.lit(0))
+    cause = (
+        F.when(F.col("next.sent_at").isNull(), "unknown")
+        .when(F.col("next.sent_at") <= F.col("deadline"), "archiver")
+        .when(n_skipped > 0, "lost_messages")
+        .otherwise("producer")
+    )
+    waited_until = F.coalesce("next.arrived_at", latest(arrivals, "arrived_at"))
+    return steps.where(waited_until > F.col("deadline")).select(
+        "feed_id",
+        "last_seen",
+        "deadline",
+        F.col("next.arrived_at").alias("resumed_at"),
+        n_skipped.alias("n_skipped"),
+        cause.alias("cause"),
+    )
+
+
 def offset_gaps(arrivals: DataFrame) -> DataFrame:
     """The ranges of offsets missing between a feed's archived ones, and the arrivals around."""
     archived = (
@@ -175,7 +223,7 @@ def reconcile(messages: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def throttled_alerts(
-    arrivals: DataFrame, quiet_s: int = 6 * HOUR_S, late_after_s: int = LATE_AFTER_S
+    arrivals: DataFrame, quiet_s: int = QUIET_S, late_after_s: int = LATE_AFTER_S
 ) -> DataFrame:
     """The delay alerts to send when each one sent mutes its feed for `quiet_s`.
 

@@ -19,6 +19,9 @@ from gustline.operators.skew import explode_range, lookup
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
+STUCK_AFTER_S = 2 * HOUR_S
+SPIKE_JUMP = 5.0
+
 # The constants of the Magnus formula for the saturation pressure of vapour over water.
 _MAGNUS_SLOPE, _MAGNUS_OFFSET_C = 17.62, 243.12
 
@@ -122,7 +125,7 @@ def conflicts(history: DataFrame) -> DataFrame:
 
 
 def stuck_runs(
-    history: DataFrame, min_length_s: int = 2 * HOUR_S, max_step_s: int = 1_800
+    history: DataFrame, min_length_s: int = STUCK_AFTER_S, max_step_s: int = 1_800
 ) -> DataFrame:
     """The stretches in which a region kept delivering, but always the very same temperature."""
     series = Ordered.in_blocks(temperature_points(history), ["region"], "dt", DAY_S)
@@ -136,7 +139,7 @@ def stuck_runs(
     )
 
 
-def spikes(history: DataFrame, jump: float = 5.0, max_step_s: int = 1_800) -> DataFrame:
+def spikes(history: DataFrame, jump: float = SPIKE_JUMP, max_step_s: int = 1_800) -> DataFrame:
     """The points that lie more than `jump` degrees above both neighbours in time, or below both."""
 
     def neighbours(block: WindowSpec) -> dict[str, Column]:

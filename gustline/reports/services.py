@@ -11,6 +11,8 @@ from gustline.functions.times import HOUR_S, MICROS, MINUTE_S, period_start
 from gustline.operators.columns import with_parsed
 from gustline.operators.nested import flatten
 from gustline.operators.ordered import Ordered, so_far
+from gustline.operators.polling import CYCLE
+from gustline.operators.skew import lookup
 from gustline.session import checkpointed
 
 _MILLISECONDS_PER_BLOCK = 65_536
@@ -79,6 +81,33 @@ def api_health(responses: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def cycles_lost_by_station(
+    answers: DataFrame, expected: int = schemas.READINGS_PER_MESSAGE
+) -> DataFrame:
+    """Count each station's cycles, those it failed in, and those that were dropped as too small.
+
+    `n_sole_cause` counts the dropped cycles that its answers alone would have completed.
+    """
+    polls = checkpointed(
+        answers.groupBy(*CYCLE, "station_id").agg(
+            F.count("*").alias("n_calls"), F.bool_or(F.col("outcome") != "ok").alias("failed")
+        )
+    )
+    failed, n_calls = F.col("failed"), F.col("n_calls")
+    shortfall = expected - F.sum(F.when(failed, 0).otherwise(n_calls))
+    cycles = polls.groupBy(*CYCLE).agg(shortfall.alias("shortfall"))
+    return (
+        lookup(polls, cycles, CYCLE)
+        .groupBy("station_id", "feed_id")
+        .agg(
+            F.count("*").alias("n_cycles"),
+            F.count_if(failed).alias("n_failed"),
+            F.count_if(failed & (F.col("shortfall") > 0)).alias("n_dropped"),
+            F.count_if(failed & (F.col("shortfall") == n_calls)).alias("n_sole_cause"),
+        )
+    )
+
+
 def peak_call_rate(responses: DataFrame, span_s: int = MINUTE_S) -> DataFrame:
     """The most calls within any `span_s` seconds that end in each hour, and when that first was.
 

@@ -18,6 +18,7 @@ from gustline.operators.sessions import LATE_AFTER_S, latest
 from gustline.operators.skew import explode_range, last_per_key, lookup
 from gustline.session import checkpointed
 
+HOTTEST_PLACES = 10
 COMPASS_POINTS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 
@@ -118,7 +119,7 @@ def rollup(history: DataFrame) -> DataFrame:
     )
 
 
-def hottest_regions(history: DataFrame, places: int = 10) -> DataFrame:
+def hottest_regions(history: DataFrame, places: int = HOTTEST_PLACES) -> DataFrame:
     """Each UTC day's hottest regions. A task keeps only its own best before the last shuffle."""
     days = temperature_points(history).groupBy(epoch_date("dt").alias("obs_date"), "region")
     highs = days.agg(

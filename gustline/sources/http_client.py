@@ -1,5 +1,6 @@
 """HTTP calls made from the executors, one per row."""
 
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -15,7 +16,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Takes a URL, a JSON payload or None, and a timeout in seconds; returns status and body.
 Send = Callable[[str, str | None, float], tuple[int, str]]
 
-_ANSWER = pa.struct({"status": pa.int32(), "body": pa.string(), "failure": pa.string()})
+_ANSWER = pa.struct(
+    {
+        "status": pa.int32(),
+        "body": pa.string(),
+        "failure": pa.string(),
+        "called_at": pa.int64(),
+        "elapsed_ms": pa.int32(),
+    }
+)
 
 
 def send_with_urllib(url: str, payload: str | None, timeout_s: float) -> tuple[int, str]:
@@ -48,10 +57,11 @@ class HttpClient:
     send: Send = send_with_urllib
 
     def call(self, rows: DataFrame, url: Column, payload: Column | None = None) -> DataFrame:
-        """Add `status`, `body` and `failure` to every row. A null `url` makes no call.
+        """Add `status`, `body`, `failure`, `called_at` and `elapsed_ms` to every row.
 
-        A call that raises has no status, and the name of the exception as its `failure`. Spark
-        makes the calls each time the result is computed, so write it before using it twice.
+        A null `url` makes no call. A call that raises has no status, and the name of the exception
+        as its `failure`. Spark makes the calls each time the result is computed, so write it before
+        using it twice.
         """
 
         @F.arrow_udf(from_arrow_type(_ANSWER))
@@ -65,17 +75,20 @@ class HttpClient:
         answer = call_service.asNondeterministic()(url, payload)
         tasks = self.tasks or rows.sparkSession.sparkContext.defaultParallelism
         answered = rows.repartition(tasks).withColumn("_answer", answer)
-        return answered.select(*rows.columns, "_answer.*")
+        unpacked = answered.select(*rows.columns, "_answer.*")
+        return unpacked.withColumn("called_at", F.timestamp_micros("called_at"))
 
     def _answer(self, url: str | None, payload: str | None) -> tuple:
         if url is None:
-            return None, None, "NotSent"
+            return None, None, "NotSent", None, None
+        called_us, started = time.time_ns() // 1_000, time.monotonic()
         try:
             status, body = self.send(self._signed(url), payload, self.timeout_s)
         except Exception as error:
             # The exception's text may quote the signed URL, so only its type is kept.
-            return None, None, type(error).__name__
-        return status, self._redacted(body), None
+            return None, None, type(error).__name__, called_us, None
+        elapsed_ms = round((time.monotonic() - started) * 1_000)
+        return status, self._redacted(body), None, called_us, elapsed_ms
 
     def _signed(self, url: str) -> str:
         if not self.secret:

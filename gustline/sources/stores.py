@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.functions.times import parse_timestamp, utc_date
+from gustline.operators.skew import lookup
 from gustline.operators.upsert import KEY, apply_predictions, collapse_predictions
+from gustline.sources.mirrors import Mirror
 from gustline.sources.tables import AppendLog, Batch, VersionedTable
 
 _IMPORT = Batch("import", 0)
@@ -22,16 +24,21 @@ class WeatherStore(AppendLog):
     A consumed row names its message and its place in it; an imported row keeps its `doc_id`.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, mirror: Mirror | None = None) -> None:
         origin = "doc_id bigint, feed_id bigint, msg_offset bigint, sent_at timestamp, pos int"
         super().__init__(spark, path, f"{origin}, {schemas.OBSERVATION}, obs_date date", "obs_date")
+        self._mirror = mirror
 
     def import_history(self, history: DataFrame) -> None:
         """Start from the rows of an existing store. A second import does nothing."""
         self.append_observations(history, _IMPORT)
 
     def append_observations(self, observations: DataFrame, batch: Batch) -> None:
+        """Add a batch of rows in stored form, once, and send them to the mirror."""
         self.append(_with_date(observations, "obs_date"), batch)
+        if self._mirror:
+            origin = ["doc_id", "feed_id", "msg_offset", "pos"]
+            self._mirror.send(self.read(batch).drop("obs_date"), origin)
 
     def history(self) -> DataFrame:
         """The rows in the shape of `weather_history`, for the reports and models.
@@ -49,19 +56,26 @@ class PredictionStore(VersionedTable):
 
     COLUMNS = ("prediction_id", "region", "timestamp", "temperature", "model")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, mirror: Mirror | None = None) -> None:
         bookkeeping = "first_rank array<bigint>, last_rank array<bigint>, forecast_date date"
         schema = f"{schemas.INPUT_TABLES['stored_predictions']}, {bookkeeping}"
         super().__init__(spark, path, schema, "forecast_date", sort_by=KEY)
+        self._mirror = mirror
 
     def import_predictions(self, stored: DataFrame) -> None:
         """Start from the rows of an existing store. A second import does nothing."""
         self.append(_with_date(stored, "forecast_date"), _IMPORT)
 
     def upsert_predictions(self, predictions: DataFrame, batch: Batch | None = None) -> None:
-        """Apply ranked predictions by the rules of `gustline.operators.upsert`."""
+        """Apply ranked predictions by the rules of `gustline.operators.upsert`.
+
+        The mirror gets the resulting rows of their keys, so a late prediction can't set it back.
+        """
         changes = _with_date(collapse_predictions(predictions), "forecast_date")
-        self.merge(changes, apply_predictions, batch)
+        dates = self.merge(changes, apply_predictions, batch)
+        if self._mirror and dates:
+            touched = lookup(self.read(dates), changes.select(*KEY), KEY, "left_semi")
+            self._mirror.send(touched.select(*self.COLUMNS), ["prediction_id", *KEY])
 
     def predictions(self) -> DataFrame:
         """The stored rows without the bookkeeping columns."""

@@ -1,7 +1,8 @@
 """Transports: interchangeable ways to get the weather service's answers to planned requests.
 
 A transport takes requests with `station_id`, `dt` and `url`, and returns every one of them with
-`status` and `body` added, both null if no answer came.
+`status` and `body` added, both null if no answer came. If it also adds `called_at`, `elapsed_ms`
+or `failure`, the poller logs those too.
 """
 
 from dataclasses import dataclass

@@ -15,6 +15,7 @@ from gustline.operators.upsert import rank_by, ranked_reply_items
 from gustline.schemas import INPUT_TABLES
 from gustline.session import file_stream
 from gustline.sources.files import Folder
+from gustline.sources.mirrors import Mirror
 from gustline.sources.stores import PredictionStore, WeatherStore
 from gustline.sources.tables import AppendLog, Batch, VersionedTable
 from gustline.streaming.job import MicroBatchJob, StreamingJob
@@ -92,6 +93,28 @@ class ReplyConsumer(MicroBatchJob):
         self.predictions.upsert_predictions(ranked_reply_items(rows), batch)
 
 
+def archive_entries(messages: DataFrame) -> DataFrame:
+    """Each message as unparsed text, with its size and the time of its arrival here."""
+    return messages.select(
+        "feed_id",
+        "msg_offset",
+        "sent_at",
+        F.length("msg_value").cast("bigint").alias("n_bytes"),
+        decode_message("msg_value").alias("message"),
+        F.current_timestamp().alias("arrived_at"),
+    )
+
+
+class ArchiveShipper(MicroBatchJob):
+    """Sends every message, as the archive would hold it, to a mirror such as a search index."""
+
+    def __init__(self, mirror: Mirror) -> None:
+        self._mirror = mirror
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        self._mirror.send(archive_entries(rows), ["feed_id", "msg_offset"])
+
+
 class Archiver(StreamingJob):
     """Stores every message as unparsed text, by date of arrival, through Spark's file sink."""
 
@@ -102,15 +125,7 @@ class Archiver(StreamingJob):
         self._folder = Folder(spark, path)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        entries = stream.select(
-            "feed_id",
-            "msg_offset",
-            "sent_at",
-            F.length("msg_value").cast("bigint").alias("n_bytes"),
-            decode_message("msg_value").alias("message"),
-            F.current_timestamp().alias("arrived_at"),
-        )
-        dated = entries.withColumn("log_date", utc_date("arrived_at"))
+        dated = archive_entries(stream).withColumn("log_date", utc_date("arrived_at"))
         writer = dated.writeStream.partitionBy("log_date")
         return writer.format("parquet").option("path", self._folder.path)
 

@@ -1,5 +1,6 @@
 """The whole flow from station lists to the three stores, started from one configuration."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,16 +14,21 @@ from gustline.functions.wire import parse_message
 from gustline.operators.polling import Transport
 from gustline.schemas import POLL_INTERVAL_S, READINGS_PER_MESSAGE, STORED_FIELDS
 from gustline.sources.clock import cycles_between
+from gustline.sources.mirrors import Mirrors
 from gustline.sources.stores import PredictionStore, WeatherStore
 from gustline.sources.tables import Batch
 from gustline.sources.topics import FolderTopics, Topics
-from gustline.streaming.consumers import Archiver, ForecastConsumer
+from gustline.streaming.consumers import Archiver, ArchiveShipper, ForecastConsumer
+from gustline.streaming.live_tables import live_table
 from gustline.streaming.poller import Poller
 
 
 @dataclass(frozen=True)
 class PipelineConfig:
-    """All stores, logs and restart locations lie under `root`, and so do the topics by default."""
+    """All stores, logs and restart locations lie under `root`, and so do the topics by default.
+
+    `live_tables` names more tables to keep from the topics: see `gustline.streaming.live_tables`.
+    """
 
     root: str
     endpoint: str
@@ -30,6 +36,8 @@ class PipelineConfig:
     model: ForecastModel = LinearTrend()
     topics: Topics | None = None
     readings_per_message: int = READINGS_PER_MESSAGE
+    mirrors: Mirrors = Mirrors()
+    live_tables: Sequence[str] = ()
 
 
 class Pipeline:
@@ -40,8 +48,8 @@ class Pipeline:
         self._restart = f"{root}/restart"
         self.stations = stations
         self.topics = config.topics or FolderTopics(spark, f"{root}/topics")
-        self.weather = WeatherStore(spark, f"{root}/weather")
-        self.predictions = PredictionStore(spark, f"{root}/predictions")
+        self.weather = WeatherStore(spark, f"{root}/weather", config.mirrors.weather)
+        self.predictions = PredictionStore(spark, f"{root}/predictions", config.mirrors.predictions)
         self.poller = Poller(
             stations,
             config.endpoint,
@@ -54,11 +62,15 @@ class Pipeline:
             spark, self.weather, self.predictions, f"{root}/forecast_log", config.model
         )
         self.archiver = Archiver(spark, f"{root}/archive")
+        self._readers = {"consumer": self.consumer, "archiver": self.archiver}
+        self._readers |= {name: live_table(spark, root, name) for name in config.live_tables}
+        if config.mirrors.archive:
+            self._readers["archive_shipper"] = ArchiveShipper(config.mirrors.archive)
 
     def start(
         self, cycles: DataFrame, poll_every: str = "15 minutes", consume_every: str = "1 minute"
     ) -> list[StreamingQuery]:
-        """Start the three stages and leave them running."""
+        """Start all stages and leave them running."""
         poller = self.poller.start(cycles, f"{self._restart}/poller", poll_every)
         return [poller, *self._start_readers(consume_every)]
 
@@ -73,7 +85,7 @@ class Pipeline:
         self.poller.process(cycles_between(self.stations, start, end, interval_s), period)
 
     def drain_topics(self) -> None:
-        """Let the consumer and the archiver, side by side, read all that is published."""
+        """Let all readers of the topics, side by side, take in everything that is published."""
         for query in self._start_readers(None):
             query.awaitTermination()
 
@@ -100,8 +112,7 @@ class Pipeline:
         )
 
     def _start_readers(self, every: str | None) -> list[StreamingQuery]:
-        readers = {"consumer": self.consumer, "archiver": self.archiver}
         return [
             job.start(self.topics.read_messages(), f"{self._restart}/{name}", every)
-            for name, job in readers.items()
+            for name, job in self._readers.items()
         ]

@@ -12,7 +12,8 @@ from gustline.streaming.job import MicroBatchJob
 
 _ANSWERS = """
     feed_id bigint, cycle_id bigint, started_at timestamp, station_id bigint, name string,
-    slot int, dt bigint, status int, body string, failure string, outcome string"""
+    slot int, dt bigint, called_at timestamp, elapsed_ms int, status int, body string,
+    failure string, outcome string"""
 _DROPPED = """
     cycle_id bigint, feed_id bigint, n_stations bigint, n_failed_calls bigint, n_readings bigint,
     verdict string, first_failed_station bigint"""

@@ -26,13 +26,17 @@ def test_every_call_gives_a_row_and_none_shows_the_secret(spark):
     client = HttpClient(SECRET, "key", send=send)
     urls = frame(spark, "url string", [("ok?a=1",), ("other",), ("slow",), (None,)])
     answers = client.call(urls, F.col("url"))
+    timings = {
+        "called_at": F.abs(F.unix_seconds("called_at") - F.unix_timestamp()) < 600,
+        "elapsed_ms": F.col("elapsed_ms") >= 0,
+    }
     assert_rows(
-        answers,
+        answers.withColumns(timings),
         [
-            ("ok?a=1", 200, "fine", None),
-            ("other", 401, "refused other?key=***", None),
-            ("slow", None, None, "TimeoutError"),
-            (None, None, None, "NotSent"),
+            ("ok?a=1", 200, "fine", None, True, True),
+            ("other", 401, "refused other?key=***", None, True, True),
+            ("slow", None, None, "TimeoutError", True, None),
+            (None, None, None, "NotSent", None, None),
         ],
     )
     assert SECRET not in repr(client) + physical_plan(answers)

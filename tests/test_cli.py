@@ -1,10 +1,10 @@
 import pytest
 
 from gustline import cli
-from gustline.plans.catalog import PLANS
+from gustline.plans.catalog import PLANS, options_of
 from gustline.plans.sql import equivalent_sql
 from gustline.sources.tables import read_output
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_matches_sql, assert_rows
 from tests.support.tables import T0, at
 
 
@@ -22,7 +22,36 @@ def test_run_keeps_the_tables_and_saves_the_result(spark, messy_dir, tmp_path):
         assert_matches_sql(read_output(spark, path), equivalent_sql()[name], messy_dir)
 
 
-@pytest.mark.parametrize("command", ["run no_such_plan data", "run region_catalog data --out here"])
+def test_describe_shows_the_options_with_their_defaults(capsys):
+    cli.main(["describe", "throttle_delay_alerts"])
+    assert "--set quiet_s=21600" in capsys.readouterr().out
+
+
+def test_options_reach_the_plan_and_the_result_takes_any_format(spark, messy_dir, tmp_path):
+    name, result = "hottest_regions_daily", f"{tmp_path}/result"
+    options = ["--set", "n_places=2", "--result", result, "--format", "csv"]
+    arguments = cli.parse_arguments(["run", name, messy_dir, *options])
+    arguments.action(spark, arguments)
+    assert_rows(spark.read.csv(result, header=True).select("place").distinct(), [("1",), ("2",)])
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_every_default_can_be_given_as_text(name):
+    defaults = options_of(PLANS[name])
+    settings = [f"--set={option}={value}" for option, value in defaults.items()]
+    assert cli.parse_arguments(["run", name, "data", *settings]).options == defaults
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "run no_such_plan data",
+        "run region_catalog data --out here",
+        "run region_catalog data --set jump=3",
+        "run temperature_spikes data --set jump=high",
+        "run consume_forecast_and_store data --set per_batch=maybe",
+    ],
+)
 def test_mistakes_are_refused_before_spark_starts(command):
     with pytest.raises(SystemExit):
         cli.parse_arguments(command.split())

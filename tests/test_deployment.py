@@ -7,8 +7,13 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from gustline.deployment import Deployment
+from gustline.maintenance.snapshot import write_snapshot
+from gustline.plans.catalog import PLANS
+from gustline.sources.inputs import read_table
 from gustline.sources.station_lists import write_stations
-from tests.support.comparison import assert_rows
+from gustline.sources.tables import read_output
+from gustline.streaming.live_tables import LIVE_TABLES
+from tests.support.comparison import assert_rows, rows_of
 from tests.support.parallel import wait_until
 from tests.support.tables import T0, at, frame
 
@@ -56,6 +61,52 @@ def test_a_backfill_fills_all_stores_once_and_the_monitor_sees_it(spark, deploy)
     assert_rows(monitor.silences.read().select("feed_id", "event"), [(1, "silent")])
 
 
+def test_the_plans_run_on_a_snapshot_of_the_stores(spark, deploy, tmp_path):
+    pipeline = deploy().pipeline(spark)
+    pipeline.backfill(at(T0), at(T0 + 3_600))
+    pipeline.drain_topics()
+    data_dir = f"{tmp_path}/snapshot"
+    write_snapshot(pipeline, data_dir)
+
+    def run(name, **options):
+        return PLANS[name](spark, data_dir, **options)
+
+    replayed = run("poll_to_store_end_to_end", readings_per_message=2)
+    assert_rows(replayed, rows_of(pipeline.region_account()))
+    assert_rows(run("prediction_changes").groupBy("action").count(), [("unchanged", 7)])
+    assert_rows(run("reconcile_topic_with_archive").select("n_messages", "n_once"), [(4, 4)])
+    health = run("api_health_hourly").groupBy("feed_id").sum("n_ok", "n_timeouts")
+    assert_rows(health, [(1, 8, 0), (2, 0, 8)])
+    stored = rows_of(read_table(spark, data_dir, "weather_history").select("doc_id", "timestamp"))
+    ids, times = zip(*stored)
+    assert len(set(ids)) == 8 and list(times[::2]) == sorted(times[::2])
+
+
+def test_mirrors_and_live_tables_follow_the_stores(spark, deploy, tmp_path, monkeypatch):
+    monkeypatch.setenv("TEST_ARCHIVE_PATH", f"{tmp_path}/archive")
+    mirrors = {
+        "weather": {"format": "parquet", "options": {"path": f"{tmp_path}/weather"}},
+        "predictions": {"format": "parquet", "options": {"path": f"{tmp_path}/predictions"}},
+        "archive": {"format": "parquet", "secret_variables": {"path": "TEST_ARCHIVE_PATH"}},
+    }
+    pipeline = deploy(mirrors=mirrors, live_tables=list(LIVE_TABLES)).pipeline(spark)
+    pipeline.backfill(at(T0), at(T0 + 4 * 3_600))
+    pipeline.drain_topics()
+    stores = (pipeline.weather, pipeline.predictions, pipeline.archiver)
+    for name, store in zip(mirrors, stores):
+        copy = spark.read.parquet(f"{tmp_path}/{name}").dropDuplicates(["_id"])
+        copy = copy.drop("_id", "arrived_at")
+        assert_rows(copy, rows_of(store.read().select(*copy.columns)))
+    for name in LIVE_TABLES:
+        regions = read_output(spark, f"{tmp_path}/root/{name}").select("region")
+        assert_rows(regions.distinct(), [("Ice Camp",)])
+
+
+def test_an_unknown_live_table_is_refused(spark, deploy):
+    with pytest.raises(ValueError, match="latest_conditions"):
+        deploy(live_tables=["latest"]).pipeline(spark)
+
+
 def test_the_clock_drives_every_stage(spark, deploy):
     deployment = deploy(poll_interval_s=2, batch_every="2 seconds")
     pipeline = deployment.pipeline(spark)
