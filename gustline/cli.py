@@ -11,6 +11,7 @@ from gustline.deployment import Deployment
 from gustline.maintenance.snapshot import write_snapshot
 from gustline.plans.catalog import PLANS, options_of, writes_tables
 from gustline.session import build_session
+from gustline.sources.tables import VersionedTable
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -78,6 +79,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     snapshot.add_argument("data_dir", help="new folder for the tables")
     snapshot.set_defaults(action=_snapshot)
+
+    superseded = commands.add_parser(
+        "superseded", parents=[session], help="list the folders that a table no longer uses"
+    )
+    superseded.add_argument("table", help="folder of a table whose rows change")
+    superseded.set_defaults(action=_superseded)
     return parser
 
 
@@ -123,6 +130,11 @@ def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_snapshot(Deployment.from_file(arguments.config).pipeline(spark), arguments.data_dir)
 
 
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in VersionedTable(spark, arguments.table).superseded_folders():
+        print(folder)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

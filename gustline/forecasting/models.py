@@ -5,8 +5,9 @@ It returns one outcome per series: the keys, `n_points`, its `predictions` and a
 One series' failure never affects another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from gustline import schemas
 from gustline.functions.times import format_epoch, parse_timestamp
-from gustline.functions.wire import reply_items
+from gustline.functions.wire import reply_predictions
 from gustline.operators.series import MAX_REQUEST_POINTS, collect_series
 from gustline.operators.skew import split_oversized
 from gustline.session import checkpointed
@@ -26,7 +27,7 @@ from gustline.sources.http_client import HttpClient
 
 ForecastModel = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-OUTCOME = f"n_points bigint, predictions array<{schemas.FORECAST_ITEM}>, error string"
+OUTCOME = f"n_points bigint, predictions array<{schemas.PREDICTION}>, error string"
 
 _POINT = ["dt", "temp", "lat", "lon"]
 
@@ -59,6 +60,7 @@ class LinearTrend:
                 format_epoch(dt).alias("timestamp"),
                 temperature.alias("temperature"),
                 F.lit(self.name).alias("model"),
+                F.lit(None).cast("string").alias("other_fields"),
             )
 
         horizons = F.lit([self.step_s * step for step in range(1, self.steps + 1)])
@@ -75,9 +77,10 @@ class SeriesModel:
     """Runs any Python function on each series, in parallel on the executors.
 
     `function(latitude, longitude, series)` gets the first known position, or None twice, and a
-    pandas frame of `ds` (naive UTC) and `y` in time order. It returns a frame of `timestamp` and
-    `temperature`. Such a function needs its series in one task's memory, so a series of more than
-    `max_points` goes, whole, to the model `oversized`, whose name its predictions then bear.
+    pandas frame of `ds` (naive UTC) and `y` in time order. It returns a frame of `timestamp`,
+    `temperature` and any other columns worth keeping. Such a function needs its series in one
+    task's memory, so a series of more than `max_points` goes, whole, to the model `oversized`,
+    whose name its predictions then bear.
     """
 
     function: Callable[[float | None, float | None, pd.DataFrame], pd.DataFrame]
@@ -113,10 +116,16 @@ class SeriesModel:
         times = points["dt"].to_numpy().astype("datetime64[s]")
         forecast = self.function(lat, lon, pd.DataFrame({"ds": times, "y": points["temp"].array}))
         instants = pd.to_datetime(forecast["timestamp"], utc=True).dt.strftime("%Y-%m-%d %H:%M:%S")
-        return [
-            (None if pd.isna(text) else text, value if np.isfinite(value) else None, self.name)
-            for text, value in zip(instants, forecast["temperature"].astype(float))
-        ]
+        times = (None if pd.isna(text) else text for text in instants)
+        values = (y if np.isfinite(y) else None for y in forecast["temperature"].astype(float))
+        return list(zip(times, values, repeat(self.name), _other_fields(forecast)))
+
+
+def _other_fields(forecast: pd.DataFrame) -> Iterable[str | None]:
+    others = forecast.drop(columns=["timestamp", "temperature"])
+    if others.empty:
+        return repeat(None)
+    return others.to_json(orient="records", lines=True, date_format="iso").splitlines()
 
 
 @dataclass(frozen=True)
@@ -141,7 +150,7 @@ class RemoteModel:
             .when(F.col("status") != 200, F.format_string("status %d: %s", "status", "body"))
             .when(F.col("items").isNull(), F.format_string("bad reply: %s", "body"))
         )
-        parsed = replies.withColumn("items", reply_items("status", "body"))
+        parsed = replies.withColumn("items", reply_predictions("status", "body"))
         in_order = F.sort_array(F.collect_list(F.struct("first_pos", "items")))["items"]
         return parsed.groupBy(*keys, "n_points").agg(
             F.flatten(F.array_compact(in_order)).alias("predictions"), F.min(error).alias("error")

@@ -10,6 +10,11 @@ from gustline import schemas
 from gustline.functions.numeric import as_column, plain_decimal
 from gustline.functions.strict_json import parse_json, parse_records
 
+# An item's own `region` is not kept, as the region that was asked about takes its place.
+_ITEM_FIELDS = ("timestamp", "temperature", "model", "region")
+# The end of any member's name but those, and that of the `predictions` which open a reply.
+_OTHER_NAME = r'"(?=\s*:)(?<!"(?:' + "|".join(_ITEM_FIELDS) + r')"|^\{"predictions")'
+
 
 def station_url(endpoint: str, lat: Column | str, lon: Column | str, units: str) -> Column:
     """The part of a request URL that all calls for a station share; null without a position."""
@@ -66,3 +71,18 @@ def reply_items(status: Column | str, body: Column | str) -> Column:
         F.array(reply["predictions"]), lambda items: F.forall(items, lambda item: item.isNotNull())
     )
     return F.when(as_column(status) == 200, F.get(only_objects, 0))
+
+
+def reply_predictions(status: Column | str, body: Column | str) -> Column:
+    """Like `reply_items`, with each item's undeclared fields as the JSON text `other_fields`.
+
+    Finding those takes a second parse, which a quick search spares the replies that have none.
+    """
+    all_fields = parse_json(body, "struct<predictions: array<map<string, variant>>>")["predictions"]
+    if_needed = F.coalesce(F.when(as_column(body).rlike(_OTHER_NAME), all_fields), F.array())
+
+    def with_others(item: Column, fields: Column) -> Column:
+        others = F.map_filter(fields, lambda name, _: ~name.isin(*_ITEM_FIELDS))
+        return item.withField("other_fields", F.when(F.size(others) > 0, F.to_json(others)))
+
+    return F.zip_with(reply_items(status, body), if_needed, with_others)

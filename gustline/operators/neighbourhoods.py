@@ -7,7 +7,7 @@ from gustline.functions.geo import distance_m
 from gustline.functions.numeric import ceil_div, floor_div
 from gustline.operators.ordered import Ordered, overall, so_far
 from gustline.operators.proximity import grid_cell, pairs_within
-from gustline.operators.skew import lookup, split_oversized
+from gustline.operators.skew import lookup, salted_join, split_oversized
 from gustline.session import checkpointed
 
 _POSITION = ["lat", "lon"]
@@ -74,8 +74,12 @@ def _offers_to_crowds(
         .where(beyond <= F.col("extent"))
         .select("block", "other", (beyond <= -F.col("extent")).alias("in_core"))
     )
-    fringe = crowded.join(reached.where("NOT in_core"), "block").where(distance <= radius_m)
-    core = crowded.join(_condensed_cores(reached.join(values, "other")), "block")
+
+    def for_each_member(of_block: DataFrame) -> DataFrame:
+        return salted_join(crowded, of_block, "block", *_POSITION)
+
+    fringe = for_each_member(reached.where("NOT in_core")).where(distance <= radius_m)
+    core = for_each_member(_condensed_cores(reached.join(values, "other")))
     offer = [*_POSITION, "hour", "value", "other", "count"]
     return checkpointed(core.select(*offer).union(fringe.join(values, "other").select(*offer)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.times import parse_epoch
-from gustline.functions.wire import reply_items
+from gustline.functions.wire import reply_items, reply_predictions
 from gustline.operators.columns import with_parsed
 
 # The order in which predictions count as received.
@@ -22,12 +22,13 @@ def failed_replies(replies: DataFrame) -> DataFrame:
     return failed.distinct().withColumn("reason", reason)
 
 
-def unpack_predictions(replies: DataFrame) -> DataFrame:
+def unpack_predictions(replies: DataFrame, with_other_fields: bool = False) -> DataFrame:
     """One row per item of a successful reply; a reply that was logged twice counts once.
 
     Each item is tagged with the region that was asked about, whatever region it names itself.
     """
-    items = F.posexplode(reply_items("status", "body")).alias("pos", "item")
+    parse = reply_predictions if with_other_fields else reply_items
+    items = F.posexplode(parse("status", "body")).alias("pos", "item")
     unpacked = replies.where(F.col("status") == 200).distinct().select("*", items)
     return unpacked.select("reply_id", "pos", "requested_at", "region", "item.*")
 

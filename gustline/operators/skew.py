@@ -51,7 +51,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """An inner join of many to many, in which each key's `rows` are dealt out over several tasks.
 
     Adaptive execution goes by the size of a join's input, so it would leave a key whose few rows
@@ -59,7 +59,7 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str)
     """
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     n_salts = min(tasks, _MAX_SALTS)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(n_salts)))
     copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     left, right = (side.repartition(tasks, key, "_salt") for side in (dealt, copies))
     return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")

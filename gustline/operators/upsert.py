@@ -16,6 +16,8 @@ from gustline.operators.skew import lookup
 
 KEY = ["region", "timestamp"]
 
+_SET_ON_INSERT = ("model", "other_fields")
+
 
 def rank_by(instant: str, *tie_breakers: str) -> Column:
     """A rank made of a timestamp column and integer columns."""
@@ -24,15 +26,16 @@ def rank_by(instant: str, *tie_breakers: str) -> Column:
 
 def ranked_reply_items(replies: DataFrame) -> DataFrame:
     """The predictions in logged replies, ranked by request time, reply and place in it."""
-    return unpack_predictions(replies).withColumn("rank", rank_by(*ITEM_ORDER))
+    items = unpack_predictions(replies, with_other_fields=True)
+    return items.withColumn("rank", rank_by(*ITEM_ORDER))
 
 
 def collapse_predictions(predictions: DataFrame) -> DataFrame:
-    """One row per key, with its last temperature and its first model. A key needs a timestamp."""
+    """One row per key, with its last temperature and all else from its first. It needs a time."""
     keyed = predictions.where(F.col("timestamp").isNotNull())
     return keyed.groupBy(*KEY).agg(
         F.max_by("temperature", "rank").alias("temperature"),
-        F.min_by("model", "rank").alias("model"),
+        *(F.min_by(name, "rank").alias(name) for name in _SET_ON_INSERT),
         F.min("rank").alias("first_rank"),
         F.max("rank").alias("last_rank"),
         F.count("*").alias("n_items"),
@@ -41,7 +44,7 @@ def collapse_predictions(predictions: DataFrame) -> DataFrame:
 
 def update_matched(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """All stored rows, with the collapsed `changes` applied to those whose key they name."""
-    values = F.struct("temperature", "model", "first_rank", "last_rank")
+    values = F.struct("temperature", *_SET_ON_INSERT, "first_rank", "last_rank")
     matched = lookup(stored, changes.select(*KEY, values.alias("new")), KEY)
     new = F.col("new")
     is_later = new.isNotNull() & (
@@ -49,12 +52,8 @@ def update_matched(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
     # A prediction that should have come first would have been the one to insert the row.
     is_earlier = new["first_rank"] < F.col("first_rank")
-    applies = {
-        "temperature": is_later,
-        "last_rank": is_later,
-        "model": is_earlier,
-        "first_rank": is_earlier,
-    }
+    applies = dict.fromkeys(("temperature", "last_rank"), is_later)
+    applies |= dict.fromkeys((*_SET_ON_INSERT, "first_rank"), is_earlier)
     updates = {name: F.when(due, new[name]).otherwise(F.col(name)) for name, due in applies.items()}
     return matched.withColumns(updates).drop("new")
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.reports import messages, places, quality
+from gustline.reports import faults, messages, places, quality
 from gustline.schemas import POLL_INTERVAL_S
+from gustline.session import output_folder
 from gustline.sources.inputs import read_table
+from gustline.sources.tables import publish_table
 
 
 def region_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,25 +64,42 @@ def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_temperature_runs(
-    spark: SparkSession, data_dir: str, min_length_s: int = quality.STUCK_AFTER_S
+    spark: SparkSession, data_dir: str, min_length_s: int = faults.STUCK_AFTER_S
 ) -> DataFrame:
     """Find the periods in which a source repeated a frozen temperature.
 
     Such a source delivers on time, so no delay alert fires. One row per run of equal points, at
     most half an hour apart, that lasts at least `min_length_s`.
     """
-    return quality.stuck_runs(read_table(spark, data_dir, "weather_history"), min_length_s)
+    return faults.stuck_runs(read_table(spark, data_dir, "weather_history"), min_length_s)
 
 
 def temperature_spikes(
-    spark: SparkSession, data_dir: str, jump: float = quality.SPIKE_JUMP
+    spark: SparkSession, data_dir: str, jump: float = faults.SPIKE_JUMP
 ) -> DataFrame:
     """Find single readings that jump away from both their neighbours in time.
 
     These would derail a forecast from a short series. One row per point that is more than `jump`
     degrees above, or below, both the point before and the one after, each within half an hour.
     """
-    return quality.spikes(read_table(spark, data_dir, "weather_history"), jump)
+    return faults.spikes(read_table(spark, data_dir, "weather_history"), jump)
+
+
+def grade_temperature_points(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    jump: float = faults.SPIKE_JUMP,
+    min_length_s: int = faults.STUCK_AFTER_S,
+) -> DataFrame:
+    """Write the temperature series with its spikes and frozen values marked, as model input.
+
+    One row per point, kept in `graded_points`, with the `grade` `spike`, `frozen` or `good`.
+    """
+    history = read_table(spark, data_dir, "weather_history")
+    graded = faults.graded_points(history, jump, min_length_s)
+    path = f"{output_folder(spark, out_dir)}/graded_points"
+    return publish_table(graded, path, "obs_date", sort_by=["region", "observed_at"])
 
 
 def neighbour_temperature_check(

@@ -1,27 +1,23 @@
 """What the weather store holds, and what is wrong with it."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.geo import is_valid_position
 from gustline.functions.names import fold_name
 from gustline.functions.numeric import is_finite
-from gustline.functions.times import DAY_S, HOUR_S, epoch_date, parse_timestamp
+from gustline.functions.times import DAY_S, epoch_date, parse_timestamp
 from gustline.operators.observations import (
     PLAUSIBLE_RANGES,
     distinct_observations,
     is_plausible,
     keyed_rows,
-    temperature_points,
 )
-from gustline.operators.ordered import Ordered, look_around
+from gustline.operators.ordered import Ordered
 from gustline.operators.skew import explode_range, lookup
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
-STUCK_AFTER_S = 2 * HOUR_S
-SPIKE_JUMP = 5.0
-
 # The constants of the Magnus formula for the saturation pressure of vapour over water.
 _MAGNUS_SLOPE, _MAGNUS_OFFSET_C = 17.62, 243.12
 
@@ -124,48 +120,6 @@ def conflicts(history: DataFrame) -> DataFrame:
     return instants.where(F.col("n_values") > 1)
 
 
-def stuck_runs(
-    history: DataFrame, min_length_s: int = STUCK_AFTER_S, max_step_s: int = 1_800
-) -> DataFrame:
-    """The stretches in which a region kept delivering, but always the very same temperature."""
-    series = Ordered.in_blocks(temperature_points(history), ["region"], "dt", DAY_S)
-    is_long = F.col("last.dt") - F.col("first.dt") >= min_length_s
-    return series.runs("temp", max_step_s, where=is_long).rows.select(
-        "region",
-        F.timestamp_seconds("first.dt").alias("started_at"),
-        F.timestamp_seconds("last.dt").alias("ended_at"),
-        F.col("first.temp").alias("temp"),
-        F.col("n_rows").alias("n_points"),
-    )
-
-
-def spikes(history: DataFrame, jump: float = SPIKE_JUMP, max_step_s: int = 1_800) -> DataFrame:
-    """The points that lie more than `jump` degrees above both neighbours in time, or below both."""
-
-    def neighbours(block: WindowSpec) -> dict[str, Column]:
-        in_time = block.orderBy("dt")
-        return {
-            "previous_temp": F.lag("temp").over(in_time),
-            "next_temp": F.lead("temp").over(in_time),
-            "step_before": F.col("dt") - F.lag("dt").over(in_time),
-            "step_after": F.lead("dt").over(in_time) - F.col("dt"),
-        }
-
-    points = temperature_points(history, "doc_id")
-    compared = look_around(points, ["region"], "dt", max_step_s, DAY_S, neighbours)
-    above_both = F.col("temp") - F.greatest("previous_temp", "next_temp")
-    below_both = F.least("previous_temp", "next_temp") - F.col("temp")
-    is_spike = (
-        (F.col("step_before") <= max_step_s)
-        & (F.col("step_after") <= max_step_s)
-        & (F.round(F.greatest(above_both, below_both), 6) > jump)
-    )
-    observed_at = F.timestamp_seconds("dt").alias("observed_at")
-    return compared.where(is_spike).select(
-        "region", observed_at, "doc_id", "temp", "previous_temp", "next_temp"
-    )
-
-
 def name_variants(history: DataFrame) -> DataFrame:
     """Map each region name to the most used of the names that differ from it only in spelling."""
     named = history.where(F.col("region").isNotNull())

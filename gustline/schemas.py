@@ -60,6 +60,8 @@ FORECAST_REQUEST = (
     "struct<latitude: double, longitude: double, data: array<struct<ds: string, y: double>>>"
 )
 FORECAST_ITEM = "struct<timestamp: string, temperature: double, model: string>"
+# What a model returns beyond those three fields, such as error bounds, is kept as a JSON object.
+PREDICTION = "struct<timestamp: string, temperature: double, model: string, other_fields: string>"
 
 # A stored observation. Its three times are UTC text.
 OBSERVATION = """

@@ -58,7 +58,7 @@ class PredictionStore(VersionedTable):
 
     def __init__(self, spark: SparkSession, path: str, mirror: Mirror | None = None) -> None:
         bookkeeping = "first_rank array<bigint>, last_rank array<bigint>, forecast_date date"
-        schema = f"{schemas.INPUT_TABLES['stored_predictions']}, {bookkeeping}"
+        schema = f"{schemas.INPUT_TABLES['stored_predictions']}, other_fields string, {bookkeeping}"
         super().__init__(spark, path, schema, "forecast_date", sort_by=KEY)
         self._mirror = mirror
 
@@ -74,9 +74,10 @@ class PredictionStore(VersionedTable):
         changes = _with_date(collapse_predictions(predictions), "forecast_date")
         dates = self.merge(changes, apply_predictions, batch)
         if self._mirror and dates:
-            touched = lookup(self.read(dates), changes.select(*KEY), KEY, "left_semi")
-            self._mirror.send(touched.select(*self.COLUMNS), ["prediction_id", *KEY])
+            rows = self.read(dates).select(*self.COLUMNS, "other_fields")
+            touched = lookup(rows, changes.select(*KEY), KEY, "left_semi")
+            self._mirror.send(touched, ["prediction_id", *KEY])
 
     def predictions(self) -> DataFrame:
-        """The stored rows without the bookkeeping columns."""
+        """The rows in the shape of `stored_predictions`; `read` also gives their `other_fields`."""
         return self.read().select(*self.COLUMNS)

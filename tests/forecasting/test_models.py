@@ -40,15 +40,15 @@ def test_a_python_model_gets_ordered_series_and_fails_alone(spark):
             raise ValueError("nowhere")
         last = series.tail(1)
         later = last.ds + pd.Timedelta("1h")
-        return pd.DataFrame({"timestamp": later, "temperature": last.y + latitude})
+        return pd.DataFrame({"timestamp": later, "temperature": last.y + latitude, "low": 1.5})
 
     points = [("good", T0 + 5, 3.0, 20.0, 1.0), ("good", T0, 9.0, 10.0, 1.0)]
     points += [("bad", T0, 1.0, None, None), *(("long", T0 - i, 4.0, 1.0, 1.0) for i in range(3))]
     model = models.SeriesModel(last_plus_latitude, "mine", 2, models.LinearTrend(steps=1))
     assert outcomes_of(model, spark, points) == {
-        "good": ([(text_at(T0 + 3_605), 13.0, "mine")], None),
+        "good": ([(text_at(T0 + 3_605), 13.0, "mine", '{"low":1.5}')], None),
         "bad": ([], "ValueError: nowhere"),
-        "long": ([(text_at(T0 + 900), 4.0, "trend")], None),
+        "long": ([(text_at(T0 + 900), 4.0, "trend", None)], None),
     }
 
 
@@ -71,7 +71,7 @@ def remote():
 def test_each_kind_of_remote_failure_is_reported(spark, remote):
     points = [(f"at {lat}", T0, 5.0, lat, 0.0) for lat in (0, 1, 2, 3, None)]
     assert outcomes_of(remote, spark, points) == {
-        "at 0": ([(text_at(T0), 5.0, None)], None),
+        "at 0": ([(text_at(T0), 5.0, None, None)], None),
         "at 1": ([], "status 503: busy"),
         "at 2": ([], "bad reply: <html>"),
         "at 3": ([], "no answer: TimeoutError"),
@@ -81,5 +81,6 @@ def test_each_kind_of_remote_failure_is_reported(spark, remote):
 
 def test_a_long_series_reaches_the_service_whole(as_if_large, remote):
     points = [("long", T0 + i, 1.0, 0.0, 0.0) for i in range(25)]
-    parts = [(text_at(T0 + last), size, None) for last, size in ((4, 5.0), (14, 10.0), (24, 10.0))]
+    sizes = {4: 5.0, 14: 10.0, 24: 10.0}
+    parts = [(text_at(T0 + last), size, None, None) for last, size in sizes.items()]
     assert outcomes_of(remote, as_if_large, points) == {"long": (parts, None)}

@@ -61,6 +61,22 @@ def test_a_reply_needs_an_array_of_objects(spark):
     assert apply_to(spark, n_items, "string", cases) == list(cases.values())
 
 
+def test_undeclared_fields_of_an_item_are_kept_with_their_types(spark):
+    cases = {
+        '{"predictions":[{"temperature": 1, "region": "x"}]}': [None],
+        '{"predictions":[{"low": 1.5, "n" : ["7"]}, {}]}': ['{"low":1.5,"n":["7"]}', None],
+        '{"predictions":[{"my_model": "m", "model": "m"}]}': ['{"my_model":"m"}'],
+        '{"predictions":[{"predictions": 2}]}': ['{"predictions":2}'],
+        '{"took": 3, "predictions": [{"model": "m"}]}': [None],
+        '{"took": 3}': None,
+    }
+
+    def other_fields(body):
+        return wire.reply_predictions(F.lit(200), body)["other_fields"]
+
+    assert apply_to(spark, other_fields, "string", cases) == list(cases.values())
+
+
 def test_a_url_extends_the_endpoint_and_needs_a_finite_position(spark):
     def url(lat):
         station = wire.station_url("https://weather.example/?v=3", lat, F.lit(7.0), "metric")

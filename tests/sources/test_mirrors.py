@@ -1,16 +1,14 @@
 from gustline.sources.mirrors import Mirror
 from gustline.sources.stores import PredictionStore
 from tests.support.comparison import assert_rows
-from tests.support.tables import T0, frame, text_at
-
-RANKED = "region string, timestamp string, temperature double, model string, rank array<bigint>"
+from tests.support.tables import RANKED, T0, frame, text_at
 
 
 def test_a_late_prediction_sends_the_standing_value_under_the_same_id(spark, tmp_path):
     mirror = Mirror("json", {"path": f"{tmp_path}/copy"})
     store = PredictionStore(spark, f"{tmp_path}/store", mirror)
-    newer = [(region, text_at(T0), 2.0, "m", [2]) for region in ("a", "b")]
-    for predictions in (newer, [("a", text_at(T0), 1.0, "m", [1])]):
+    newer = [(region, text_at(T0), 2.0, "m", None, [2]) for region in ("a", "b")]
+    for predictions in (newer, [("a", text_at(T0), 1.0, "m", None, [1])]):
         store.upsert_predictions(frame(spark, RANKED, predictions))
     sent = spark.read.json(f"{tmp_path}/copy").groupBy("_id", "region", "temperature").count()
     assert_rows(sent.drop("_id"), [("a", 2.0, 2), ("b", 2.0, 1)])

@@ -3,9 +3,8 @@ from hypothesis import strategies as st
 
 from gustline.sources.stores import PredictionStore
 from tests.support.comparison import assert_rows
-from tests.support.tables import T0, frame, text_at
+from tests.support.tables import RANKED, T0, frame, text_at
 
-RANKED = "region string, timestamp string, temperature double, model string, rank array<bigint>"
 PREDICTIONS = st.tuples(
     st.sampled_from("abcAB"),
     st.sampled_from([text_at(T0), text_at(T0 - 1), "soon", None]),
@@ -15,15 +14,15 @@ PREDICTIONS = st.tuples(
 
 
 def one_by_one(stored, incoming):
-    rows = [list(row) for row in stored]
-    for region, timestamp, temperature, model in incoming:
+    rows = [[*row, None] for row in stored]
+    for region, timestamp, temperature, *others in incoming:
         if timestamp is None:
             continue
         matches = [row for row in rows if row[1:3] == [region, timestamp]]
         for row in matches:
             row[3] = temperature
         if not matches:
-            rows.append([None, region, timestamp, temperature, model])
+            rows.append([None, region, timestamp, temperature, *others])
     return rows
 
 
@@ -35,8 +34,9 @@ def test_any_order_of_overlapping_batches_equals_one_by_one(
     stored = [(number, *row) for number, row in enumerate(existing)]
     store = PredictionStore(spark, str(tmp_path_factory.mktemp("predictions")))
     store.import_predictions(frame(spark, "stored_predictions", stored))
+    incoming = [(*row, f'{{"place":{place}}}') for place, row in enumerate(incoming)]
     ranked = [(*row, [rank]) for rank, row in enumerate(incoming)]
     random.shuffle(ranked)
     for batch in (ranked[15:], ranked[:25]):
         store.upsert_predictions(frame(spark, RANKED, batch))
-    assert_rows(store.predictions(), one_by_one(stored, incoming))
+    assert_rows(store.read().select(*store.COLUMNS, "other_fields"), one_by_one(stored, incoming))

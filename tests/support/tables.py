@@ -19,6 +19,11 @@ from gustline.schemas import INPUT_TABLES
 # Midnight UTC on 30 March 2024, the day before Europe changes to summer time.
 T0 = 1_711_756_800
 
+# Predictions as the prediction store takes them.
+RANKED = """
+    region string, timestamp string, temperature double, model string, other_fields string,
+    rank array<bigint>"""
+
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 

@@ -3,7 +3,7 @@ import pytest
 from gustline import cli
 from gustline.plans.catalog import PLANS, options_of
 from gustline.plans.sql import equivalent_sql
-from gustline.sources.tables import read_output
+from gustline.sources.tables import publish_table, read_output
 from tests.support.comparison import assert_matches_sql, assert_rows
 from tests.support.tables import T0, at
 
@@ -22,6 +22,14 @@ def test_run_keeps_the_tables_and_saves_the_result(spark, messy_dir, tmp_path):
         assert_matches_sql(read_output(spark, path), equivalent_sql()[name], messy_dir)
 
 
+def test_superseded_lists_what_a_rerun_has_replaced(spark, tmp_path, capsys):
+    for value in (1, 2):
+        publish_table(spark.range(value, value + 1), str(tmp_path))
+    arguments = cli.parse_arguments(["superseded", str(tmp_path)])
+    arguments.action(spark, arguments)
+    assert_rows(spark.read.parquet(*capsys.readouterr().out.splitlines()), [(1,)])
+
+
 def test_describe_shows_the_options_with_their_defaults(capsys):
     cli.main(["describe", "throttle_delay_alerts"])
     assert "--set quiet_s=21600" in capsys.readouterr().out
