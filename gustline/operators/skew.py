@@ -65,6 +65,24 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str, *spread_by: str)
     return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Give every core some of the rows, before a step that multiplies them.
+
+    Adaptive execution would gather so few bytes into very few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_if_few(scan: DataFrame) -> DataFrame:
+    """Rebalance a scan that would leave most cores idle, before all of its JSON is parsed.
+
+    JSON compresses so well that a file which Spark reads in one task is work for several. A large
+    scan has tasks enough, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.hint("rebalance")
+
+
 def split_oversized(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

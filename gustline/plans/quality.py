@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.operators.skew import spread_if_few
 from gustline.reports import faults, messages, places, quality
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import output_folder
@@ -137,4 +138,4 @@ def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per field name and `kind` of value in `topic_messages`: how many values were sent and
     lost, by how many feeds, and since when.
     """
-    return messages.schema_drift(read_table(spark, data_dir, "topic_messages"))
+    return messages.schema_drift(spread_if_few(read_table(spark, data_dir, "topic_messages")))

@@ -15,7 +15,7 @@ from gustline.functions.times import (
 )
 from gustline.operators.ordered import Ordered, so_far
 from gustline.operators.sessions import LATE_AFTER_S, delay_alerts, feed_sessions, latest
-from gustline.operators.skew import explode_range, lookup
+from gustline.operators.skew import dealt_out, explode_range, lookup
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
@@ -45,7 +45,7 @@ def arrival_volume(arrivals: DataFrame, window_s: int = QUARTER_HOUR_S) -> DataF
     extents = rows.groupBy("feed_id").agg(
         F.min("window").alias("low"), F.max("window").alias("high")
     )
-    all_windows = explode_range(extents, "window", F.col("low"), F.col("high"), window_s)
+    all_windows = explode_range(dealt_out(extents), "window", F.col("low"), F.col("high"), window_s)
     return (
         tally(rows, F.lit(1), has_offset.cast("int"))
         .union(tally(first_deliveries, F.lit(0), F.lit(-1)))

@@ -131,8 +131,8 @@ def peak_call_rate(responses: DataFrame, span_s: int = MINUTE_S) -> DataFrame:
         .groupBy("hour", "at")
         .agg(F.sum("load").alias("load"), F.sum("n_calls").alias("n_calls"))
     )
-    by_second = Ordered.in_blocks(checkpointed(instants), ["hour"], "at", MICROS)
-    loads = by_second.running(load=so_far(F.sum, "load")).where(F.col("n_calls") > 0)
+    in_hour = Ordered.balanced(checkpointed(instants), ["hour"], ["at"])
+    loads = in_hour.running(load=so_far(F.sum, "load")).where(F.col("n_calls") > 0)
     return loads.groupBy(F.timestamp_micros("hour").alias("hour_start")).agg(
         F.sum("n_calls").alias("n_calls"),
         F.max("load").alias("peak_calls"),

@@ -10,7 +10,7 @@ from gustline.functions.wire import decode_message
 from gustline.operators.decoding import MESSAGE_ORDER, decode_readings, to_stored_form
 from gustline.operators.observations import keyed_rows
 from gustline.operators.replies import failed_replies
-from gustline.operators.skew import last_per_key, lookup
+from gustline.operators.skew import last_per_key, lookup, spread_if_few
 from gustline.operators.upsert import rank_by, ranked_reply_items
 from gustline.schemas import INPUT_TABLES
 from gustline.session import file_stream
@@ -30,7 +30,8 @@ class WeatherConsumer(MicroBatchJob):
         self.weather = weather
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.weather.append_observations(to_stored_form(decode_readings(rows)), batch)
+        readings = decode_readings(spread_if_few(rows))
+        self.weather.append_observations(to_stored_form(readings), batch)
 
 
 class ForecastConsumer(WeatherConsumer):

@@ -43,6 +43,12 @@ def test_a_salted_join_spreads_one_key_and_makes_each_pair_once(spark):
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_only_a_scan_with_few_tasks_is_shuffled_before_parsing(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" in physical_plan(skew.spread_if_few(spark.range(0, 9, 1, 1)))
+    assert "Exchange" not in physical_plan(skew.spread_if_few(spark.range(0, 9, 1, cores)))
+
+
 @pytest.mark.parametrize("n_large", [2, 1_500])
 def test_oversized_groups_are_told_apart_however_many(spark, n_large):
     keys = spark.range(2_000).union(spark.range(n_large))
