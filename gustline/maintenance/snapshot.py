@@ -19,7 +19,11 @@ def write_snapshot(pipeline: Pipeline, data_dir: str) -> None:
 
 
 def pipeline_tables(pipeline: Pipeline) -> dict[str, DataFrame]:
-    """The input tables by name. Their ids are given afresh, and rise in the order of events."""
+    """The input tables by name. Their ids are given afresh, and rise in the order of events.
+
+    A station's id is its place in its list, so calls from before a list was reordered bear the ids
+    of other stations.
+    """
     answers, archive = pipeline.poller.answers.read(), pipeline.archiver.read()
     cycles = answers.select("feed_id", "cycle_id", "started_at").distinct()
     calls = answers.withColumn("called_at", F.coalesce("called_at", "started_at"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 # No result depends on these settings; they make jobs cheaper and their output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON compresses so well that a few stored megabytes are work for several tasks.

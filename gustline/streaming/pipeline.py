@@ -86,8 +86,14 @@ class Pipeline:
 
     def drain_topics(self) -> None:
         """Let all readers of the topics, side by side, take in everything that is published."""
-        for query in self._start_readers(None):
-            query.awaitTermination()
+        queries = self._start_readers(None)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            # If one reader fails, the others must not go on writing behind the caller's back.
+            for query in queries:
+                query.stop()
 
     def region_account(self) -> DataFrame:
         """What the archive, the weather store and the prediction store hold for each region."""
