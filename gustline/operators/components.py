@@ -45,7 +45,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
 
     def label_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in _chunks(batches, chunk_rows):
-            yield _label_pieces(chunk.to_numpy(), seed)
+            yield label_pieces(chunk.to_numpy(), seed)
 
     forward, backward = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     both_ways = edges.select(F.inline(F.array(forward, backward)))
@@ -65,7 +65,7 @@ def _chunks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
         yield pd.concat(held)
 
 
-def _label_pieces(edges: np.ndarray, seed: int) -> pd.DataFrame:
+def label_pieces(edges: np.ndarray, seed: int) -> pd.DataFrame:
     """Label each connected piece by a node of it that is random, but fixed by `seed`."""
     priorities = pd.util.hash_array(edges.ravel() ^ seed)
     _, where_first, ends = np.unique(priorities, return_index=True, return_inverse=True)

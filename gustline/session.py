@@ -73,6 +73,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and read it back.
+
+    Unlike a checkpoint, the table tells the planner its true size and can be read by column,
+    which is what the steps of a loop need.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for one block. What a lost executor held is computed again."""
