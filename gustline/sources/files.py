@@ -15,6 +15,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str) -> str:
+        """The path with its special characters escaped, for readers other than Spark."""
+        return self._locate(name).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
