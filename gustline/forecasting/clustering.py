@@ -70,6 +70,6 @@ def _with_cluster(profiles: DataFrame, k: int) -> DataFrame:
     )
     for seed in range(_MAX_ATTEMPTS):
         model = k_means.setSeed(seed).fit(training)
-        if min(model.summary.clusterSizes) > 0:
+        if model.summary.numIter < _MAX_ITERATIONS and min(model.summary.clusterSizes) > 0:
             return model.transform(profiles)
-    raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_ATTEMPTS} attempts.")
+    raise RuntimeError(f"k-means has not settled on {k} clusters in {_MAX_ATTEMPTS} attempts.")

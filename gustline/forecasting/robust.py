@@ -1,8 +1,12 @@
 """Temperature trends under the Huber loss, which spikes and wrong units can't drag away.
 
-The fit repeats a weighted least squares in which a point's weight falls with its residual. An
-ordinary region does all repetitions inside one task. An oversized one is split into random parts
-whose lines give a close start, and is then refined by aggregations over all its points.
+The fit repeats a weighted least squares in which a point's weight falls with its residual, and goes
+as far in each step's direction as lowers the loss most. The weighted residuals after a step, scaled
+to at most `delta`, solve the dual problem's constraints, and so prove a lower bound on the loss of
+every line. The fit stops when its own loss is that close to the bound.
+
+An ordinary region does all steps inside one task. An oversized one is split into random parts whose
+lines give a close start, and is then refined by aggregations over all its points.
 """
 
 import numpy as np
@@ -14,23 +18,28 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gustline.functions.numeric import ceil_div, is_finite
 from gustline.operators.observations import distinct_observations
 from gustline.operators.skew import group_limit, lookup, split_oversized
-from gustline.session import checkpointed
+from gustline.session import checkpointed, stored
 
-# A fit has converged when the points' pulls on the line cancel to this share of their sum.
-_TOLERANCE = 1e-4
-_ROUNDING_NOISE = 1e-9
-_MAX_STEPS_IN_TASK = 2_000
-_MAX_STEPS_ON_CLUSTER = 100
+# A line is final when no other can have a loss that is lower by this share.
+_TOLERANCE = 5e-4
+# Residuals below this share of a line's terms are rounding noise.
+_NOISE = 1e-12
+_STRIDES = [2.0**power for power in range(12)]
+_MAX_STEPS = 10_000
 
 _LINE = pa.schema(
     {"region": pa.string()}
     | dict.fromkeys(("n_points", "first_dt", "last_dt"), pa.int64())
-    | dict.fromkeys(("start_temp", "end_temp", "loss"), pa.float64())
+    | dict.fromkeys(("centre", "level", "slope", "loss"), pa.float64())
 )
 
 
 def robust_trend(history: DataFrame, delta: float = 1.0, min_points: int = 10) -> DataFrame:
-    """Fit each region a line; residuals count squared up to `delta` degrees and linearly beyond."""
+    """Fit each region a line; residuals count squared up to `delta` degrees and linearly beyond.
+
+    Every line is proved to be within 0.05 percent of the least loss, or else the job fails. Only
+    a loss beyond the range of doubles is returned as it is.
+    """
     points = distinct_observations(history.where(is_finite("temp")), "temp")
     ordinary, oversized = split_oversized(checkpointed(points), ["region"])
     lines = _fit_in_tasks(ordinary, ["region"], delta)
@@ -41,54 +50,72 @@ def robust_trend(history: DataFrame, delta: float = 1.0, min_points: int = 10) -
         "n_points",
         F.timestamp_seconds("first_dt").alias("first_at"),
         F.timestamp_seconds("last_dt").alias("last_at"),
-        "start_temp",
-        "end_temp",
+        _value_at("first_dt").alias("start_temp"),
+        _value_at("last_dt").alias("end_temp"),
         "loss",
     )
 
 
+def huber_line(x: np.ndarray, y: np.ndarray, delta: float) -> tuple[float, float, float]:
+    """The best line's value at `x` 0, its slope, and its loss."""
+
+    def loss_of(residuals: np.ndarray) -> float:
+        pulls = residuals.clip(-delta, delta)
+        return pulls @ (residuals - pulls / 2)
+
+    level, slope = np.median(y), 0.0
+    for _ in range(_MAX_STEPS):
+        residuals = y - level - slope * x
+        noise = _NOISE * (abs(level) + np.abs(slope * x) + delta)
+        weights = delta / np.maximum(np.abs(residuals), delta + noise)
+        shares = weights / weights.sum()
+        mean_x, mean_residual = shares @ x, shares @ residuals
+        leverage = weights * (x - mean_x)
+        variance = leverage @ (x - mean_x)
+        tilt = leverage @ (residuals - mean_residual) / variance if variance else 0.0
+        lift = mean_residual - tilt * mean_x
+        change = lift + tilt * x
+
+        duals = weights * (residuals - change)
+        duals *= delta / max(np.abs(duals).max(), delta)
+        bound = duals @ (residuals - change - duals / 2)
+        loss, stride = loss_of(residuals - change), 1.0
+        for longer in _STRIDES[1:]:
+            if not (lower := loss_of(residuals - longer * change)) < loss:
+                break
+            loss, stride = lower, longer
+        level, slope = level + stride * lift, slope + stride * tilt
+        if not np.isfinite(loss) or loss - bound <= _TOLERANCE * loss + delta * noise.sum():
+            return level, slope, loss
+    raise RuntimeError(f"A robust trend has not converged in {_MAX_STEPS} steps.")
+
+
 def _fit_in_tasks(points: DataFrame, keys: list[str], delta: float) -> DataFrame:
     def fit(group: pa.Table) -> pa.Table:
-        dt, temp = group["dt"].to_numpy(), group["temp"].to_numpy()
-        in_time, first, last = np.argsort(dt), dt.min(), dt.max()
-        line = _huber_line((dt[in_time] - first) / max(last - first, 1), temp[in_time], delta)
-        row = (group["region"][0].as_py(), len(dt), first, last, *line)
+        in_time = group.sort_by("dt")
+        dt, temp = in_time["dt"].to_numpy(), in_time["temp"].to_numpy()
+        centre = np.median(dt)
+        line = huber_line(dt - centre, temp, delta)
+        row = (group["region"][0].as_py(), len(dt), dt[0], dt[-1], centre, *line)
         return pa.table([[value] for value in row], schema=_LINE)
 
     return points.groupBy(*keys).applyInArrow(fit, from_arrow_schema(_LINE))
 
 
-def _huber_line(x: np.ndarray, y: np.ndarray, delta: float) -> tuple[float, float, float]:
-    """The best line's values at `x` 0 and 1, and its loss."""
-    residuals = y - np.median(y)
-    for _ in range(_MAX_STEPS_IN_TASK):
-        weights = delta / np.maximum(np.abs(residuals), delta)
-        weights /= weights.sum()
-        mean_x, mean_y = weights @ x, weights @ y
-        leverage = weights * (x - mean_x)
-        variance = leverage @ (x - mean_x)
-        slope = leverage @ (y - mean_y) / variance if variance else 0.0
-        start = mean_y - slope * mean_x
-        residuals = y - start - slope * x
-        pulls = residuals.clip(-delta, delta)
-        imbalance = max(abs(pulls.sum()), abs(pulls @ x))
-        if imbalance <= _TOLERANCE * np.abs(pulls).sum() + _ROUNDING_NOISE * len(x):
-            break
-    return start, start + slope, pulls @ (residuals - pulls / 2)
-
-
 def _fit_on_cluster(points: DataFrame, delta: float) -> DataFrame:
-    lines = _starting_lines(points, delta)
-    for _ in range(_MAX_STEPS_ON_CLUSTER):
-        judged = checkpointed(_judge_lines(points, lines, delta))
-        if judged.where(~F.col("converged")).isEmpty():
-            break
-        lines = judged.select("region", "first_dt", "last_dt", "improved.*")
-    return judged.drop("converged", "improved")
+    lines = stored(_starting_lines(points, delta))
+    gap = F.col("loss") - F.col("bound")
+    is_open = is_finite("loss") & (gap > _TOLERANCE * F.col("loss"))
+    for _ in range(_MAX_STEPS):
+        moved = stored(_moved(points, _with_direction(points, lines, delta), delta))
+        if moved.where(is_open).isEmpty():
+            return moved.drop("bound")
+        lines = moved.drop("loss", "bound")
+    raise RuntimeError(f"A robust trend has not converged in {_MAX_STEPS} steps.")
 
 
 def _starting_lines(points: DataFrame, delta: float) -> DataFrame:
-    """The mean of the lines of random parts, each small enough for a task."""
+    """The median of the lines of random parts, each small enough for a task."""
     n_parts = ceil_div(F.count("*"), group_limit(points.sparkSession)).alias("n_parts")
     sized = lookup(points, points.groupBy("region").agg(n_parts), ["region"])
     parts = sized.withColumn("part", F.pmod(F.xxhash64("dt"), "n_parts")).drop("n_parts")
@@ -96,36 +123,57 @@ def _starting_lines(points: DataFrame, delta: float) -> DataFrame:
         _fit_in_tasks(parts, ["region", "part"], delta)
         .groupBy("region")
         .agg(
+            F.sum("n_points").alias("n_points"),
             F.min("first_dt").alias("first_dt"),
             F.max("last_dt").alias("last_dt"),
-            F.avg("start_temp").alias("start_temp"),
-            F.avg("end_temp").alias("end_temp"),
+            *(F.median(name).alias(name) for name in ("centre", "level", "slope")),
         )
     )
 
 
-def _judge_lines(points: DataFrame, lines: DataFrame, delta: float) -> DataFrame:
-    """In one pass: each line's `loss`, whether it has `converged`, and the `improved` next line."""
-    start, end, x, residual = map(F.col, ("start_temp", "end_temp", "x", "residual"))
-    first = F.col("first_dt")
-    compared = (
-        lookup(points, lines, ["region"], "inner")
-        .withColumn("x", (F.col("dt") - first) / (F.col("last_dt") - first))
-        .withColumn("residual", F.col("temp") - start - (end - start) * x)
-    )
-    weight = delta / F.greatest(F.abs(residual), F.lit(delta))
-    pull = weight * residual
+def _with_direction(points: DataFrame, lines: DataFrame, delta: float) -> DataFrame:
+    """Add the `lift` and `tilt` by which a weighted least squares would change each line."""
+    x, residual, weight = map(F.col, ("x", "residual", "weight"))
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
     tilt = F.try_divide(mean(x * residual) - mean(x) * mean(residual), mean(x * x) - mean(x) ** 2)
-    lift = mean(residual) - tilt * mean(x)
-    improved = F.struct((start + lift).alias("start_temp"), (end + lift + tilt).alias("end_temp"))
-    imbalance = F.greatest(F.abs(F.avg(pull)), F.abs(F.avg(pull * x)))
-    return compared.groupBy(*lines.columns).agg(
-        F.count("*").alias("n_points"),
-        F.sum(pull * (residual - pull / 2)).alias("loss"),
-        (imbalance <= _TOLERANCE * F.avg(F.abs(pull)) + _ROUNDING_NOISE).alias("converged"),
-        improved.alias("improved"),
+    tilt = F.coalesce(tilt, F.lit(0.0))
+    compared = _compared(points, lines, delta).groupBy(*lines.columns)
+    return compared.agg((mean(residual) - tilt * mean(x)).alias("lift"), tilt.alias("tilt"))
+
+
+def _moved(points: DataFrame, lines: DataFrame, delta: float) -> DataFrame:
+    """Each line after its best stride, with its `loss` and the `bound` on that of any line."""
+    residual, change = F.col("residual"), F.col("lift") + F.col("tilt") * F.col("x")
+
+    def outcome(stride: float) -> Column:
+        left = residual - stride * change
+        pull = F.greatest(F.least(left, F.lit(delta)), F.lit(-delta))
+        loss = F.sum(pull * (left - pull / 2))
+        return F.struct(loss.alias("loss"), F.lit(stride).alias("stride"))
+
+    dual = F.col("weight") * (residual - change)
+    scale = delta / F.greatest(F.max(F.abs(dual)), F.lit(delta))
+    bound = scale * F.sum(dual * (residual - change)) - scale**2 * F.sum(dual**2) / 2
+    best = F.least(*map(outcome, _STRIDES))
+    tried = _compared(points, lines, delta).groupBy(*lines.columns)
+    tried = tried.agg(best.alias("best"), (bound + delta * F.sum("noise")).alias("bound"))
+    moves = {"level": "lift", "slope": "tilt"}
+    moved = {name: F.col(name) + F.col("best.stride") * F.col(by) for name, by in moves.items()}
+    return tried.withColumns(moved | {"loss": F.col("best.loss")}).drop("best", *moves.values())
+
+
+def _compared(points: DataFrame, lines: DataFrame, delta: float) -> DataFrame:
+    return (
+        lookup(points, lines, ["region"], "inner")
+        .withColumn("x", F.col("dt") - F.col("centre"))
+        .withColumn("residual", F.col("temp") - _value_at("dt"))
+        .withColumn("noise", _NOISE * (F.abs("level") + F.abs(F.col("slope") * F.col("x")) + delta))
+        .withColumn("weight", delta / F.greatest(F.abs("residual"), delta + F.col("noise")))
     )
+
+
+def _value_at(dt: str) -> Column:
+    return F.col("level") + F.col("slope") * (F.col(dt) - F.col("centre"))

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.forecasting import clustering, pooled
+from gustline.forecasting import clustering, pooled, robust
 from gustline.forecasting.gap_filling import estimate_missing_hours
 from gustline.functions.times import parse_epoch
+from gustline.operators.skew import GROUP_LIMIT_SETTING
 from gustline.plans import forecasts
 from gustline.sources.inputs import read_table
 from tests.support.comparison import assert_rows, records_of, rows_of, shared_table
@@ -68,6 +69,33 @@ def test_the_robust_trend_has_the_least_loss(dataset):
         assert line["loss"] <= 1.001 * least_huber_loss(x, y) + 1e-9
 
 
+def far_dated_series(n_points):
+    """Made-up damage: every fortieth value is in kelvin, and the first row is dated 1970."""
+    i = np.arange(n_points)
+    dt, y = 1_711_300_000 + 30 * i, 20 + 20 * i / n_points + 2 * np.sin(i) + 273 * (i % 40 == 1)
+    return dt * (i > 0), y
+
+
+@pytest.mark.parametrize("group_limit", [200_000, 3_000])
+def test_one_far_date_does_not_end_the_robust_fit_early(spark, group_limit):
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, group_limit)
+    dt, y = far_dated_series(20_000)
+    rows = history_rows(("a", *point) for point in zip(dt.tolist(), y.tolist()))
+    (line,) = records_of(robust.robust_trend(frame(session, "weather_history", rows)))
+    x = (dt - dt[1]) / (dt[-1] - dt[1])
+    assert line["loss"] == pytest.approx(least_huber_loss(x, y), rel=0.001)
+    fitted = np.interp(dt, dt[[0, -1]], [line["start_temp"], line["end_temp"]])
+    assert line["loss"] == pytest.approx(huber_loss(y - fitted))
+
+
+def test_an_unfinished_robust_fit_is_an_error(monkeypatch):
+    monkeypatch.setattr(robust, "_MAX_STEPS", 1)
+    dt, y = far_dated_series(20_000)
+    with pytest.raises(RuntimeError, match="not converged"):
+        robust.huber_line(dt - np.median(dt), y, 1.0)
+
+
 def test_every_region_is_in_the_cluster_with_the_nearest_mean(dataset):
     points = shared_table("points", dataset.data_dir).query("-180 <= lon <= 180")
     slots = (points["dt"] + points["lon"] * 240) // 10_800 % 8
