@@ -4,12 +4,15 @@ Text that is not exactly one standard JSON value gives null. Within such a value
 absent or of the wrong type is null and leaves the other fields alone.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gustline.functions.numeric import as_column
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_OF_FRAME = secrets.token_hex(12)
 
 
 def parse_json(text: Column | str, data_type: str) -> Column:
@@ -32,13 +35,17 @@ def is_json_object(text: Column | str) -> Column:
 def _parse_alone(text: Column | str, data_type: str) -> Column:
     """Return the parsed value in an array of one, or null.
 
-    `from_json` stops after the first value and ignores what follows. Inside a frame, the parser
-    reaches the frame's last member only if nothing follows.
+    `from_json` stops after the first value and ignores what follows, so the text is put in a frame.
+    That is read as a map, which shows any member that the text adds, and the text can't know the
+    name of the last one.
     """
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"end_of_frame":true}'))
-    frame_type = f"array<struct<content: array<{data_type}>, end_of_frame: boolean>>"
+    framed = F.concat(F.lit('[{"content":['), text, F.lit(f'],"{_END_OF_FRAME}":null}}]'))
+    frame_type = f"array<map<string, array<{data_type}>>>"
+    members = F.lit(["content", _END_OF_FRAME])
     whole = F.filter(
         F.from_json(framed, frame_type, _STANDARD_SYNTAX),
-        lambda frame: frame["end_of_frame"] & (F.size(frame["content"]) == 1),
+        lambda frame, place: (
+            (place == 0) & (F.map_keys(frame) == members) & (F.size(frame["content"]) == 1)
+        ),
     )
     return F.get(whole, 0)["content"]

@@ -41,6 +41,13 @@ def test_an_object_must_be_complete_and_alone(spark):
     assert apply_to(spark, is_json_object, "string", cases) == list(cases.values())
 
 
+def test_text_cannot_close_or_forge_the_frame_that_it_is_parsed_in(spark):
+    tails = ['],"x":[1', '],"x":[', '],"content":[{}', ']},{"content":[{}', '],"end":null}']
+    texts = ['{"a":1}' + tail for tail in tails]
+    assert records(spark, texts) == [None] * len(texts)
+    assert not any(apply_to(spark, is_json_object, "string", texts))
+
+
 def test_stray_bytes_become_replacement_characters(spark):
     cases = {b"caf\xc3\xa9": "café", b"\xff\xfex": "��x", b"\xe2\x82": "�", b"": ""}
     assert apply_to(spark, wire.decode_message, "binary", cases) == list(cases.values())
