@@ -32,7 +32,8 @@ def with_neighbour_median(rows: DataFrame, radius_m: float) -> DataFrame:
     offered = near.join(values, "other").select(*_POSITION, "hour", "value", "other", "count")
     if crowded is not None:
         offered = offered.unionByName(_offers_to_crowds(crowded, sites, values, radius_m))
-    middles = Ordered.balanced(offered, [*_POSITION, "hour"], ["value", "other"]).at_ranks(
+    by_value = Ordered.balanced(checkpointed(offered), [*_POSITION, "hour"], ["value", "other"])
+    middles = by_value.at_ranks(
         "count",
         lower=lambda n: floor_div(n, 2),
         after_lower=lambda n: floor_div(n, 2) + 1,

@@ -9,7 +9,7 @@ from gustline.functions import wire
 from gustline.functions.flatten import flat_json
 from gustline.functions.geo import is_valid_position
 from gustline.functions.strict_json import is_json_object
-from gustline.operators.skew import lookup, salted_join
+from gustline.operators.skew import lookup, multiplying_join
 from gustline.schemas import READINGS_PER_MESSAGE, SAMPLE_OFFSETS_S
 
 # See `gustline.sources.weather_service`.
@@ -52,7 +52,8 @@ def plan_requests(
         "name",
         wire.station_url(endpoint, "latitude", "longitude", units).alias("url"),
     )
-    requests = sample_instants(salted_join(cycles, addresses, "feed_id", "cycle_id"), offsets_s)
+    visits = multiplying_join(cycles, addresses, "feed_id", "cycle_id")
+    requests = sample_instants(visits, offsets_s)
     return requests.withColumn("url", wire.request_url("url", "dt"))
 
 

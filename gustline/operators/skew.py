@@ -65,6 +65,19 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str, *spread_by: str)
     return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
+def multiplying_join(rows: DataFrame, partners: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """An inner join of many to many that salts only the keys with more than `group_limit` pairs."""
+    sides = rows.select(key, F.lit(True).alias("own")).union(partners.select(key, F.lit(False)))
+    n_pairs = F.count_if("own").cast("double") * F.count_if(~F.col("own"))
+    sizes = sides.groupBy(key).agg(n_pairs.alias("n_pairs"))
+    heavy = sizes.where(F.col("n_pairs") > group_limit(rows.sparkSession)).select(key)
+    if not heavy.count():
+        return rows.join(partners, key)
+    ordinary = lookup(rows, heavy, [key], "left_anti").join(partners, key)
+    crowded = (lookup(side, heavy, [key], "left_semi") for side in (rows, partners))
+    return ordinary.unionByName(salted_join(*crowded, key, *spread_by))
+
+
 def dealt_out(rows: DataFrame) -> DataFrame:
     """Give every core some of the rows, before a step that multiplies them.
 
@@ -107,13 +120,18 @@ def split_oversized(
     )
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column, step: int) -> DataFrame:
+def explode_range(
+    rows: DataFrame, name: str, first: Column, last: Column, step: int, may_be_long: bool = True
+) -> DataFrame:
     """Repeat each row for every `step`-th integer from `first` to `last`, which may be none.
 
-    The integers are made in chunks, so a range of any length never becomes one huge array.
+    The integers are made in chunks, so a range of any length never becomes one huge array. Where
+    ranges `may_be_long`, the chunks are dealt out, so that none is left to a single task either.
     """
     chunk_starts = F.sequence(first, last, F.lit(step * _RANGE_CHUNK))
     chunks = rows.where(first <= last).withColumn("_chunk", F.explode(chunk_starts))
+    if may_be_long:
+        chunks = dealt_out(chunks)
     chunk_end = F.least(F.col("_chunk") + step * (_RANGE_CHUNK - 1), last)
     values = F.sequence("_chunk", chunk_end, F.lit(step))
     return chunks.withColumn(name, F.explode(values)).drop("_chunk")

@@ -77,7 +77,7 @@ def cycle_gate_report(
     `published` for exactly `readings_per_message` readings, else `too_few` or `too_many`.
     """
     cycles = read_table(spark, data_dir, "poll_cycles")
-    return polling.gate_cycles(cycles, _answers(spark, data_dir), readings_per_message)
+    return polling.gate_cycles(cycles, _outcomes(spark, data_dir), readings_per_message)
 
 
 def cycles_lost_by_station(
@@ -88,7 +88,7 @@ def cycles_lost_by_station(
     One row per polled station. Those with the highest `n_sole_cause` are the list entries to mend
     first, as each of those cycles lacked nothing else.
     """
-    return services.cycles_lost_by_station(_answers(spark, data_dir), readings_per_message)
+    return services.cycles_lost_by_station(_outcomes(spark, data_dir), readings_per_message)
 
 
 def flatten_json_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +194,10 @@ def _answers(
     return polling.fetch_readings(requests, transport or _recorded(spark, data_dir))
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _answers(spark, data_dir, transport=_recorded(spark, data_dir).without_content())
+
+
 def _published_readings(messages: DataFrame) -> DataFrame:
     text = wire.decode_message("msg_value")
     shown = [STORED_FIELDS[column] for column in ("region", "dt", "temp", "icon")]

@@ -3,7 +3,7 @@ WITH steps AS (
         (epoch_us(lead(started_at) OVER (PARTITION BY feed_id ORDER BY started_at))
             - epoch_us(started_at)) / 1e6 AS step_s,
         floor(step_s / 900 + 0.5) AS n_intervals
-    FROM (SELECT DISTINCT feed_id, started_at FROM poll_cycles)
+    FROM poll_cycles
 )
 SELECT feed_id, count(*) AS n_firings,
     sum(greatest(n_intervals - 1, 0))::BIGINT AS n_skipped,

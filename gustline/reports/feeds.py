@@ -15,7 +15,7 @@ from gustline.functions.times import (
 )
 from gustline.operators.ordered import Ordered, so_far
 from gustline.operators.sessions import LATE_AFTER_S, delay_alerts, feed_sessions, latest
-from gustline.operators.skew import dealt_out, explode_range, lookup
+from gustline.operators.skew import explode_range, lookup
 from gustline.schemas import POLL_INTERVAL_S
 from gustline.session import checkpointed
 
@@ -45,7 +45,7 @@ def arrival_volume(arrivals: DataFrame, window_s: int = QUARTER_HOUR_S) -> DataF
     extents = rows.groupBy("feed_id").agg(
         F.min("window").alias("low"), F.max("window").alias("high")
     )
-    all_windows = explode_range(dealt_out(extents), "window", F.col("low"), F.col("high"), window_s)
+    all_windows = explode_range(extents, "window", F.col("low"), F.col("high"), window_s)
     return (
         tally(rows, F.lit(1), has_offset.cast("int"))
         .union(tally(first_deliveries, F.lit(0), F.lit(-1)))
@@ -139,23 +139,33 @@ def shared_outages(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> Dat
 
 
 def delay_causes(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
-    """Give every missed deadline a `cause`, judged by the first message to arrive after it.
+    """Give every missed deadline a `cause`, judged by the first new message to arrive after it.
 
-    The cause is `archiver` if that message was sent in time, `lost_messages` if offsets were
-    skipped before it, and else `producer`. Without such a message or its send time it is `unknown`.
-    No delay fits inside a period of `late_after_s`, so one summary of each period is enough.
+    A message is new if its offset is above all that came before, so redeliveries are no evidence.
+    The cause is `archiver` if it was sent in time, `lost_messages` if offsets were skipped before
+    it, and else `producer`. Without such a message or its send time it is `unknown`. No delay fits
+    inside a period of `late_after_s`, so the windows run over one summary of each period.
     """
-    periods = arrivals.groupBy("feed_id", period_start("arrived_at", late_after_s)).agg(
-        F.min(F.struct("arrived_at", "log_id", "sent_at", "msg_offset")).alias("first"),
+    key = ["feed_id", "period"]
+    rows = arrivals.withColumn("period", period_start("arrived_at", late_after_s))
+    in_feed = Window.partitionBy("feed_id").orderBy("period")
+    earlier = Window.unboundedPreceding, -1
+    periods = rows.groupBy(*key).agg(
+        F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),
         F.max("msg_offset").alias("max_offset"),
     )
-    in_feed = Window.partitionBy("feed_id").orderBy("last_seen")
-    steps = periods.withColumns(
+    known = periods.withColumn("known", F.max("max_offset").over(in_feed.rowsBetween(*earlier)))
+    is_new = F.coalesce(F.col("msg_offset") > F.col("known"), F.col("msg_offset").isNotNull())
+    first = F.min(F.struct("arrived_at", "log_id", "sent_at", "msg_offset"))
+    firsts = lookup(rows, known, key).where(is_new).groupBy(*key).agg(first.alias("new"))
+    later = Window.partitionBy("feed_id").orderBy(F.desc("period")).rowsBetween(*earlier)
+    steps = periods.join(firsts, key, "left").withColumns(
         {
             "deadline": F.col("last_seen") + seconds(late_after_s),
-            "next": F.lead("first").over(in_feed),
+            "resumed_at": F.lead("first_seen").over(in_feed),
             "reached": F.max("max_offset").over(in_feed),
+            "next": F.min("new").over(later),
         }
     )
     n_skipped = F.greatest(F.col("next.msg_offset") - 1 - F.col("reached"), F.lit(0))
@@ -165,12 +175,12 @@ def delay_causes(arrivals: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataF
         .when(n_skipped > 0, "lost_messages")
         .otherwise("producer")
     )
-    waited_until = F.coalesce("next.arrived_at", latest(arrivals, "arrived_at"))
+    waited_until = F.coalesce("resumed_at", latest(arrivals, "arrived_at"))
     return steps.where(waited_until > F.col("deadline")).select(
         "feed_id",
         "last_seen",
         "deadline",
-        F.col("next.arrived_at").alias("resumed_at"),
+        "resumed_at",
         n_skipped.alias("n_skipped"),
         cause.alias("cause"),
     )
@@ -282,8 +292,8 @@ def timer_drift(cycles: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFra
     A step between firings stands for the nearest whole number of intervals. Drift is measured on
     the steps of one interval, so that pauses don't count as slowness.
     """
-    firings = cycles.select("feed_id", F.unix_micros("started_at").alias("at")).distinct()
-    steps = Ordered.balanced(firings, ["feed_id"], ["at"]).with_next()
+    firings = cycles.select("feed_id", "cycle_id", F.unix_micros("started_at").alias("at"))
+    steps = Ordered.balanced(firings, ["feed_id"], ["at", "cycle_id"]).with_next()
     step_s = (F.col("next.at") - F.col("at")) / MICROS
     n_intervals = F.floor(step_s / interval_s + 0.5)
     delay_s = F.avg(F.when(n_intervals == 1, step_s - interval_s))

@@ -200,7 +200,8 @@ def resample(
     steps = look_around(temperature_points(history), ["region"], "dt", max_gap_s, DAY_S, following)
     dt, gap, mark = F.col("dt"), F.col("gap_s"), F.col("mark")
     last_covered = F.when(gap <= max_gap_s, dt + gap - 1).otherwise(dt)
-    marks = explode_range(steps, "mark", ceil_div(dt, step_s) * step_s, last_covered, step_s)
+    first_covered = ceil_div(dt, step_s) * step_s
+    marks = explode_range(steps, "mark", first_covered, last_covered, step_s, may_be_long=False)
     change = F.when(mark > dt, F.col("rise") * (mark - dt) / gap).otherwise(0.0)
     return marks.select(
         "region",

@@ -6,11 +6,13 @@ or `failure`, the poller logs those too.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.skew import first_per_key, lookup
+from gustline.functions.strict_json import is_json_object
+from gustline.operators.skew import first_per_key
 from gustline.sources.http_client import HttpClient
 
 
@@ -32,6 +34,13 @@ class RecordedWeatherService:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         keys = ["station_id", "dt"]
-        logged = self.responses.select(*keys, "response_id", "status", "body")
+        # Only the part of the log that the requests ask about is read.
+        earliest, latest = requests.select(F.min("dt"), F.max("dt")).first()
+        logged = self.responses.where(F.col("dt").between(earliest, latest))
+        logged = logged.select(*keys, "response_id", "status", "body")
         answers = first_per_key(logged, keys, ["response_id"]).drop("response_id")
-        return lookup(requests, answers, keys)
+        return requests.join(answers, keys, "left")
+
+    def without_content(self) -> Self:
+        """The same outcomes with every good body emptied, for jobs that need not shuffle them."""
+        return type(self)(self.responses.withColumn("body", F.when(is_json_object("body"), "{}")))

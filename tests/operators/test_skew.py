@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 from gustline.operators import skew
 from gustline.operators.observations import keyed_rows
 from gustline.operators.series import for_region
+from gustline.reports.quality import backfill_requests
 from gustline.sources.inputs import read_table
 from tests.support.comparison import assert_rows
-from tests.support.tables import frame, physical_plan
+from tests.support.tables import T0, frame, history_rows, physical_plan
 
 
 @pytest.mark.parametrize("order", [["rank"], ["rank", "value"]])
@@ -43,6 +44,22 @@ def test_a_salted_join_spreads_one_key_and_makes_each_pair_once(spark):
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_multiplying_join_salts_only_heavy_keys(spark, as_if_large):
+    for session, is_salted in ((spark, False), (as_if_large, True)):
+        rows = frame(session, "key int, a int", [(None, 0), (2, 0), *((1, a) for a in range(30))])
+        partners = frame(session, "key int, b int", [(None, 0), (2, 0), (3, 0), (1, 1), (1, 2)])
+        joined = skew.multiplying_join(rows, partners, "key", "a")
+        assert_rows(joined, [(2, 0, 0), *((1, a, b) for a in range(30) for b in (1, 2))])
+        assert ("_salt" in physical_plan(joined)) == is_salted
+
+
+def test_one_gap_of_fifty_years_is_filled_by_all_tasks(spark):
+    rows = history_rows([("a", 0, 1.0), ("a", T0, 1.0)], lat=1.0, lon=2.0)
+    requests = backfill_requests(frame(spark, "weather_history", rows))
+    sizes = [n for _, n in requests.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == T0 // 900 - 1 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_only_a_scan_with_few_tasks_is_shuffled_before_parsing(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" in physical_plan(skew.spread_if_few(spark.range(0, 9, 1, 1)))

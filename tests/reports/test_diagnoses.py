@@ -27,6 +27,16 @@ def test_each_delay_gets_its_cause(spark):
     )
 
 
+def test_a_redelivery_at_the_end_of_an_outage_does_not_blame_the_archiver(spark):
+    offset_sent_arrived = [(0, 0, 0), (0, 0, 5_000), (1, 5_001, 5_001), (1, 5_001, 9_000)]
+    log = [
+        (number, 1, offset, at(T0 + sent), at(T0 + came))
+        for number, (offset, sent, came) in enumerate(offset_sent_arrived)
+    ]
+    causes = delay_causes(frame(spark, "archive_log", log)).select("resumed_at", "cause")
+    assert_rows(causes, [(at(T0 + 5_000), "producer"), (at(T0 + 9_000), "unknown")])
+
+
 def test_a_station_is_the_sole_cause_only_if_no_other_failed(spark):
     outcomes = {1: ("ok", "ok"), 2: ("bad_body", "ok"), 3: ("no_answer", "http_error")}
     calls = [(1, cycle, *call) for cycle, pair in outcomes.items() for call in enumerate(pair)]
