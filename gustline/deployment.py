@@ -19,7 +19,7 @@ from gustline.schemas import POLL_INTERVAL_S, READINGS_PER_MESSAGE
 from gustline.sources.clock import live_cycles
 from gustline.sources.http_client import HttpClient, Send, send_with_urllib
 from gustline.sources.mirrors import Mirror, Mirrors
-from gustline.sources.station_lists import read_stations, stream_listed_feeds
+from gustline.sources.station_lists import load_stations_once, stream_listed_feeds
 from gustline.sources.topics import KafkaTopics
 from gustline.sources.weather_service import LiveWeatherService
 from gustline.streaming.monitor import Monitor
@@ -37,6 +37,7 @@ class Deployment:
     kafka: Mapping[str, Any] | None = None
     mirrors: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     live_tables: Sequence[str] = ()
+    per_batch: bool = False
     batch_every: str = "1 minute"
     poll_interval_s: int = POLL_INTERVAL_S
     readings_per_message: int = READINGS_PER_MESSAGE
@@ -50,18 +51,19 @@ class Deployment:
 
     def pipeline(self, spark: SparkSession) -> Pipeline:
         endpoint, client = self._service(**self.weather_service)
-        remote = self.forecast_service
+        remote, sent = self.forecast_service, f"{self.root}/published_batches"
         config = PipelineConfig(
             self.root,
             endpoint,
             LiveWeatherService(client),
             model=RemoteModel(*self._service(**remote)) if remote else LinearTrend(),
-            topics=KafkaTopics(spark, **self.kafka) if self.kafka else None,
+            topics=KafkaTopics(spark, log_path=sent, **self.kafka) if self.kafka else None,
             readings_per_message=self.readings_per_message,
             mirrors=Mirrors(**{store: _mirror(**to) for store, to in self.mirrors.items()}),
             live_tables=self.live_tables,
+            per_batch=self.per_batch,
         )
-        return Pipeline(read_stations(spark, self.station_lists), config)
+        return Pipeline(load_stations_once(spark, self.station_lists, self.root), config)
 
     def monitor(self, pipeline: Pipeline) -> Monitor:
         listed_feeds = stream_listed_feeds(pipeline.stations.sparkSession, self.station_lists)

@@ -18,10 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gustline import schemas
-from gustline.functions.times import format_epoch, parse_timestamp
+from gustline.functions.times import format_epoch, parse_instant
 from gustline.functions.wire import reply_predictions
-from gustline.operators.series import MAX_REQUEST_POINTS, collect_series
-from gustline.operators.skew import split_oversized
+from gustline.operators.series import collect_series
 from gustline.session import checkpointed
 from gustline.sources.http_client import HttpClient
 
@@ -78,15 +77,13 @@ class SeriesModel:
 
     `function(latitude, longitude, series)` gets the first known position, or None twice, and a
     pandas frame of `ds` (naive UTC) and `y` in time order. It returns a frame of `timestamp`,
-    `temperature` and any other columns worth keeping. Such a function needs its series in one
-    task's memory, so a series of more than `max_points` goes, whole, to the model `oversized`,
-    whose name its predictions then bear.
+    `temperature` and any other columns worth keeping. Every series reaches it whole, so the
+    longest must fit in a task, at about 100 bytes a point. Whatever the function raises, running
+    out of memory included, becomes that series' `error`.
     """
 
     function: Callable[[float | None, float | None, pd.DataFrame], pd.DataFrame]
     name: str = "custom"
-    max_points: int = 2_000_000
-    oversized: ForecastModel = LinearTrend()
 
     def __call__(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         key_fields = points.select(*keys).schema.toNullable()
@@ -97,19 +94,14 @@ class SeriesModel:
             (key,) = series.select(list(keys)).slice(0, 1).to_pylist()
             return pa.Table.from_pylist([key | self._outcome(series)], arrow_schema)
 
-        points = checkpointed(points.select(*keys, *_POINT))
-        ordinary, oversized = split_oversized(points, keys, self.max_points)
-        outcomes = ordinary.groupBy(*keys).applyInArrow(run, schema)
-        if oversized is None:
-            return outcomes
-        return outcomes.unionByName(self.oversized(oversized, keys))
+        return points.select(*keys, *_POINT).groupBy(*keys).applyInArrow(run, schema)
 
     def _outcome(self, series: pa.Table) -> dict:
-        points = series.select(_POINT).to_pandas().sort_values(_POINT)
         try:
-            return {"n_points": len(points), "predictions": self._predictions(points)}
+            points = series.select(_POINT).to_pandas().sort_values(_POINT)
+            return {"n_points": len(series), "predictions": self._predictions(points)}
         except Exception as error:
-            return {"n_points": len(points), "error": f"{type(error).__name__}: {error}"}
+            return {"n_points": len(series), "error": f"{type(error).__name__}: {error}"}
 
     def _predictions(self, points: pd.DataFrame) -> list[tuple]:
         lat, lon = next(points[["lat", "lon"]].dropna().itertuples(index=False), (None, None))
@@ -130,18 +122,13 @@ def _other_fields(forecast: pd.DataFrame) -> Iterable[str | None]:
 
 @dataclass(frozen=True)
 class RemoteModel:
-    """Asks a forecast service: one GET per series, with its position and points as a JSON body.
-
-    A series of more than `max_points` takes several requests, as if it had come in several
-    batches. Its outcome lists their predictions oldest first, so the newest win in an upsert.
-    """
+    """Asks a forecast service: one GET per series, with its position and points as JSON."""
 
     endpoint: str
     client: HttpClient = HttpClient()
-    max_points: int = MAX_REQUEST_POINTS
 
     def __call__(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        requests = collect_series(points.select(*keys, *_POINT), keys, _POINT, self.max_points)
+        requests = collect_series(checkpointed(points.select(*keys, *_POINT)), keys, _POINT)
         request = F.col("request")
         replies = self.client.call(requests, F.when(request.isNotNull(), self.endpoint), request)
         error = (
@@ -151,10 +138,8 @@ class RemoteModel:
             .when(F.col("items").isNull(), F.format_string("bad reply: %s", "body"))
         )
         parsed = replies.withColumn("items", reply_predictions("status", "body"))
-        in_order = F.sort_array(F.collect_list(F.struct("first_pos", "items")))["items"]
-        return parsed.groupBy(*keys, "n_points").agg(
-            F.flatten(F.array_compact(in_order)).alias("predictions"), F.min(error).alias("error")
-        )
+        predictions = F.coalesce("items", F.array()).alias("predictions")
+        return parsed.select(*keys, "n_points", predictions, error.alias("error"))
 
 
 def forecast_steps(outcomes: DataFrame) -> DataFrame:
@@ -163,7 +148,7 @@ def forecast_steps(outcomes: DataFrame) -> DataFrame:
     return items.select(
         "region",
         (F.col("pos") + 1).alias("step"),
-        parse_timestamp("item.timestamp").alias("forecast_at"),
+        parse_instant("item.timestamp").alias("forecast_at"),
         F.col("item.temperature").alias("temperature"),
         "n_points",
     )

@@ -17,6 +17,12 @@ LAST_EPOCH = 253_402_300_799
 # The stores write times as `yyyy-MM-dd HH:mm:ss`, and nothing else counts as a time.
 _TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# What a forecast service may write: a local time, and perhaps its offset from UTC.
+_INSTANT_TEXT = (
+    r"^ *(?!0000)(\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)"
+    r"(?:Z|([+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)))? *\z"
+)
+
 
 def parse_epoch(text: Column | str) -> Column:
     """The epoch seconds that stored UTC text names; null if it is malformed or no real time."""
@@ -30,6 +36,18 @@ def parse_timestamp(text: Column | str) -> Column:
     return F.timestamp_seconds(parse_epoch(text))
 
 
+def parse_instant(text: Column | str) -> Column:
+    """The timestamp that ISO 8601 text names, or null. A space may stand for the `T`.
+
+    Seconds, up to six decimals, and a zone of `Z` or up to 18 hours are optional; UTC is assumed.
+    """
+    local = F.regexp_extract(text, _INSTANT_TEXT, 1).try_cast("timestamp_ntz")
+    zone = F.nullif(F.regexp_extract(text, _INSTANT_TEXT, 2), F.lit(""))
+    offset = F.coalesce(zone, F.lit("00:00")).cast("interval hour to minute")
+    elapsed = (local - _origin() - offset).cast("decimal(18, 6)")
+    return F.timestamp_seconds(elapsed)
+
+
 def format_epoch(seconds: Column | str) -> Column:
     """Epoch seconds as the UTC text that the stores hold."""
     return F.timestamp_add("SECOND", seconds, _origin()).cast("string")

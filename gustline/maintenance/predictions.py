@@ -1,12 +1,14 @@
-"""Pruning the prediction store, to which the consumers only ever add."""
+"""Pruning and rebuilding the prediction store, to which the consumers only ever add."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.times import HOUR_S, parse_epoch
+from gustline.functions.numeric import finite_or_null
+from gustline.functions.times import HOUR_S, parse_epoch, parse_instant, utc_date
 from gustline.operators.observations import keyed_rows
+from gustline.operators.replies import ITEM_ORDER, unpack_predictions
 from gustline.operators.skew import lookup
-from gustline.operators.upsert import KEY
+from gustline.operators.upsert import KEY, rank_by
 from gustline.schemas import INPUT_TABLES
 from gustline.session import checkpointed
 from gustline.sources.stores import PredictionStore
@@ -44,10 +46,30 @@ def expire(
 
     The rows are logged first, under the store's version, so a rerun after a stop logs none twice.
     """
-    schema = f"{INPUT_TABLES['stored_predictions']}, fate string"
+    schema = f"{INPUT_TABLES['stored_predictions']}, other_fields string, fate string"
     removed = AppendLog(history.sparkSession, removed_path, schema)
     judged = checkpointed(with_fate(store.read(), history, retention_s))
     is_kept = F.col("fate") == "kept"
-    removed.append(judged.where(~is_kept), Batch("expiry", store.version()))
-    store.replace(judged.where(is_kept))
+    removed.append(judged.where(~is_kept), Batch("expiry", store.log.version()))
+    store.log.replace(judged.where(is_kept))
     return removed.read()
+
+
+def all_forecasts(stored: DataFrame, replies: DataFrame) -> DataFrame:
+    """The stored forecasts and then the replies', by `rank`, with any time as `forecast_at`."""
+    earlier = stored.withColumn("rank", F.array(F.lit(0), "prediction_id"))
+    later = unpack_predictions(replies).withColumn("rank", F.array_prepend(rank_by(*ITEM_ORDER), 1))
+    forecasts = earlier.unionByName(later, allowMissingColumns=True)
+    return checkpointed(forecasts.withColumn("forecast_at", parse_instant("timestamp")))
+
+
+def by_instant(forecasts: DataFrame) -> DataFrame:
+    """One row per region and instant of `all_forecasts`, however its time was spelt."""
+    date = utc_date("forecast_at").alias("forecast_date")
+    instants = forecasts.dropna(subset="forecast_at").groupBy("region", "forecast_at", date)
+    return instants.agg(
+        F.max_by(finite_or_null("temperature"), "rank").alias("temperature"),
+        F.min_by("model", "rank").alias("model"),
+        F.count("*").alias("n_forecasts"),
+        F.count_distinct("timestamp").alias("n_spellings"),
+    )

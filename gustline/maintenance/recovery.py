@@ -8,16 +8,23 @@ from gustline.functions.numeric import floor_div
 from gustline.functions.strict_json import parse_json
 from gustline.operators import polling
 from gustline.operators.columns import with_parsed
-from gustline.operators.decoding import project_observations, to_stored_form
+from gustline.operators.decoding import (
+    MESSAGE_ORDER,
+    TIME_COLUMNS,
+    project_observations,
+    to_stored_form,
+)
 from gustline.operators.observations import PLAUSIBLE_RANGES
 from gustline.operators.skew import lookup
-from gustline.schemas import READINGS_PER_MESSAGE, STORED_FIELDS, reading_type
+from gustline.schemas import OBSERVATION_COLUMNS, READINGS_PER_MESSAGE, STORED_FIELDS, reading_type
 
 ZERO_CELSIUS_K = 273.15
 
 _TEMPERATURES = ("temp", "feels_like", "dew_point")
 # Too large for the wire's 32-bit seconds, yet within them once divided by a thousand.
 _MILLISECOND_EPOCHS = (2**31, 2**31 * 1_000 - 1)
+# JSON from the end of the last match to the next bracket outside a string. A zero byte ends it.
+_UP_TO_NEXT_BRACKET = r'\G(?:[^"\[\]{}\x00]++|"(?:[^"\\\x00]++|\\[^\x00])*+")*+[\[\]{}]'
 
 
 def unpublished_readings(answers: DataFrame, expected: int = READINGS_PER_MESSAGE) -> DataFrame:
@@ -43,41 +50,57 @@ def unpublished_readings(answers: DataFrame, expected: int = READINGS_PER_MESSAG
 def repaired_readings(messages: DataFrame) -> DataFrame:
     """The readings that a consumer loses or misreads for a reason that can be undone.
 
-    These are the complete readings of a message that `was_cut` off, those timed `in_milliseconds`,
-    and those `in_kelvin`, which no plausible Celsius value can be mistaken for.
+    These are the complete readings of a message that `was_cut` off, those with a time
+    `in_milliseconds`, and those with a temperature `in_kelvin`, which no plausible Celsius value
+    can be mistaken for. Each field is mended on its own. The rows can go to the weather store.
     """
-    fields = [STORED_FIELDS[column] for column in ("region", *_TEMPERATURES)]
-    fields.append(STORED_FIELDS["dt"]._replace(type="bigint"))
+    epochs = TIME_COLUMNS.values()
+    fields = [
+        field._replace(type="bigint") if column in epochs else field
+        for column, field in STORED_FIELDS.items()
+    ]
     text = wire.decode_message("msg_value")
     parsed = with_parsed(messages, "whole", F.struct(wire.parse_message(text, fields).alias("all")))
-    rescued = F.coalesce("whole.all", wire.parse_message(_closed_after_last_object(text), fields))
+    rescued = F.coalesce("whole.all", wire.parse_message(_closed_after_last_reading(text), fields))
     exploded = parsed.select(
-        "feed_id",
-        "msg_offset",
+        *MESSAGE_ORDER,
         F.col("whole.all").isNull().alias("was_cut"),
         F.posexplode(rescued).alias("pos", "reading"),
     )
 
     coldest, hottest = (limit + ZERO_CELSIUS_K for limit in PLAUSIBLE_RANGES["temp"])
-    in_kelvin = F.col("temp").between(coldest, hottest).eqNullSafe(True)
-    in_milliseconds = F.col("dt").between(*_MILLISECOND_EPOCHS)
-    dt = F.when(in_milliseconds, floor_div("dt", 1_000)).otherwise(F.col("dt")).try_cast("int")
-    shift = F.when(in_kelvin, ZERO_CELSIUS_K).otherwise(0.0)
-    repaired = project_observations(exploded, fields).select(
-        "feed_id",
-        "msg_offset",
-        "pos",
-        "region",
-        F.timestamp_seconds(dt).alias("observed_at"),
-        *((F.col(name) - shift).alias(name) for name in _TEMPERATURES),
-        "was_cut",
-        in_milliseconds.alias("in_milliseconds"),
-        in_kelvin.alias("in_kelvin"),
+    in_kelvin = {name: F.col(name).between(coldest, hottest) for name in _TEMPERATURES}
+    in_milliseconds = {name: F.col(name).between(*_MILLISECOND_EPOCHS) for name in epochs}
+    repairs = {
+        name: F.when(applies, F.col(name) - ZERO_CELSIUS_K).otherwise(F.col(name))
+        for name, applies in in_kelvin.items()
+    } | {
+        name: F.when(applies, floor_div(name, 1_000)).otherwise(F.col(name)).try_cast("int")
+        for name, applies in in_milliseconds.items()
+    }
+    flags = {
+        "in_milliseconds": F.greatest(F.lit(False), *in_milliseconds.values()),
+        "in_kelvin": F.greatest(F.lit(False), *in_kelvin.values()),
+    }
+    flagged = project_observations(exploded, fields).withColumns(flags)
+    repaired = flagged.where("was_cut OR in_milliseconds OR in_kelvin").withColumns(repairs)
+    return to_stored_form(repaired.dropna(subset=["region", "dt"])).select(
+        "feed_id", "msg_offset", "sent_at", "pos", *OBSERVATION_COLUMNS, "was_cut", *flags
     )
-    keyed = repaired.dropna(subset=["region", "observed_at"])
-    return keyed.where("was_cut OR in_milliseconds OR in_kelvin")
 
 
-def _closed_after_last_object(text: Column) -> Column:
-    unfinished = F.substring_index(text, "}", -1)
-    return F.concat(F.left(text, F.length(text) - F.length(unfinished)), F.lit("]"))
+def _closed_after_last_reading(text: Column) -> Column:
+    """The text up to the last brace that closes an element of the outer array, and a bracket."""
+
+    def state(length: Column, depth: Column, cut: Column) -> Column:
+        return F.struct(length.alias("length"), depth.alias("depth"), cut.alias("cut"))
+
+    def read(before: Column, piece: Column) -> Column:
+        bracket, length = F.right(piece, F.lit(1)), before["length"] + F.length(piece)
+        depth = before["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        cut = F.when((bracket == "}") & (depth == 1), length).otherwise(before["cut"])
+        return state(length, depth, cut)
+
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_BRACKET), 0)
+    end = F.aggregate(pieces, state(F.lit(0), F.lit(0), F.lit(0)), read)["cut"]
+    return F.concat(F.left(text, end), F.lit("]"))

@@ -8,7 +8,7 @@ from gustline.functions.times import epoch_date, parse_epoch, parse_timestamp
 from gustline.operators.decoding import READING_ORDER, keyed_readings, to_stored_form
 from gustline.operators.observations import keyed_rows
 from gustline.operators.ordered import Ordered
-from gustline.operators.skew import first_per_key
+from gustline.operators.skew import first_per_key, lookup
 from gustline.schemas import OBSERVATION_COLUMNS, READINGS_PER_MESSAGE, STORED_FIELDS
 from gustline.session import checkpointed
 from gustline.sources.stores import WeatherStore
@@ -16,7 +16,10 @@ from gustline.sources.tables import AppendLog, Batch, publish_table
 
 _SUN_TIMES = ("sunrise", "sunset")
 _VALUES = [name for name in OBSERVATION_COLUMNS if name not in ("region", "timestamp")]
-_CHUNK = ["region", "obs_date", "chunk"]
+_DAY = ["region", "obs_date"]
+_HISTORY_MESSAGES = """
+    region string, obs_date date, chunk bigint, msg_key binary, msg_value binary,
+    reading_hashes array<bigint>"""
 
 
 def replay_messages(messages: DataFrame, store: WeatherStore) -> None:
@@ -73,8 +76,14 @@ def compact_store(history: DataFrame, table_path: str, quarantine_path: str) ->
     return publish_table(compacted(history), table_path, "obs_date", ["region", "observed_at"])
 
 
-def history_messages(history: DataFrame, size: int = READINGS_PER_MESSAGE) -> DataFrame:
-    """Encode each region's day, in time order, as numbered messages of at most `size` readings."""
+def history_messages(
+    history: DataFrame, size: int = READINGS_PER_MESSAGE, published: DataFrame | None = None
+) -> DataFrame:
+    """Encode each region's day, in time order, as numbered messages of at most `size` readings.
+
+    `reading_hashes` tells what each message holds. Rows that `published` messages hold already are
+    left out, and the chunks of the others are numbered on from those.
+    """
     values = (parse_epoch(name) if name in _SUN_TIMES else _cleaned(name) for name in _VALUES)
     rows = keyed_rows(history).select(
         "region",
@@ -83,19 +92,36 @@ def history_messages(history: DataFrame, size: int = READINGS_PER_MESSAGE) -> Da
         "doc_id",
         *(value.alias(name) for name, value in zip(_VALUES, values)),
     )
-    numbered = Ordered.balanced(rows, ["region", "obs_date"], ["dt", "doc_id"]).numbered("seq")
+    gaps = (F.isnull(name) for name in STORED_FIELDS)
+    rows = rows.withColumn("hash", F.xxhash64(*STORED_FIELDS, *gaps))
+    if published is not None:
+        rows = checkpointed(_unpublished(rows, published))
+    numbered = Ordered.balanced(rows, _DAY, ["dt", "doc_id"]).numbered("seq")
     reading = F.struct(*(F.col(name).alias(field.name) for name, field in STORED_FIELDS.items()))
     readings = F.sort_array(F.collect_list(F.struct("seq", reading.alias("reading"))))["reading"]
-    chunks = numbered.withColumn("chunk", floor_div(F.col("seq") - 1, size)).groupBy(*_CHUNK)
-    return chunks.agg(F.to_json(readings).cast("binary").alias("msg_value"))
+    chunks = numbered.groupBy(*_DAY, floor_div(F.col("seq") - 1, size).alias("chunk")).agg(
+        F.to_json(readings).cast("binary").alias("msg_value"),
+        F.collect_list("hash").alias("reading_hashes"),
+    )
+    if published is None:
+        return chunks
+    taken = published.groupBy(*_DAY).agg((F.max("chunk") + 1).alias("taken"))
+    chunk = F.col("chunk") + F.coalesce("taken", F.lit(0))
+    return lookup(chunks, taken, _DAY).withColumn("chunk", chunk).drop("taken")
+
+
+def _unpublished(rows: DataFrame, published: DataFrame) -> DataFrame:
+    """Rows are matched by content, as each snapshot numbers them anew, and copies by counting."""
+    key = [*_DAY, "hash"]
+    sent = published.select(*_DAY, F.explode("reading_hashes").alias("hash")).groupBy(*key).count()
+    copies = Ordered.balanced(rows, key, ["doc_id"]).numbered("copy")
+    is_new = F.col("copy") > F.coalesce("count", F.lit(0))
+    return lookup(copies, sent, key).where(is_new).drop("copy", "count")
 
 
 def republish(history: DataFrame, path: str, size: int = READINGS_PER_MESSAGE) -> DataFrame:
-    """Publish to the message folder `path` the chunks that it lacks, and return all it holds."""
-    schema = "region string, obs_date date, chunk bigint, msg_key binary, msg_value binary"
-    published = AppendLog(history.sparkSession, path, schema)
-    messages = history_messages(history, size)
-    if not published.is_empty():
-        messages = messages.join(published.read().select(*_CHUNK), _CHUNK, "left_anti")
-    published.append(messages, Batch.one_off())
-    return published.read()
+    """Publish to the message folder `path` the rows that it lacks, and return all its messages."""
+    log = AppendLog(history.sparkSession, path, _HISTORY_MESSAGES)
+    published = None if log.is_empty() else log.read()
+    log.append(history_messages(history, size, published), Batch.one_off())
+    return log.read()

@@ -1,6 +1,6 @@
 """From logged replies of the forecast service to prediction rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.times import parse_epoch
@@ -11,28 +11,40 @@ from gustline.operators.columns import with_parsed
 ITEM_ORDER = ["requested_at", "reply_id", "pos"]
 
 
-def failed_replies(replies: DataFrame) -> DataFrame:
-    """The failed replies, once each, with a `reason`: `no_answer`, `http_error` or `bad_body`."""
-    reason = (
+def failure_reason() -> Column:
+    """Why a failed reply failed: `no_answer`, `http_error` or `bad_body`."""
+    return (
         F.when(F.col("status").isNull(), "no_answer")
         .when(F.col("status") != 200, "http_error")
         .otherwise("bad_body")
     )
+
+
+def failed_replies(replies: DataFrame) -> DataFrame:
+    """The failed replies, once each, with their `reason`."""
     failed = replies.where(reply_items("status", "body").isNull())
-    return failed.distinct().withColumn("reason", reason)
+    return failed.distinct().withColumn("reason", failure_reason())
 
 
-def unpack_predictions(replies: DataFrame, with_other_fields: bool = False) -> DataFrame:
-    """One row per item of a successful reply; a reply that was logged twice counts once.
+def parsed_replies(replies: DataFrame) -> DataFrame:
+    """Add the predictions as `items`. Where they are null the reply failed, and keeps its body."""
+    items = F.struct(reply_predictions("status", "body").alias("items"))
+    parsed = with_parsed(replies, "parsed", items).select(*replies.columns, "parsed.items")
+    return parsed.withColumn("body", F.when(F.isnull("items"), F.col("body")))
 
-    Each item is tagged with the region that was asked about, whatever region it names itself.
-    """
-    parse = reply_predictions if with_other_fields else reply_items
-    items = F.posexplode(parse("status", "body")).alias("pos", "item")
-    unpacked = replies.where(F.col("status") == 200).distinct().select("*", items)
+
+def explode_items(replies: DataFrame, items: Column | str) -> DataFrame:
+    """One row per item, tagged with the region that was asked about, whatever it names itself."""
+    unpacked = replies.select("*", F.posexplode(items).alias("pos", "item"))
     return unpacked.select("reply_id", "pos", "requested_at", "region", "item.*")
 
 
+def unpack_predictions(replies: DataFrame, with_other_fields: bool = False) -> DataFrame:
+    """One row per item of a successful reply; a reply that was logged twice counts once."""
+    parse = reply_predictions if with_other_fields else reply_items
+    return explode_items(replies.where(F.col("status") == 200).distinct(), parse("status", "body"))
+
+
 def timed_predictions(replies: DataFrame, *columns: str) -> DataFrame:
     """The `temperature` and `columns` of the items with a valid timestamp, in seconds as `dt`."""
     timed = with_parsed(unpack_predictions(replies), "dt", parse_epoch("timestamp"))

@@ -12,9 +12,9 @@ from gustline.functions.times import format_epoch
 from gustline.functions.wire import forecast_payload
 from gustline.operators.observations import keyed_rows
 from gustline.operators.ordered import Ordered, overall, so_far
+from gustline.operators.skew import group_limit, lookup
 
-# About 8 MB of JSON, or almost three years of one feed's readings of a region.
-MAX_REQUEST_POINTS = 200_000
+_CLOSING = "]}"
 
 
 def for_region(observations: DataFrame, name: str) -> DataFrame:
@@ -29,17 +29,12 @@ def to_series(history: DataFrame, value: str = "temp") -> DataFrame:
     return numbered.select("region", "doc_id", "seq", format_epoch("dt").alias("ds"), "y")
 
 
-def collect_series(
-    points: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    max_points: int = MAX_REQUEST_POINTS,
-) -> DataFrame:
-    """Build the JSON `request` of each series of `dt`, `temp`, `lat` and `lon`.
+def request_fragments(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The one JSON request of each series of `dt`, `temp`, `lat` and `lon`, as pieces of its text.
 
-    The position is that of the first point that has one; without any, `request` is null. A series
-    of more than `max_points` is cut, from its end, into several requests, each with its
-    `first_pos`, so no point is lost and no task gathers more. `n_points` counts the whole series.
+    A series' `fragment`s, joined in the order of `first_pos`, are its request. Most have just one;
+    a long one is built by several tasks. The position is that of the first point that has one, and
+    without any the fragments are null.
     """
     has_position = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     numbered = Ordered.balanced(points, keys, order).running(
@@ -47,9 +42,10 @@ def collect_series(
         n_points=overall(F.sum, F.lit(1)),
         origin=overall(F.min, F.when(has_position, F.struct(F.struct(*order), "lat", "lon"))),
     )
-    page = floor_div(F.col("n_points") - F.col("seq"), max_points)
-    pages = numbered.groupBy(*keys, "n_points", page).agg(
+    part = floor_div(F.col("seq") - 1, group_limit(points.sparkSession))
+    parts = numbered.groupBy(*keys, "n_points", part).agg(
         (F.min("seq") - 1).alias("first_pos"),
+        (F.max("seq") == F.col("n_points")).alias("is_last"),
         F.first("origin").alias("origin"),
         F.sort_array(F.collect_list(F.struct("seq", "dt", "temp"))).alias("points"),
     )
@@ -57,14 +53,30 @@ def collect_series(
         "points", lambda p: F.struct(format_epoch(p["dt"]).alias("ds"), p["temp"].alias("y"))
     )
     origin = F.col("origin")
-    request = F.when(origin.isNotNull(), forecast_payload(origin["lat"], origin["lon"], data))
-    return pages.select(*keys, "first_pos", "n_points", request.alias("request"))
+    alone = F.when(origin.isNotNull(), forecast_payload(origin["lat"], origin["lon"], data))
+    rows, text = parts.withColumn("fragment", alone), F.col("fragment")
+    opened = F.when(F.col("first_pos") == 0, text).otherwise(F.regexp_replace(text, r"^.*?\[", ","))
+    closed = F.when(F.col("is_last"), text).otherwise(F.left(text, F.length(text) - len(_CLOSING)))
+    rows = rows.withColumn("fragment", opened).withColumn("fragment", closed)
+    return rows.select(*keys, "n_points", "first_pos", "is_last", "fragment")
 
 
-def unpack_requests(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What the forecast service would read in requests: one row per point, with its `pos`."""
-    request = parse_json("request", schemas.FORECAST_REQUEST)
-    parsed = requests.select(*keys, "first_pos", F.inline(F.array(request)))
+def collect_series(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per series, with `n_points` and its whole `request`, or null without a position."""
+    in_order = F.sort_array(F.collect_list(F.struct("first_pos", "fragment")))["fragment"]
+    request = F.when(F.count("fragment") > 0, F.array_join(in_order, "")).alias("request")
+    return request_fragments(points, keys, order).groupBy(*keys, "n_points").agg(request)
+
+
+def unpack_requests(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What the forecast service would read in `request_fragments`: each point, with its `pos`."""
+    text, is_first = F.col("fragment"), F.col("first_pos") == 0
+    opening = F.concat(F.substring_index(text, "[", 1), F.lit("["))
+    heads = fragments.where(is_first & ~F.col("is_last")).select(*keys, opening.alias("opening"))
+    opened = F.when(is_first, text).otherwise(F.concat("opening", F.substr(text, F.lit(2))))
+    alone = F.concat(opened, F.when(F.col("is_last"), "").otherwise(_CLOSING))
+    request = parse_json(alone, schemas.FORECAST_REQUEST)
+    parsed = lookup(fragments, heads, keys).select(*keys, "first_pos", F.inline(F.array(request)))
     points = parsed.select("*", F.posexplode("data").alias("pos", "point"))
     pos = (F.col("first_pos") + F.col("pos")).cast("int")
     return points.select(*keys, pos.alias("pos"), "latitude", "longitude", "point.*")

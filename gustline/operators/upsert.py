@@ -4,8 +4,8 @@ The result is that of applying predictions one by one in order of their `rank`,
 bigints. A stored key gets the new temperature, even a null, on all its rows, and nothing else of
 it changes. An unknown key is inserted whole. Nothing is deleted.
 
-Rows remember the ranks that inserted and last updated them. Predictions can therefore come in any
-order, in any batches and any number of times.
+Changes remember their first and last rank. Predictions can therefore come in any order, in any
+batches and any number of times.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,14 @@ from gustline.operators.skew import lookup
 
 KEY = ["region", "timestamp"]
 
-_SET_ON_INSERT = ("model", "other_fields")
+# How changes to one key combine: the last gives the temperature, and the first all else.
+COLLAPSED = {
+    "temperature": "max_by(temperature, last_rank)",
+    "model": "min_by(model, first_rank)",
+    "other_fields": "min_by(other_fields, first_rank)",
+    "first_rank": "min(first_rank)",
+    "last_rank": "max(last_rank)",
+}
 
 
 def rank_by(instant: str, *tie_breakers: str) -> Column:
@@ -33,28 +40,18 @@ def ranked_reply_items(replies: DataFrame) -> DataFrame:
 def collapse_predictions(predictions: DataFrame) -> DataFrame:
     """One row per key, with its last temperature and all else from its first. It needs a time."""
     keyed = predictions.where(F.col("timestamp").isNotNull())
-    return keyed.groupBy(*KEY).agg(
-        F.max_by("temperature", "rank").alias("temperature"),
-        *(F.min_by(name, "rank").alias(name) for name in _SET_ON_INSERT),
-        F.min("rank").alias("first_rank"),
-        F.max("rank").alias("last_rank"),
-        F.count("*").alias("n_items"),
-    )
+    ranked = keyed.withColumns({"first_rank": F.col("rank"), "last_rank": F.col("rank")})
+    collapsed = (F.expr(sql).alias(name) for name, sql in COLLAPSED.items())
+    return ranked.groupBy(*KEY).agg(*collapsed, F.count("*").alias("n_items"))
 
 
 def update_matched(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """All stored rows, with the collapsed `changes` applied to those whose key they name."""
-    values = F.struct("temperature", *_SET_ON_INSERT, "first_rank", "last_rank")
-    matched = lookup(stored, changes.select(*KEY, values.alias("new")), KEY)
+    updated = "temperature", "last_rank"
+    matched = lookup(stored, changes.select(*KEY, F.struct(*updated).alias("new")), KEY)
     new = F.col("new")
-    is_later = new.isNotNull() & (
-        F.col("last_rank").isNull() | (new["last_rank"] > F.col("last_rank"))
-    )
-    # A prediction that should have come first would have been the one to insert the row.
-    is_earlier = new["first_rank"] < F.col("first_rank")
-    applies = dict.fromkeys(("temperature", "last_rank"), is_later)
-    applies |= dict.fromkeys((*_SET_ON_INSERT, "first_rank"), is_earlier)
-    updates = {name: F.when(due, new[name]).otherwise(F.col(name)) for name, due in applies.items()}
+    is_later = new["last_rank"] > F.col("last_rank")
+    updates = {name: F.when(is_later, new[name]).otherwise(F.col(name)) for name in updated}
     return matched.withColumns(updates).drop("new")
 
 

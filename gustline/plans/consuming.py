@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.forecasting.models import ForecastModel, LinearTrend
+from gustline.forecasting.models import ForecastModel, LinearTrend, RemoteModel
 from gustline.operators import replies, series, upsert
 from gustline.operators.decoding import keyed_readings
+from gustline.reports import search
 from gustline.reports.messages import check_messages
 from gustline.schemas import OBSERVATION_COLUMNS, READINGS_PER_MESSAGE
 from gustline.session import checkpointed, output_folder
+from gustline.sources.http_client import HttpClient
 from gustline.sources.inputs import read_table, stream_table
 from gustline.sources.stores import PredictionStore, WeatherStore
 from gustline.sources.tables import publish_table
 from gustline.streaming.consumers import Archiver, ForecastConsumer, ReplyConsumer, WeatherConsumer
+from gustline.streaming.relay import TopicRelay
+
+EXAMPLE_ENDPOINT = "https://forecast.example/predict"
+EXAMPLE_SEARCHES = "Thunderstorm driving mist|amber CÔTE|hello, ping|Ovanesse data_rain_1h"
 
 
 def consume_and_append_weather(
@@ -42,8 +48,8 @@ def consume_forecast_and_store(
 
     Streams `topic_messages` into `weather`, `forecast_log` and `predictions`, which starts as a
     copy of `stored_predictions` and is returned. `model` sees a region's readings in one message
-    or, with `per_batch`, in a feed's whole batch. For each region and time, the message sent last
-    wins. Pass a `RemoteModel` to ask a forecast service.
+    or, with `per_batch`, in all of a feed's waiting messages. For each region and time, the message
+    sent last wins.
     """
     out = output_folder(spark, out_dir)
     weather, predictions = WeatherStore(spark, f"{out}/weather"), _predictions(spark, data_dir, out)
@@ -53,6 +59,22 @@ def consume_forecast_and_store(
     return predictions.predictions()
 
 
+def forecast_with_external_service(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint: str = EXAMPLE_ENDPOINT,
+    client: HttpClient = HttpClient(),
+) -> DataFrame:
+    """Send each region's waiting readings to a forecast service, and upsert what it predicts.
+
+    Like `consume_forecast_and_store`, with one call to `endpoint` for each feed and region in a
+    run, however long the backlog. Failed calls are in `forecast_log`, each with its `error`.
+    """
+    model = RemoteModel(endpoint, client)
+    return consume_forecast_and_store(spark, data_dir, out_dir, model, per_batch=True)
+
+
 def upsert_forecast_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +104,42 @@ def archive_raw_messages(
     return archiver.read().drop("arrived_at", "log_date")
 
 
+def search_archived_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, searches: str = EXAMPLE_SEARCHES
+) -> DataFrame:
+    """Index the raw messages by word, and answer keyword searches with a relevance score.
+
+    Writes `message_index` from `topic_messages`; `gustline.reports.search.search` answers further
+    searches from that alone. `searches` are separated by `|`. One row per search and message that
+    has any of its words, with the BM25 `score`.
+    """
+    index = search.word_index(read_table(spark, data_dir, "topic_messages"))
+    stored = publish_table(index, f"{output_folder(spark, out_dir)}/message_index", None, ["word"])
+    return search.search(stored, searches.split("|"))
+
+
+def merge_feed_topics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = "weather"
+) -> DataFrame:
+    """Relay all feeds' messages into one ordered topic, for consumers that can follow only one.
+
+    Streams `topic_messages` into the folder `topic` under `merged_topics`. One row per relayed
+    message, with its place in the topic, where it came from, and the size and SHA-256 of its bytes.
+    """
+    out = output_folder(spark, out_dir)
+    relay = TopicRelay(spark, f"{out}/merged_topics", topic)
+    relay.catch_up(stream_table(spark, data_dir, "topic_messages"), f"{out}/restart/relay/{topic}")
+    return relay.log.read().select(
+        "topic",
+        "topic_offset",
+        "feed_id",
+        "msg_offset",
+        "due_at",
+        F.length("msg_value").cast("bigint").alias("n_bytes"),
+        F.sha2("msg_value", 256).alias("digest"),
+    )
+
+
 def validate_messages(
     spark: SparkSession,
     data_dir: str,
@@ -105,13 +163,14 @@ def forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Takes all of a feed's `topic_messages` as one batch, and keeps the JSON in `forecast_requests`.
     A request has the first known position and every reading, in time order, as `ds` and `y`.
+    The text of a very long one takes several rows, to be joined in the order of `first_pos`.
     """
     keys = ["feed_id", "region"]
     readings = keyed_readings(read_table(spark, data_dir, "topic_messages"), "temp", "lat", "lon")
     points = checkpointed(readings.drop("sent_at"))
-    requests = series.collect_series(points, keys, ["dt", "msg_offset", "pos"])
+    requests = series.request_fragments(points, keys, ["dt", "msg_offset", "pos"])
     path = f"{output_folder(spark, out_dir)}/forecast_requests"
-    return series.unpack_requests(publish_table(requests.dropna(subset="request"), path), keys)
+    return series.unpack_requests(publish_table(requests.dropna(subset="fragment"), path), keys)
 
 
 def unpack_forecast_replies(

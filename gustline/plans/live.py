@@ -132,7 +132,8 @@ def stream_hourly_extremes(
     """Append each region's hourly low, high and top gust once, when the hour is closed.
 
     Streams `topic_messages` into `hourly_extremes`, for readers that can't take corrections. An
-    hour closes when some reading is `close_after_s` past its end, and takes no reading after that.
+    hour closes when some reading is `close_after_s` past its end and no backlog is unread. Readings
+    that come for it after that go to `hourly_extremes_too_late`.
     """
     out = output_folder(spark, out_dir)
     job = HourlyExtremes(spark, f"{out}/hourly_extremes", close_after_s)
@@ -173,7 +174,7 @@ def stream_forecast_verification(
     )
     job = ForecastVerification(spark, f"{out}/verified_forecasts")
     job.catch_up(both, f"{out}/restart/verified_forecasts")
-    return job.table.read().drop("forecast_date")
+    return job.read()
 
 
 def _observed(rows: DataFrame, *columns: str) -> DataFrame:

@@ -30,13 +30,15 @@ def replay_topic_into_store(
     return inserted.select("region", "timestamp", "temp", "humidity", "main", *origin)
 
 
-def repair_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def repair_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "topic_messages"
+) -> DataFrame:
     """Save corrected readings from cut messages, and those in kelvin or timed in milliseconds.
 
-    One row per reading of `topic_messages` that could be mended, with a flag for each kind of
-    damage, kept in `repaired_readings`.
+    One row per reading that could be mended, with the columns of the weather store and a flag for
+    each kind of damage, kept in `repaired_readings`. The `source` may also be `dead_letters`.
     """
-    repaired = recovery.repaired_readings(read_table(spark, data_dir, "topic_messages"))
+    repaired = recovery.repaired_readings(read_table(spark, data_dir, source))
     return publish_table(repaired, f"{output_folder(spark, out_dir)}/repaired_readings")
 
 
@@ -79,7 +81,8 @@ def republish_history(
     """Publish the stored observations as messages again, and describe each from its bytes.
 
     For seeding a new topic or consumer. Each region's UTC day is cut, in time order, into numbered
-    chunks of `readings_per_message`. One row per message in `history_messages`.
+    chunks of `readings_per_message`. One row per message in `history_messages`. A rerun sends only
+    the rows that the store has gained, as further chunks.
     """
     path = f"{output_folder(spark, out_dir)}/history_messages"
     history = read_table(spark, data_dir, "weather_history")
@@ -117,4 +120,23 @@ def expire_predictions(
     store.import_predictions(read_table(spark, data_dir, "stored_predictions"))
     history = read_table(spark, data_dir, "weather_history")
     removed = predictions.expire(store, history, f"{out}/removed_predictions", retention_s)
-    return store.predictions().withColumn("fate", F.lit("kept")).unionByName(removed)
+    kept = store.predictions().withColumn("fate", F.lit("kept"))
+    return kept.unionByName(removed.drop("other_fields"))
+
+
+def normalize_forecast_times(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the forecasts by instant, so that all spellings of a time become one forecast.
+
+    Takes `stored_predictions` and then the items of `forecast_replies`. One row per region and
+    instant in `forecasts_by_instant`, with its last temperature and its first model. Forecasts
+    whose time is not ISO 8601 text go to `forecast_quarantine`.
+    """
+    out = output_folder(spark, out_dir)
+    stored = read_table(spark, data_dir, "stored_predictions")
+    forecasts = predictions.all_forecasts(stored, read_table(spark, data_dir, "forecast_replies"))
+    untimed = forecasts.where(F.isnull("forecast_at")).drop("forecast_at", "rank")
+    publish_table(untimed, f"{out}/forecast_quarantine")
+    merged = predictions.by_instant(forecasts)
+    return publish_table(merged, f"{out}/forecasts_by_instant", "forecast_date", ["region"])

@@ -81,6 +81,7 @@ INPUT_TABLES = {
         response_id bigint, station_id bigint, dt bigint, called_at timestamp, elapsed_ms int,
         status int, body string""",
     "topic_messages": MESSAGE,
+    "dead_letters": MESSAGE,
     "archive_log": """
         log_id bigint, feed_id bigint, msg_offset bigint, sent_at timestamp,
         arrived_at timestamp""",

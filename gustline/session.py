@@ -40,10 +40,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader that takes a backlog in batches of bounded size, so that a stop loses only one."""
+def file_stream(
+    spark: SparkSession, schema: StructType | str, bounded: bool = True
+) -> DataStreamReader:
+    """A reader that takes a backlog in batches of `bounded` size, so that a stop loses only one."""
+    reader = spark.readStream.schema(schema)
     batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(64 * 2**30))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
+    return reader.option("maxBytesPerTrigger", batch_size) if bounded else reader
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -34,6 +34,10 @@ class Folder:
         found = self._glob(pattern)
         return found[-1].getPath().getName() if found else None
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._file_system.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._locate(name))
         try:

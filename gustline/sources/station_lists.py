@@ -3,7 +3,9 @@
 The list of feed 7 is the JSON file in the subfolder `feed_id=7`.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,6 +13,10 @@ from gustline import schemas
 from gustline.functions.numeric import finite_or_null
 from gustline.functions.strict_json import parse_json
 from gustline.operators.columns import with_parsed
+from gustline.sources.tables import AppendLog, Batch, publish_table
+
+_LOG = logging.getLogger(__name__)
+_FILE = "feed_id bigint, file string, value string"
 
 # A station's id is its feed's id times this number, plus its place in the list.
 _IDS_PER_FEED = 2**24
@@ -43,9 +49,34 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
 
     A file that is not an array of objects fails the read, as its feed would silently stop.
     """
-    files = _files(spark.read, path)
     broken = F.raise_error(F.concat(F.lit("Not a station list: "), "file"))
-    entries = F.coalesce(parse_json("value", f"array<{schemas.STATION_ENTRY}>"), broken)
+    return _stations(_files(spark.read, path), F.coalesce(_entries(), broken))
+
+
+def load_stations_once(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Like `read_stations`, for a running pipeline: later edits of the files don't affect it.
+
+    The lists are copied to `loaded_station_lists` under `root`. Those that can't be read go to
+    `broken_station_lists` with a warning, and all other feeds are polled.
+    """
+    copies, start = AppendLog(spark, f"{root}/loaded_station_lists", _FILE), Batch.one_off()
+    copies.append(_files(spark.read, path), start)
+    files, report = copies.read(start), f"{root}/broken_station_lists"
+    if n_broken := publish_table(files.where(_entries().isNull()), report).count():
+        _LOG.warning("%d station lists can't be read and are not polled; see %s", n_broken, report)
+    return _stations(files, _entries())
+
+
+def stream_listed_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the `feed_id` of every list, those added later included."""
+    return _files(spark.readStream, path).select("feed_id")
+
+
+def _entries() -> Column:
+    return parse_json("value", f"array<{schemas.STATION_ENTRY}>")
+
+
+def _stations(files: DataFrame, entries: Column) -> DataFrame:
     lists = with_parsed(files, "entries", entries).withColumn("list_size", F.size("entries"))
     listed = lists.select("*", F.posexplode("entries").alias("list_pos", "entry"))
     station_id = F.col("feed_id") * _IDS_PER_FEED + F.col("list_pos")
@@ -54,11 +85,6 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_listed_feeds(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the `feed_id` of every list, those added later included."""
-    return _files(spark.readStream, path).select("feed_id")
-
-
 def _files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     file = F.col("_metadata.file_path")
     feed_id = F.regexp_extract(file, "/feed_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint")

@@ -1,23 +1,22 @@
 """The two stores that several jobs share: observations and predictions."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline import schemas
-from gustline.functions.times import parse_timestamp, utc_date
+from gustline.functions.times import parse_instant, parse_timestamp, utc_date
 from gustline.operators.skew import lookup
-from gustline.operators.upsert import KEY, apply_predictions, collapse_predictions
+from gustline.operators.upsert import COLLAPSED, KEY, apply_predictions, collapse_predictions
+from gustline.sources.changes import ChangeTable, Fold
 from gustline.sources.mirrors import Mirror
-from gustline.sources.tables import AppendLog, Batch, VersionedTable
+from gustline.sources.tables import AppendLog, Batch
 
 _IMPORT = Batch("import", 0)
 _PLACES_PER_MILLISECOND = 2**20
 
 
-def _with_date(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumn(name, utc_date(parse_timestamp("timestamp")))
-
-
 class WeatherStore(AppendLog):
     """Every observation received, repeats included, divided by its UTC date.
 
@@ -35,7 +34,8 @@ class WeatherStore(AppendLog):
 
     def append_observations(self, observations: DataFrame, batch: Batch) -> None:
         """Add a batch of rows in stored form, once, and send them to the mirror."""
-        self.append(_with_date(observations, "obs_date"), batch)
+        obs_date = utc_date(parse_timestamp("timestamp"))
+        self.append(observations.withColumn("obs_date", obs_date), batch)
         if self._mirror:
             origin = ["doc_id", "feed_id", "msg_offset", "pos"]
             self._mirror.send(self.read(batch).drop("obs_date"), origin)
@@ -51,33 +51,50 @@ class WeatherStore(AppendLog):
         return self.read().select(doc_id, *schemas.OBSERVATION_COLUMNS)
 
 
-class PredictionStore(VersionedTable):
-    """The newest forecast for each region and time, divided by the date forecast."""
+class PredictionStore(ChangeTable):
+    """The newest forecast for each region and time, divided by the date forecast.
+
+    Imported rows have a `prediction_id` and are never rewritten by an upsert. That only logs its
+    collapsed changes, without ids, and a reader applies them.
+    """
 
     COLUMNS = ("prediction_id", "region", "timestamp", "temperature", "model")
 
     def __init__(self, spark: SparkSession, path: str, mirror: Mirror | None = None) -> None:
         bookkeeping = "first_rank array<bigint>, last_rank array<bigint>, forecast_date date"
         schema = f"{schemas.INPUT_TABLES['stored_predictions']}, other_fields string, {bookkeeping}"
-        super().__init__(spark, path, schema, "forecast_date", sort_by=KEY)
+        fold = Fold(["forecast_date", *KEY, "prediction_id"], COLLAPSED)
+        super().__init__(spark, path, schema, fold, "forecast_date", sort_by=KEY)
         self._mirror = mirror
 
     def import_predictions(self, stored: DataFrame) -> None:
         """Start from the rows of an existing store. A second import does nothing."""
-        self.append(_with_date(stored, "forecast_date"), _IMPORT)
+        before_all = F.array().cast("array<bigint>")
+        ranked = stored.withColumns({"first_rank": before_all, "last_rank": before_all})
+        self.log.append(_with_forecast_date(ranked), _IMPORT)
 
     def upsert_predictions(self, predictions: DataFrame, batch: Batch | None = None) -> None:
         """Apply ranked predictions by the rules of `gustline.operators.upsert`.
 
         The mirror gets the resulting rows of their keys, so a late prediction can't set it back.
         """
-        changes = _with_date(collapse_predictions(predictions), "forecast_date")
-        dates = self.merge(changes, apply_predictions, batch)
-        if self._mirror and dates:
+        changes = _with_forecast_date(collapse_predictions(predictions))
+        self.add_folded(changes, batch)
+        if self._mirror and (dates := self.log.dates_of(changes)):
             rows = self.read(dates).select(*self.COLUMNS, "other_fields")
             touched = lookup(rows, changes.select(*KEY), KEY, "left_semi")
             self._mirror.send(touched, ["prediction_id", *KEY])
 
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        if not self.log.has(_IMPORT):
+            return super().read(dates)
+        logged, is_change = self.log.read(dates), F.isnull("prediction_id")
+        return apply_predictions(logged.where(~is_change), self.fold(logged.where(is_change)))
+
     def predictions(self) -> DataFrame:
         """The rows in the shape of `stored_predictions`; `read` also gives their `other_fields`."""
         return self.read().select(*self.COLUMNS)
+
+
+def _with_forecast_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("forecast_date", utc_date(parse_instant("timestamp")))

@@ -7,7 +7,7 @@ overwritten or deleted. Each table expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustline.session import cached, file_stream
+from gustline.session import file_stream
 from gustline.sources.files import Folder
 
 # The name that Spark gives to the partition of rows without a date. It sorts after every date.
@@ -53,6 +53,11 @@ class AppendLog:
     def has(self, batch: Batch) -> bool:
         return self._folder.exists(self._name_of(batch))
 
+    def last_number(self, writer: str) -> int | None:
+        """The number of the last batch that `writer` has appended."""
+        name = self._folder.last_match(f"batch={writer}_*")
+        return int(name.rpartition("_")[2]) if name else None
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add `rows`. If `batch` is stored already, they are not even computed."""
         if self.has(batch):
@@ -68,10 +73,10 @@ class AppendLog:
         path = self._folder.path_of(self._name_of(batch)) if batch else self._folder.path
         return self._spark.read.schema(self._schema).parquet(path).drop("batch")
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, bounded: bool = True) -> DataFrame:
         """Follow the table from its first batch on, without the date column."""
         self._folder.create()
-        reader = file_stream(self._spark, self._schema).option("recursiveFileLookup", True)
+        reader = file_stream(self._spark, self._schema, bounded).option("recursiveFileLookup", True)
         return reader.parquet(self._folder.path).drop(*self._partitioning)
 
     @staticmethod
@@ -88,6 +93,7 @@ class _Manifest:
     date_column: str | None = None
     writes: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    properties: dict = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
@@ -98,6 +104,7 @@ class VersionedTable:
 
     Dates are given as ISO text or `UNDATED`. An existing table can be opened by its path alone.
     Files are sorted by `sort_by`, so a reader that filters on its first column skips most pages.
+    `properties` are kept with the table for its readers.
     """
 
     def __init__(
@@ -107,6 +114,7 @@ class VersionedTable:
         schema: str | StructType | None = None,
         date_column: str | None = None,
         sort_by: Sequence[str] = (),
+        properties: dict | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -117,6 +125,8 @@ class VersionedTable:
             if manifest.schema is None:
                 raise FileNotFoundError(f"There is no table at {path}.")
             schema, date_column = StructType.fromJson(manifest.schema), manifest.date_column
+            properties = manifest.properties
+        self.properties = properties or {}
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._date_column = date_column
 
@@ -124,6 +134,17 @@ class VersionedTable:
         """The number of changes so far."""
         return self._latest().version
 
+    def has(self, batch: Batch) -> bool:
+        return self._latest().has(batch)
+
+    def writes(self) -> Mapping[str, Sequence[str]]:
+        """For each date, the names of the writes that hold its rows."""
+        return self._latest().writes
+
+    def size_of(self, name: str, date: str) -> int:
+        """The bytes that one write holds for one date."""
+        return self._folder.size_of(self._folder_of(name, date))
+
     def dates(self, since: str = "") -> set[str]:
         """The dates that hold rows, from `since` on."""
         return {date for date in self._latest().writes if date >= since}
@@ -138,7 +159,11 @@ class VersionedTable:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """Read the present version, whole or some dates. Later changes don't affect the result."""
-        paths = [self._folder.path_of(name) for name in self._folders(self._latest(), dates)]
+        return self.read_writes(self._writes_of(dates))
+
+    def read_writes(self, writes: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Read some of the `writes` of some dates."""
+        paths = [self._folder.path_of(name) for name in self._folders(writes)]
         if not paths:
             nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in self._schema)
             return self._spark.range(0).select(*nulls).limit(0)
@@ -153,42 +178,46 @@ class VersionedTable:
         self, rows: DataFrame, dates: Collection[str] | None = None, batch: Batch | None = None
     ) -> None:
         """In one step, drop the rows of `dates`, by default of all dates, and add `rows`."""
+        self.replace_writes(rows, self._writes_of(dates), batch)
+
+    def clear(self) -> None:
+        """Drop all rows."""
+        self.replace_writes(None, self.writes())
+
+    def replace_writes(
+        self,
+        rows: DataFrame | None,
+        dropped: Mapping[str, Sequence[str]],
+        batch: Batch | None = None,
+    ) -> None:
+        """In one step, drop some of the `writes` of some dates, and add `rows`."""
         before = self._latest()
         if before.has(batch):
             return
-        dropped = before.writes if dates is None else dates
-        writes = {date: names for date, names in before.writes.items() if date not in dropped}
-        name = f"write={before.version + 1}_{uuid.uuid4().hex}"
-        for date in self._write(rows.to(self._schema), name):
-            writes[date] = [*writes.get(date, []), name]
+        writes = {
+            date: kept
+            for date, names in before.writes.items()
+            if (kept := [name for name in names if name not in dropped.get(date, ())])
+        }
+        if rows is not None:
+            name = f"write={before.version + 1}_{uuid.uuid4().hex}"
+            for date in self._write(rows.to(self._schema), name):
+                writes[date] = [*writes.get(date, []), name]
         batches = before.batches | ({batch.writer: batch.number} if batch else {})
-        schema = self._schema.jsonValue()
-        after = _Manifest(before.version + 1, schema, self._date_column, writes, batches)
+        layout = self._schema.jsonValue(), self._date_column
+        after = _Manifest(before.version + 1, *layout, writes, batches, self.properties)
         draft = f"_versions/{uuid.uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(after)))
         self._folder.promote(draft, self._manifest_name(after.version))
         self._seen = after
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> set[str]:
-        """Replace the dates that `changes` touch by `combine(their rows, changes)`; return them."""
-        with cached(changes):
-            dates = self.dates_of(changes)
-            if dates:
-                self.replace(combine(self.read(dates), changes), dates, batch)
-        return dates
-
     def superseded_folders(self) -> list[str]:
         """Folders that the present version no longer uses, for a retention job to clear.
 
         A reader that started before the last change may still need them.
         """
         manifest = self._latest()
-        in_use = set(self._folders(manifest))
+        in_use = set(self._folders(manifest.writes))
         settled = [
             name
             for name in self._folder.matches("write=*")
@@ -219,13 +248,12 @@ class VersionedTable:
     def _folder_of(self, name: str, date: str) -> str:
         return f"{name}/{self._date_column}={date}" if self._date_column else name
 
-    def _folders(self, manifest: _Manifest, dates: Collection[str] | None = None) -> list[str]:
-        return [
-            self._folder_of(name, date)
-            for date, names in manifest.writes.items()
-            if dates is None or date in dates
-            for name in names
-        ]
+    def _writes_of(self, dates: Collection[str] | None) -> Mapping[str, Sequence[str]]:
+        writes = self.writes()
+        return writes if dates is None else {date: writes.get(date, ()) for date in sorted(dates)}
+
+    def _folders(self, writes: Mapping[str, Sequence[str]]) -> list[str]:
+        return [self._folder_of(name, date) for date, names in writes.items() for name in names]
 
     def _latest(self) -> _Manifest:
         """The present version. The growing list of versions is read only if there is a new one."""
@@ -247,10 +275,3 @@ def publish_table(
     table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable(), date_column, sort_by)
     table.replace(rows)
     return table.read()
-
-
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read the present contents of any table that a job has written, knowing only its path."""
-    if Folder(spark, path).exists("_versions"):
-        return VersionedTable(spark, path).read()
-    return spark.read.parquet(path).drop("batch")

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline import schemas
+from gustline.sources.files import Folder
 from gustline.sources.tables import AppendLog, Batch
 
 _MESSAGES_PER_TASK = 10_000
 
 
 class Topics(Protocol):
-    def read_messages(self) -> DataFrame:
-        """Stream the messages of all feeds, from the earliest one still held."""
+    def read_messages(self, bounded: bool = True) -> DataFrame:
+        """Stream the messages of all feeds, from the earliest one still held.
+
+        Unless batches are `bounded` in size, each has all that has arrived.
+        """
 
     def publish_messages(self, messages: DataFrame, batch: Batch) -> None:
-        """Send each message to the topic of its `feed_id`."""
+        """Send each message to the topic of its `feed_id`, unless `batch` was sent before."""
 
 
 class FolderTopics:
@@ -30,8 +34,8 @@ class FolderTopics:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.log = AppendLog(spark, path, schemas.MESSAGE)
 
-    def read_messages(self) -> DataFrame:
-        return self.log.read_stream()
+    def read_messages(self, bounded: bool = True) -> DataFrame:
+        return self.log.read_stream(bounded)
 
     def publish_messages(self, messages: DataFrame, batch: Batch) -> None:
         self.log.append(messages, batch)
@@ -40,9 +44,10 @@ class FolderTopics:
 class KafkaTopics:
     """One single-partition Kafka topic per feed, named `prefix` followed by the feed's id.
 
-    A topic named just `prefix` is read as feed 0. Spark's Kafka connector must be on the class
-    path; `options` go to it unchanged. Its sink delivers at least once, so a batch that is
-    interrupted while publishing can send some messages again.
+    Feed 0 has the topic named just `prefix`, so a single feed can serve an existing consumer.
+    Spark's Kafka connector must be on the class path; `options` go to it unchanged. Finished
+    batches are noted in the folder `log_path` and never sent again. The connector delivers at least
+    once, so a batch that is interrupted while publishing can repeat some messages.
     """
 
     def __init__(
@@ -50,25 +55,36 @@ class KafkaTopics:
         spark: SparkSession,
         servers: str,
         prefix: str,
+        log_path: str,
         options: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._prefix = prefix
+        self._finished = Folder(spark, log_path)
         self._pattern = f"^{re.escape(prefix)}([0-9]*)$"
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def read_messages(self) -> DataFrame:
+    def read_messages(self, bounded: bool = True) -> DataFrame:
         subscription = {
             "subscribePattern": self._pattern,
             "startingOffsets": "earliest",
             # Otherwise one task would read the whole backlog of a busy feed.
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
-        reader = self._spark.readStream.format("kafka").options(**(subscription | self._options))
-        return self.to_messages(reader.load())
+        options = subscription | self._options
+        if not bounded:
+            options.pop("maxOffsetsPerTrigger", None)
+        return self.to_messages(self._spark.readStream.format("kafka").options(**options).load())
 
     def publish_messages(self, messages: DataFrame, batch: Batch) -> None:
-        self.to_records(messages).write.format("kafka").options(**self._options).save()
+        marker = f"{batch.writer}/{batch.number}"
+        if not self._finished.exists(marker):
+            self.send(self.to_records(messages))
+            self._finished.write_text(marker, "")
+
+    def send(self, records: DataFrame) -> None:
+        """Hand records to the connector."""
+        records.write.format("kafka").options(**self._options).save()
 
     def to_messages(self, records: DataFrame) -> DataFrame:
         """Turn the connector's columns into the envelope."""
@@ -84,5 +100,5 @@ class KafkaTopics:
     def to_records(self, messages: DataFrame) -> DataFrame:
         """Turn messages into keyless records. A topic stays in order only if one task sends it."""
         in_order = messages.repartition("feed_id").sortWithinPartitions("feed_id", "msg_offset")
-        topic = F.concat(F.lit(self._prefix), F.col("feed_id").cast("string"))
+        topic = F.concat_ws("", F.lit(self._prefix), F.nullif("feed_id", F.lit(0)))
         return in_order.select(topic.alias("topic"), F.col("msg_value").alias("value"))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.times import QUARTER_HOUR_S, period_start, seconds, utc_date
+from gustline.functions.numeric import floor_to
+from gustline.functions.times import QUARTER_HOUR_S, epoch_date, utc_date
 from gustline.operators import sessions
 from gustline.operators.sessions import LATE_AFTER_S
+from gustline.session import cached
+from gustline.sources.changes import ChangeTable, Fold
 from gustline.sources.tables import UNDATED, Batch, VersionedTable
 from gustline.streaming.job import MicroBatchJob
 
-_FEED_COUNTS = "window_start timestamp, feed_id bigint, n_arrivals bigint, log_date date"
+_FEEDS_SEEN = "start_s bigint, feed_id bigint, log_date date"
 _COUNTS = """
     window_start timestamp, window_end timestamp, n_arrivals bigint, n_feeds bigint,
     log_date date"""
@@ -25,24 +28,26 @@ class ArrivalCounts(MicroBatchJob):
     """Keeps the number of arrivals, and the exact number of feeds among them, per window."""
 
     def __init__(self, spark: SparkSession, path: str, window_s: int = QUARTER_HOUR_S) -> None:
-        self.table = VersionedTable(spark, path, _COUNTS, "log_date")
-        self._per_feed = VersionedTable(spark, f"{path}/_per_feed", _FEED_COUNTS, "log_date")
+        totals = {name: f"sum({name})" for name in ("n_arrivals", "n_feeds")}
+        added_up = Fold(["log_date", "window_start", "window_end"], totals)
+        self.table = ChangeTable(spark, path, _COUNTS, added_up, "log_date")
+        once = Fold.distinct("log_date", "start_s", "feed_id")
+        self._seen = ChangeTable(spark, f"{path}/_feeds_seen", _FEEDS_SEEN, once, "log_date")
         self._window_s = window_s
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        keys = ["log_date", "window_start", "feed_id"]
-        total = F.sum("n_arrivals").alias("n_arrivals")
-        start = period_start("arrived_at", self._window_s)
-        windowed = rows.withColumns({"window_start": start, "log_date": utc_date(start)})
-        dates = self._per_feed.merge(
-            windowed.groupBy(*keys).agg(F.count("*").alias("n_arrivals")),
-            lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(total),
-            batch,
-        )
-        windows = self._per_feed.read(dates).groupBy("log_date", "window_start")
-        counts = windows.agg(total, F.count("*").alias("n_feeds"))
-        end = F.col("window_start") + seconds(self._window_s)
-        self.table.replace(counts.withColumn("window_end", end), dates, batch)
+        start = floor_to(F.unix_seconds("arrived_at"), self._window_s).alias("start_s")
+        counts = rows.groupBy(start, "feed_id").agg(F.count("*").alias("n_arrivals"))
+        with cached(counts.withColumn("log_date", epoch_date("start_s"))) as per_feed:
+            seen = self._seen.logged_around(per_feed, "start_s").withColumn("n_feeds", F.lit(0))
+            marked = per_feed.join(seen, list(self._seen.fold.key), "left").fillna({"n_feeds": 1})
+            bounds = {
+                "window_start": F.timestamp_seconds("start_s"),
+                "window_end": F.timestamp_seconds(F.col("start_s") + self._window_s),
+            }
+            # The feeds are recorded last, so a repeated batch finds the same ones new.
+            self.table.add(marked.withColumns(bounds), batch)
+            self._seen.add_folded(marked.where(F.col("n_feeds") == 1), batch)
 
 
 class FeedSessions(MicroBatchJob):

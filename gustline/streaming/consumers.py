@@ -1,26 +1,31 @@
 """The consumers that fill the stores: observations, forecasts and the raw archive."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from gustline.forecasting.models import OUTCOME, ForecastModel, LinearTrend, failed_forecasts
 from gustline.functions.times import utc_date
 from gustline.functions.wire import decode_message
 from gustline.operators.decoding import MESSAGE_ORDER, decode_readings, to_stored_form
 from gustline.operators.observations import keyed_rows
-from gustline.operators.replies import failed_replies
+from gustline.operators.replies import ITEM_ORDER, explode_items, failure_reason, parsed_replies
 from gustline.operators.skew import last_per_key, lookup, spread_if_few
-from gustline.operators.upsert import rank_by, ranked_reply_items
+from gustline.operators.upsert import rank_by
 from gustline.schemas import INPUT_TABLES
-from gustline.session import file_stream
+from gustline.session import cached, file_stream
+from gustline.sources.changes import ChangeTable, Fold
 from gustline.sources.files import Folder
 from gustline.sources.mirrors import Mirror
 from gustline.sources.stores import PredictionStore, WeatherStore
 from gustline.sources.tables import AppendLog, Batch, VersionedTable
-from gustline.streaming.job import MicroBatchJob, StreamingJob
+from gustline.streaming.job import BacklogJob, MicroBatchJob, StreamingJob
 
 _MESSAGE_ID = "feed_id bigint, msg_offset bigint, sent_at timestamp"
+_POINTS = f"{_MESSAGE_ID}, region string, dt bigint, temp double, lat double, lon double"
 
 
 class WeatherConsumer(MicroBatchJob):
@@ -34,13 +39,13 @@ class WeatherConsumer(MicroBatchJob):
         self.weather.append_observations(to_stored_form(readings), batch)
 
 
-class ForecastConsumer(WeatherConsumer):
+class ForecastConsumer(BacklogJob):
     """Stores the readings, then forecasts each region from them and upserts the predictions.
 
-    A series is a region's readings in one message, which makes the result independent of batches.
-    With `per_batch`, it is its readings in all of a feed's messages in the batch, which saves calls
-    to a costly model when catching up. Every outcome goes to the log at `log_path` before it is
-    applied: that is where failures are reported, and a restart does not run the model again.
+    A series is a region's readings in one message. With `per_batch`, it is its readings in all of
+    a feed's messages that were waiting, however many batches they take to store, which saves calls
+    to a costly model. Every outcome goes to the log at `log_path` before it is applied: that is
+    where failures are reported, and a restart does not run the model again.
     """
 
     def __init__(
@@ -52,32 +57,49 @@ class ForecastConsumer(WeatherConsumer):
         model: ForecastModel = LinearTrend(),
         per_batch: bool = False,
     ) -> None:
-        super().__init__(weather)
+        self.weather = weather
         self.predictions = predictions
         self.outcomes = AppendLog(spark, log_path, f"{_MESSAGE_ID}, region string, {OUTCOME}")
+        self._waiting = VersionedTable(spark, f"{log_path}/_waiting", _POINTS)
+        self._name = f"backlog-{uuid.uuid5(uuid.NAMESPACE_URL, str(log_path)).hex}"
         self._model = model
         self._per_batch = per_batch
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        super().process(rows, batch)
-        if not self.outcomes.has(batch):
-            self.outcomes.append(self._forecast(self.weather.read(batch)), batch)
-        outcomes = self.outcomes.read(batch)
-        items = outcomes.select("*", F.posexplode("predictions").alias("pos", "item"))
-        ranked = items.select("region", "item.*", rank_by(*MESSAGE_ORDER, "pos").alias("rank"))
-        self.predictions.upsert_predictions(ranked, batch)
+    def take(self, rows: DataFrame, batch: Batch) -> None:
+        WeatherConsumer(self.weather).process(rows, batch)
+        points = keyed_rows(self.weather.read(batch).where(F.col("temp").isNotNull()))
+        if self._per_batch:
+            # If a stop came after the model had answered, its points must not be sent again.
+            if self.outcomes.has(self._backlog()):
+                self.conclude()
+            self._waiting.append(points, batch)
+        else:
+            if not self.outcomes.has(batch):
+                self.outcomes.append(self._model(points, [*MESSAGE_ORDER, "region"]), batch)
+            self.predictions.upsert_predictions(self._logged_predictions(batch), batch)
+
+    def conclude(self) -> None:
+        if not self._waiting.dates():
+            return
+        backlog, points = self._backlog(), self._waiting.read()
+        if not self.outcomes.has(backlog):
+            last_messages = last_per_key(points.select(*MESSAGE_ORDER), ["feed_id"], MESSAGE_ORDER)
+            outcomes = self._model(points, ["feed_id", "region"])
+            self.outcomes.append(lookup(outcomes, last_messages, ["feed_id"]), backlog)
+        self.predictions.upsert_predictions(self._logged_predictions(backlog), backlog)
+        self._waiting.clear()
 
     def failures(self) -> DataFrame:
         """The series on which the model failed, each with its `error`."""
         return failed_forecasts(self.outcomes.read())
 
-    def _forecast(self, observations: DataFrame) -> DataFrame:
-        """The model's outcomes, each with the message that ranks it among the others."""
-        points = keyed_rows(observations.where(F.col("temp").isNotNull()))
-        if not self._per_batch:
-            return self._model(points, [*MESSAGE_ORDER, "region"])
-        last_messages = last_per_key(points.select(*MESSAGE_ORDER), ["feed_id"], MESSAGE_ORDER)
-        return lookup(self._model(points, ["feed_id", "region"]), last_messages, ["feed_id"])
+    def _backlog(self) -> Batch:
+        return Batch(self._name, self._waiting.version())
+
+    def _logged_predictions(self, batch: Batch) -> DataFrame:
+        outcomes = self.outcomes.read(batch)
+        items = outcomes.select("*", F.posexplode("predictions").alias("pos", "item"))
+        return items.select("region", "item.*", rank_by(*MESSAGE_ORDER, "pos").alias("rank"))
 
 
 class ReplyConsumer(MicroBatchJob):
@@ -86,12 +108,15 @@ class ReplyConsumer(MicroBatchJob):
     def __init__(self, spark: SparkSession, predictions: PredictionStore, failed_path: str) -> None:
         self.predictions = predictions
         schema = f"{INPUT_TABLES['forecast_replies']}, reason string, request_date date"
-        self.failed = VersionedTable(spark, failed_path, schema, "request_date")
+        once = Fold.distinct(*StructType.fromDDL(schema).names)
+        self.failed = ChangeTable(spark, failed_path, schema, once, "request_date")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        failures = failed_replies(rows).withColumn("request_date", utc_date("requested_at"))
-        self.failed.merge(failures, lambda stored, new: stored.unionByName(new).distinct(), batch)
-        self.predictions.upsert_predictions(ranked_reply_items(rows), batch)
+        details = {"reason": failure_reason(), "request_date": utc_date("requested_at")}
+        with cached(parsed_replies(spread_if_few(rows))) as replies:
+            self.failed.add(replies.where(F.isnull("items")).withColumns(details), batch)
+            items = explode_items(replies, "items").withColumn("rank", rank_by(*ITEM_ORDER))
+            self.predictions.upsert_predictions(items, batch)
 
 
 def archive_entries(messages: DataFrame) -> DataFrame:

@@ -2,55 +2,82 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from gustline.functions.times import HOUR_S, MINUTE_S, utc_date
+from gustline.functions.numeric import floor_div
+from gustline.functions.times import HOUR_S, MINUTE_S, epoch_date
 from gustline.operators.decoding import keyed_readings
 from gustline.operators.observations import is_plausible
-from gustline.sources.files import Folder
-from gustline.streaming.job import StreamingJob
+from gustline.session import cached
+from gustline.sources.changes import ChangeTable, Fold
+from gustline.sources.tables import AppendLog, Batch
+from gustline.streaming.job import BacklogJob
 
 CLOSE_AFTER_S = 2 * HOUR_S
 
 _CLOCK_SLACK_S = 5 * MINUTE_S
-_HOURS = """
-    region string, hour_start timestamp, min_temp double, max_temp double, closing_temp double,
-    max_gust double, obs_date date"""
+_MEASURES = "min_temp double, max_temp double, closing_temp double, max_gust double"
+_OPEN = f"region string, hour bigint, last_dt bigint, {_MEASURES}"
+_CLOSED = f"region string, hour_start timestamp, {_MEASURES}, obs_date date"
+_READING = """
+    region string, dt bigint, temp double, wind_gust double, sent_at timestamp, feed_id bigint,
+    msg_offset bigint, pos int"""
+_EXTREMES = Fold(
+    ["region", "hour"],
+    {
+        "last_dt": "max(last_dt)",
+        "min_temp": "min(min_temp)",
+        "max_temp": "max(max_temp)",
+        "closing_temp": "max_by(closing_temp, struct(last_dt, closing_temp))",
+        "max_gust": "max(max_gust)",
+    },
+)
 
+# Closed hours are appended under this name, with the first hour that stays open as the number.
+_UNTIL = "until"
 
-class HourlyExtremes(StreamingJob):
+
+class HourlyExtremes(BacklogJob):
     """Appends a region's hour once, when some reading is `close_after_s` past the hour's end.
 
-    Unlike the other live tables this one has a watermark: its state is only the open hours, and a
-    reading for a closed hour is left out. Repeated readings change none of its measures.
+    No hour closes while a backlog is unread. A reading that comes for a closed hour goes to the log
+    `too_late`, beside the table. Repeated readings change none of the measures.
     """
 
     def __init__(self, spark: SparkSession, path: str, close_after_s: int = CLOSE_AFTER_S) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
+        self._closed = AppendLog(spark, path, _CLOSED, "obs_date")
+        self._open = ChangeTable(spark, f"{path}/_open", _OPEN, _EXTREMES)
+        self.too_late = AppendLog(spark, f"{path}_too_late", _READING)
         self._close_after_s = close_after_s
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def take(self, rows: DataFrame, batch: Batch) -> None:
         # A single reading dated in the future would close every hour up to it.
         is_past = F.col("dt").between(0, F.unix_seconds("sent_at") + _CLOCK_SLACK_S)
-        readings = keyed_readings(stream, "temp", "wind_gust").where(is_plausible("temp") & is_past)
-        hours = (
-            readings.withColumn("observed_at", F.timestamp_seconds("dt"))
-            .withWatermark("observed_at", f"{self._close_after_s} seconds")
-            .groupBy("region", F.window("observed_at", "1 hour"))
-            .agg(
-                F.min("temp").alias("min_temp"),
-                F.max("temp").alias("max_temp"),
-                F.max(F.struct("dt", "temp"))["temp"].alias("closing_temp"),
-                F.max(F.when(is_plausible("wind_gust"), F.col("wind_gust"))).alias("max_gust"),
-            )
+        usable = keyed_readings(rows, "temp", "wind_gust").where(is_plausible("temp") & is_past)
+        is_late = F.col("dt") < self._first_open_hour() * HOUR_S
+        as_hour = dict.fromkeys(("min_temp", "max_temp", "closing_temp"), F.col("temp")) | {
+            "hour": floor_div("dt", HOUR_S),
+            "last_dt": F.col("dt"),
+            "max_gust": F.when(is_plausible("wind_gust"), F.col("wind_gust")),
+        }
+        with cached(usable) as readings:
+            self.too_late.append(readings.where(is_late), batch)
+            self._open.add(readings.where(~is_late).withColumns(as_hour), batch)
+
+    def conclude(self) -> None:
+        (newest,) = self._open.log.read().select(F.max("last_dt")).first()
+        since, until = self._first_open_hour(), ((newest or 0) - self._close_after_s) // HOUR_S
+        if until <= since:
+            return
+        hours, start = self._open.read(), F.col("hour") * HOUR_S
+        due = hours.where(F.col("hour").between(since, until - 1)).withColumns(
+            {"hour_start": F.timestamp_seconds(start), "obs_date": epoch_date(start)}
         )
-        start = F.col("window.start")
-        dated = hours.withColumns({"hour_start": start, "obs_date": utc_date(start)}).drop("window")
-        writer = dated.writeStream.partitionBy("obs_date")
-        return writer.format("parquet").option("path", self._folder.path)
+        self._closed.append(due, Batch(_UNTIL, until))
+        self._open.log.replace(hours.where(F.col("hour") >= until))
 
     def read(self) -> DataFrame:
         """The hours that are closed so far."""
-        self._folder.create()
-        return self._spark.read.schema(_HOURS).parquet(self._folder.path)
+        return self._closed.read()
+
+    def _first_open_hour(self) -> int:
+        return self._closed.last_number(_UNTIL) or 0

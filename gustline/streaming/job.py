@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they are triggered, and how a batch is identified."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,20 +16,30 @@ class StreamingJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Describe what happens to the stream."""
 
+    def backlog_writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Describe what happens to a backlog, which may come in several batches."""
+        return self.writer(stream)
+
+    def conclude(self) -> None:
+        """Do what has to wait until the whole backlog is read. Most jobs have nothing to do."""
+
     def start(
         self, stream: DataFrame, restart_path: str, every: str | None = None
     ) -> StreamingQuery:
         """Run a batch at each interval, such as "15 minutes"; without one, only until caught up.
 
-        The job keeps its position in `restart_path`, which no other job may share.
+        The job keeps its position in `restart_path`, which no other job may share. A running
+        job takes each batch for all that has arrived, so its stream should not limit their size.
+        A job that only catches up must be told to `conclude` when its query has ended.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", str(restart_path))
-        return writer.trigger(**trigger).start()
+        writer = self.writer(stream) if every else self.backlog_writer(stream)
+        return writer.option("checkpointLocation", str(restart_path)).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame, restart_path: str) -> None:
         """Process everything that has arrived so far, and return when that is done."""
         self.start(stream, restart_path).awaitTermination()
+        self.conclude()
 
 
 class MicroBatchJob(StreamingJob):
@@ -39,9 +50,33 @@ class MicroBatchJob(StreamingJob):
         """Write one batch. After a stop, it comes again with the same rows and the same `batch`."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def identify_and_process(rows: DataFrame, number: int) -> None:
-            # Numbers start again with a new restart location, but the query's id changes with it.
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.process(rows, Batch(query_id, number))
+        return _for_each_batch(stream, self.process)
+
+
+class BacklogJob(MicroBatchJob):
+    """A job whose result would depend on where a backlog is cut into batches.
+
+    It therefore only stores each batch, and concludes when nothing is left to read.
+    """
+
+    @abstractmethod
+    def take(self, rows: DataFrame, batch: Batch) -> None:
+        """Store one batch, once."""
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        self.take(rows, batch)
+        self.conclude()
+
+    def backlog_writer(self, stream: DataFrame) -> DataStreamWriter:
+        return _for_each_batch(stream, self.take)
+
+
+def _for_each_batch(
+    stream: DataFrame, process: Callable[[DataFrame, Batch], None]
+) -> DataStreamWriter:
+    def identify_and_process(rows: DataFrame, number: int) -> None:
+        # Numbers start again with a new restart location, but the query's id changes with it.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        process(rows, Batch(query_id, number))
 
-        return stream.writeStream.foreachBatch(identify_and_process)
+    return stream.writeStream.foreachBatch(identify_and_process)

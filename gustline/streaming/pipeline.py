@@ -28,6 +28,7 @@ class PipelineConfig:
     """All stores, logs and restart locations lie under `root`, and so do the topics by default.
 
     `live_tables` names more tables to keep from the topics: see `gustline.streaming.live_tables`.
+    With `per_batch`, the model gets a region's readings in all a feed's waiting messages at once.
     """
 
     root: str
@@ -38,6 +39,7 @@ class PipelineConfig:
     readings_per_message: int = READINGS_PER_MESSAGE
     mirrors: Mirrors = Mirrors()
     live_tables: Sequence[str] = ()
+    per_batch: bool = False
 
 
 class Pipeline:
@@ -58,8 +60,9 @@ class Pipeline:
             log_path=root,
             expected=config.readings_per_message,
         )
+        stores = self.weather, self.predictions
         self.consumer = ForecastConsumer(
-            spark, self.weather, self.predictions, f"{root}/forecast_log", config.model
+            spark, *stores, f"{root}/forecast_log", config.model, config.per_batch
         )
         self.archiver = Archiver(spark, f"{root}/archive")
         self._readers = {"consumer": self.consumer, "archiver": self.archiver}
@@ -70,8 +73,13 @@ class Pipeline:
     def start(
         self, cycles: DataFrame, poll_every: str = "15 minutes", consume_every: str = "1 minute"
     ) -> list[StreamingQuery]:
-        """Start all stages and leave them running."""
+        """Start all stages and leave them running, once the readers have taken in any backlog."""
         poller = self.poller.start(cycles, f"{self._restart}/poller", poll_every)
+        try:
+            self.drain_topics()
+        except BaseException:
+            poller.stop()
+            raise
         return [poller, *self._start_readers(consume_every)]
 
     def catch_up(self, cycles: DataFrame) -> None:
@@ -94,6 +102,8 @@ class Pipeline:
             # If one reader fails, the others must not go on writing behind the caller's back.
             for query in queries:
                 query.stop()
+        for job in self._readers.values():
+            job.conclude()
 
     def region_account(self) -> DataFrame:
         """What the archive, the weather store and the prediction store hold for each region."""
@@ -119,6 +129,6 @@ class Pipeline:
 
     def _start_readers(self, every: str | None) -> list[StreamingQuery]:
         return [
-            job.start(self.topics.read_messages(), f"{self._restart}/{name}", every)
+            job.start(self.topics.read_messages(not every), f"{self._restart}/{name}", every)
             for name, job in self._readers.items()
         ]

@@ -24,6 +24,7 @@ class Poller(MicroBatchJob):
 
     Under `log_path` it keeps all `answers` and the `dropped_cycles`. The answers are stored before
     anything else happens, so a restart neither pays for the calls again nor sees other answers.
+    The dropped cycles are stored last and mark the batch as finished, so it is never sent again.
     """
 
     def __init__(
@@ -45,11 +46,14 @@ class Poller(MicroBatchJob):
         self.dropped_cycles = AppendLog(spark, f"{log_path}/dropped_cycles", _DROPPED)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        requests = polling.plan_requests(self._stations, rows, self._endpoint)
-        self.answers.append(polling.fetch_readings(requests, self._transport), batch)
+        if self.dropped_cycles.has(batch):
+            return
+        if not self.answers.has(batch):
+            requests = polling.plan_requests(self._stations, rows, self._endpoint)
+            self.answers.append(polling.fetch_readings(requests, self._transport), batch)
         answers = self.answers.read(batch)
         with cached(polling.gate_cycles(rows, answers, self._expected)) as gate:
-            self.dropped_cycles.append(gate.where(F.col("verdict") != "published"), batch)
             complete = polling.keep_successful_pairs(polling.keep_complete_cycles(answers, gate))
             messages = polling.collect_cycle(polling.tag_readings(complete))
             self._topics.publish_messages(messages, batch)
+            self.dropped_cycles.append(gate.where(F.col("verdict") != "published"), batch)

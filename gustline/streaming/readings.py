@@ -7,10 +7,11 @@ from gustline.forecasting.models import OUTCOME, ForecastModel, LinearTrend
 from gustline.functions.times import HOUR_S, epoch_date, utc_date
 from gustline.operators.decoding import READING_ORDER, keyed_readings
 from gustline.operators.observations import is_plausible
-from gustline.operators.skew import first_per_key, last_per_key, lookup
+from gustline.operators.skew import lookup
 from gustline.schemas import STORED_FIELDS
 from gustline.session import cached
-from gustline.sources.tables import AppendLog, Batch, VersionedTable
+from gustline.sources.changes import ChangeTable, Fold
+from gustline.sources.tables import AppendLog, Batch
 from gustline.streaming.job import MicroBatchJob
 
 
@@ -30,19 +31,17 @@ class DistinctObservations(MicroBatchJob):
         self, spark: SparkSession, path: str, too_late_path: str, max_age_s: int = HOUR_S
     ) -> None:
         schema = _reading_schema(*self.COLUMNS)
-        self.table = VersionedTable(spark, path, f"{schema}, obs_date date", "obs_date")
+        first_sent = Fold.first(["obs_date", "region", "dt"], self.COLUMNS, READING_ORDER)
+        self.table = ChangeTable(spark, path, f"{schema}, obs_date date", first_sent, "obs_date")
         self.too_late = AppendLog(spark, too_late_path, schema)
         self._max_age_s = max_age_s
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return first_per_key(stored.unionByName(new), ["region", "dt"], READING_ORDER)
-
         is_late = F.unix_seconds("sent_at") - F.col("dt") > self._max_age_s
         with cached(keyed_readings(rows, *self.COLUMNS)) as readings:
             self.too_late.append(readings.where(is_late), batch)
             on_time = readings.where(~is_late).withColumn("obs_date", epoch_date("dt"))
-            self.table.merge(on_time, keep_first, batch)
+            self.table.add(on_time, batch)
 
 
 class LatestConditions(MicroBatchJob):
@@ -51,12 +50,11 @@ class LatestConditions(MicroBatchJob):
     COLUMNS = ("temp", "feels_like", "humidity", "wind_speed", "description", "icon")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, _reading_schema(*self.COLUMNS))
+        newest = Fold.last(["region"], self.COLUMNS, ["dt", *READING_ORDER])
+        self.table = ChangeTable(spark, path, _reading_schema(*self.COLUMNS), newest)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        candidates = keyed_readings(rows, *self.COLUMNS).unionByName(self.table.read())
-        newest = last_per_key(candidates, ["region"], ["dt", *READING_ORDER])
-        self.table.replace(newest, batch=batch)
+        self.table.add(keyed_readings(rows, *self.COLUMNS), batch)
 
 
 class SlidingTemperature(MicroBatchJob):
@@ -66,12 +64,22 @@ class SlidingTemperature(MicroBatchJob):
     _WINDOWS = """
         region string, window_start timestamp, n_readings bigint, min_temp double,
         max_temp double, mean_temp double, window_date date"""
+    _ADDED_UP = Fold(
+        ["window_date", "region", "window_start"],
+        {
+            "n_readings": "sum(n_readings)",
+            "min_temp": "min(min_temp)",
+            "max_temp": "max(max_temp)",
+            "mean_temp": "sum(mean_temp * n_readings) / sum(n_readings)",
+        },
+    )
 
     def __init__(
         self, spark: SparkSession, path: str, length: str = "1 hour", slide: str = "15 minutes"
     ) -> None:
-        self.table = VersionedTable(spark, path, self._WINDOWS, "window_date")
-        self._counted = VersionedTable(spark, f"{path}/_counted", self._COUNTED, "obs_date")
+        self.table = ChangeTable(spark, path, self._WINDOWS, self._ADDED_UP, "window_date")
+        once = Fold.distinct("obs_date", "region", "dt", "temp")
+        self._counted = ChangeTable(spark, f"{path}/_counted", self._COUNTED, once, "obs_date")
         self._length = length
         self._slide = slide
 
@@ -80,11 +88,11 @@ class SlidingTemperature(MicroBatchJob):
         plausible = keyed_readings(rows, "temp").where(is_plausible("temp"))
         dated = plausible.select(*key, epoch_date("dt").alias("obs_date"))
         with cached(dated.distinct()) as offered:
-            counted = self._counted.read(self._counted.dates_of(offered))
+            counted = self._counted.logged_around(offered, "dt")
             new = offered.join(counted, key, "left_anti")
             # The readings are recorded last, so a repeated batch finds the same ones new.
-            self.table.merge(self._windows_of(new), _add_windows, batch)
-            self._counted.append(new, batch)
+            self.table.add_folded(self._windows_of(new), batch)
+            self._counted.add_folded(new, batch)
 
     def _windows_of(self, readings: DataFrame) -> DataFrame:
         window = F.window(F.timestamp_seconds("dt"), self._length, self._slide)
@@ -97,25 +105,12 @@ class SlidingTemperature(MicroBatchJob):
         return windows.withColumn("window_date", utc_date("window_start"))
 
 
-def _add_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
-    n_readings = F.sum("n_readings")
-    return (
-        stored.unionByName(new)
-        .groupBy("region", "window_start", "window_date")
-        .agg(
-            n_readings.alias("n_readings"),
-            F.min("min_temp").alias("min_temp"),
-            F.max("max_temp").alias("max_temp"),
-            (F.sum(F.col("mean_temp") * F.col("n_readings")) / n_readings).alias("mean_temp"),
-        )
-    )
-
-
 class ForecastWithMemory(MicroBatchJob):
     """Remembers each region's recent readings, and forecasts again whenever they change.
 
     The memory reaches `memory_s` back from the region's newest reading and holds one reading per
-    second at most, the last one sent. `table` holds the model's latest outcome for each region.
+    second at most, the last one sent. `table` holds the model's latest outcome for each region,
+    and as `revision` a number that rises with the batch that made it.
     """
 
     _COLUMNS = ("temp", "lat", "lon")
@@ -127,24 +122,35 @@ class ForecastWithMemory(MicroBatchJob):
         model: ForecastModel = LinearTrend(),
         memory_s: int = 3 * HOUR_S,
     ) -> None:
-        self.table = VersionedTable(spark, path, f"region string, {OUTCOME}")
-        schema = f"{_reading_schema(*self._COLUMNS)}, is_new boolean"
-        self._memory = VersionedTable(spark, f"{path}/_memory", schema)
+        latest = Fold.last(["region"], ["n_points", "predictions", "error"], ["revision"])
+        self.table = ChangeTable(spark, path, f"region string, {OUTCOME}, revision bigint", latest)
+        self._memory = ChangeTable(
+            spark,
+            f"{path}/_memory",
+            f"{_reading_schema(*self._COLUMNS)}, revision bigint",
+            Fold.last(["region", "dt"], [*self._COLUMNS, "revision"], READING_ORDER),
+            sort_by=["region"],
+            prune=self._recent,
+        )
         self._model = model
         self._memory_s = memory_s
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        if self.table.log.has(batch):
+            return
+        revision = F.lit(self.table.log.version())
         readings = keyed_readings(rows, *self._COLUMNS).where(is_plausible("temp"))
-        known = readings.withColumn("is_new", F.lit(True)).unionByName(
-            self._memory.read().withColumn("is_new", F.lit(False))
-        )
-        with cached(last_per_key(known, ["region", "dt"], READING_ORDER)) as points:
-            newest = points.groupBy("region").agg(F.max("dt").alias("newest"))
-            is_recent = F.col("newest") - F.col("dt") <= self._memory_s
-            self._memory.replace(lookup(points, newest, ["region"]).where(is_recent), batch=batch)
-
-        memory = self._memory.read()
-        changed = memory.where("is_new").select("region").distinct()
-        renewed = self._model(lookup(memory, changed, ["region"], "left_semi"), ["region"])
-        standing = self.table.read().join(changed, "region", "left_anti")
-        self.table.replace(standing.unionByName(renewed), batch=batch)
+        self._memory.add(readings.withColumn("revision", revision), batch)
+
+        def of_changed_regions(points: DataFrame) -> DataFrame:
+            changed = points.where(F.col("revision") == revision).select("region").distinct()
+            return lookup(points, changed, ["region"], "left_semi")
+
+        with cached(self._memory.fold(of_changed_regions(self._memory.log.read()))) as points:
+            renewed = self._model(of_changed_regions(self._recent(points)), ["region"])
+            self.table.add_folded(renewed.withColumn("revision", revision), batch)
+
+    def _recent(self, points: DataFrame) -> DataFrame:
+        newest = points.groupBy("region").agg(F.max("dt").alias("newest"))
+        is_recent = F.col("newest") - F.col("dt") <= self._memory_s
+        return lookup(points, newest, ["region"]).where(is_recent).drop("newest")

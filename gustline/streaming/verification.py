@@ -9,13 +9,16 @@ from gustline.operators.observations import is_plausible, keyed_rows
 from gustline.operators.replies import usable_forecasts
 from gustline.operators.skew import lookup
 from gustline.session import cached
-from gustline.sources.tables import Batch, VersionedTable
+from gustline.sources.changes import ChangeTable, Fold
+from gustline.sources.tables import Batch
 from gustline.streaming.job import MicroBatchJob
 
-_OBSERVATIONS = "region string, dt bigint, temp double, obs_date date"
+_OBSERVATIONS = "region string, slot bigint, dt bigint, temp double, obs_date date"
 _FORECASTS = """
     reply_id bigint, pos int, region string, forecast_at timestamp, temperature double,
-    n_observations bigint, observed_temp double, forecast_date date"""
+    slot bigint, n_observations bigint, observed_temp double, revision bigint, forecast_date date"""
+_FORECAST = ["forecast_date", "region", "slot", "forecast_at", "reply_id", "pos", "temperature"]
+_SLOT = ["region", "slot"]
 
 
 def replies_and_observations(replies: DataFrame, history: DataFrame) -> DataFrame:
@@ -31,38 +34,44 @@ class ForecastVerification(MicroBatchJob):
     """Keeps every forecast with the mean of the distinct observations in its region and slot.
 
     A forecast that is still waiting has no observations. Either side may come first, by any time.
+    A batch verifies only its own forecasts and those in whose slots it has observations.
     """
 
     def __init__(self, spark: SparkSession, path: str, slot_s: int = QUARTER_HOUR_S) -> None:
-        self.table = VersionedTable(spark, path, _FORECASTS, "forecast_date", sort_by=["region"])
-        self._observed = VersionedTable(
-            spark, f"{path}/_observed", _OBSERVATIONS, "obs_date", sort_by=["region"]
+        latest = Fold.last(_FORECAST, ["n_observations", "observed_temp"], ["revision"])
+        self.table = ChangeTable(spark, path, _FORECASTS, latest, "forecast_date", ["region"])
+        once = Fold.distinct("obs_date", "region", "slot", "dt", "temp")
+        self._observed = ChangeTable(
+            spark, f"{path}/_observed", _OBSERVATIONS, once, "obs_date", sort_by=["slot"]
         )
         self._slot_s = slot_s
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        slot = floor_div("dt", self._slot_s).alias("slot")
         observations = rows.where(F.col("observation").isNotNull()).select("observation.*")
-        self._observed.append(observations, batch)
-        forecasts = usable_forecasts(rows.select("reply.*")).select(
-            "reply_id",
-            "pos",
-            "region",
-            F.timestamp_seconds("dt").alias("forecast_at"),
-            "temperature",
-            epoch_date("dt").alias("forecast_date"),
+        observations = observations.select("*", slot)
+        self._observed.add(observations, batch)
+
+        timed = usable_forecasts(rows.select("reply.*")).withColumns(
+            {"forecast_at": F.timestamp_seconds("dt"), "forecast_date": epoch_date("dt")}
+        )
+        earlier = self.table.logged_around(
+            observations.withColumnRenamed("obs_date", "forecast_date"), "slot"
         )
-        with cached(forecasts):
-            dates, waiting = self.table.dates_of(forecasts), self.table.dates()
-            if waiting - dates:
-                dates |= waiting & self._observed.dates_of(observations)
-            known = self.table.read(dates).select(*forecasts.columns).union(forecasts).distinct()
-            self.table.replace(self._verified(known, self._observed.read(dates)), dates, batch)
+        touched = lookup(earlier, observations.select(*_SLOT).distinct(), _SLOT, "left_semi")
+        due = timed.select("*", slot).select(*_FORECAST).union(touched.select(*_FORECAST))
+        with cached(due.distinct()) as forecasts:
+            revision = F.lit(self.table.log.version())
+            self.table.add_folded(self._verified(forecasts).withColumn("revision", revision), batch)
 
-    def _verified(self, forecasts: DataFrame, observations: DataFrame) -> DataFrame:
-        slot = floor_div("dt", self._slot_s).alias("slot")
-        slots = observations.distinct().groupBy("region", slot)
+    def read(self) -> DataFrame:
+        """Every forecast, with what has been observed for it so far."""
+        return self.table.read().drop("slot", "revision", "forecast_date")
+
+    def _verified(self, forecasts: DataFrame) -> DataFrame:
+        wanted = forecasts.withColumnRenamed("forecast_date", "obs_date")
+        slots = self._observed.logged_around(wanted, "slot").distinct().groupBy(*_SLOT)
         means = slots.agg(
             F.count("*").alias("n_observations"), F.avg("temp").alias("observed_temp")
         )
-        slotted = forecasts.withColumn("dt", F.unix_seconds("forecast_at")).select("*", slot)
-        return lookup(slotted, means, ["region", "slot"]).fillna({"n_observations": 0})
+        return lookup(forecasts, means, _SLOT).fillna({"n_observations": 0})
