@@ -7,6 +7,7 @@ import pytest
 
 from gustline.forecasting import models
 from tests.support.comparison import assert_rows, records_of
+from tests.support.services import counting_service
 from tests.support.tables import T0, at, frame, text_at
 
 POINTS = "region string, dt bigint, temp double, lat double, lon double"
@@ -44,11 +45,11 @@ def test_a_python_model_gets_ordered_series_and_fails_alone(spark):
 
     points = [("good", T0 + 5, 3.0, 20.0, 1.0), ("good", T0, 9.0, 10.0, 1.0)]
     points += [("bad", T0, 1.0, None, None), *(("long", T0 - i, 4.0, 1.0, 1.0) for i in range(3))]
-    model = models.SeriesModel(last_plus_latitude, "mine", 2, models.LinearTrend(steps=1))
+    model = models.SeriesModel(last_plus_latitude, "mine")
     assert outcomes_of(model, spark, points) == {
         "good": ([(text_at(T0 + 3_605), 13.0, "mine", '{"low":1.5}')], None),
         "bad": ([], "ValueError: nowhere"),
-        "long": ([(text_at(T0 + 900), 4.0, "trend", None)], None),
+        "long": ([(text_at(T0 + 3_600), 5.0, "mine", '{"low":1.5}')], None),
     }
 
 
@@ -65,7 +66,7 @@ def remote():
         troubles = {1: (503, "busy"), 2: (200, "<html>")}
         return troubles.get(request["latitude"], (200, json.dumps({"predictions": [item]})))
 
-    return models.RemoteModel("https://f.example", models.HttpClient(send=send), max_points=10)
+    return models.RemoteModel("https://f.example", models.HttpClient(send=send))
 
 
 def test_each_kind_of_remote_failure_is_reported(spark, remote):
@@ -79,8 +80,20 @@ def test_each_kind_of_remote_failure_is_reported(spark, remote):
     }
 
 
-def test_a_long_series_reaches_the_service_whole(as_if_large, remote):
-    points = [("long", T0 + i, 1.0, 0.0, 0.0) for i in range(25)]
-    sizes = {4: 5.0, 14: 10.0, 24: 10.0}
-    parts = [(text_at(T0 + last), size, None, None) for last, size in sizes.items()]
-    assert outcomes_of(remote, as_if_large, points) == {"long": (parts, None)}
+def one_series(spark, n_points):
+    columns = "'long' AS region", f"{T0} - id AS dt", "1d AS temp", "0d AS lat", "0d AS lon"
+    return spark.range(n_points).selectExpr(*columns)
+
+
+def test_a_very_long_series_reaches_a_python_model_whole(spark):
+    def count(latitude, longitude, series):
+        return pd.DataFrame({"timestamp": series.ds.tail(1), "temperature": len(series)})
+
+    outcomes = models.SeriesModel(count)(one_series(spark, 2_000_001), ["region"])
+    assert_rows(models.forecast_steps(outcomes), [("long", 1, at(T0), 2_000_001.0, 2_000_001)])
+
+
+def test_a_long_series_reaches_the_service_in_one_request(spark):
+    model = models.RemoteModel("https://f.example", counting_service())
+    outcomes = model(one_series(spark, 200_001), ["region"])
+    assert_rows(models.forecast_steps(outcomes), [("long", 1, at(T0), 200_001.0, 200_001)])

@@ -6,15 +6,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.maintenance.daily_totals import DailyTotals
+from gustline.maintenance.predictions import expire
 from gustline.maintenance.recovery import repaired_readings
-from gustline.maintenance.weather import history_messages
+from gustline.maintenance.weather import history_messages, republish
 from gustline.operators.decoding import decode_readings, to_stored_form
 from gustline.plans.catalog import PLANS
 from gustline.plans.sql import equivalent_sql
 from gustline.schemas import OBSERVATION_COLUMNS, STORED_FIELDS
+from gustline.sources.outputs import read_output
+from gustline.sources.stores import PredictionStore, WeatherStore
+from gustline.sources.tables import Batch
 from tests.support.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.support.crashes import stopping_before
-from tests.support.tables import T0, at, frame, history_rows, message, reading, text_at
+from tests.support.tables import (
+    RANKED,
+    T0,
+    add_file,
+    at,
+    frame,
+    history_rows,
+    message,
+    reading,
+    text_at,
+)
 
 
 @pytest.mark.parametrize(
@@ -71,10 +85,62 @@ def test_repairs_combine_and_leave_sound_readings_out(spark):
     sent = [message(1, 0, T0, readings), message(1, 1, T0, json.dumps(readings).encode()[:-9])]
     repaired = repaired_readings(frame(spark, "topic_messages", sent))
     assert_rows(
-        repaired.drop("feed_id", "feels_like", "dew_point"),
+        repaired.select("msg_offset", "pos", "region", "timestamp", "temp", *repaired.columns[-3:]),
         [
-            (0, 1, "b", at(T0), 21.0, False, True, True),
-            (1, 0, "a", at(T0), 20.0, True, False, False),
-            (1, 1, "b", at(T0), 21.0, True, True, True),
+            (0, 1, "b", text_at(T0), 21.0, False, True, True),
+            (1, 0, "a", text_at(T0), 20.0, True, False, False),
+            (1, 1, "b", text_at(T0), 21.0, True, True, True),
         ],
     )
+
+
+def test_a_message_cut_at_any_byte_gives_its_whole_readings_to_the_store(spark, tmp_path):
+    # Made-up damage: brackets and quotes inside a string, an inner object, and two wrong units.
+    odd = {"data_weather_main": 'é "}]\\', "extra": {"a": [{}]}, "data_humidity": 40}
+    odd |= {"data_sunrise": T0 * 1_000, "data_dew_point": 283.15}
+    one = json.dumps(reading("a", T0, 20.0, **odd), ensure_ascii=False).encode()
+    whole = b"[" + b",".join([one] * 3)
+    sent = [message(1, cut, T0, whole[:cut]) for cut in range(len(whole))]
+    sent.append(message(1, len(whole), T0, whole + bytes(9) + b"},{}]"))
+    store = WeatherStore(spark, str(tmp_path))
+    repaired = repaired_readings(frame(spark, "topic_messages", sent))
+    store.append_observations(repaired, Batch.one_off())
+    columns = "main", "humidity", "sunrise", "dew_point", "temp", "lat"
+    values = 'é "}]\\', 40, text_at(T0), 10.0, 20.0, 1.5
+    assert_rows(
+        store.read().select("msg_offset", *columns),
+        [(cut, *values) for cut in range(len(whole) + 1) for _ in range(cut // (len(one) + 1))],
+    )
+
+
+def test_republishing_a_grown_store_sends_every_row_once(spark, tmp_path):
+    first = [("a", T0 + 100 + n // 2, 1.0) for n in range(10)]
+    grown = [*first, first[0], *(("a", T0 + 9 * n, 2.0) for n in range(29))]
+    for points in (first, grown[::-1], grown):
+        messages = republish(frame(spark, "weather_history", history_rows(points)), str(tmp_path))
+    chunks = {n: json.loads(value) for n, value in rows_of(messages.select("chunk", "msg_value"))}
+    assert {chunk: len(readings) for chunk, readings in chunks.items()} == {0: 10, 1: 26, 2: 4}
+    sent = [("a", one["data_dt"], one["data_temp"]) for own in chunks.values() for one in own]
+    assert sorted(sent) == sorted(grown)
+
+
+def test_an_expired_prediction_keeps_its_other_fields(spark, tmp_path):
+    store = PredictionStore(spark, f"{tmp_path}/store")
+    store.upsert_predictions(frame(spark, RANKED, [("a", text_at(T0), 1.0, "m", '{"low":0}', [1])]))
+    history = frame(spark, "weather_history", history_rows([("a", T0 + 86_400, 2.0)]))
+    removed = expire(store, history, f"{tmp_path}/removed")
+    assert_rows(removed.select("other_fields", "fate"), [('{"low":0}', "expired")])
+    assert_rows(store.read(), [])
+
+
+def test_spellings_of_one_time_become_one_forecast(spark, tmp_path):
+    spellings = ["2024-03-30 00:00:00", " 2024-03-30T00:00Z ", "2024-03-29T20:30:00.000-03:30"]
+    unknown = ["2024-03-30", "2024-02-30 00:00", "2024-03-30 00:00+18:01", "2024-03-30 24:00", None]
+    stored = [(n, "a", text, 1.0, f"m{n}") for n, text in enumerate([*spellings, *unknown])]
+    add_file(tmp_path, "stored_predictions", stored)
+    body = json.dumps({"predictions": [{"timestamp": spellings[0], "temperature": 7.0}]})
+    add_file(tmp_path, "forecast_replies", [(1, "a", at(0), 200, body)] * 2)
+    merged = PLANS["normalize_forecast_times"](spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(merged, [("a", at(T0), at(T0).date(), 7.0, "m0", 4, 3)])
+    quarantine = read_output(spark, f"{tmp_path}/out/forecast_quarantine")
+    assert_rows(quarantine.select("timestamp"), zip(unknown))

@@ -20,11 +20,14 @@ def test_a_request_has_the_first_full_position_and_keeps_null_values(spark):
     assert unplaced["request"] is None
 
 
-def test_a_long_series_is_cut_into_requests_that_lose_no_point(as_if_large):
+def test_a_long_series_is_one_request_built_from_fragments(as_if_large):
     points = frame(as_if_large, POINTS, [("a", T0 + i, i / 2, i + 1.0, 2.0) for i in range(25)])
-    requests = series.collect_series(points, ["region"], ["dt"], max_points=10)
-    assert_rows(requests.select("first_pos", "n_points"), [(0, 25), (5, 25), (15, 25)])
+    (whole,) = records_of(series.collect_series(points, ["region"], ["dt"]))
+    data = [{"ds": text_at(T0 + i), "y": i / 2} for i in range(25)]
+    assert json.loads(whole["request"]) == {"latitude": 1.0, "longitude": 2.0, "data": data}
+    fragments = series.request_fragments(points, ["region"], ["dt"])
+    assert_rows(fragments.select("first_pos"), [(0,), (7,), (14,), (21,)])
     assert_rows(
-        series.unpack_requests(requests, ["region"]),
+        series.unpack_requests(fragments, ["region"]),
         [("a", i, 1.0, 2.0, text_at(T0 + i), i / 2) for i in range(25)],
     )

@@ -1,10 +1,9 @@
 """Every plan against its plain SQL, on sample, messy and empty tables, and the shape it runs in."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import Future
-from typing import NamedTuple
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,22 +12,16 @@ from gustline.plans.catalog import PLANS
 from gustline.plans.sql import equivalent_sql
 from tests.support.comparison import assert_matches_sql
 from tests.support.parallel import run_selected
-from tests.support.tables import physical_plan
+from tests.support.plans import recorded_plans
+from tests.support.services import counting_service
 
 SQL = equivalent_sql()
-
-
-class Run(NamedTuple):
-    rows: pa.Table
-    plan: str
+OPTIONS = defaultdict(dict, forecast_with_external_service={"client": counting_service()})
 
 
 def _runs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
-    def run(name: str) -> Run:
-        result = PLANS[name](spark, data_dir)
-        return Run(result.toArrow(), physical_plan(result))
-
-    return run_selected(request, run)
+    with recorded_plans(spark) as run:
+        return run_selected(request, lambda name: run(PLANS[name], data_dir, **OPTIONS[name]))
 
 
 @pytest.fixture(scope="module")
@@ -67,12 +60,17 @@ def test_matches_sql_on_messy_tables_with_groups_split(name, on_messy, messy_dir
 @pytest.mark.parametrize("name", PLANS)
 def test_runs_in_a_shape_that_scales(name, on_messy):
     """No cross join, no row-by-row Python, and no global window but over one total per block."""
-    plan = on_messy[name].result().plan
+    plan = on_messy[name].result().plans
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     global_windows = re.findall(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition.*\n(.*)", plan)
     assert all(f"HashAggregate(keys=[{BLOCK}#" in source for source in global_windows)
 
 
+@pytest.mark.parametrize("name", ["compact_weather_store", "stream_sliding_temperature"])
+def test_the_shape_of_written_and_streamed_work_is_seen_too(name, on_messy):
+    assert "Aggregate" in on_messy[name].result().plans
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_empty_tables_give_no_rows(name, on_empty):
     assert on_empty[name].result().rows.num_rows == 0

@@ -4,7 +4,7 @@ import pytest
 
 from gustline.plans.catalog import PLANS
 from gustline.plans.sql import equivalent_sql, with_shared
-from gustline.sources.tables import read_output
+from gustline.sources.outputs import read_output
 from tests.support.comparison import assert_matches_sql, run_sql
 from tests.support.parallel import run_selected
 

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from gustline.sources.clock import cycles_between
 from gustline.sources.http_client import HttpClient, send_with_urllib
+from gustline.sources.inputs import read_table
 from gustline.sources.station_lists import read_stations
+from gustline.sources.tables import Batch
 from gustline.sources.topics import KafkaTopics
+from gustline.sources.weather_service import RecordedWeatherService
 from tests.support.comparison import assert_rows, rows_of
 from tests.support.tables import T0, at, frame, message, physical_plan
 
@@ -50,8 +53,30 @@ def test_a_payload_goes_out_with_a_get_and_an_error_status_comes_back_as_an_answ
     assert (request.method, request.data, options) == ("GET", b"{}", {"timeout": 3.0})
 
 
-def test_kafka_records_keep_feed_order_and_bytes(spark):
-    topics = KafkaTopics(spark, "broker.example:9092", "weather.")
+def test_a_finished_batch_goes_to_kafka_once_and_feed_0_to_the_plain_topic(spark, tmp_path):
+    messages = frame(spark, "topic_messages", [message(0, 1, T0, b"a"), message(7, 1, T0, b"b")])
+
+    def publish(send):
+        topics = KafkaTopics(spark, "broker.example:9092", "weather", str(tmp_path))
+        with patch.object(topics, "send", side_effect=send):
+            topics.publish_messages(messages, Batch("poller", 3))
+
+    with pytest.raises(ConnectionError):
+        publish(ConnectionError)
+    sent = []
+    for _ in range(2):
+        publish(lambda records: sent.extend(rows_of(records)))
+    assert sent == [("weather", b"a"), ("weather7", b"b")]
+
+
+def test_recorded_answers_are_read_only_for_the_times_asked(spark, messy_dir):
+    service = RecordedWeatherService(read_table(spark, messy_dir, "api_responses"))
+    answers = service(frame(spark, "station_id bigint, dt bigint", [(1, 50), (2, 70)]))
+    assert "GreaterThanOrEqual(dt,50), LessThanOrEqual(dt,70)" in physical_plan(answers)
+
+
+def test_kafka_records_keep_feed_order_and_bytes(spark, tmp_path):
+    topics = KafkaTopics(spark, "broker.example:9092", "weather.", str(tmp_path))
     sent = [message(7, offset, T0, bytes([offset])) for offset in (3, 1, 2)]
     records = topics.to_records(frame(spark, "topic_messages", sent))
     assert [tuple(row) for row in records.collect()] == [

@@ -41,9 +41,11 @@ def test_a_log_is_plain_parquet(spark, tmp_path):
     assert_rows(log.read(Batch("writer", 1)), ROWS[:1])
 
 
-def test_a_merge_rewrites_only_the_dates_it_touches(spark, table):
+def test_a_replacement_rewrites_only_the_dates_it_names(spark, table):
     earlier, untouched = table.read(), table.read({"2024-04-02", UNDATED}).inputFiles()
-    dates = table.merge(frame(spark, SCHEMA, [(9, MONDAY)]), lambda stored, new: stored.union(new))
+    added = frame(spark, SCHEMA, [(9, MONDAY)])
+    dates = table.dates_of(added)
+    table.replace(table.read(dates).union(added), dates)
     assert dates == {"2024-04-01"}
     assert_rows(table.read(), [*ROWS, (9, MONDAY)])
     assert set(untouched) < set(table.read().inputFiles())
@@ -73,7 +75,7 @@ def test_a_reader_sees_the_changes_of_another_writer(spark, tmp_path, table):
 
 def test_a_running_writer_never_lists_its_old_versions(spark, table):
     with patch.object(Folder, "last_match", side_effect=AssertionError):
-        table.merge(frame(spark, SCHEMA, [(9, MONDAY)]), lambda stored, new: new)
+        table.replace(frame(spark, SCHEMA, [(9, MONDAY)]), {"2024-04-01"})
         assert table.version() == 2
 
 

@@ -1,4 +1,5 @@
 from gustline.plans.live import stream_hourly_extremes
+from gustline.sources.outputs import read_output
 from tests.support.comparison import assert_rows
 from tests.support.tables import T0, add_file, at, message, reading
 
@@ -15,3 +16,5 @@ def test_an_hour_is_written_once_it_closes_and_never_again(spark, tmp_path):
     closed = [("a", at(T0), 3.0, 5.0, 3.0)]
     assert_rows(hours_after(2, 4_200, reading("b", T0 + 4_200, 0.0)), closed)
     assert_rows(hours_after(3, 4_300, reading("a", T0 + 120, -9.0)), closed)
+    too_late = read_output(spark, f"{tmp_path}/out/hourly_extremes_too_late")
+    assert_rows(too_late.select("region", "dt", "temp", "msg_offset"), [("a", T0 + 120, -9.0, 3)])

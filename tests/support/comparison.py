@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gustline.plans.sql import with_shared
-from gustline.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-8
 
@@ -30,11 +29,9 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over those input tables that `data_dir` holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                connection.read_parquet(str(files)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(files)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -2,9 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,9 +48,8 @@ def apply_to(spark: SparkSession, function: Callable, data_type: str, values: It
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    """What `explain` prints. Standard output is not used, as threads would mix theirs."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping | tuple]) -> None:

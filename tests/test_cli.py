@@ -3,7 +3,8 @@ import pytest
 from gustline import cli
 from gustline.plans.catalog import PLANS, options_of
 from gustline.plans.sql import equivalent_sql
-from gustline.sources.tables import publish_table, read_output
+from gustline.sources.outputs import read_output
+from gustline.sources.tables import publish_table
 from tests.support.comparison import assert_matches_sql, assert_rows
 from tests.support.tables import T0, at
 

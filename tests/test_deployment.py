@@ -10,8 +10,9 @@ from gustline.deployment import Deployment
 from gustline.maintenance.snapshot import write_snapshot
 from gustline.plans.catalog import PLANS
 from gustline.sources.inputs import read_table
+from gustline.sources.outputs import read_output
 from gustline.sources.station_lists import write_stations
-from gustline.sources.tables import read_output
+from gustline.sources.topics import KafkaTopics
 from gustline.streaming.live_tables import LIVE_TABLES
 from tests.support.comparison import assert_rows, rows_of
 from tests.support.parallel import wait_until
@@ -102,6 +103,29 @@ def test_mirrors_and_live_tables_follow_the_stores(spark, deploy, tmp_path, monk
         assert_rows(regions.distinct(), [("Ice Camp",)])
 
 
+def test_a_broken_list_is_reported_and_later_edits_change_nothing(spark, deploy, tmp_path):
+    # Made up: lists that were saved half-way through an edit, before the start and after it.
+    (tmp_path / "stations" / "feed_id=3").mkdir()
+    (tmp_path / "stations" / "feed_id=3" / "list.json").write_text('[{"name": "Ice')
+    pipeline = deploy(per_batch=True).pipeline(spark)
+    for file in tmp_path.glob("stations/feed_id=1/part-*"):
+        file.write_text("[{")
+    pipeline.backfill(at(T0), at(T0 + 3_600))
+    pipeline.drain_topics()
+    broken = read_output(spark, f"{tmp_path}/root/broken_station_lists")
+    assert_rows(broken.select("feed_id", "value"), [(3, '[{"name": "Ice')])
+    assert_rows(pipeline.consumer.outcomes.read().select("region", "n_points"), [("Ice Camp", 8)])
+
+
+def test_a_repeated_backfill_sends_nothing_to_kafka(spark, deploy, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopics, "send", lambda topics, records: sent.extend(rows_of(records)))
+    deployment = deploy(kafka={"servers": "broker.example:9092", "prefix": "weather-"})
+    for _ in range(2):
+        deployment.pipeline(spark).backfill(at(T0), at(T0 + 3_600))
+    assert [topic for topic, _ in sent] == ["weather-1"] * 4
+
+
 def test_an_unknown_live_table_is_refused(spark, deploy):
     with pytest.raises(ValueError, match="latest_conditions"):
         deploy(live_tables=["latest"]).pipeline(spark)
