@@ -2,8 +2,8 @@
 
 The *state* at a cut is the piece that holds the character before it. Few pieces can, and both
 chunks at a cut see them through a margin as wide as the longest piece. A chunk's transfer matrix
-has the best score from each state at its start to each at its end. Matrices multiply in the max-plus
-semiring, in any grouping.
+has the best score from each state at its start to each at its end. Matrices multiply in the
+max-plus semiring, in any grouping.
 """
 
 from collections.abc import Iterator, Sequence
