@@ -22,7 +22,7 @@ T = TypeVar("T")
 
 
 def text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -58,9 +58,10 @@ def attach(docs: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
     prefix = free_prefix(docs) + "joined_"
     theirs = table.toDF(*(prefix + name for name in table.columns))
     own_hash = prefix + "own_hash"
+    # Inside arrays nulls are equal, and Spark infers no filter that would set one scan apart.
     matches = [
-        F.col("doc_id").eqNullSafe(F.col(prefix + "doc_id")),
-        F.col(own_hash).eqNullSafe(F.col(prefix + "text_hash")),
+        F.col(own_hash) == F.col(prefix + "text_hash"),
+        F.array("doc_id") == F.array(prefix + "doc_id"),
     ]
     joined = docs.withColumn(own_hash, text_hash()).join(theirs, matches, how)
     added = {name: F.col(prefix + name) for name in table.columns if name not in KEY}

@@ -57,7 +57,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     originals = _digested(texts, unitigs(occurrences, min_words))
 
     # A unitig has no fork, so wherever its first edge occurs, all of it does.
-    copies = lookup(occurrences, originals, _EDGE, "inner").where("doc_id > source_id")
+    copies = lookup(occurrences, originals, _EDGE, "inner")
+    # From a plain comparison Spark would infer a filter on the texts, and shuffle them once more.
+    copies = copies.where(F.coalesce(F.col("doc_id") > F.col("source_id"), F.lit(False)))
     name = free_prefix(docs) + "copies"
     claims = copies.groupBy(*KEY).agg(_in_order("start", "n_words", "digest").alias(name))
     cut = sliced_udf(kmers.cut_verified, _RESULT)
