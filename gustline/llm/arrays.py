@@ -1,7 +1,5 @@
 """Texts, words and lists as flat NumPy arrays, for the work inside a task."""
 
-from collections.abc import Callable, Iterable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,30 +54,23 @@ class Words:
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
 
 
-class WordMemo:
-    """Remembers what a costly function gave for each word, and starts afresh when it is full."""
-
-    _CAPACITY = 96 * 2**20
-    _ENTRY_BYTES = 130
-
-    def __init__(self, value_type: pa.DataType) -> None:
-        self._value_type = value_type
-        self._known: dict[bytes, object] = {}
-        self._size = 0
-
-    def map(self, words: pa.Array, compute: Callable[[list[bytes]], Iterable]) -> pa.Array:
-        """The value of each word. `compute` is given the distinct words that are not known."""
-        if self._size > self._CAPACITY:
-            self._known, self._size = {}, 0
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        gaps = [index for index, value in enumerate(values) if value is None]
-        missing = [distinct[index] for index in gaps]
-        for index, word, value in zip(gaps, missing, compute(missing), strict=True):
-            values[index] = self._known[word] = value
-        self._size += self._ENTRY_BYTES * len(missing) + 3 * sum(map(len, missing))
-        return pa.array(values, self._value_type).take(encoded.indices)
+class EdgeHashes:
+    """Quick hashes of ranges of bytes, by their length and their first and last eight bytes."""
+
+    # An odd multiplier with well-mixed bits.
+    _MIX = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, data: bytes) -> None:
+        self._eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray | int = 0) -> np.ndarray:
+        hashes, lengths = seeds, (ends - starts).view(np.uint64)
+        unused_bits = 64 - 8 * np.minimum(lengths, 8)
+        for first in (starts, np.maximum(ends - 8, starts)):
+            own_bytes = self._eight_bytes[first] << unused_bits >> unused_bits
+            hashes = ((hashes + lengths) ^ own_bytes) * self._MIX
+            hashes ^= hashes >> 32
+        return hashes
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm import piece_chunks
-from gustline.llm.arrays import WordMemo, bounds_of, lists, packed, unpacked
+from gustline.llm.arrays import bounds_of, lists, packed, unpacked
 from gustline.llm.documents import KEY, Shipped, sliced_udf, text_hash, valid_text
+from gustline.llm.memo import WordMemo
 from gustline.llm.piece_chunks import Chunk
 from gustline.llm.pieces import PieceModel, backtrace, walk_trie
 from gustline.session import stored
@@ -86,8 +87,7 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
     """Return `doc_id`, `n_tokens`, `ids`, and `round_trip`: whether they decode to the text."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode(encode(texts, model_path), model_path)
+    decoded = decode(encode(docs, model_path), model_path)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -102,7 +102,7 @@ class _Encoder:
     def __init__(self, model: PieceModel, chunk_chars: int) -> None:
         self._model = model
         self._chunk_chars = chunk_chars
-        self._memo = WordMemo(pa.large_binary())
+        self._memo = WordMemo()
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
         return self._ids([self._model.normalize(text) for text in texts.to_pylist()])

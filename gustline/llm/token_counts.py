@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import WordMemo, structs, sums
+from gustline.llm.arrays import structs, sums, unpacked
 from gustline.llm.documents import Shipped, sliced_udf, valid_text, with_fields
+from gustline.llm.memo import WordMemo
 from gustline.llm.pieces import PieceModel, walk_trie
 
 
@@ -23,7 +24,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     No begin or end token is counted, so null and empty texts have none. Each row is counted by its
     text alone, and nothing is shuffled.
     """
-    counter = Shipped(docs.sparkSession, (PieceModel(model_path), WordMemo(pa.int64())))
+    counter = Shipped(docs.sparkSession, (PieceModel(model_path), WordMemo()))
     count = sliced_udf(partial(_count, counter), "n_pre_tokens bigint, n_tokens bigint")
     return with_fields(docs, count(valid_text()))
 
@@ -49,5 +50,9 @@ def terminal_counts(model: PieceModel, pre_tokens: list[bytes]) -> list[int]:
 def _count(counter: Shipped[tuple[PieceModel, WordMemo]], texts: pa.Array) -> pa.StructArray:
     model, memo = counter.get()
     pre_tokens, bounds = model.pre_tokens([model.normalize(text) for text in texts.to_pylist()])
-    counts = memo.map(pre_tokens, partial(terminal_counts, model)).to_numpy()
+
+    def packed_counts(unknown: list[bytes]) -> list[bytes]:
+        return [count.to_bytes(4, "little") for count in terminal_counts(model, unknown)]
+
+    counts = unpacked(memo.map(pre_tokens, packed_counts))[1].view("<u4")
     return structs(n_pre_tokens=bounds[1:] - bounds[:-1], n_tokens=sums(counts, bounds))

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gustline.llm.arrays import WHITESPACE, Texts, WordMemo, Words, bounds_of, unpacked
+from gustline.llm.arrays import WHITESPACE, Texts, Words, bounds_of, unpacked
+from gustline.llm.memo import WordMemo
 
-_WORDS_PER_CALL = 1_024
+_WORDS_PER_CALL = 256
 _ID_BYTES = 4
 
 
@@ -25,7 +26,7 @@ class DocumentTokenizer:
         self._library.no_padding()
         self._end_id = end_id
         self.size = max(*self._library.get_vocab().values(), end_id) + 1
-        self._memo = WordMemo(pa.large_binary()) if self._drops_white_space() else None
+        self._memo = WordMemo() if self._drops_white_space() else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
@@ -45,9 +46,11 @@ class DocumentTokenizer:
         packed = []
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._library.encode(" ".join(some), add_special_tokens=False)
             data = np.array(encoding.ids, np.uint32).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * _ID_BYTES
+            word_starts = bounds_of([len(word) + 1 for word in some])
+            token_starts = [start for start, _ in encoding.offsets]
+            bounds = np.searchsorted(token_starts, word_starts) * _ID_BYTES
             packed += [data[start:end] for start, end in pairwise(bounds.tolist())]
         return packed
 

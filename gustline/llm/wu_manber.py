@@ -14,16 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gustline.llm.arrays import Texts, Words, ranges
+from gustline.llm.arrays import EdgeHashes, Texts, Words, ranges
 
 _BLOCK_WORDS = 3
 _STRIPE_WORDS = 128
 _SLOTS_PER_PATTERN = 64
 _MAX_SLOT_BITS = 25
 
-# An odd multiplier with well-mixed bits.
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
 
 class WuManber:
     """The tables for `patterns`, each of `width` words with single spaces between them."""
@@ -85,21 +82,15 @@ class WuManber:
 
 
 class _WordHashes:
-    """Hashes words only when they are looked at, by their length and first and last 8 bytes."""
+    """Hashes words only when they are looked at."""
 
     def __init__(self, words: Words) -> None:
         self._words = words
-        data = words.texts.data + bytes(8)
-        self._eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        self._hashes = EdgeHashes(words.texts.data)
 
     def of(self, lasts: np.ndarray, steps_back: Sequence[int]) -> np.ndarray:
         hashes = np.zeros(len(lasts), np.uint64)
         for back in steps_back:
             starts, ends = self._words.starts[lasts - back], self._words.ends[lasts - back]
-            lengths = (ends - starts).view(np.uint64)
-            unused_bits = 64 - 8 * np.minimum(lengths, 8)
-            for first in (starts, np.maximum(ends - 8, starts)):
-                own_bytes = self._eight_bytes[first] << unused_bits >> unused_bits
-                hashes = ((hashes + lengths) ^ own_bytes) * _MIX
-                hashes ^= hashes >> 32
+            hashes = self._hashes.of(starts, ends, hashes)
         return hashes
