@@ -7,10 +7,12 @@ neighbours are barred, and the same recurrence gives exactly the ids of the BPE
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from math import inf
 from pathlib import Path
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +55,12 @@ class PieceModel:
         self.adds_space = self.normalize("a").startswith(" ")
         self._scores = {piece: library.get_score(token) for piece, token in self.ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._endings = {piece[skip:] for piece in self.ids for skip in range(len(piece))}
+        endings = {piece[skip:] for piece in self.ids for skip in range(len(piece))}
+        self._endings = {ending: self._pieces_ending(ending) for ending in endings}
         # A BPE model's scores are the ranks of its merges, a unigram model's are logarithms.
         self._merges = all(score.is_integer() for score in self._scores.values())
-        self._known_pairs: dict[int, bool] = {}
+        self._known_pairs: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._n_known_pairs = 0
 
     def normalize(self, text: str) -> str:
         return self._library.normalize(text).replace(_SPACE_MARK, " ")
@@ -85,37 +89,46 @@ class PieceModel:
 
     def step(self, cell: Cell | None, piece: str) -> Cell | None:
         """The cell of a cut that goes on with `piece`, or None if it may not."""
-        if cell is None or self._merges and not self._stay_apart(cell[1], piece):
+        if cell is None:
             return None
-        if piece in self._scores:
-            return cell[0] + self._scores[piece], piece, cell[2] + 1
-        return cell[0] + self._unknown_score, piece, cell[2] + len(piece.encode())
+        total, last, n_tokens = cell
+        score = self._scores.get(piece)
+        if score is None:
+            return total + self._unknown_score, piece, n_tokens + len(piece.encode())
+        if self._merges:
+            apart = self._known_pairs[piece].get(last)
+            if not (self._stay_apart(last, piece) if apart is None else apart):
+                return None
+        return total + score, piece, n_tokens + 1
 
     def best_cell(self, text: str, cells: list[Cell | None]) -> Cell | None:
         """The cell of `text[: len(cells)]`, given the `cells` of all shorter prefixes."""
-        best, end = None, len(cells)
-        for start in range(end - 1, -1, -1):
-            piece = text[start:end]
-            if piece in self._scores or start == end - 1:
-                cell = self.step(cells[start], piece)
-                if cell and (best is None or cell[0] >= best[0]):
-                    best = cell
-            elif piece not in self._endings:
-                break
+        end = len(cells)
+        start, pieces = end - 2, (text[end - 1],)
+        while start >= 0 and (longer := self._endings.get(text[start:end])):
+            start, pieces = start - 1, longer
+        best = None
+        for piece in pieces:
+            cell = self.step(cells[-len(piece)], piece)
+            if cell and self._merges:
+                return cell
+            if cell and (best is None or cell[0] > best[0]):
+                best = cell
         return best
 
+    def _pieces_ending(self, text: str) -> tuple[str, ...]:
+        """The pieces that a text ends with, longest first; its last character counts as one."""
+        tails = (text[skip:] for skip in range(len(text)))
+        return tuple(intern(tail) for tail in tails if tail in self.ids or len(tail) == 1)
+
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces ends with these two pieces."""
-        if right not in self.ids:
-            return True
-        pair = self.ids.get(left, -1) * self.size + self.ids[right]
-        known = self._known_pairs.get(pair)
-        if known is None:
-            if len(self._known_pairs) >= _MAX_KNOWN_PAIRS:
-                self._known_pairs.clear()
-            wanted = [left, right] if left in self.ids else [right]
-            known = self._known_pairs[pair] = self._merged("".join(wanted)) == wanted
-        return known
+        """Find out, and remember, whether merging the characters of two pieces gives these two."""
+        if self._n_known_pairs >= _MAX_KNOWN_PAIRS:
+            self._known_pairs, self._n_known_pairs = defaultdict(dict), 0
+        wanted = [left, right] if left in self.ids else [right]
+        self._known_pairs[right][left] = apart = self._merged("".join(wanted)) == wanted
+        self._n_known_pairs += 1
+        return apart
 
     def _merged(self, text: str) -> list[str]:
         symbols = list(text)
