@@ -118,7 +118,8 @@ def _digested(texts: DataFrame, paths: DataFrame) -> DataFrame:
     read = sliced_udf(kmers.span_digests, "array<binary>")
     sources = attach(texts, wanted, "inner").withColumn("digest", read("text", "path"))
     rows = sources.select("doc_id", F.inline(F.arrays_zip("path", "digest")))
-    return rows.select(F.col("doc_id").alias("source_id"), "path.*", "digest").drop("start")
+    rows = rows.select(F.col("doc_id").alias("source_id"), "path.*", "digest")
+    return rows.drop("start").distinct()
 
 
 def _varies(name: str) -> Column:
@@ -126,4 +127,5 @@ def _varies(name: str) -> Column:
 
 
 def _in_order(*names: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*names)))
+    """A document's values, once each however often its row is repeated."""
+    return F.sort_array(F.collect_set(F.struct(*names)))

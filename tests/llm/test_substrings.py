@@ -60,3 +60,9 @@ def test_the_texts_are_shuffled_once(as_if_large, tmp_path):
     assert sorted(row.n_removed for row in trimmed.collect()) == [0, 70]
     executed, _ = physical_plan(trimmed).split("Initial Plan")
     assert executed.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+
+
+def test_many_copies_of_a_row_do_not_multiply(spark):
+    docs = [(1, prose(1, 60)), (2, f"{prose(1, 55)} end")] * 3_000
+    trimmed = substrings.remove_repeated_passages(docs_frame(spark, docs))
+    assert_rows(trimmed.groupBy("doc_id", "n_removed").count(), [(1, 0, 3_000), (2, 55, 3_000)])
