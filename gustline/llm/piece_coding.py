@@ -22,6 +22,7 @@ from gustline.llm.documents import KEY, Shipped, sliced_udf, text_hash, valid_te
 from gustline.llm.memo import WordMemo
 from gustline.llm.piece_chunks import Chunk
 from gustline.llm.pieces import PieceModel, backtrace, walk_trie
+from gustline.operators.skew import explode_range
 from gustline.session import stored
 
 _CHUNK = pa.struct({"text": pa.string(), "first": pa.int32(), "last": pa.int32()})
@@ -65,7 +66,7 @@ def encode(
     placed = chunks.join(states.toDF(*(f"its_{name}" for name in states.columns)), same_chunk)
     traced = step(_Encoder.trace, "array<int>", *Chunk._fields, "its_states")
     giants = placed.withColumn("ids", traced).groupBy(*KEY, "n_rows").agg(_by_part("ids"))
-    giants = giants.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+    giants = explode_range(giants, "copy", F.lit(1), F.col("n_rows"), 1, may_be_long=False)
     return small.drop("text").unionByName(giants.select(*KEY, F.flatten("ids").alias("ids")))
 
 

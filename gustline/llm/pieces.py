@@ -30,11 +30,15 @@ PRE_TOKEN_START = re.compile(r"(?<=[^ ]) ")
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _MAX_KNOWN_PAIRS = 1_000_000
-_TERMINAL = ""
+_TRIE_DEPTH = 32
+_TERMINALS = ""
 
 
 class PieceModel:
-    """A unigram or BPE model with byte fallback. Pieces and texts hold plain spaces, not `▁`."""
+    """A unigram or BPE model with byte fallback. Pieces and texts hold plain spaces, not `▁`.
+
+    User-defined symbols get no special treatment: they count as ordinary pieces.
+    """
 
     def __init__(self, model_path: str) -> None:
         self._library = library = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
@@ -150,19 +154,22 @@ def backtrace(cells: Sequence[Cell | None]) -> list[str]:
     return pieces[::-1]
 
 
-def walk_trie(model: PieceModel, pre_tokens: Sequence[bytes]) -> Iterator[tuple[int, list[Cell]]]:
+def walk_trie(
+    model: PieceModel, pre_tokens: Sequence[bytes], for_backtrace: bool = True
+) -> Iterator[tuple[int, list[Cell]]]:
     """Put distinct pre-tokens in a trie, and compute the cell of each node once.
 
     Yields the number of each pre-token with the cells of its prefixes, which hold until the next.
+    The rest of a very long one hangs from a leaf, and keeps its early cells only `for_backtrace`.
     """
     root = {}
     for number, pre_token in enumerate(pre_tokens):
         node, text = root, pre_token.decode()
-        for character in text:
+        for character in text[:_TRIE_DEPTH]:
             if character not in node:
                 node[character] = text, {}
             node = node[character][1]
-        node[_TERMINAL] = number
+        node.setdefault(_TERMINALS, []).append((number, text))
 
     cells = [START]
     waiting = [(1, child) for child in root.values()]
@@ -170,8 +177,12 @@ def walk_trie(model: PieceModel, pre_tokens: Sequence[bytes]) -> Iterator[tuple[
         depth, (text, node) = waiting.pop()
         del cells[depth:]
         cells.append(model.best_cell(text, cells))
-        for character, child in node.items():
-            if character == _TERMINAL:
-                yield child, cells
-            else:
-                waiting.append((depth + 1, child))
+        for number, text in node.pop(_TERMINALS, ()):
+            del cells[depth + 1 :]
+            while len(cells) <= len(text):
+                cells.append(model.best_cell(text, cells))
+                if not for_backtrace and len(cells) > depth + model.longest + 1:
+                    cells[-model.longest - 1] = None
+            yield number, cells
+        for child in node.values():
+            waiting.append((depth + 1, child))

@@ -42,7 +42,7 @@ def token_totals(counted: DataFrame, *keys: str) -> DataFrame:
 def terminal_counts(model: PieceModel, pre_tokens: list[bytes]) -> list[int]:
     """The number of tokens of each of some distinct pre-tokens."""
     counts = [0] * len(pre_tokens)
-    for number, cells in walk_trie(model, pre_tokens):
+    for number, cells in walk_trie(model, pre_tokens, for_backtrace=False):
         _, _, counts[number] = cells[-1]
     return counts
 

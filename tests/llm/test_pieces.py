@@ -79,6 +79,14 @@ def test_a_shared_prefix_is_scored_once(bpe_path, bpe):
     assert scored.call_count == len(" weathering") + len("ver")
 
 
+def test_long_pre_tokens_with_one_beginning_are_counted_in_little_memory(bpe_path, bpe):
+    model, words = PieceModel(bpe_path), ["there" * 9 + end * 3_000 for end in ("ing", "漢", "")]
+    pre_tokens = [f" {word}".encode() for word in words]
+    assert token_counts.terminal_counts(model, pre_tokens) == list(map(len, bpe.encode(words)))
+    walked = walk_trie(model, pre_tokens, for_backtrace=False)
+    assert all(len(cells) - cells.count(None) < 60 for _, cells in walked)
+
+
 def test_giants_with_and_without_spaces_are_encoded_and_decoded(as_if_large, bpe_path, bpe):
     unspaced = "".join(random.Random(1).choices(["the", "re", "漢", "==", "😀"], k=400))
     docs = [(1, prose(1, 300)), (1, prose(1, 300)), (1, unspaced), (None, " " * 500), (2, "small")]
