@@ -56,23 +56,26 @@ class LanguageModel(NamedTuple):
 def train_language_model(
     labelled: DataFrame, docs_per_language: int = 5_000, max_languages: int = 256
 ) -> LanguageModel:
-    """Learn from `text` and `lang`, of about `docs_per_language` rows of each language at most.
+    """Learn from `text` and `lang`, of about `docs_per_language` distinct texts a language at most.
 
+    Texts are chosen by their hash, so neither copies nor the layout of the table sway the model.
     Rows without a language or a letter are left out. The executors count the n-grams and test the
     classifiers; what comes back is bounded by the numbers of languages, buckets and bits.
     """
     usable = labelled.select("lang", valid_text().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    n_texts = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(n_texts.orderBy("lang").take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages.")
     languages, code = list(sizes), codewords(len(sizes))
     if len(languages) < 2:
         return LanguageModel(languages, code, np.zeros((2**_BUCKET_BITS, 0), np.float32), code)
 
-    fractions = {name: min(1.0, docs_per_language / size) for name, size in sizes.items()}
+    fractions = F.lit([docs_per_language / size for size in sizes.values()])
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     label = F.array_position(F.lit(languages), F.col("lang")) - 1
-    sample = stored(usable.sampleBy("lang", fractions, seed=0).select(label.alias("label"), "text"))
+    sample = stored(usable.where(draw < fractions[label]).select(label.alias("label"), "text"))
     weights = _bit_weights(code, _ngram_counts(sample, len(languages)))
     return LanguageModel(languages, code, weights, _reliability(sample, code, weights))
 

@@ -52,7 +52,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_documents(spark, data_dir), report=counts)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "rejected_by")
+    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ DETECTORS = (
     Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([\w+/][\w+/=\s]*[\w+/=])"),
 )
 
-_PLACEHOLDER = re.compile(r"example|sample|dummy|change_?me|your[_-]|x{4}|123456|password", re.I)
+_PLACEHOLDER = re.compile(r"example|sample|dummy|change_?me|your[_-]|x{6}|123456|password", re.I)
 _MIN_ENTROPY_BITS = 2.5
 
 _CANDIDATES = pa.list_(
