@@ -27,6 +27,7 @@ _SEED = 42
 _SPACE = re.compile(rb"\s|\Z")
 _TEXT_STEP = 2**18
 _BLOCK_SIZE = 2_048
+_PRINTS_PER_TASK = 100_000
 _LINKS_HELD = 500_000
 _LAST_ID = 2**63 - 1
 
@@ -92,8 +93,11 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     """Edges `a`, `b` that connect what all pairs of `fingerprint` within the distance would."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"The keys cover distances from 0 to {golay.MAX_DISTANCE}.")
+    # A fingerprint has about a hundred keys, which adaptive execution can't tell from its size.
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, distinct.count() // _PRINTS_PER_TASK)
     # Similar fingerprints mostly sort side by side, and so fill the same blocks.
-    in_order = distinct.select("fingerprint").repartitionByRange("fingerprint")
+    in_order = distinct.select("fingerprint").repartitionByRange(n_tasks, "fingerprint")
     in_order = in_order.sortWithinPartitions("fingerprint")
     homes = in_order.mapInArrow(partial(_blocks, "homes"), "key bigint, homes array<bigint>")
     probes = in_order.mapInArrow(partial(_blocks, "probes"), "key bigint, probes array<bigint>")
