@@ -21,14 +21,25 @@ from gustline.llm.simhash import near_duplicate_groups
 from gustline.llm.substrings import remove_repeated_passages
 from gustline.llm.token_counts import count_tokens
 from gustline.llm.token_files import read_token_files, write_token_files
+from gustline.operators.skew import dealt_out
 from gustline.session import output_folder
+from gustline.sources.files import Folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The documents. A table of a few small files is dealt out, so that every core has work."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) >= cores:
+        return docs
+    n_bytes = Folder(spark, data_dir).size_of("documents.parquet")
+    return dealt_out(docs) if 2 * n_bytes < cores * _ROW_GROUP_BYTES else docs
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
