@@ -4,6 +4,7 @@ Each stage is written as a Parquet table and read back as the input of the next.
 same `out_dir`, the pipeline goes on after the last stage that finished.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from gustline.llm.piece_coding import encode_and_verify
 from gustline.llm.quality import drop_low_quality
 from gustline.llm.queries import PIECE_MODEL, read_benchmark, read_documents, tokenizer_file
 from gustline.llm.simhash import drop_near_duplicates
-from gustline.session import output_folder
+from gustline.session import build_session, output_folder
 from gustline.sources.files import Folder
 
 
@@ -69,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             tables.promote(draft, name)
         docs = spark.read.parquet(tables.path_of(name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="folder for one table per stage; name it again to resume")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        encoded = run(spark, arguments.data_dir, arguments.out_dir)
+        encoded.agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
