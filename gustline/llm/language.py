@@ -75,7 +75,8 @@ def train_language_model(
     fractions = F.lit([docs_per_language / size for size in sizes.values()])
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     label = F.array_position(F.lit(languages), F.col("lang")) - 1
-    sample = stored(usable.where(draw < fractions[label]).select(label.alias("label"), "text"))
+    chosen = usable.where(draw < F.get(fractions, label)).select(label.alias("label"), "text")
+    sample = stored(chosen.distinct())
     weights = _bit_weights(code, _ngram_counts(sample, len(languages)))
     return LanguageModel(languages, code, weights, _reliability(sample, code, weights))
 
