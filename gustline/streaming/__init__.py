@@ -2,5 +2,5 @@
 
 Feeds deliver days late and none of that data may be dropped, so no watermark could ever clear a
 state store. Jobs whose memory grows with history therefore keep it in tables divided by date, and a
-batch reads and rewrites only the dates that it touches.
+batch appends only what it changes.
 """
