@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gustline.llm.pieces import PRE_TOKEN_START, Cell, PieceModel, backtrace
+from gustline.llm.pieces import WORD_END, Cell, PieceModel, backtrace
 
 State = tuple[int, int]
 
@@ -68,7 +68,7 @@ def best_pieces(
 ) -> tuple[list[str], str, list[str]]:
     """Backtrace a chunk from after its entry piece up to and including its exit piece.
 
-    Returns the pieces before the whole pre-tokens in its middle, that middle, and those after it.
+    Returns the pieces before the whole words in its middle, that middle, and those after it.
     """
     core, seam, middle = _without_middle(model, chunk)
     entry = _states(model, core.text, core.first)[entry_number]
@@ -80,13 +80,13 @@ def best_pieces(
 
 
 def _without_middle(model: PieceModel, chunk: Chunk) -> tuple[Chunk, int, str]:
-    """Take out the whole pre-tokens that are clear of both cuts: all paths cut them alike.
+    """Take out the whole words that are clear of both cuts: all paths cut them alike.
 
     Returns the rest, the place where they stood, and their text.
     """
     text, first, last = chunk
     limit = max(last - model.longest, 0)
-    opening = PRE_TOKEN_START.search(text, first + model.longest, limit)
+    opening = WORD_END.search(text, first + model.longest, limit)
     if not opening:
         return chunk, 0, ""
     start = opening.start()
@@ -108,11 +108,7 @@ def _states(model: PieceModel, text: str, cut: int) -> list[State]:
 def _forward(model: PieceModel, chunk: Chunk, entry: State) -> list[Cell | None]:
     """The cells from the end of the entry piece up to the chunk's last character."""
     start, end = entry
-    rest = chunk.text[end : chunk.last]
-    cells = [(0.0, chunk.text[start:end], 0)]
-    while len(cells) < len(rest):
-        cells.append(model.best_cell(rest, cells))
-    return cells
+    return model.forward(chunk.text[end : chunk.last - 1], after=chunk.text[start:end])
 
 
 def _leave(

@@ -6,14 +6,13 @@ cut, and tasks then backtrace each chunk on its own. A smaller document is a sin
 states are known, so it is encoded where it is read.
 """
 
-from array import array
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import piece_chunks
@@ -21,7 +20,8 @@ from gustline.llm.arrays import bounds_of, lists, packed, unpacked
 from gustline.llm.documents import KEY, Shipped, sliced_udf, text_hash, valid_text
 from gustline.llm.memo import WordMemo
 from gustline.llm.piece_chunks import Chunk
-from gustline.llm.pieces import PieceModel, backtrace, walk_trie
+from gustline.llm.piece_trie import terminal_ids
+from gustline.llm.pieces import PieceModel
 from gustline.operators.skew import explode_range
 from gustline.session import stored
 
@@ -29,81 +29,91 @@ _CHUNK = pa.struct({"text": pa.string(), "first": pa.int32(), "last": pa.int32()
 _ID_BYTES = 4
 
 
-def encode(
-    docs: DataFrame, model_path: str, giant_bytes: int = 32_768, chunk_chars: int = 8_192
-) -> DataFrame:
-    """Return `doc_id`, `text_hash` and the token `ids` of every row, without begin or end tokens.
+class PieceCodec:
+    """Encodes and decodes with the SentencePiece model at `model_path`.
 
     Texts of more than `giant_bytes` are scanned in chunks of `chunk_chars`. Neither setting changes
-    a BPE model's ids, and a unigram model's only between cuts with exactly the same score. Null and
-    empty texts have no ids. Null and repeated ids don't matter.
+    a BPE model's ids, and a unigram model's only between cuts with exactly the same score.
     """
-    model = PieceModel(model_path)
-    if chunk_chars < model.longest:
-        raise ValueError(f"A chunk must hold the longest piece, of {model.longest} characters.")
-    encoder = Shipped(docs.sparkSession, _Encoder(model, chunk_chars))
-
-    def step(method: Callable[..., pa.Array], returns: str, *columns: str) -> Column:
-        return sliced_udf(lambda *arrays: method(encoder.get(), *arrays), returns)(*columns)
-
-    rows = docs.select("doc_id", text_hash(), valid_text().alias("text"))
-    is_giant = F.octet_length("text") > giant_bytes
-    small = rows.where(~is_giant).withColumn("ids", step(_Encoder.whole, "array<int>", "text"))
-
-    parts = step(_Encoder.split, "array<struct<text string, first int, last int>>", "text")
-    parts = rows.where(is_giant).select(*KEY, F.posexplode(parts).alias("part", "chunk"))
-    chunks = parts.groupBy(*KEY, "part").agg(
-        F.first("chunk").alias("chunk"), F.count("*").alias("n_rows")
-    )
-    chunks = stored(chunks.select(*KEY, "part", "n_rows", "chunk.*"))
-
-    matrix = step(_Encoder.matrices, "array<array<double>>", *Chunk._fields)
-    matrices = chunks.withColumn("matrix", matrix).groupBy(*KEY).agg(_by_part("matrix"))
-    states = step(_Encoder.scan, "array<array<int>>", "matrix")
-    states = matrices.select(*KEY, F.posexplode(states).alias("part", "states"))
-
-    same_chunk = [F.col(name).eqNullSafe(F.col(f"its_{name}")) for name in (*KEY, "part")]
-    placed = chunks.join(states.toDF(*(f"its_{name}" for name in states.columns)), same_chunk)
-    traced = step(_Encoder.trace, "array<int>", *Chunk._fields, "its_states")
-    giants = placed.withColumn("ids", traced).groupBy(*KEY, "n_rows").agg(_by_part("ids"))
-    giants = explode_range(giants, "copy", F.lit(1), F.col("n_rows"), 1, may_be_long=False)
-    return small.drop("text").unionByName(giants.select(*KEY, F.flatten("ids").alias("ids")))
-
-
-def decode(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add the `text` that `ids` spell: what was encoded, after the model's normalization.
-
-    As in SentencePiece, a `▁` comes back as a space. Null ids give an empty text, control tokens
-    give nothing, and bytes that are not UTF-8 give U+FFFD. An unknown id is an error.
-    """
-    model = PieceModel(model_path)
-    spellings = [b""] * model.size
-    for piece, token in model.ids.items():
-        spellings[token] = piece.encode()
-    for value, token in enumerate(model.byte_ids):
-        spellings[token] = bytes([value])
-    spell = partial(_decoded, pa.array(spellings, pa.large_binary()), " " * model.adds_space)
-    return rows.withColumn("text", sliced_udf(spell, "string")("ids"))
-
-
-def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
-    """Return `doc_id`, `n_tokens`, `ids`, and `round_trip`: whether they decode to the text."""
-    decoded = decode(encode(docs, model_path), model_path)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.col("text_hash") == text_hash()).alias("round_trip"),
-    )
-
-
-class _Encoder:
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        model_path: str,
+        giant_bytes: int = 32_768,
+        chunk_chars: int = 8_192,
+    ) -> None:
+        model = PieceModel(model_path)
+        if chunk_chars < model.longest:
+            raise ValueError(f"A chunk must hold the longest piece, of {model.longest} characters.")
+        # All steps share one broadcast, as a worker drops those that its present step lacks.
+        self._steps = Shipped(spark, _Steps(model, chunk_chars))
+        self._giant_bytes = giant_bytes
+
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Return `doc_id`, `text_hash` and the `ids` of every row, without begin or end tokens.
+
+        Null and empty texts have no ids. Null and repeated ids don't matter.
+        """
+        rows = docs.select("doc_id", text_hash(), valid_text().alias("text"))
+        is_giant = F.octet_length("text") > self._giant_bytes
+        ids = self._step(_Steps.whole, "array<int>", "text")
+        small = rows.where(~is_giant).select(*KEY, ids.alias("ids"))
+        return small.unionByName(self._encode_giants(rows.where(is_giant)))
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add the `text` that `ids` spell: what was encoded, after the model's normalization.
+
+        As in SentencePiece, a `▁` comes back as a space. Null ids give an empty text, control
+        tokens give nothing, and bytes that are not UTF-8 give U+FFFD. An unknown id is an error.
+        """
+        return rows.withColumn("text", self._step(_Steps.spell, "string", "ids"))
+
+    def encode_and_verify(self, docs: DataFrame) -> DataFrame:
+        """Return `doc_id`, `n_tokens`, `ids`, and `round_trip`: whether they decode to the text."""
+        return self.decode(self.encode(docs)).select(
+            "doc_id",
+            F.size("ids").cast("bigint").alias("n_tokens"),
+            "ids",
+            (F.col("text_hash") == text_hash()).alias("round_trip"),
+        )
+
+    def _encode_giants(self, giants: DataFrame) -> DataFrame:
+        """A repeated row is scanned once, and its result is repeated."""
+        place = [*KEY, "part"]
+        split = self._step(_Steps.split, "array<struct<text string, first int, last int>>", "text")
+        parts = giants.select(*KEY, F.posexplode(split).alias("part", "chunk")).groupBy(*place)
+        chunks = parts.agg(F.first("chunk").alias("chunk"), F.count("*").alias("n_rows"))
+        chunks = stored(chunks.select(*place, "n_rows", "chunk.*"))
+
+        matrix = self._step(_Steps.matrices, "array<array<double>>", *Chunk._fields)
+        matrices = chunks.withColumn("matrix", matrix).groupBy(*KEY).agg(_by_part("matrix"))
+        scanned = self._step(_Steps.scan, "array<array<int>>", "matrix")
+        states = matrices.select(*KEY, F.posexplode(scanned).alias("part", "states"))
+
+        same_chunk = [F.col(name).eqNullSafe(F.col(f"its_{name}")) for name in place]
+        placed = chunks.join(states.toDF(*(f"its_{name}" for name in states.columns)), same_chunk)
+        traced = self._step(_Steps.trace, "array<int>", *Chunk._fields, "its_states")
+        whole = placed.withColumn("ids", traced).groupBy(*KEY, "n_rows").agg(_by_part("ids"))
+        rows = explode_range(whole, "copy", F.lit(1), F.col("n_rows"), 1, may_be_long=False)
+        return rows.select(*KEY, F.flatten("ids").alias("ids"))
+
+    def _step(self, method: Callable[..., pa.Array], returns: str, *columns: str) -> Column:
+        steps = self._steps
+        return sliced_udf(lambda *arrays: method(steps.get(), *arrays), returns)(*columns)
+
+
+class _Steps:
     """The work of each step on a slice of rows."""
 
     def __init__(self, model: PieceModel, chunk_chars: int) -> None:
         self._model = model
         self._chunk_chars = chunk_chars
         self._memo = WordMemo()
+        spellings = {token: piece.encode() for piece, token in model.ids.items()}
+        spellings |= {token: bytes([value]) for value, token in enumerate(model.byte_ids)}
+        by_id = [spellings.get(token, b"") for token in range(model.size)]
+        self._spellings = pa.array(by_id, pa.large_binary())
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
         return self._ids([self._model.normalize(text) for text in texts.to_pylist()])
@@ -133,17 +143,18 @@ class _Encoder:
         ]
         return pa.array(ids, pa.list_(pa.int32()))
 
+    def spell(self, ids: pa.ListArray) -> pa.Array:
+        bounds, data = unpacked(self._spellings.take(ids.flatten()))
+        n_ids = ids.value_lengths().fill_null(0).to_numpy()
+        raw, prefix = packed(bounds[bounds_of(n_ids)], data), " " * self._model.adds_space
+        texts = [text.decode(errors="replace").removeprefix(prefix) for text in raw.to_pylist()]
+        return pa.array(texts, pa.string())
+
     def _ids(self, normalized: Sequence[str]) -> pa.ListArray:
         pre_tokens, text_bounds = self._model.pre_tokens(normalized)
-        bounds, data = unpacked(self._memo.map(pre_tokens, self._packed_ids))
+        bounds, data = unpacked(self._memo.map(pre_tokens, partial(terminal_ids, self._model)))
         return lists(bounds[text_bounds] // _ID_BYTES, data.view(np.int32))
 
-    def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
-        ids = [b""] * len(pre_tokens)
-        for number, cells in walk_trie(self._model, pre_tokens):
-            ids[number] = array("i", self._model.ids_of(backtrace(cells))).tobytes()
-        return ids
-
 
 def _chunks(fields: Sequence[pa.Array]) -> list[Chunk]:
     return list(map(Chunk, *(field.to_pylist() for field in fields)))
@@ -152,11 +163,3 @@ def _chunks(fields: Sequence[pa.Array]) -> list[Chunk]:
 def _by_part(name: str) -> Column:
     """A document's values of a column, in the order of its chunks."""
     return F.sort_array(F.collect_list(F.struct("part", name)))[name].alias(name)
-
-
-def _decoded(spellings: pa.Array, prefix: str, ids: pa.ListArray) -> pa.Array:
-    bounds, data = unpacked(spellings.take(ids.flatten()))
-    n_ids = ids.value_lengths().fill_null(0).to_numpy()
-    raw = packed(bounds[bounds_of(n_ids)], data).to_pylist()
-    texts = [text.decode(errors="replace").removeprefix(prefix) for text in raw]
-    return pa.array(texts, pa.string())

@@ -7,14 +7,14 @@ neighbours are barred, and the same recurrence gives exactly the ids of the BPE
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 from itertools import pairwise
 from math import inf
 from pathlib import Path
-from sys import intern
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
@@ -22,16 +22,16 @@ from gustline.llm.arrays import bounds_of, packed
 
 # What is known of a prefix: its forward score, and the last piece and token count of its best cut.
 Cell = tuple[float, str, int]
-START: Cell = (0.0, "", 0)
 
-# No piece spans the point where spaces follow a word, so a text falls into pre-tokens there.
-PRE_TOKEN_START = re.compile(r"(?<=[^ ]) ")
+# In place of an id: a character that is not in the vocabulary, or no piece at all.
+UNKNOWN = -1
+
+# No piece spans the point where spaces follow a word.
+WORD_END = re.compile(r"(?<=[^ ]) ")
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_MAX_KNOWN_PAIRS = 1_000_000
-_TRIE_DEPTH = 32
-_TERMINALS = ""
+_PAIR_SLOTS = 3_000_017
 
 
 class PieceModel:
@@ -51,7 +51,7 @@ class PieceModel:
         self.byte_ids = [library.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         if not all(map(library.is_byte, self.byte_ids)):
             raise ValueError(f"{model_path} has no byte fallback, so it can't spell every text.")
-        if any(map(PRE_TOKEN_START.search, self.ids)):
+        if any(map(WORD_END.search, self.ids)):
             raise ValueError(f"{model_path} has pieces that span several words.")
 
         self.size = len(library)
@@ -59,24 +59,29 @@ class PieceModel:
         self.adds_space = self.normalize("a").startswith(" ")
         self._scores = {piece: library.get_score(token) for piece, token in self.ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        endings = {piece[skip:] for piece in self.ids for skip in range(len(piece))}
-        self._endings = {ending: self._pieces_ending(ending) for ending in endings}
+        scores = map(library.get_score, range(self.size))
+        self.scores_by_id = np.array([*scores, self._unknown_score])
         # A BPE model's scores are the ranks of its merges, a unigram model's are logarithms.
-        self._merges = all(score.is_integer() for score in self._scores.values())
-        self._known_pairs: dict[str, dict[str, bool]] = defaultdict(dict)
-        self._n_known_pairs = 0
+        self.merges = all(score.is_integer() for score in self._scores.values())
+        self._pieces_by_id = {token: piece for piece, token in self.ids.items()}
+        self._endings = {piece[skip:] for piece in self.ids for skip in range(len(piece))}
+        self._ending_links, self._ending_pieces = _ending_trie(self.ids)
+        self._always_apart = _unjoined_byte_pairs(self.ids)
 
     def normalize(self, text: str) -> str:
         return self._library.normalize(text).replace(_SPACE_MARK, " ")
 
     def pre_tokens(self, normalized: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-        """The pre-tokens of all texts in UTF-8, and the bounds between those of each text."""
+        """The pre-tokens of all texts in UTF-8, and the bounds between those of each text.
+
+        A text is cut between any two characters whose touching bytes no piece has side by side.
+        """
         encoded = [text.encode() for text in normalized]
         text_bounds = bounds_of([len(text) for text in encoded])
         data = b"".join(encoded)
-        is_space = np.frombuffer(data, np.uint8) == ord(" ")
+        byte_pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,))
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_bound[1:-1] = self._always_apart.take(byte_pairs)
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         return packed(bounds, data), np.searchsorted(bounds, text_bounds)
@@ -91,48 +96,69 @@ class PieceModel:
                 ids.extend(self.byte_ids[value] for value in piece.encode())
         return ids
 
+    def longer_endings(
+        self, endings: np.ndarray, first_bytes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Put a byte before each ending of a piece. Endings are numbered, the empty one with 0.
+
+        Returns the new endings, or -1 where no piece ends so, and the pieces that they spell.
+        """
+        longer = self._ending_links.get_indexer(endings << 8 | first_bytes)
+        return longer, self._ending_pieces[longer]
+
+    def may_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """For pairs of ids, whether a BPE cut may have the right one after the left one."""
+        pairs = _pair_number(lefts, rights)
+        known = self._known_pairs[pairs % _PAIR_SLOTS]
+        apart, gaps = known > 0, np.flatnonzero(np.abs(known) != pairs)
+        apart[gaps] = list(map(self._stay_apart, pairs[gaps].tolist()))
+        return apart
+
     def step(self, cell: Cell | None, piece: str) -> Cell | None:
         """The cell of a cut that goes on with `piece`, or None if it may not."""
         if cell is None:
             return None
         total, last, n_tokens = cell
-        score = self._scores.get(piece)
-        if score is None:
+        if piece not in self.ids:
             return total + self._unknown_score, piece, n_tokens + len(piece.encode())
-        if self._merges:
-            apart = self._known_pairs[piece].get(last)
-            if not (self._stay_apart(last, piece) if apart is None else apart):
-                return None
-        return total + score, piece, n_tokens + 1
-
-    def best_cell(self, text: str, cells: list[Cell | None]) -> Cell | None:
-        """The cell of `text[: len(cells)]`, given the `cells` of all shorter prefixes."""
-        end = len(cells)
-        start, pieces = end - 2, (text[end - 1],)
-        while start >= 0 and (longer := self._endings.get(text[start:end])):
-            start, pieces = start - 1, longer
-        best = None
-        for piece in pieces:
-            cell = self.step(cells[-len(piece)], piece)
-            if cell and self._merges:
-                return cell
-            if cell and (best is None or cell[0] > best[0]):
-                best = cell
-        return best
-
-    def _pieces_ending(self, text: str) -> tuple[str, ...]:
-        """The pieces that a text ends with, longest first; its last character counts as one."""
-        tails = (text[skip:] for skip in range(len(text)))
-        return tuple(intern(tail) for tail in tails if tail in self.ids or len(tail) == 1)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Find out, and remember, whether merging the characters of two pieces gives these two."""
-        if self._n_known_pairs >= _MAX_KNOWN_PAIRS:
-            self._known_pairs, self._n_known_pairs = defaultdict(dict), 0
-        wanted = [left, right] if left in self.ids else [right]
-        self._known_pairs[right][left] = apart = self._merged("".join(wanted)) == wanted
-        self._n_known_pairs += 1
-        return apart
+        pair = _pair_number(self.ids.get(last, UNKNOWN), self.ids[piece])
+        if self.merges and not self._stay_apart(pair):
+            return None
+        return total + self._scores[piece], piece, n_tokens + 1
+
+    def forward(self, text: str, after: str = "", for_backtrace: bool = True) -> list[Cell | None]:
+        """The cell of each prefix of a text that comes `after` a piece.
+
+        Cells that no later one depends on are kept only `for_backtrace`.
+        """
+        cells = [(0.0, after, 0)]
+        for end in range(1, len(text) + 1):
+            best = None
+            for start in range(end - 1, -1, -1):
+                piece = text[start:end]
+                if piece in self.ids or start == end - 1:
+                    cell = self.step(cells[start], piece)
+                    if cell and (best is None or cell[0] >= best[0]):
+                        best = cell
+                elif piece not in self._endings:
+                    break
+            cells.append(best)
+            if not for_backtrace and end >= self.longest:
+                cells[end - self.longest] = None
+        return cells
+
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging the characters of two pieces ends with these two pieces."""
+        slot = pair % _PAIR_SLOTS
+        if abs(self._known_pairs.item(slot)) != pair:
+            wanted = [self._pieces_by_id[number - 1] for number in divmod(pair, 2**31) if number]
+            self._known_pairs[slot] = pair if self._merged("".join(wanted)) == wanted else -pair
+        return self._known_pairs.item(slot) > 0
+
+    @cached_property
+    def _known_pairs(self) -> np.ndarray:
+        """The last pair that was tried for each slot, negated if it did not stay apart."""
+        return np.zeros(_PAIR_SLOTS, np.int64)
 
     def _merged(self, text: str) -> list[str]:
         symbols = list(text)
@@ -154,35 +180,27 @@ def backtrace(cells: Sequence[Cell | None]) -> list[str]:
     return pieces[::-1]
 
 
-def walk_trie(
-    model: PieceModel, pre_tokens: Sequence[bytes], for_backtrace: bool = True
-) -> Iterator[tuple[int, list[Cell]]]:
-    """Put distinct pre-tokens in a trie, and compute the cell of each node once.
+def _unjoined_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For each second byte and first byte, whether they are neither in one piece nor character."""
+    unjoined = np.ones((256, 256), bool)
+    unjoined[0x80:0xC0] = False
+    for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        unjoined[second, first] = False
+    return unjoined.ravel()
 
-    Yields the number of each pre-token with the cells of its prefixes, which hold until the next.
-    The rest of a very long one hangs from a leaf, and keeps its early cells only `for_backtrace`.
-    """
-    root = {}
-    for number, pre_token in enumerate(pre_tokens):
-        node, text = root, pre_token.decode()
-        for character in text[:_TRIE_DEPTH]:
-            if character not in node:
-                node[character] = text, {}
-            node = node[character][1]
-        node.setdefault(_TERMINALS, []).append((number, text))
-
-    cells = [START]
-    waiting = [(1, child) for child in root.values()]
-    while waiting:
-        depth, (text, node) = waiting.pop()
-        del cells[depth:]
-        cells.append(model.best_cell(text, cells))
-        for number, text in node.pop(_TERMINALS, ()):
-            del cells[depth + 1 :]
-            while len(cells) <= len(text):
-                cells.append(model.best_cell(text, cells))
-                if not for_backtrace and len(cells) > depth + model.longest + 1:
-                    cells[-model.longest - 1] = None
-            yield number, cells
-        for child in node.values():
-            waiting.append((depth + 1, child))
+
+def _pair_number(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
+    return (left + 1) * 2**31 + right + 1
+
+
+def _ending_trie(ids: Mapping[str, int]) -> tuple[pd.Index, np.ndarray]:
+    """For each ending of a piece: `shorter ending << 8 | first byte`, and the piece that it is."""
+    numbers, whole = {np.iinfo(np.int64).max: 0}, {}
+    for piece, token in ids.items():
+        ending = 0
+        for value in reversed(piece.encode()):
+            ending = numbers.setdefault(ending << 8 | value, len(numbers))
+        whole[ending] = token
+    pieces = np.full(len(numbers) + 1, UNKNOWN)
+    pieces[list(whole)] = list(whole.values())
+    return pd.Index(list(numbers)), pieces

@@ -10,11 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import piece_coding
 from gustline.llm.decontamination import find_contamination
 from gustline.llm.documents import WORD
 from gustline.llm.language import identify_language, train_language_model
 from gustline.llm.lines import remove_repeated_lines
+from gustline.llm.piece_coding import PieceCodec
 from gustline.llm.quality import MAX_REPEATED_PERCENT, MIN_WORDS, judge_quality
 from gustline.llm.secret_scan import DETECTORS, scan_secrets
 from gustline.llm.simhash import near_duplicate_groups
@@ -159,8 +159,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    docs = read_documents(spark, data_dir)
-    return piece_coding.encode_and_verify(docs, model_path or tokenizer_file(PIECE_MODEL))
+    codec = PieceCodec(spark, model_path or tokenizer_file(PIECE_MODEL))
+    return codec.encode_and_verify(read_documents(spark, data_dir))
 
 
 def line_removals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gustline.llm.arrays import structs, sums, unpacked
 from gustline.llm.documents import Shipped, sliced_udf, valid_text, with_fields
 from gustline.llm.memo import WordMemo
-from gustline.llm.pieces import PieceModel, walk_trie
+from gustline.llm.piece_trie import terminal_counts
+from gustline.llm.pieces import PieceModel
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -35,18 +36,9 @@ def token_totals(counted: DataFrame, *keys: str) -> DataFrame:
         F.count("*").alias("n_docs"),
         F.sum("n_tokens").alias("n_tokens"),
         F.max("n_tokens").alias("longest"),
-        F.try_divide(F.sum("n_tokens"), F.sum("n_pre_tokens")).alias("tokens_per_word"),
     )
 
 
-def terminal_counts(model: PieceModel, pre_tokens: list[bytes]) -> list[int]:
-    """The number of tokens of each of some distinct pre-tokens."""
-    counts = [0] * len(pre_tokens)
-    for number, cells in walk_trie(model, pre_tokens, for_backtrace=False):
-        _, _, counts[number] = cells[-1]
-    return counts
-
-
 def _count(counter: Shipped[tuple[PieceModel, WordMemo]], texts: pa.Array) -> pa.StructArray:
     model, memo = counter.get()
     pre_tokens, bounds = model.pre_tokens([model.normalize(text) for text in texts.to_pylist()])

@@ -2,7 +2,6 @@
 
 import random
 from itertools import pairwise, product
-from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from gustline.llm import piece_chunks, piece_coding, token_counts
-from gustline.llm.pieces import PieceModel, backtrace, walk_trie
+from gustline.llm import piece_chunks, token_counts
+from gustline.llm.piece_coding import PieceCodec
+from gustline.llm.piece_trie import ScoredTrie, terminal_counts, terminal_ids
+from gustline.llm.pieces import PieceModel
 from tests.llm.corpora import docs_frame, prose
 from tests.support.comparison import assert_rows
 from tests.support.tables import frame
@@ -26,35 +27,35 @@ def models(request):
     return PieceModel(path), SentencePieceProcessor(model_file=path), request.param == "bpe_path"
 
 
-def pieces_by_trie(model, normalized):
+def ids_by_trie(model, normalized):
     pre_tokens = model.pre_tokens([normalized])[0].to_pylist()
-    distinct = sorted(set(pre_tokens))
-    cuts = {distinct[number]: backtrace(cells) for number, cells in walk_trie(model, distinct)}
-    return [piece for pre_token in pre_tokens for piece in cuts[pre_token]]
+    ids = np.frombuffer(b"".join(terminal_ids(model, pre_tokens)), np.int32)
+    assert len(ids) == sum(terminal_counts(model, pre_tokens))
+    return ids.tolist()
 
 
-def pieces_by_scan(model, normalized, size):
+def ids_by_scan(model, normalized, size):
     chunks = list(piece_chunks.split(model, normalized, size))
     matrices = [np.array(piece_chunks.transfer_matrix(model, chunk)) for chunk in chunks]
-    pieces = []
+    ids = []
     for chunk, states in zip(chunks, pairwise(piece_chunks.best_states(matrices)), strict=True):
         before, middle, after = piece_chunks.best_pieces(model, chunk, *states)
-        pieces += [*before, *pieces_by_trie(model, middle), *after]
-    return pieces
+        ids += [*model.ids_of(before), *ids_by_trie(model, middle), *model.ids_of(after)]
+    return ids
 
 
 @settings(max_examples=300)
 @given(TEXTS)
 def test_the_trie_gives_the_ids_of_the_library(models, text):
     model, library, _ = models
-    assert model.ids_of(pieces_by_trie(model, model.normalize(text))) == library.encode(text)
+    assert ids_by_trie(model, model.normalize(text)) == library.encode(text)
 
 
 @settings(max_examples=300)
 @given(TEXTS, st.integers(0, 60))
 def test_the_scan_finds_a_best_cut_wherever_the_chunks_end(models, text, slack):
     model, library, is_unique = models
-    ids = model.ids_of(pieces_by_scan(model, model.normalize(text), model.longest + slack))
+    ids = ids_by_scan(model, model.normalize(text), model.longest + slack)
     wanted = library.encode(text)
     assert ids == wanted or not is_unique
     assert library.decode(ids) == library.decode(wanted)
@@ -73,33 +74,31 @@ def test_the_tree_of_products_finds_the_best_of_all_paths(n_chunks):
 
 def test_a_shared_prefix_is_scored_once(bpe_path, bpe):
     model, words = PieceModel(bpe_path), ["wea", "weather", "weathering", "weaver"]
-    with patch.object(model, "best_cell", wraps=model.best_cell) as scored:
-        counts = token_counts.terminal_counts(model, [f" {word}".encode() for word in words])
-    assert counts == [len(bpe.encode(word)) for word in words]
-    assert scored.call_count == len(" weathering") + len("ver")
+    trie = ScoredTrie(model, [f" {word}".encode() for word in words])
+    assert trie.counts().tolist() == list(map(len, bpe.encode(words)))
+    assert trie.n_nodes == 1 + len(" weathering") + len("ver")
 
 
-def test_long_pre_tokens_with_one_beginning_are_counted_in_little_memory(bpe_path, bpe):
+def test_long_pre_tokens_are_counted_in_little_memory(bpe_path, bpe):
     model, words = PieceModel(bpe_path), ["there" * 9 + end * 3_000 for end in ("ing", "漢", "")]
     pre_tokens = [f" {word}".encode() for word in words]
-    assert token_counts.terminal_counts(model, pre_tokens) == list(map(len, bpe.encode(words)))
-    walked = walk_trie(model, pre_tokens, for_backtrace=False)
-    assert all(len(cells) - cells.count(None) < 60 for _, cells in walked)
+    assert terminal_counts(model, pre_tokens) == list(map(len, bpe.encode(words)))
+    assert sum(map(bool, model.forward(words[0], for_backtrace=False))) == model.longest
 
 
 def test_giants_with_and_without_spaces_are_encoded_and_decoded(as_if_large, bpe_path, bpe):
     unspaced = "".join(random.Random(1).choices(["the", "re", "漢", "==", "😀"], k=400))
     docs = [(1, prose(1, 300)), (1, prose(1, 300)), (1, unspaced), (None, " " * 500), (2, "small")]
-    encoded = piece_coding.encode(docs_frame(as_if_large, docs), bpe_path, 100, chunk_chars=64)
-    decoded = piece_coding.decode(encoded, bpe_path).select("doc_id", "text", "ids")
-    assert_rows(decoded, [(doc_id, text, bpe.encode(text)) for doc_id, text in docs])
+    codec = PieceCodec(as_if_large, bpe_path, giant_bytes=100, chunk_chars=64)
+    decoded = codec.decode(codec.encode(docs_frame(as_if_large, docs))).drop("text_hash")
+    assert_rows(decoded, [(doc_id, bpe.encode(text), text) for doc_id, text in docs])
 
 
 def test_decoding_odd_ids(spark, bpe_path, bpe):
     stray_byte = bpe.piece_to_id("<0xFF>")
     cases = [(None, ""), ([], ""), ([1, *bpe.encode("a b"), 2], "a b"), ([stray_byte], "�")]
     rows = frame(spark, "ids array<int>", [(ids,) for ids, _ in cases])
-    assert_rows(piece_coding.decode(rows, bpe_path), cases)
+    assert_rows(PieceCodec(spark, bpe_path).decode(rows), cases)
 
 
 def test_token_totals_add_up_by_source(spark, unigram_path):
@@ -109,10 +108,10 @@ def test_token_totals_add_up_by_source(spark, unigram_path):
     counts = [len(library.encode(text)) for _, text, _ in rows[:2]]
     assert_rows(
         token_counts.token_totals(token_counts.count_tokens(docs, unigram_path), "source"),
-        [("web", 2, sum(counts), max(counts), sum(counts) / 4), (None, 1, 0, 0, None)],
+        [("web", 2, sum(counts), max(counts)), (None, 1, 0, 0)],
     )
 
 
 def test_a_chunk_must_hold_the_longest_piece(spark, bpe_path):
     with pytest.raises(ValueError, match="16 characters"):
-        piece_coding.encode(docs_frame(spark, []), bpe_path, chunk_chars=15)
+        PieceCodec(spark, bpe_path, chunk_chars=15)
