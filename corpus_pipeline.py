@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gustline.llm.decontamination import drop_contaminated
 from gustline.llm.documents import WORD
 from gustline.llm.lines import without_repeated_lines
-from gustline.llm.piece_coding import encode_and_verify
+from gustline.llm.piece_coding import PieceCodec
 from gustline.llm.quality import drop_low_quality
 from gustline.llm.queries import PIECE_MODEL, read_benchmark, read_documents, tokenizer_file
 from gustline.llm.simhash import drop_near_duplicates
@@ -47,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its SentencePiece `ids`, checked by decoding. A null text has none."""
-    return encode_and_verify(docs, tokenizer_file(PIECE_MODEL))
+    return PieceCodec(spark, tokenizer_file(PIECE_MODEL)).encode_and_verify(docs)
 
 
 STAGES = [
