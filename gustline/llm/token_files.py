@@ -1,7 +1,8 @@
 """Token ids as compact binary shards for training, and reading them back.
 
 Ids are replaced by their rank in the corpus, most frequent first, so that the common ones take one
-byte of the variable-length coding in `vbyte`. A folder of shards has:
+byte of the variable-length coding in `vbyte`. The texts are tokenized once, into draft blocks that
+are recoded when the ranks are known. A folder of shards has:
 
 - `manifest.json`, written last: the id of each rank, and the tokens before each shard.
 - `shards/*.bin`: runs of blocks. A block has, little-endian: its numbers of documents and tokens
@@ -30,13 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gustline.llm import vbyte
-from gustline.llm.arrays import bounds_of, packed
+from gustline.llm.arrays import bounds_of, lists, packed, structs
 from gustline.llm.documents import KEY, Shipped, slice_bounds, text_hash, valid_text
 from gustline.llm.tokenizing import DocumentTokenizer
+from gustline.session import stored
 from gustline.sources.files import Folder
 
 _MANIFEST = "manifest.json"
 _FORMAT = 1
+_DRAFT = "shard bigint, start bigint, block binary, counts array<struct<id bigint, n bigint>>"
 _INDEX = pa.struct(
     {"file": pa.string()}
     | dict.fromkeys(("shard", "offset", "size", "crc", "start", "n_tokens"), pa.int64())
@@ -58,15 +61,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         raise FileExistsError(f"{target.path} holds token files already.")
     tokenizer = Shipped(spark, DocumentTokenizer(tokenizer_path, end_id))
     rows = docs.select("doc_id", text_hash(), valid_text().alias("text"))
-
-    counts = rows.select("text").mapInArrow(partial(_count_ids, tokenizer), "id bigint, n bigint")
-    totals = counts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    ids_by_rank = totals.sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy()
-
     order = [F.col(name).asc_nulls_last() for name in KEY]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_shard, tokenizer, ids_by_rank, target.uri_of("shards"))
-    in_order.mapInArrow(write, from_arrow_type(_INDEX)).write.parquet(target.path_of("index"))
+    drafts = stored(in_order.mapInArrow(partial(_draft_blocks, tokenizer), _DRAFT))
+
+    totals = drafts.select(F.inline("counts")).groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    ids_by_rank = totals.sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy()
+    write = partial(_write_shards, ids_by_rank, target.uri_of("shards"))
+    drafts.mapInArrow(write, from_arrow_type(_INDEX)).write.parquet(target.path_of("index"))
 
     sizes = dict(_index(spark, target).groupBy("shard").sum("n_tokens").collect())
     starts = bounds_of([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)])
@@ -120,43 +122,50 @@ def _index(spark: SparkSession, folder: Folder) -> DataFrame:
     return spark.read.schema(from_arrow_type(_INDEX)).parquet(folder.path_of("index"))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[first:last] for batch in batches for first, last in slice_bounds(batch["text"]))
-
-
-def _count_ids(
+def _draft_blocks(
     tokenizer: Shipped[DocumentTokenizer], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(tokenizer.get().size, np.int64)
-    for rows in _slices(batches):
-        counts += np.bincount(tokenizer.get().encode(rows["text"])[0], minlength=len(counts))
-    yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+    """Tokenize a shard into blocks that are coded by their own ranks, as listed in `counts`."""
+    shard, start = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        for first, last in slice_bounds(batch["text"]):
+            ids, lengths = tokenizer.get().encode(batch["text"][first:last])
+            counts = np.bincount(ids)
+            by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+            block = encode_block(batch["doc_id"][first:last], lengths, _ranks(by_rank).take(ids))
+            listed = lists([0, len(by_rank)], structs(id=by_rank, n=counts[by_rank]))
+            columns = {"shard": [shard], "start": [start], "block": [block], "counts": listed}
+            yield pa.record_batch(columns)
+            start += len(ids)
 
 
-def _write_shard(
-    tokenizer: Shipped[DocumentTokenizer],
-    ids_by_rank: np.ndarray,
-    uri: str,
-    batches: Iterator[pa.RecordBatch],
+def _write_shards(
+    ids_by_rank: np.ndarray, uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slices = _slices(batches)
-    if (first := next(slices, None)) is None:
-        return
-    rank_of = np.zeros(tokenizer.get().size, np.uint32)
-    rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
-    shard = TaskContext.get().partitionId()
-    name = f"{shard:06d}-{uuid.uuid4().hex}.bin"
+    """Code the draft blocks by the ranks of the whole corpus, and return their index."""
+    rank_of = _ranks(ids_by_rank)
     file_system, path = FileSystem.from_uri(uri)
     file_system.create_dir(path)
-    index, start = [], 0
-    with file_system.open_output_stream(f"{path}/{name}") as file:
-        for rows in chain([first], slices):
-            ids, lengths = tokenizer.get().encode(rows["text"])
-            block = encode_block(rows["doc_id"], lengths, rank_of.take(ids))
-            index.append((name, shard, file.tell(), len(block), zlib.crc32(block), start, len(ids)))
-            file.write(block)
-            start += len(ids)
-    yield pa.RecordBatch.from_struct_array(pa.array(index, _INDEX))
+    drafts = (row for batch in batches for row in batch.to_struct_array())
+    for shard, own in groupby(drafts, lambda draft: draft["shard"].as_py()):
+        first, index = next(own), []
+        name = f"{shard:06d}-{first['start'].as_py():012d}-{uuid.uuid4().hex}.bin"
+        with file_system.open_output_stream(f"{path}/{name}") as file:
+            for draft in chain([first], own):
+                doc_ids, lengths, own_ranks = decode_block(draft["block"].as_py())
+                ranks = rank_of.take(draft["counts"].values.field("id")).take(own_ranks)
+                block = encode_block(doc_ids, lengths, ranks)
+                place = name, shard, file.tell(), len(block)
+                index.append((*place, zlib.crc32(block), draft["start"].as_py(), len(ranks)))
+                file.write(block)
+        yield pa.RecordBatch.from_struct_array(pa.array(index, _INDEX))
+
+
+def _ranks(ids_by_rank: np.ndarray) -> np.ndarray:
+    """The rank of each id."""
+    ranks = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
+    ranks[ids_by_rank] = np.arange(len(ids_by_rank))
+    return ranks
 
 
 def _read_blocks(

@@ -1,6 +1,6 @@
 """Encoding batches of documents with the `tokenizers` library, each distinct word only once."""
 
-from itertools import pairwise
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +9,22 @@ from tokenizers import Tokenizer
 from gustline.llm.arrays import WHITESPACE, Texts, Words, bounds_of, unpacked
 from gustline.llm.memo import WordMemo
 
-_WORDS_PER_CALL = 256
+_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = '.,;:!?#$%&*)"'
+_MAX_ENDING = 4
 _ID_BYTES = 4
 
 
 class DocumentTokenizer:
     """Gives the library's ids without special tokens, and an end id after each document.
 
-    A tokenizer that splits at white space and drops it encodes a word the same way everywhere, so
-    its results are remembered by word. Any other is given whole texts.
+    Two short cuts are taken if trials show that they change nothing for the tokenizer at hand:
+
+    - One that splits at white space and drops it encodes a word the same way everywhere, so its
+      results are remembered by word. Any other is given whole texts.
+    - Most of the library's time goes into normalizing and splitting. For a word of Latin-1 letters
+      and perhaps some closing punctuation, that amounts to respelling each letter, and the word
+      goes straight to the library's model.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -25,8 +32,12 @@ class DocumentTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._end_id = end_id
-        self.size = max(*self._library.get_vocab().values(), end_id) + 1
+        self._added = list(map(str, self._library.get_added_tokens_decoder().values()))
         self._memo = WordMemo() if self._drops_white_space() else None
+        self._ending_ids: dict[str, list[int]] = {}
+        self._spelling = {ord(letter): self._as_model_input(letter) for letter in _LETTERS}
+        if not self._respelling_is_enough():
+            self._spelling = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
@@ -43,22 +54,33 @@ class DocumentTokenizer:
         return self._library.encode(text, add_special_tokens=False).ids
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._library.encode(" ".join(some), add_special_tokens=False)
-            data = np.array(encoding.ids, np.uint32).tobytes()
-            word_starts = bounds_of([len(word) + 1 for word in some])
-            token_starts = [start for start, _ in encoding.offsets]
-            bounds = np.searchsorted(token_starts, word_starts) * _ID_BYTES
-            packed += [data[start:end] for start, end in pairwise(bounds.tolist())]
-        return packed
+        return [array("I", self._word_ids(word.decode())).tobytes() for word in words]
+
+    def _word_ids(self, word: str) -> list[int]:
+        stem = word.rstrip(_PUNCTUATION)
+        ending = word[len(stem) :]
+        if not (self._spelling and len(ending) <= _MAX_ENDING and _LETTERS.issuperset(stem)):
+            return self._ids(word)
+        if ending not in self._ending_ids:
+            self._ending_ids[ending] = self._ids(ending)
+        tokens = self._library.model.tokenize(stem.translate(self._spelling))
+        return [token.id for token in tokens] + self._ending_ids[ending]
+
+    def _as_model_input(self, text: str) -> str:
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
     def _drops_white_space(self) -> bool:
         words = ["It's", "12", "...", "a", "nd", "é!"]
         alone = [token for word in words for token in self._ids(word)]
-        added = "".join(map(str, self._library.get_added_tokens_decoder().values()))
         return all(
-            self._ids(space + space.join(words) + 2 * space) == alone and space not in added
+            self._ids(space + space.join(words) + 2 * space) == alone
+            and space not in "".join(self._added)
             for space in WHITESPACE.decode()
         )
+
+    def _respelling_is_enough(self) -> bool:
+        trials = [f"{part}in{part}" for part in (*_LETTERS, *self._added)]
+        trials += [f"It{first}{second}" for first in _PUNCTUATION for second in ("", *_PUNCTUATION)]
+        return all(self._word_ids(word) == self._ids(word) for word in (*trials, *self._added))
