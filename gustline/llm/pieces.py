@@ -110,7 +110,7 @@ class PieceModel:
         """For pairs of ids, whether a BPE cut may have the right one after the left one."""
         pairs = _pair_number(lefts, rights)
         known = self._known_pairs[pairs % _PAIR_SLOTS]
-        apart, gaps = known > 0, np.flatnonzero(np.abs(known) != pairs)
+        apart, gaps = known >= 0, np.flatnonzero(np.abs(known) != pairs)
         apart[gaps] = list(map(self._stay_apart, pairs[gaps].tolist()))
         return apart
 
@@ -153,11 +153,14 @@ class PieceModel:
         if abs(self._known_pairs.item(slot)) != pair:
             wanted = [self._pieces_by_id[number - 1] for number in divmod(pair, 2**31) if number]
             self._known_pairs[slot] = pair if self._merged("".join(wanted)) == wanted else -pair
-        return self._known_pairs.item(slot) > 0
+        return self._known_pairs.item(slot) >= 0
 
     @cached_property
     def _known_pairs(self) -> np.ndarray:
-        """The last pair that was tried for each slot, negated if it did not stay apart."""
+        """The last pair that was tried for each slot, negated if it did not stay apart.
+
+        Zero is the pair of two unknown characters, which always do.
+        """
         return np.zeros(_PAIR_SLOTS, np.int64)
 
     def _merged(self, text: str) -> list[str]:
