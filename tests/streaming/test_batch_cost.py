@@ -28,7 +28,7 @@ OPTIONS = {
 }
 
 
-def add_round(data_dir, feeds, dt):
+def add_batch(data_dir, feeds, dt):
     """One row for each of `feeds` in every streamed table. A feed has one region of its own."""
     times = text_at(NOON), text_at(NOON).replace(" ", "T"), "noon"
     body = json.dumps({"predictions": [{"timestamp": time, "temperature": 1.0} for time in times]})
@@ -59,7 +59,7 @@ def rows_written(request, spark, tmp_path_factory):
         add_file(data_dir, "stored_predictions", [(n, f"r{n}", text_at(NOON)) for n in feeds])
         totals = []
         for senders, dt in ((feeds, NOON), ([7], NOON + 60)):
-            add_round(data_dir, senders, dt)
+            add_batch(data_dir, senders, dt)
             PLANS[name](spark, str(data_dir), str(out_dir), **OPTIONS[name])
             totals.append(sum(pq.read_metadata(f).num_rows for f in out_dir.rglob("*.parquet")))
         return totals[0], totals[1] - totals[0]
