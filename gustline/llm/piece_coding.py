@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import piece_chunks
-from gustline.llm.arrays import bounds_of, lists, packed, unpacked
-from gustline.llm.documents import KEY, Shipped, sliced_udf, text_hash, valid_text
+from gustline.llm.arrays import bounds_of, lists, packed, structs, unpacked
+from gustline.llm.documents import KEY, Shipped, sliced_udf, text_hash, valid_text, with_fields
 from gustline.llm.memo import WordMemo
 from gustline.llm.piece_chunks import Chunk
 from gustline.llm.piece_trie import terminal_ids
@@ -55,11 +55,9 @@ class PieceCodec:
 
         Null and empty texts have no ids. Null and repeated ids don't matter.
         """
-        rows = docs.select("doc_id", text_hash(), valid_text().alias("text"))
-        is_giant = F.octet_length("text") > self._giant_bytes
+        small, giants = self._by_size(docs)
         ids = self._step(_Steps.whole, "array<int>", "text")
-        small = rows.where(~is_giant).select(*KEY, ids.alias("ids"))
-        return small.unionByName(self._encode_giants(rows.where(is_giant)))
+        return small.select(*KEY, ids.alias("ids")).unionByName(self._encode_giants(giants))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the `text` that `ids` spell: what was encoded, after the model's normalization.
@@ -71,13 +69,23 @@ class PieceCodec:
 
     def encode_and_verify(self, docs: DataFrame) -> DataFrame:
         """Return `doc_id`, `n_tokens`, `ids`, and `round_trip`: whether they decode to the text."""
-        return self.decode(self.encode(docs)).select(
+        small, giants = self._by_size(docs)
+        # Two steps in one task would each have a Python worker, and each worker its own model.
+        both = self._step(_Steps.whole_and_spelt, "ids array<int>, text string", "text")
+        decoded = with_fields(small, both).unionByName(self.decode(self._encode_giants(giants)))
+        return decoded.select(
             "doc_id",
             F.size("ids").cast("bigint").alias("n_tokens"),
             "ids",
             (F.col("text_hash") == text_hash()).alias("round_trip"),
         )
 
+    def _by_size(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys and texts of the rows that are a single chunk, and those of the giants."""
+        rows = docs.select("doc_id", text_hash(), valid_text().alias("text"))
+        is_giant = F.octet_length("text") > self._giant_bytes
+        return rows.where(~is_giant), rows.where(is_giant)
+
     def _encode_giants(self, giants: DataFrame) -> DataFrame:
         """A repeated row is scanned once, and its result is repeated."""
         place = [*KEY, "part"]
@@ -118,6 +126,10 @@ class _Steps:
     def whole(self, texts: pa.Array) -> pa.ListArray:
         return self._ids([self._model.normalize(text) for text in texts.to_pylist()])
 
+    def whole_and_spelt(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.whole(texts)
+        return structs(ids=ids, text=self.spell(ids))
+
     def split(self, texts: pa.Array) -> pa.ListArray:
         cut = partial(piece_chunks.split, self._model, size=self._chunk_chars)
         parts = [list(cut(self._model.normalize(text))) for text in texts.to_pylist()]

@@ -1,7 +1,7 @@
 """The lattice, the trie and the scan against the SentencePiece library itself."""
 
 import random
-from itertools import pairwise, product
+from itertools import pairwise, product, takewhile
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from gustline.llm.piece_trie import ScoredTrie, terminal_counts, terminal_ids
 from gustline.llm.pieces import PieceModel
 from tests.llm.corpora import docs_frame, prose
 from tests.support.comparison import assert_rows
-from tests.support.tables import frame
+from tests.support.tables import frame, physical_plan
 
 FRAGMENTS = [*"abce.=- \n\r▁é漢😀\x00", "  ", " " * 17, "the", "ing", "tion", "aaaa", "====", "12"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=90).map("".join)
@@ -94,6 +94,19 @@ def test_giants_with_and_without_spaces_are_encoded_and_decoded(as_if_large, bpe
     assert_rows(decoded, [(doc_id, bpe.encode(text), text) for doc_id, text in docs])
 
 
+def test_a_small_text_is_encoded_and_verified_in_one_python_step(spark, bpe_path, bpe):
+    docs = [(1, "plain"), (2, "a ▁ mark"), (3, None), (4, prose(4, 40)), (5, f"▁{prose(5, 40)}")]
+    codec = PieceCodec(spark, bpe_path, giant_bytes=100, chunk_chars=64)
+    verified = codec.encode_and_verify(docs_frame(spark, docs))
+    union = physical_plan(verified).partition("Union\n")[2]
+    first_branch = takewhile(lambda line: line.lstrip().startswith(":"), union.splitlines())
+    assert sum("ArrowEvalPython" in line for line in first_branch) == 1
+    assert_rows(
+        verified.drop("n_tokens"),
+        [(doc_id, bpe.encode(text or ""), doc_id not in (2, 5)) for doc_id, text in docs],
+    )
+
+
 def test_decoding_odd_ids(spark, bpe_path, bpe):
     stray_byte = bpe.piece_to_id("<0xFF>")
     cases = [(None, ""), ([], ""), ([1, *bpe.encode("a b"), 2], "a b"), ([stray_byte], "�")]
