@@ -53,7 +53,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     `tokenizer_path` is a file of the `tokenizers` library, and `folder` must be on a file system
     that both Spark and Arrow reach. A null or empty text is the end id alone. Null ids come last,
-    and rows with the same id are all written, in the order of their texts' hashes.
+    and rows with the same id are all written, in the order of their texts' hashes. A row that is
+    repeated very often fills several shards.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
@@ -61,7 +62,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         raise FileExistsError(f"{target.path} holds token files already.")
     tokenizer = Shipped(spark, DocumentTokenizer(tokenizer_path, end_id))
     rows = docs.select("doc_id", text_hash(), valid_text().alias("text"))
-    order = [F.col(name).asc_nulls_last() for name in KEY]
+    # Equal rows may come in any order, so their input partition can spread them over shards.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    order = [F.col(name).asc_nulls_last() for name in (*KEY, "origin")]
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     drafts = stored(in_order.mapInArrow(partial(_draft_blocks, tokenizer), _DRAFT))
 

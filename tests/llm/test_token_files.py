@@ -96,3 +96,14 @@ def test_shards_hold_all_ids_in_order_and_show_damage(as_if_large, tmp_path):
     shards[0].write_bytes(shards[0].read_bytes()[::-1])
     with pytest.raises(Exception, match="is damaged"):
         read_token_files(as_if_large, str(folder)).count()
+
+
+def test_a_row_that_is_repeated_very_often_fills_several_shards(as_if_large, tmp_path):
+    path, text, n_copies = tokenizer_file(WORD_TOKENIZER), prose("same", 5), 90
+    write_token_files(docs_frame(as_if_large, [(7, text)] * n_copies), str(tmp_path), path, 1)
+    ids = np.array([*Tokenizer.from_file(path).encode(text).ids, 1], "<u4")
+    assert len(list(tmp_path.glob("shards/*.bin"))) > 1
+    assert_rows(
+        read_token_files(as_if_large, str(tmp_path)),
+        [(7, n * len(ids), len(ids), ids.tobytes()) for n in range(n_copies)],
+    )
