@@ -18,7 +18,7 @@ from gustline.session import stored
 _LINE_HASH = ("high", "low")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete each run of at least `min_lines` lines that also starts at an earlier place.
 
     Replaces `text`, and adds `n_removed_lines` and `removed_runs`: ranges of the input's line
@@ -32,13 +32,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return _trimmed(docs, min_lines, "n_removed_lines", "removed_runs")
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Like `remove_repeated_lines`, but no column other than `text` is added or changed."""
     names = [free_prefix(docs) + name for name in ("count", "runs")]
     return _trimmed(docs, min_lines, *names).drop(*names)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """The later copies of runs of lines, which may overlap.
 
     A row has the document's key, the run's `start` and `end` line, its `n_lines` that aren't blank,
@@ -47,13 +47,25 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     if min_lines < 1:
         raise ValueError("A run needs at least one line.")
     suffixes = stored(with_lcp(suffix_array(_stretches(docs, min_lines))))
+    later = _later_copies(suffixes, max(min_lines, 2))
+    if min_lines == 1:
+        # The interval of one line hides the longer runs in it, and only those span blank lines.
+        later = later.unionByName(_later_copies(suffixes, 1).where("n_lines = 1"))
+    ends = suffixes.select("sequence", "position", (F.col("line") + 1).alias("end"))
+    key = (F.col("sequence")[name].alias(name) for name in KEY)
+    runs = later.join(ends, ["sequence", "position"])
+    return runs.select(*key, "start", "end", "n_lines", "source_id", "source_start")
+
+
+def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
+    """Each interval's copies but the first, with the `position` of their last line."""
     members = with_interval(suffixes, min_lines)
     intervals = members.groupBy("interval").agg(
         F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).alias("n_lines"),
         F.min(F.struct("sequence", "line")).alias("source"),
     )
     copies = lookup(members, intervals.dropna(subset="n_lines"), ["interval"], "inner")
-    later = copies.where(F.struct("sequence", "line") != F.col("source")).select(
+    return copies.where(F.struct("sequence", "line") != F.col("source")).select(
         "sequence",
         (F.col("position") + F.col("n_lines") - 1).alias("position"),
         F.col("line").alias("start"),
@@ -61,10 +73,6 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         F.col("source.sequence.doc_id").alias("source_id"),
         F.col("source.line").alias("source_start"),
     )
-    ends = suffixes.select("sequence", "position", (F.col("line") + 1).alias("end"))
-    key = (F.col("sequence")[name].alias(name) for name in KEY)
-    runs = later.join(ends, ["sequence", "position"])
-    return runs.select(*key, "start", "end", "n_lines", "source_id", "source_start")
 
 
 def _trimmed(docs: DataFrame, min_lines: int, count: str, runs: str) -> DataFrame:

@@ -164,6 +164,6 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of two or more lines that came earlier too."""
-    trimmed = remove_repeated_lines(read_documents(spark, data_dir), min_lines=2)
+    """Each document's text without the lines and runs of lines that came earlier too."""
+    trimmed = remove_repeated_lines(read_documents(spark, data_dir), min_lines=1)
     return trimmed.select("doc_id", "n_removed_lines", "text")

@@ -65,10 +65,13 @@ WITH lines AS (
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
     WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 ), later AS (
-    SELECT * FROM pairs WHERE next_line IS NOT NULL
+    SELECT doc_id, place, place AS last_place FROM pairs
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1
+    UNION ALL
+    SELECT doc_id, place, next_place FROM pairs WHERE next_line IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1
 ), removed AS (
-    SELECT DISTINCT doc_id, unnest(range(place, next_place + 1)) AS place, true AS gone FROM later
+    SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS gone FROM later
 )
 SELECT doc_id, count(gone) AS n_removed_lines,
     if(count(line) > 0,

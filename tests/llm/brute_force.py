@@ -128,13 +128,14 @@ def contamination(docs, items, width=10):
     return rows
 
 
-def deduplicated_lines(docs, min_lines=2):
+def deduplicated_lines(docs, min_lines=1):
     """For documents in their order of precedence: id, lines removed, and the text that is left."""
     seen, results = set(), {}
     for doc_id, text in dict.fromkeys(docs):
         lines, gone = (text or "").split("\n"), set()
         numbers = [at for at, line in enumerate(lines) if words(line) and doc_id is not None]
-        for run in windows(numbers, min_lines):
+        # These two lengths cover every longer run, with the blank lines inside it.
+        for run in (*windows(numbers, min_lines), *windows(numbers, min_lines + 1)):
             content = tuple(lines[at] for at in run)
             if content in seen:
                 gone.update(range(run[0], run[-1] + 1))

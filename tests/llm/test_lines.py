@@ -4,11 +4,11 @@ from os.path import commonprefix
 
 import pytest
 
-from gustline.llm import lines
+from gustline.llm import lines, queries, sql
 from gustline.llm.suffix_array import suffix_array, with_interval, with_lcp
 from tests.llm import brute_force
-from tests.llm.corpora import docs_frame, in_precedence
-from tests.support.comparison import assert_rows, rows_of
+from tests.llm.corpora import docs_frame, in_precedence, write_corpus
+from tests.support.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import frame
 
 
@@ -33,7 +33,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes_and_intervals(as_if_larg
     assert list(intervals) == [max(first for first in opening if first <= rank) for rank in ranks]
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_tangled_repeats_equal_brute_force(as_if_large, min_lines):
     draw = random.Random(min_lines)
 
@@ -51,6 +51,22 @@ def test_tangled_repeats_equal_brute_force(as_if_large, min_lines):
 
 def test_a_run_is_reported_at_its_full_length_with_its_source(spark):
     docs = docs_frame(spark, [(1, "x\na\nb\nc\ny"), (2, "a\n\nb\nc\nz\nx")])
-    assert_rows(
-        lines.repeated_runs(docs).drop("text_hash"), [(2, 0, 4, 3, 1, 1), (2, 2, 4, 2, 1, 2)]
-    )
+    longer = [(2, 0, 4, 3, 1, 1), (2, 2, 4, 2, 1, 2)]
+    single = [(2, 3, 4, 1, 1, 3), (2, 5, 6, 1, 1, 0)]
+    assert_rows(lines.repeated_runs(docs).drop("text_hash"), [*longer, *single])
+    assert_rows(lines.repeated_runs(docs, min_lines=2).drop("text_hash"), longer)
+
+
+def test_a_lone_repeated_line_goes_and_blank_lines_go_only_from_inside_a_run(spark, tmp_path):
+    cases = [
+        ("a\n\nb\nc", 0, "a\n\nb\nc"),
+        ("x\na\ny", 1, "x\ny"),
+        ("b", 1, ""),
+        ("z\nw\nz", 1, "z\nw"),
+        ("a\n\nb", 3, ""),
+        ("c\n \na", 2, " "),
+    ]
+    data_dir = write_corpus(tmp_path, [(n, case[0]) for n, case in enumerate(cases)], [])
+    trimmed = queries.line_removals(spark, data_dir).toArrow()
+    assert_rows(trimmed, [(n, *case[1:]) for n, case in enumerate(cases)])
+    assert_matches_sql(trimmed, sql.LINE_REMOVALS, data_dir)
