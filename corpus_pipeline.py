@@ -27,11 +27,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and count `n_chars` anew.
+    """Delete later copies of lines and runs of lines, and count `n_chars` anew.
 
     A document that has no word left goes. One with a null id keeps its lines.
     """
-    trimmed = without_repeated_lines(docs, min_lines=2).where(F.col("text").rlike(WORD))
+    trimmed = without_repeated_lines(docs, min_lines=1).where(F.col("text").rlike(WORD))
     return trimmed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -48,6 +48,22 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, bpe)
     assert len(list((tmp_path / "out").iterdir())) == len(STAGES)
 
 
+def test_a_shared_line_and_a_shared_paragraph_stay_only_in_their_first_place(spark, tmp_path, bpe):
+    footer, paragraph = prose("footer", 6), prose("paragraph", 60)
+    texts = {
+        1: [page("a"), paragraph, page("b"), footer],
+        2: [page("c"), footer, page("d")],
+        3: [paragraph, page("e", "f"), footer],
+    }
+    docs = [(doc_id, "\n".join(parts)) for doc_id, parts in texts.items()]
+    data_dir = corpora.write_corpus(tmp_path, docs, [(1, prose("quiz", 20))])
+    result = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
+
+    final = [docs[0], (2, page("c", "d")), (3, page("e", "f"))]
+    encoded = [(doc_id, bpe.encode(text), True) for doc_id, text in final]
+    assert_rows(result.drop("n_tokens"), encoded)
+
+
 def _stage_runs(request, spark, data_dir):
     docs = read_documents(spark, data_dir)
     return docs, run_selected(request, lambda name: STAGES[name](spark, docs, data_dir).toArrow())
