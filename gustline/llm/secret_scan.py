@@ -29,7 +29,7 @@ class Detector(NamedTuple):
     """A pattern that both RE2 and Python accept. Its last group, if it has any, is the value.
 
     Matches are leftmost and don't overlap; those with a value under `min_length` are dropped.
-    A `certain` detector's findings are all reported, the others' only when they look live.
+    Every detector's findings are reported. Summaries also count the `certain` ones by kind.
     """
 
     kind: str
@@ -84,9 +84,10 @@ def scan_secrets(
     A finding has `kind`, the `start` and exclusive `end` of the value in code points, its SHA-256
     as `value_hash`, the `n_repositories` and `n_owners` that hold it, and a `verdict`:
 
-    - `example`: more than `max_owners` owners or `max_repositories` repositories hold it.
-    - `placeholder`: it is rare, but too regular to be a generated credential.
-    - `live`: it is rare and looks random.
+    - `example`: more than `max_owners` owners hold it, or several owners do in more than
+      `max_repositories` repositories. One owner's copies never make an example.
+    - `placeholder`: it is no example, but too regular to be a generated credential.
+    - `live`: it is no example and looks random.
 
     Repositories are told apart within their owner. A null owner or repository counts as one more,
     unknown one, and repeated rows don't raise the counts. A null or empty text has no findings.
@@ -102,19 +103,18 @@ def scan_secrets(
         )
     )
     candidates = scanned.select("row", "doc_id", "repository", "owner", F.inline("candidates"))
-    copied = (F.col("n_owners") > max_owners) | (F.col("n_repositories") > max_repositories)
+    common = (F.col("n_owners") > max_owners) | (F.col("n_repositories") > max_repositories)
+    copied = common & (F.col("n_owners") > 1)
     judged = lookup(candidates, ownership(candidates), ["value_hash"]).withColumns(
         {
             "kind": F.lit([detector.kind for detector in detectors])[F.col("detector")],
-            "certain": F.lit([detector.certain for detector in detectors])[F.col("detector")],
             "verdict": F.when(copied, "example")
             .when(F.col("random"), "live")
             .otherwise("placeholder"),
         }
     )
     details = "end", "kind", "value_hash", "n_repositories", "n_owners", "verdict"
-    reported = F.col("certain") | (F.col("verdict") == "live")
-    gathered = F.collect_list(F.when(reported, F.struct("start", "detector", *details)))
+    gathered = F.collect_list(F.struct("start", "detector", *details))
     findings = F.transform(F.sort_array(gathered), lambda finding: finding.dropFields("detector"))
     found = judged.groupBy("row", "doc_id").agg(findings.alias("findings")).drop("row")
     clean = scanned.where(F.size("candidates") == 0).select("doc_id", F.array().alias("findings"))

@@ -57,7 +57,11 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     )
 
 
-def test_an_uncertain_kind_is_reported_only_where_it_looks_live(spark):
+def test_every_finding_is_reported_and_an_example_needs_several_owners(spark):
     template = [(1, "ann", f"fork {n}", f"ghp_{RANDOM}") for n in range(4)]
     rows = [*template, (2, "bo", "app", f"ghp_{RANDOM[::-1]}"), (3, "bo", "app", "ghp_" + "x" * 24)]
-    assert_rows(findings_in(spark, rows, max_repositories=3).select("doc_id"), [(2,)])
+    rows += [(4, owner, name, f"Bearer {RANDOM}") for owner in ("ann", "bo") for name in "ab"]
+    assert_rows(
+        findings_in(spark, rows, max_repositories=3).groupBy("doc_id", "verdict").count(),
+        [(1, "live", 4), (2, "live", 1), (3, "placeholder", 1), (4, "example", 4)],
+    )
