@@ -58,7 +58,7 @@ DEFAULT_RULES = (
     at_least("too_short", "n_words", MIN_WORDS),
     share_at_most("repeated_phrases", "n_repeat_words", "n_words", MAX_REPEATED_PERCENT),
     share_at_most("repeated_lines", "n_dup_lines", "n_lines", 50),
-    share_at_most("stutter", "n_echoes", "n_words", 50),
+    share_at_most("stutter", "n_echoes", "n_words", 30),
     share_at_most("symbols", "n_symbols", "n_words", 25),
     share_at_most("shouting", "n_capitals", "n_letters", 60),
     share_at_least("few_letters", "n_letters", "word_chars", 50),

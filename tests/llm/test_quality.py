@@ -42,6 +42,14 @@ def test_each_rule_rejects_its_own_kind_of_junk_in_any_order():
         assert verdicts.field("rejected_by").to_pylist() == [None, *JUNK]
 
 
+@pytest.mark.parametrize("n_words", [8, 40])
+def test_a_text_with_every_word_doubled_stutters(n_words):
+    doubled = " ".join(f"{word} {word}" for word in prose(0, n_words).split())
+    one_slip = f"{prose(1, n_words)} again again"
+    verdicts = quality.run_cascade(quality.DEFAULT_RULES, (), pa.array([doubled, one_slip]))
+    assert verdicts.field("rejected_by").to_pylist() == ["stutter", None]
+
+
 def test_a_rule_sees_only_what_the_earlier_ones_let_through():
     seen = []
 
