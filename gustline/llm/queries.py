@@ -69,9 +69,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, as `kind:start:end`, and how many of them look live.
 
-    A document counts as a repository, and its source as the owner.
+    A span of a base kind is the whole match, so an assignment's begins at its name. Other spans
+    cover the value. A document counts as a repository, and its source as the owner.
     """
     found = scan_secrets(read_documents(spark, data_dir), F.col("doc_id"), F.col("source"))
+    kinds = F.lit([detector.kind for detector in DETECTORS])
     base_kinds = [detector.kind for detector in DETECTORS if detector.certain]
 
     def having(field: str, *values: str) -> Column:
@@ -80,9 +82,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("bigint").alias(f"n_{value}")
 
+    def span(finding: Column) -> Column:
+        kind = finding["kind"]
+        start = F.when(kind.isin(base_kinds), finding["match_start"]).otherwise(finding["start"])
+        text = F.concat_ws(":", kind, start, finding["end"])
+        return F.struct(start, F.array_position(kinds, kind), text.alias("text"))
+
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["text"], ",")
 
     return found.select(
         "doc_id",

@@ -79,7 +79,7 @@ def base_secrets(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

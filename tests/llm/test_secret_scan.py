@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from gustline.llm.queries import secret_findings
 from gustline.llm.secret_scan import scan_secrets
+from tests.llm.brute_force import sha256
+from tests.llm.corpora import write_corpus
 from tests.support.comparison import assert_rows, records_of
 from tests.support.tables import frame
 
@@ -37,6 +40,25 @@ def test_each_kind_is_found_at_its_code_points(spark):
     assert found == cases
 
 
+def test_an_assignment_is_listed_and_ordered_from_its_name_on(spark, tmp_path):
+    docs = [
+        (1, f'é😀 Token = "{HEX}"'),
+        (2, f"{HEX}api_key={RANDOM}"),
+        (3, f"Bearer secret{'x' * 20} passwd:{RANDOM}"),
+        (4, f"db://token:'{RANDOM}@host.example"),
+    ]
+    found = secret_findings(spark, write_corpus(tmp_path, docs, []))
+    assert_rows(
+        found.select("doc_id", "base_sha256", "spans"),
+        [
+            (1, sha256("assign:3:44,hex:12:44"), "assign:3:44,hex:12:44"),
+            (2, sha256("hex:0:33,assign:32:64"), "hex:0:33,assign:32:64"),
+            (3, sha256("assign:34:65"), "bearer:7:33,assign:34:65"),
+            (4, sha256("assign:5:36"), "assign:5:36,url:11:36"),
+        ],
+    )
+
+
 def test_ownership_tells_examples_from_live_credentials(spark):
     own, copied = f"token={RANDOM}", f"token={RANDOM[::-1]}"
     rows = [
