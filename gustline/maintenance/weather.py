@@ -8,7 +8,7 @@ from gustline.functions.times import epoch_date, parse_epoch, parse_timestamp
 from gustline.operators.decoding import READING_ORDER, keyed_readings, to_stored_form
 from gustline.operators.observations import keyed_rows
 from gustline.operators.ordered import Ordered
-from gustline.operators.skew import first_per_key, lookup
+from gustline.operators.skew import aggregate_wide_rows, first_per_key, lookup
 from gustline.schemas import OBSERVATION_COLUMNS, READINGS_PER_MESSAGE, STORED_FIELDS
 from gustline.session import checkpointed
 from gustline.sources.stores import WeatherStore
@@ -42,14 +42,13 @@ def _cleaned(name: str) -> Column:
 
 def compacted(history: DataFrame) -> DataFrame:
     """The last row inserted for each region and time, typed, and how many copies it stands for."""
-    kept = (
-        keyed_rows(history)
-        .groupBy("region", "dt")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.count("*").alias("n_copies"),
-            F.max_by(F.struct(*_VALUES), "doc_id").alias("values"),
-        )
+    kept = aggregate_wide_rows(
+        keyed_rows(history),
+        ["region", "dt"],
+        "doc_id",
+        F.max("doc_id").alias("doc_id"),
+        F.count("*").alias("n_copies"),
+        F.max_by(F.struct(*_VALUES), "doc_id").alias("values"),
     )
     typed = (parse_timestamp(name) if name in _SUN_TIMES else _cleaned(name) for name in _VALUES)
     return kept.select("*", "values.*").select(
