republish_history: stop one busy day from rescanning the store

Symptom: As soon as one region's day was too large for a task, the weather store was scanned five times and all of it was shuffled twice.
Evidence: With a fifth of 3.67 million rows in one region and day, 18.5 million rows were read: once to count, twice to sort the large day, and twice for the ordinary days, which were numbered like cut ones.
Fix: Compute each share of the rows once: large days are checkpointed before their sort, ordinary days are numbered and encoded apart from them, and a rerun parses the store once for its comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1527 -> 1443 s, shuffle 5.08 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.23 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 7850 -> 5892 s, shuffle 30.17 -> 14.54 GB, spill 0.15 -> 0.26 GB, read 23.46 -> 19.29 GB, longest task 33 -> 41 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3001 -> 2382 s, shuffle 10.74 -> 6.60 GB, spill 0.14 -> 0.07 GB, read 6.32 -> 5.63 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -95,13 +95,8 @@ def history_messages(
     rows = rows.withColumn("hash", F.xxhash64(*STORED_FIELDS, *gaps))
     if published is not None:
         rows = checkpointed(_unpublished(rows, published))
-    numbered = Ordered.balanced(rows, _DAY, ["dt", "doc_id"]).numbered("seq")
-    reading = F.struct(*(F.col(name).alias(field.name) for name, field in STORED_FIELDS.items()))
-    readings = F.sort_array(F.collect_list(F.struct("seq", reading.alias("reading"))))["reading"]
-    chunks = numbered.groupBy(*_DAY, floor_div(F.col("seq") - 1, size).alias("chunk")).agg(
-        F.to_json(readings).cast("binary").alias("msg_value"),
-        F.collect_list("hash").alias("reading_hashes"),
-    )
+    days = Ordered.balanced(rows, _DAY, ["dt", "doc_id"], is_costly=published is None)
+    chunks = days.in_parts(lambda part: _encoded(part, size))
     if published is None:
         return chunks
     taken = published.groupBy(*_DAY).agg((F.max("chunk") + 1).alias("taken"))
@@ -109,11 +104,23 @@ def history_messages(
     return lookup(chunks, taken, _DAY).withColumn("chunk", chunk).drop("taken")
 
 
+def _encoded(days: Ordered, size: int) -> DataFrame:
+    numbered = days.numbered("seq")
+    reading = F.struct(*(F.col(name).alias(field.name) for name, field in STORED_FIELDS.items()))
+    readings = F.sort_array(F.collect_list(F.struct("seq", reading.alias("reading"))))["reading"]
+    return numbered.groupBy(*_DAY, floor_div(F.col("seq") - 1, size).alias("chunk")).agg(
+        F.to_json(readings).cast("binary").alias("msg_value"),
+        F.collect_list("hash").alias("reading_hashes"),
+    )
+
+
 def _unpublished(rows: DataFrame, published: DataFrame) -> DataFrame:
     """Rows are matched by content, as each snapshot numbers them anew, and copies by counting."""
     key = [*_DAY, "hash"]
     sent = published.select(*_DAY, F.explode("reading_hashes").alias("hash")).groupBy(*key).count()
-    copies = Ordered.balanced(rows, key, ["doc_id"]).numbered("copy")
+    # Counting by content needs every column, so it would read and parse the whole store again.
+    alike = Ordered.balanced(checkpointed(rows), key, ["doc_id"])
+    copies = alike.in_parts(lambda part: part.numbered("copy"))
     is_new = F.col("copy") > F.coalesce("count", F.lit(0))
     return lookup(copies, sent, key).where(is_new).drop("copy", "count")
 

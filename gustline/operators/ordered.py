@@ -7,6 +7,7 @@ carry results across the cuts. The answers are exactly those of the plain window
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -55,6 +56,7 @@ class Ordered:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    parts: Sequence["Ordered"] = ()
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], position: str, width: int) -> Self:
@@ -73,13 +75,26 @@ class Ordered:
         return cls(checkpointed(cut), keys, order)
 
     @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Count the series first, and cut only the oversized ones, by range."""
+    def balanced(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_costly: bool = False
+    ) -> Self:
+        """Count the series first, and cut only the oversized ones, by range.
+
+        That reads them twice, so they are checkpointed first if computing `rows` `is_costly`.
+        """
         ordinary, oversized = split_oversized(rows, keys)
         if oversized is None:
             return cls(rows, keys, order)
-        cut = cls.by_range(oversized, keys, order).rows
-        return cls(cut.unionByName(ordinary.withColumn(BLOCK, F.lit(0))), keys, order)
+        cut = cls.by_range(checkpointed(oversized) if is_costly else oversized, keys, order)
+        together = cut.rows.unionByName(ordinary.withColumn(BLOCK, F.lit(0)))
+        return cls(together, keys, order, [cut, cls(ordinary, keys, order)])
+
+    def in_parts(self, step: Callable[["Ordered"], DataFrame]) -> DataFrame:
+        """Apply `step` to the series that `balanced` has cut and to the others, and unite the two.
+
+        The others are then spared the extra pass and shuffles that carry results across cuts.
+        """
+        return reduce(DataFrame.unionByName, map(step, self.parts or [self]))
 
     def running(self, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
