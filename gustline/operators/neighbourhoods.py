neighbour_temperature_check: shuffle fewer neighbour values

Symptom: Comparing the regions of a 0.05 GB weather store with their neighbours shuffled 374 MB.
Evidence: Site pairs times hours made 4.1 million rows, also for hours outside a site's own period. They were checkpointed, counted (30 MB of shuffle) and shuffled for the medians (57 MB).
Fix: Decide per site what the medians need: its period drops unusable values at the join, and a bound on its neighbourhood spares the checkpoint, the count and the tie-break column unless it may be too large for a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 760 s, shuffle 5.09 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5876 -> 1727 s, shuffle 36.81 -> 27.58 GB, spill 4.89 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 93 -> 17 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 1093 -> 376 s, shuffle 4.76 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,7 +7,7 @@ from gustline.functions.geo import distance_m
 from gustline.functions.numeric import ceil_div, floor_div
 from gustline.operators.ordered import Ordered, overall, so_far
 from gustline.operators.proximity import grid_cell, pairs_within
-from gustline.operators.skew import lookup, salted_join, split_oversized
+from gustline.operators.skew import group_limit, lookup, salted_join, split_oversized
 from gustline.session import checkpointed
 
 _POSITION = ["lat", "lon"]
@@ -24,22 +24,18 @@ def with_neighbour_median(rows: DataFrame, radius_m: float) -> DataFrame:
     around the middle of it, so they are never paired with each other.
     """
     values = rows.groupBy(F.struct(*_POSITION).alias("other"), "hour", "value").count()
-    block = grid_cell(radius_m / _BLOCKS_PER_RADIUS).alias("block")
-    sites = checkpointed(rows.select(*_POSITION).distinct().select("*", block))
+    sites = checkpointed(_sites(rows).withColumn("block", grid_cell(radius_m / _BLOCKS_PER_RADIUS)))
     scattered, crowded = split_oversized(sites, ["block"], _CROWD)
 
-    near = checkpointed(pairs_within(scattered, sites.drop("block"), radius_m))
-    offered = near.join(values, "other").select(*_POSITION, "hour", "value", "other", "count")
+    near = checkpointed(pairs_within(scattered, sites.select(*_POSITION, "most_rows"), radius_m))
+    # The pairs of sites bound every hour's neighbourhood, and are far fewer than the offers.
+    bounds = near.groupBy(*_POSITION).agg(F.sum("other.most_rows").alias("most_offers"))
+    may_be_long = bounds.where(F.col("most_offers") > group_limit(rows.sparkSession)).count() > 0
+    pairs = near.withColumn("other", F.col("other").dropFields("most_rows"))
+    middles = _middles(_needed_offers(pairs.join(values, "other")), may_be_long)
     if crowded is not None:
-        offered = offered.unionByName(_offers_to_crowds(crowded, sites, values, radius_m))
-    by_value = Ordered.balanced(checkpointed(offered), [*_POSITION, "hour"], ["value", "other"])
-    middles = by_value.at_ranks(
-        "count",
-        lower=lambda n: floor_div(n, 2),
-        after_lower=lambda n: floor_div(n, 2) + 1,
-        upper=lambda n: ceil_div(n, 2),
-        after_upper=lambda n: ceil_div(n, 2) + 1,
-    )
+        to_crowds = _offers_to_crowds(crowded, sites, values, radius_m)
+        middles = middles.unionByName(_middles(to_crowds, may_be_long=True))
 
     def without_own(rank: str) -> Column:
         """Leaving out the row's own value moves every value from there on down by one rank."""
@@ -52,6 +48,36 @@ def with_neighbour_median(rows: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
+def _sites(rows: DataFrame) -> DataFrame:
+    """Each position with its `first_hour`, its `last_hour` and the `most_rows` of any hour."""
+    site_hours = rows.groupBy(*_POSITION, "hour").count()
+    return site_hours.groupBy(*_POSITION).agg(
+        F.min("hour").alias("first_hour"),
+        F.max("hour").alias("last_hour"),
+        F.max("count").alias("most_rows"),
+    )
+
+
+def _needed_offers(offers: DataFrame) -> DataFrame:
+    """Leave out what a site is offered before its first hour and after its last."""
+    in_service = F.isnull("hour") | F.col("hour").between(F.col("first_hour"), F.col("last_hour"))
+    return offers.where(in_service).select(*_POSITION, "hour", "value", "other", "count")
+
+
+def _middles(offers: DataFrame, may_be_long: bool) -> DataFrame:
+    """Per site and hour, the `n_values` offered and the values around their middle."""
+    # The order of equal values changes no median. It only lets a long run of them be cut.
+    order = ["value", "other"] if may_be_long else ["value"]
+    offers = checkpointed(offers) if may_be_long else offers
+    return Ordered.balanced(offers, [*_POSITION, "hour"], order, may_be_long=may_be_long).at_ranks(
+        "count",
+        lower=lambda n: floor_div(n, 2),
+        after_lower=lambda n: floor_div(n, 2) + 1,
+        upper=lambda n: ceil_div(n, 2),
+        after_upper=lambda n: ceil_div(n, 2) + 1,
+    )
+
+
 def _offers_to_crowds(
     crowded: DataFrame, sites: DataFrame, values: DataFrame, radius_m: float
 ) -> DataFrame:
@@ -71,7 +97,7 @@ def _offers_to_crowds(
     widest_reach = radius_m * (1 + 2 / _BLOCKS_PER_RADIUS)
     beyond = F.col("distance_m") - radius_m
     reached = checkpointed(
-        pairs_within(blocks, sites.drop("block"), widest_reach)
+        pairs_within(blocks, sites.select(*_POSITION), widest_reach)
         .where(beyond <= F.col("extent"))
         .select("block", "other", (beyond <= -F.col("extent")).alias("in_core"))
     )
@@ -81,8 +107,7 @@ def _offers_to_crowds(
 
     fringe = for_each_member(reached.where("NOT in_core")).where(distance <= radius_m)
     core = for_each_member(_condensed_cores(reached.join(values, "other")))
-    offer = [*_POSITION, "hour", "value", "other", "count"]
-    return checkpointed(core.select(*offer).union(fringe.join(values, "other").select(*offer)))
+    return _needed_offers(core).union(_needed_offers(fringe.join(values, "other")))
 
 
 def _condensed_cores(offers: DataFrame) -> DataFrame:

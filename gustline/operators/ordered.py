@@ -76,13 +76,19 @@ class Ordered:
 
     @classmethod
     def balanced(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_costly: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        is_costly: bool = False,
+        may_be_long: bool = True,
     ) -> Self:
         """Count the series first, and cut only the oversized ones, by range.
 
         That reads them twice, so they are checkpointed first if computing `rows` `is_costly`.
+        Nothing is counted if the caller knows that no series `may_be_long`.
         """
-        ordinary, oversized = split_oversized(rows, keys)
+        ordinary, oversized = split_oversized(rows, keys) if may_be_long else (rows, None)
         if oversized is None:
             return cls(rows, keys, order)
         cut = cls.by_range(checkpointed(oversized) if is_costly else oversized, keys, order)
